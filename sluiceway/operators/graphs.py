@@ -1,0 +1,150 @@
+"""Reachability, depth and connectedness in graphs of any size and depth, circles included.
+
+Links are rows of ``source`` and ``target``, and ``keys`` name the graph that a link belongs to.
+Most workflow graphs are tiny, so each is gathered into one row and solved with array functions.
+Larger ones stay distributed and are solved with joins over links that double in length, which
+takes a number of steps that is logarithmic in the depth. Every step is checkpointed.
+"""
+
+from collections.abc import Sequence
+from functools import partial
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sluiceway.operators.groups import by_group_size
+from sluiceway.operators.joins import skewed_join
+from sluiceway.workspace import checkpoint, checkpoint_measuring
+
+LINKS_PER_ROW = 128
+
+_FOLLOWERS_OF_LAST_LAYER = "filter(links, link -> array_contains(element_at(layers, -1), link.source)).target"
+
+
+def _layers(first: str, following: str) -> str:
+    """An array of node arrays that starts with ``first`` and grows once per link, or until one is empty."""
+    grown = f"if(size(element_at(layers, -1)) = 0, layers, array_append(layers, {following}))"
+    return f"aggregate(links, array({first}), (layers, step) -> {grown})"
+
+
+def _gathered(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    fields = [name for name in links.columns if name not in keys]
+    return links.groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias("links"))
+
+
+def _follow(rows: DataFrame, jumps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Move each row's ``target`` along every jump that starts there."""
+    onward = jumps.selectExpr(*keys, "source AS target", "target AS _next")
+    return skewed_join(rows, onward, [*keys, "target"]).drop("target").withColumnRenamed("_next", "target")
+
+
+def _lengthened(jumps: DataFrame, span: int, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """Jumps of twice the span, unless a hub would make them many more; then the old ones keep serving."""
+    ends = jumps.selectExpr(*keys, "stack(2, source, 1, target, 0) AS (node, leaving)")
+    degrees = ends.groupBy(*keys, "node").agg(F.expr("sum(leaving) AS leaving"), F.expr("sum(1 - leaving) AS arriving"))
+    if degrees.selectExpr("sum(double(arriving) * leaving) > 8 * sum(leaving)").first()[0]:
+        return jumps, span
+    return checkpoint(_follow(jumps, jumps, keys).distinct()), 2 * span
+
+
+def _distances_in_rows(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    layers = _layers("array(origin)", f"array_except({_FOLLOWERS_OF_LAST_LAYER}, flatten(layers))")
+    return (
+        _gathered(links, keys)
+        .selectExpr("*", "explode(array_distinct(filter(links, link -> link.from_origin).source)) AS origin")
+        .selectExpr(*keys, "origin AS source", f"posexplode({layers}) AS (hops, layer)")
+        .where("hops > 0")
+        .selectExpr(*keys, "source", "explode(layer) AS target", "hops")
+    )
+
+
+def _distances_by_joins(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    pair = [*keys, "source", "target"]
+    links = checkpoint(links.distinct())
+    jumps, span = links.select(*pair), 1
+    reached, covered = links.where("from_origin").selectExpr(*pair, "1 AS hops"), 1
+    while True:
+        further = _follow(reached.where(f"hops > {covered - span}"), jumps, keys)
+        candidates = reached.unionByName(further.withColumn("hops", F.expr(f"hops + {span}")))
+        shortest = candidates.groupBy(*pair).agg(F.min("hops").alias("hops"))
+        reached, longest = checkpoint_measuring(shortest, F.max("hops"))
+        covered += span
+        if longest != covered:
+            return reached.where("source != target")
+        jumps, span = _lengthened(jumps, span, keys)
+
+
+def distances(
+    links: DataFrame, keys: Sequence[str], from_origin: str = "true", links_per_row: int = LINKS_PER_ROW
+) -> DataFrame:
+    """The fewest ``hops`` from each origin (``source``) to every other node that it leads to (``target``).
+
+    ``from_origin`` is an SQL condition that holds for the links that leave an origin; by default
+    every node is one. Without ``keys`` there is a single graph, which is never gathered.
+    """
+    marked = links.selectExpr(*keys, "source", "target", f"{from_origin} AS from_origin")
+    if not keys:
+        return _distances_by_joins(marked, keys)
+    in_rows, by_joins = partial(_distances_in_rows, keys=keys), partial(_distances_by_joins, keys=keys)
+    return by_group_size(marked, keys, links_per_row, in_rows, by_joins)
+
+
+def _levels_in_rows(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Layer n holds the ends of walks of n + 1 links; a walk longer than the link count went in a circle."""
+    layers = _layers("array_distinct(links.target)", f"array_distinct({_FOLLOWERS_OF_LAST_LAYER})")
+    return (
+        _gathered(links, keys)
+        .selectExpr(*keys, "size(links) AS link_count", f"posexplode({layers}) AS (depth, layer)")
+        .selectExpr(*keys, "link_count", "depth + 1 AS level", "explode(layer) AS target")
+        .groupBy(*keys, "target")
+        .agg(F.expr("CASE WHEN max(level) <= max(link_count) THEN max(level) END AS level"))
+    )
+
+
+def _levels_by_joins(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Levels are capped at ``covered``; once the same nodes stay at the cap, circles feed them all."""
+    jumps, span = checkpoint(links.distinct()), 1
+    known, covered, at_cap = jumps.selectExpr(*keys, "target", "1 AS level").distinct(), 1, None
+    while True:
+        further = _follow(known, jumps, keys).withColumn("level", F.expr(f"level + {span}"))
+        deepest = known.unionByName(further).groupBy(*keys, "target").agg(F.max("level").alias("level"))
+        covered += span
+        known, still_at_cap = checkpoint_measuring(deepest, F.expr(f"count_if(level = {covered})"))
+        if still_at_cap in (0, at_cap):
+            return known.withColumn("level", F.expr(f"nullif(level, {covered})"))
+        at_cap = still_at_cap
+        jumps, span = _lengthened(jumps, span, keys)
+
+
+def levels(links: DataFrame, keys: Sequence[str], links_per_row: int = LINKS_PER_ROW) -> DataFrame:
+    """For every ``target``, its ``level``: the number of links in the longest chain that ends there.
+
+    It is null for a node on a circle or after one.
+    """
+    in_rows, by_joins = partial(_levels_in_rows, keys=keys), partial(_levels_by_joins, keys=keys)
+    return by_group_size(links.select(*keys, "source", "target"), keys, links_per_row, in_rows, by_joins)
+
+
+def connected_groups(touches: DataFrame, member: str, item: str) -> DataFrame:
+    """One row per ``member`` with a ``label`` that it shares with all members tied to it by common items.
+
+    In each step every label gives way to the best-ranked label that shares an item with it. Ranks
+    are hashed afresh every step, which roughly halves the labels of any graph (Boegeholz, Brand and
+    Todor, "In-database connected component analysis", 2020). Members of an item are never paired.
+    """
+    labelled = checkpoint(touches.selectExpr(member, item, f"{member} AS label").distinct())
+    for step in count():
+        rank = f"struct(xxhash64({step}, label) AS draw, label)"
+        leaders = labelled.groupBy(item).agg(F.expr(f"min({rank}) AS leader"))
+        moves = (
+            skewed_join(labelled.select(item, "label"), leaders, [item])
+            .where("leader.label != label")
+            .groupBy("label")
+            .agg(F.expr("min(leader).label AS moved_to"))
+        )
+        relabelled = skewed_join(labelled, moves, ["label"], "left")
+        relabelled, moved = checkpoint_measuring(relabelled, F.count("moved_to"))
+        labelled = relabelled.selectExpr(member, item, "coalesce(moved_to, label) AS label")
+        if not moved:
+            return labelled.select(member, "label").distinct()

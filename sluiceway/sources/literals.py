@@ -1,0 +1,15 @@
+"""A handful of known values, such as column names or version numbers, as a table."""
+
+import json
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """The rows as a constant in the plan: unlike ``createDataFrame``, it starts no Python workers."""
+    schema = StructType.fromDDL(columns)
+    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
