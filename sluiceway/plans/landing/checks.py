@@ -1,0 +1,87 @@
+"""Checks that tell whether landed CSV files are safe to load."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sluiceway.functions.csv_text import grid
+from sluiceway.operators.constraints import with_first_holder
+from sluiceway.operators.csv_documents import csv_records, with_header
+from sluiceway.operators.ordered import carry_forward
+from sluiceway.sources.landing import landed_files
+from sluiceway.sources.warehouse import save_table
+from sluiceway.workspace import checkpoint, new_folder
+
+
+def ragged_records(files: DataFrame) -> DataFrame:
+    """The records with fewer or more fields than their header, as written."""
+    records = csv_records(files.select("file_id", "file_name", "content"))
+    return records.where("size(fields) != size(header)").drop("header", "fields")
+
+
+def validate_files(files: DataFrame) -> DataFrame:
+    """Per file, its status, its record counts, and the first earlier file that it is a copy of.
+
+    Contents are read once and compared by their SHA-256 digests, so they are never shuffled.
+    """
+    identity = F.struct("dataset", "file_name", F.sha2("content", 256))
+    widths = files.select(
+        "file_id",
+        F.when(F.isnotnull("content"), identity).alias("identity"),
+        F.transform(F.coalesce(grid("content"), F.array()), F.size).alias("widths"),
+    )
+    counted = widths.selectExpr(
+        "file_id",
+        "identity",
+        "coalesce(get(widths, 0), 0) AS header_fields",
+        "greatest(size(widths) - 1L, 0) AS records",
+        "bigint(size(filter(widths, width -> width < widths[0]))) AS short_records",
+        "bigint(size(filter(widths, width -> width > widths[0]))) AS long_records",
+    )
+    status = """
+        CASE WHEN identity IS NULL THEN 'unreadable'
+             WHEN header_fields = 0 THEN 'empty'
+             WHEN records = 0 THEN 'header_only'
+             WHEN short_records + long_records > 0 THEN 'ragged'
+             ELSE 'ok'
+        END AS status"""
+    compared = with_first_holder(checkpoint(counted), "identity", "file_id", "copy_of")
+    return compared.selectExpr("file_id", status, "* EXCEPT (file_id, identity)")
+
+
+def header_changes(files: DataFrame) -> DataFrame:
+    """The columns that each file adds, removes or moves against the file that landed before it in its dataset."""
+    headers = with_header(files).where("header IS NOT NULL")
+    arrivals = headers.selectExpr("dataset", "landed_at", "file_id", "struct(file_id, header) AS this")
+    return (
+        carry_forward(arrivals, ["dataset"], ["landed_at", "file_id"], "this", "previous", own_row=False)
+        .where("this.header != previous.header")
+        .withColumn("column_name", F.expr("explode(array_union(previous.header, this.header))"))
+        .selectExpr(
+            "*",
+            "int(nullif(array_position(previous.header, column_name), 0)) AS old_position",
+            "int(nullif(array_position(this.header, column_name), 0)) AS new_position",
+        )
+        .where("old_position IS DISTINCT FROM new_position")
+        .selectExpr(
+            "file_id",
+            "column_name",
+            "dataset",
+            "previous.file_id AS previous_file_id",
+            """CASE WHEN old_position IS NULL THEN 'added' WHEN new_position IS NULL THEN 'removed' ELSE 'moved'
+               END AS change""",
+            "old_position",
+            "new_position",
+        )
+    )
+
+
+def csv_file_validation(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Find unreadable, empty, ragged and resent files, and save the ragged records to ``quarantine``."""
+    files = landed_files(spark, data_dir, "csv")
+    save_table(ragged_records(files), quarantine or new_folder(spark, "ragged_records"))
+    return validate_files(files)
+
+
+def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the header changes between consecutive files, which would break a load by position."""
+    return header_changes(landed_files(spark, data_dir, "csv"))

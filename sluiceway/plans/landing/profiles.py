@@ -1,0 +1,46 @@
+"""Profiles of CSV files whose columns are not known in advance."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sluiceway.functions.cells import quoted
+from sluiceway.functions.numbers import type_label
+from sluiceway.operators.csv_documents import csv_cells, csv_columns
+from sluiceway.operators.profile import infer_types
+from sluiceway.sources.landing import landed_files, read_whole_files
+
+
+def profile_files(files: DataFrame) -> DataFrame:
+    """Per file and column: the type of its first cell, and the count and list of its distinct values.
+
+    A file's list is no larger than the file, so each is profiled where it is read, without a shuffle.
+    """
+    kept = [quoted(name) for name in files.columns if name != "content"]
+    return (
+        csv_columns(files)
+        .selectExpr("*", "get(cells, 0) AS first_cell", "sort_array(array_except(cells, array(''))) AS distinct_cells")
+        .withColumn("data_type", type_label("first_cell"))
+        .selectExpr(
+            *kept,
+            "position",
+            "column_name",
+            "data_type",
+            "bigint(size(distinct_cells)) AS unique_count",
+            "array_join(distinct_cells, ', ') AS unique_values",
+        )
+    )
+
+
+def profile_csv_path(spark: SparkSession, path: str) -> DataFrame:
+    """Profile a CSV file, or each file of a folder. A missing path raises ``FileNotFoundError``."""
+    return profile_files(read_whole_files(spark, path))
+
+
+def csv_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every landed CSV file, column by column."""
+    return profile_files(landed_files(spark, data_dir, "csv").select("file_id", "content"))
+
+
+def csv_infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer each dataset's column types from every cell of all its CSV files."""
+    cells = csv_cells(landed_files(spark, data_dir, "csv").select("dataset", "content"), header_row=True)
+    return infer_types(cells, ["dataset", "column_name"])
