@@ -4,7 +4,7 @@ A number is an optional sign, digits with an optional point, and an optional exp
 nothing but spaces around it. A plain cast is not enough: it refuses ``2001.0`` as an integer,
 accepts ``1d`` as a double, and loses digits when it goes through a double.
 
-Every function takes the name of a text column and gives null where the text does not convert.
+The conversions take the name of a text column and give null where the text does not convert.
 """
 
 from pyspark.sql import Column
@@ -84,6 +84,11 @@ def nearest_decimal(name: str, decimal: DecimalType) -> Column:
         END""")
 
 
+def is_below(integer: Column, limit: int) -> Column:
+    """Whether an integer's magnitude is below ``limit``. Unlike ``abs``, it cannot overflow."""
+    return F.call_function("div", integer, F.lit(limit)) == 0
+
+
 def type_label(name: str) -> Column:
     """``int``, ``float`` or ``str``: the narrowest type that can hold the text. Null stays null."""
     text = quoted(name)

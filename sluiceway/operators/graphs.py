@@ -3,7 +3,7 @@
 Links are rows of ``source`` and ``target``, and ``keys`` name the graph that a link belongs to.
 Most workflow graphs are tiny, so each is gathered into one row and solved with array functions.
 Larger ones stay distributed and are solved with joins over links that double in length, which
-takes a number of steps that is logarithmic in the depth. Every step is checkpointed.
+takes a number of steps that is logarithmic in the depth. Every step is stored in the shared folder.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.operators.groups import by_group_size
 from sluiceway.operators.joins import skewed_join
-from sluiceway.workspace import checkpoint, checkpoint_measuring
+from sluiceway.workspace import materialize, materialize_measuring
 
 LINKS_PER_ROW = 128
 
@@ -45,7 +45,7 @@ def _lengthened(jumps: DataFrame, span: int, keys: Sequence[str]) -> tuple[DataF
     degrees = ends.groupBy(*keys, "node").agg(F.expr("sum(leaving) AS leaving"), F.expr("sum(1 - leaving) AS arriving"))
     if degrees.selectExpr("sum(double(arriving) * leaving) > 8 * sum(leaving)").first()[0]:
         return jumps, span
-    return checkpoint(_follow(jumps, jumps, keys).distinct()), 2 * span
+    return materialize(_follow(jumps, jumps, keys).distinct()), 2 * span
 
 
 def _distances_in_rows(links: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -59,35 +59,37 @@ def _distances_in_rows(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _distances_by_joins(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _distances_by_joins(links: DataFrame, keys: Sequence[str], all_pairs: bool) -> DataFrame:
     pair = [*keys, "source", "target"]
-    links = checkpoint(links.distinct())
+    links = materialize(links.distinct())
     jumps, span = links.select(*pair), 1
     reached, covered = links.where("from_origin").selectExpr(*pair, "1 AS hops"), 1
     while True:
         further = _follow(reached.where(f"hops > {covered - span}"), jumps, keys)
         candidates = reached.unionByName(further.withColumn("hops", F.expr(f"hops + {span}")))
         shortest = candidates.groupBy(*pair).agg(F.min("hops").alias("hops"))
-        reached, longest = checkpoint_measuring(shortest, F.max("hops"))
+        reached, longest = materialize_measuring(shortest, F.max("hops"))
         covered += span
         if longest != covered:
             return reached.where("source != target")
-        jumps, span = _lengthened(jumps, span, keys)
+        if all_pairs:
+            jumps, span = reached.where(f"hops = {covered}").select(*pair), covered
+        else:
+            jumps, span = _lengthened(jumps, span, keys)
 
 
 def distances(
-    links: DataFrame, keys: Sequence[str], from_origin: str = "true", links_per_row: int = LINKS_PER_ROW
+    links: DataFrame, keys: Sequence[str], from_origin: str | None = None, links_per_row: int = LINKS_PER_ROW
 ) -> DataFrame:
     """The fewest ``hops`` from each origin (``source``) to every other node that it leads to (``target``).
 
     ``from_origin`` is an SQL condition that holds for the links that leave an origin; by default
     every node is one. Without ``keys`` there is a single graph, which is never gathered.
     """
-    marked = links.selectExpr(*keys, "source", "target", f"{from_origin} AS from_origin")
-    if not keys:
-        return _distances_by_joins(marked, keys)
-    in_rows, by_joins = partial(_distances_in_rows, keys=keys), partial(_distances_by_joins, keys=keys)
-    return by_group_size(marked, keys, links_per_row, in_rows, by_joins)
+    marked = links.selectExpr(*keys, "source", "target", f"{from_origin or 'true'} AS from_origin")
+    in_rows = partial(_distances_in_rows, keys=keys)
+    by_joins = partial(_distances_by_joins, keys=keys, all_pairs=from_origin is None)
+    return by_group_size(marked, keys, links_per_row, in_rows, by_joins) if keys else by_joins(marked)
 
 
 def _levels_in_rows(links: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -104,13 +106,13 @@ def _levels_in_rows(links: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _levels_by_joins(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Levels are capped at ``covered``; once the same nodes stay at the cap, circles feed them all."""
-    jumps, span = checkpoint(links.distinct()), 1
+    jumps, span = materialize(links.distinct()), 1
     known, covered, at_cap = jumps.selectExpr(*keys, "target", "1 AS level").distinct(), 1, None
     while True:
         further = _follow(known, jumps, keys).withColumn("level", F.expr(f"level + {span}"))
         deepest = known.unionByName(further).groupBy(*keys, "target").agg(F.max("level").alias("level"))
         covered += span
-        known, still_at_cap = checkpoint_measuring(deepest, F.expr(f"count_if(level = {covered})"))
+        known, still_at_cap = materialize_measuring(deepest, F.expr(f"count_if(level = {covered})"))
         if still_at_cap in (0, at_cap):
             return known.withColumn("level", F.expr(f"nullif(level, {covered})"))
         at_cap = still_at_cap
@@ -133,7 +135,7 @@ def connected_groups(touches: DataFrame, member: str, item: str) -> DataFrame:
     are hashed afresh every step, which roughly halves the labels of any graph (Boegeholz, Brand and
     Todor, "In-database connected component analysis", 2020). Members of an item are never paired.
     """
-    labelled = checkpoint(touches.selectExpr(member, item, f"{member} AS label").distinct())
+    labelled = materialize(touches.selectExpr(member, item, f"{member} AS label").distinct())
     for step in count():
         rank = f"struct(xxhash64({step}, label) AS draw, label)"
         leaders = labelled.groupBy(item).agg(F.expr(f"min({rank}) AS leader"))
@@ -144,7 +146,7 @@ def connected_groups(touches: DataFrame, member: str, item: str) -> DataFrame:
             .agg(F.expr("min(leader).label AS moved_to"))
         )
         relabelled = skewed_join(labelled, moves, ["label"], "left")
-        relabelled, moved = checkpoint_measuring(relabelled, F.count("moved_to"))
+        relabelled, moved = materialize_measuring(relabelled, F.count("moved_to"))
         labelled = relabelled.selectExpr(member, item, "coalesce(moved_to, label) AS label")
         if not moved:
             return labelled.select(member, "label").distinct()

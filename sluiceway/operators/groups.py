@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.operators.joins import skewed_join
-from sluiceway.workspace import checkpoint_measuring
+from sluiceway.workspace import materialize_measuring
 
 
 def by_group_size(
@@ -24,7 +24,7 @@ def by_group_size(
     ``sizes`` gives each key's ``count``, or an upper bound, where that is cheaper than counting ``rows``.
     """
     sizes = rows.groupBy(*keys).count() if sizes is None else sizes
-    oversized, found = checkpoint_measuring(sizes.where(f"count > {limit}").select(*keys), F.count("*"))
+    oversized, found = materialize_measuring(sizes.where(f"count > {limit}").select(*keys), F.count("*"))
     if not found:
         return small(rows)
     within, beyond = (skewed_join(rows, oversized, keys, how) for how in ("left_anti", "left_semi"))

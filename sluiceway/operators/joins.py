@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.cells import quoted
+from sluiceway.operators.sizes import is_broadcast_by_spark
 from sluiceway.operators.transforms import require_columns
 
 _SALT = "_salt"
@@ -18,12 +19,6 @@ _SAMPLED_SHARE = 0.01
 _MOST_SALTED_KEYS = 100
 
 
-def _is_broadcast_by_spark(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def _hot_key_hashes(rows: DataFrame, on: Sequence[str], partitions: int) -> list[int]:
     """Hashes of the keys that alone would fill more than an average shuffle partition."""
     sample = rows.select(F.xxhash64(*on).alias(_KEY)).sample(_SAMPLED_SHARE, seed=0)
@@ -48,7 +43,7 @@ def skewed_join(
         raise ValueError(f"A {how} join cannot be salted")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sampled = rows if keys_like is None else keys_like
-    hot = [] if rows.isStreaming or _is_broadcast_by_spark(lookup) else _hot_key_hashes(sampled, on, partitions)
+    hot = [] if is_broadcast_by_spark(lookup) else _hot_key_hashes(sampled, on, partitions)
     if not hot:
         return rows.join(lookup, list(on), how)
 

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sluiceway.workspace import checkpoint_measuring
+from sluiceway.workspace import materialize_measuring
 
 _BLOCK = "_block"
 _CARRY = "_carry"
@@ -24,7 +24,7 @@ _PLACE_MASK = (1 << 33) - 1
 
 def _fix_blocks(partitioned: DataFrame) -> tuple[DataFrame, int]:
     """Tag rows with their partition and store them, since range bounds are sampled anew by every action."""
-    blocks, last = checkpoint_measuring(partitioned.withColumn(_BLOCK, F.spark_partition_id()), F.max(_BLOCK))
+    blocks, last = materialize_measuring(partitioned.withColumn(_BLOCK, F.spark_partition_id()), F.max(_BLOCK))
     return blocks, (last or 0) + 1
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sluiceway.functions.times import utc_day, utc_hour_of_day
 from sluiceway.operators.joins import skewed_join
 from sluiceway.sources.warehouse import read_tables
-from sluiceway.workspace import checkpoint
+from sluiceway.workspace import materialize
 
 FACETS = ("action", "resource", "hour")
 
@@ -60,7 +60,7 @@ def _peer_shares(habits: DataFrame, users: DataFrame, accounts: DataFrame) -> Da
 
 def score_days(log: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per user and UTC day: its ``events``, a score per facet, and their damped sum ``anomaly_score``."""
-    counts = checkpoint(_daily_counts(log))
+    counts = materialize(_daily_counts(log))
     days = counts.where("facet = 'hour'").groupBy("user_id", "day").agg(F.sum("on_day").alias("events"))
     users = days.groupBy("user_id").agg(F.sum("events").alias("user_events"))
     peers = _peer_shares(counts.select("user_id", *_VALUE, "by_user").distinct(), users, accounts)

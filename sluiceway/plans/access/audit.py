@@ -1,6 +1,6 @@
 """Set the access log against the grants.
 
-Both reports start from the distinct requests that were made and ask which roles could cover each.
+The reports start from the distinct requests that were made and ask which roles could cover each.
 They never expand all permissions of all users, which grows with holders times grants.
 """
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sluiceway.operators.joins import skewed_join
 from sluiceway.plans.access.roles import (
     COVERING_RESOURCES,
+    LADDER,
     NEEDS_PERMISSION,
     VISITOR_ROLE,
     account_roles,
@@ -21,18 +22,22 @@ from sluiceway.sources.warehouse import read_tables
 _GRANT = ["role_name", "action", "resource"]
 
 
-def allowed_requests(events: DataFrame, accounts: DataFrame, grants: DataFrame) -> DataFrame:
-    """The distinct ``request`` structs of user, action and resource that a role of the user covers."""
+def covering_roles(events: DataFrame, accounts: DataFrame, grants: DataFrame) -> DataFrame:
+    """Per distinct ``request``, a struct of user, action and resource, each ``role_name`` of the user that covers it."""
     made = events.dropna(subset=["action", "resource"])
     requests = made.select("user_id", "action", "resource").distinct()
     sought = (
         skewed_join(requests, account_roles(accounts), ["user_id"], "left", keys_like=made)
         .selectExpr("*", f"explode(if(user_id IS NULL, array('{VISITOR_ROLE}'), roles)) AS role_name")
-        .selectExpr(
-            "struct(user_id, action, resource) AS request", "role_name", "action", f"explode({COVERING_RESOURCES}) resource"
-        )
+        .withColumn("request", F.struct("user_id", "action", "resource"))
+        .selectExpr("request", "role_name", "action", f"explode({COVERING_RESOURCES}) AS resource")
     )
-    return skewed_join(sought, distinct_grants(grants), _GRANT, "left_semi").select("request").distinct()
+    return skewed_join(sought, distinct_grants(grants), _GRANT, "left_semi").select("request", "role_name")
+
+
+def allowed_requests(events: DataFrame, accounts: DataFrame, grants: DataFrame) -> DataFrame:
+    """The distinct requests that some role of their user covers."""
+    return covering_roles(events, accounts, grants).select("request").distinct()
 
 
 def audit_events(events: DataFrame, accounts: DataFrame, grants: DataFrame) -> DataFrame:
@@ -68,3 +73,27 @@ def grant_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     holders = roles.groupBy("role_name").agg(F.count("*").alias("holders"))
     return skewed_join(distinct_grants(grants), holders, ["role_name"], "left").join(usage, _GRANT, "left").fillna(0)
+
+
+def least_privilege_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each active account on the ladder, the lowest ladder role that still allows all it was allowed and did.
+
+    What its custom roles cover needs no ladder role. ``needed_role`` is null if nothing does.
+    """
+    accounts, grants, log = read_tables(spark, data_dir, "accounts", "role_grants", "access_log")
+    ladder = F.lit(list(reversed(LADDER)))
+    height = F.array_position(ladder, F.col("role_name")).cast("int")
+    needed = (
+        covering_roles(log.where("user_id IS NOT NULL"), accounts, grants)
+        .groupBy("request")
+        .agg(F.min(height).alias("height"))
+        .groupBy("request.user_id")
+        .agg(F.max("height").alias("needed"))
+    )
+    held = held_roles(accounts).groupBy("user_id").agg(F.max(height).alias("held")).where("held > 0")
+    return held.join(needed, "user_id", "left").fillna(0).select(
+        "user_id",
+        F.get(ladder, F.expr("held - 1")).alias("held_role"),
+        F.get(ladder, F.expr("needed - 1")).alias("needed_role"),
+        F.expr("held - needed AS spare_steps"),
+    )

@@ -8,9 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.operators.joins import skewed_join
-from sluiceway.plans.access.roles import ALL_DAGS, ONE_DAG_PREFIX, account_roles, distinct_grants, held_roles
-from sluiceway.sources.warehouse import read_tables
-from sluiceway.workspace import checkpoint_measuring
+from sluiceway.plans.access.roles import (
+    ALL_DAGS,
+    COVERING_RESOURCES,
+    HELD_ROLES,
+    ONE_DAG_PREFIX,
+    account_roles,
+    distinct_grants,
+    held_roles,
+)
+from sluiceway.sources.warehouse import read_table, read_tables
+from sluiceway.workspace import materialize_measuring
 
 DAG_ACTIONS = ("read", "edit", "delete")
 
@@ -58,7 +66,7 @@ def dag_access_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     role_sets = account_roles(accounts).groupBy("roles").agg(F.count("*").alias("users"))
     on_all = _grants_of(role_sets, grants.where(f"resource = '{ALL_DAGS}'")).select("roles", "action", "users").distinct()
     totals = ", ".join(f"coalesce(sum(if(action = '{action}', users, 0)), 0)" for action in DAG_ACTIONS)
-    on_all, users_of_all = checkpoint_measuring(on_all, F.expr(f"array({totals})"))
+    on_all, users_of_all = materialize_measuring(on_all, F.expr(f"array({totals})"))
     on_one_only = (
         _grants_of(role_sets, grants.where(f"startswith(resource, '{ONE_DAG_PREFIX}')"))
         .join(on_all, ["roles", "action"], "left_anti")
@@ -74,3 +82,25 @@ def dag_access_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .fillna(0, "object_only_users")
         .selectExpr("dag_id", "action", "users + object_only_users AS allowed_users", "object_only_users")
     )
+
+
+def redundant_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the grants that can be withdrawn without anyone losing access, each with one that covers it.
+
+    Such a grant is also given by a lower role of the ladder, or for all DAGs by the same or a lower
+    role. The lowest and broadest covering grant is named, and that one is never redundant itself.
+    """
+    grants = distinct_grants(read_table(spark, data_dir, "role_grants"))
+    candidates = (
+        grants.withColumn("role_names", F.array("role_name"))
+        .selectExpr(*grants.columns, f"posexplode({HELD_ROLES}) AS (steps_down, covering_role)")
+        .selectExpr("*", f"posexplode({COVERING_RESOURCES}) AS (steps_out, covering_resource)")
+        .where("steps_down + steps_out > 0")
+    )
+    existing = grants.selectExpr("role_name AS covering_role", "action", "resource AS covering_resource")
+    return (
+        skewed_join(candidates, existing, existing.columns, "left_semi")
+        .groupBy(*grants.columns)
+        .agg(F.expr("max(struct(steps_down, steps_out, covering_role, covering_resource)) AS cover"))
+        .select(*grants.columns, "cover.covering_role", "cover.covering_resource")
+    )

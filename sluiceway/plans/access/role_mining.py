@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sluiceway.operators.joins import skewed_join
 from sluiceway.plans.access.audit import allowed_requests
 from sluiceway.sources.warehouse import read_tables
-from sluiceway.workspace import checkpoint
+from sluiceway.workspace import materialize
 
 MOST_ROLES = 16
 LEAST_SHARE = 0.3
@@ -32,7 +32,7 @@ def _first_members(usage: DataFrame, most_roles: int) -> DataFrame:
 def _roles_of(members: DataFrame, usage: DataFrame, least_share: float) -> DataFrame:
     """Each member counts once under a permission of nulls, which gives the role's size in the same pass."""
     counted = members.join(usage, "user_id").unionByName(members, allowMissingColumns=True)
-    counts = checkpoint(counted.groupBy("role", *_PERMISSION).agg(F.count("*").alias("used_by")))
+    counts = materialize(counted.groupBy("role", *_PERMISSION).agg(F.count("*").alias("used_by")))
     sizes = counts.where("action IS NULL").selectExpr("role", "used_by AS members")
     return counts.dropna().join(F.broadcast(sizes), "role").where(f"used_by >= {least_share} * members")
 
@@ -58,7 +58,7 @@ def mine_roles(
     Returns the permissions of each role, which at least ``least_share`` of its members use, and
     the role of each user. Users who share nothing with any role get none.
     """
-    usage = checkpoint(usage)
+    usage = materialize(usage)
     members = _first_members(usage, most_roles)
     roles = _roles_of(members, usage, least_share)
     for _ in range(refinements):

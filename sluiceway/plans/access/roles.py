@@ -23,11 +23,13 @@ _INCLUDED_ROLES = " ".join(
     for rank, role in enumerate(LADDER)
 )
 
+# The roles in ``role_names``, followed by those that they include, highest first.
+HELD_ROLES = f"array_union(array_compact(role_names), CASE {_INCLUDED_ROLES} ELSE array() END)"
+
 
 def account_roles(accounts: DataFrame) -> DataFrame:
     """Per active account, ``roles``: the sorted array of all roles that it holds, directly or by the ladder."""
-    held = f"array_union(array_compact(role_names), CASE {_INCLUDED_ROLES} ELSE array() END)"
-    return accounts.where("is_active").selectExpr("user_id", f"sort_array({held}) AS roles")
+    return accounts.where("is_active").selectExpr("user_id", f"sort_array({HELD_ROLES}) AS roles")
 
 
 def held_roles(accounts: DataFrame) -> DataFrame:

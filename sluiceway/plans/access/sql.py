@@ -64,3 +64,25 @@ LOGIN_SESSIONS = f"""
         count(*) FILTER (action = 'logout') > 0 AS logged_out
     FROM inside GROUP BY user_id, login_no
 """
+
+_HEIGHT = "coalesce(list_position(['Public', 'Viewer', 'User', 'Op', 'Admin'], {}), 0)::INT"
+
+REDUNDANT_GRANTS = f"""
+    SELECT e.*, g.role_name AS covering_role, g.resource AS covering_resource
+    FROM {_GRANTS} e JOIN {_GRANTS} g ON {_COVERS}
+    WHERE if(g.role_name = e.role_name, g.resource != e.resource,
+             {_HEIGHT.format("g.role_name")} BETWEEN 1 AND {_HEIGHT.format("e.role_name")})
+    QUALIFY row_number() OVER (PARTITION BY e.role_name, e.action, e.resource
+                               ORDER BY {_HEIGHT.format("g.role_name")}, g.resource = e.resource) = 1
+"""
+
+LEAST_PRIVILEGE_ROLES = f"""
+    WITH heights AS (SELECT *, {_HEIGHT.format("role_name")} AS height FROM {_HELD}),
+    needs AS (SELECT user_id, min(height) AS need
+              FROM {_EVENTS} e JOIN heights h USING (user_id) JOIN {_GRANTS} g ON g.role_name = h.role_name AND {_COVERS}
+              GROUP BY user_id, event_id)
+    SELECT user_id, arg_max(role_name, height) AS held_role, max(role_name) FILTER (height = need) AS needed_role,
+        max(height) - coalesce(max(need), 0) AS spare_steps
+    FROM heights LEFT JOIN (SELECT user_id, max(need) AS need FROM needs GROUP BY user_id) USING (user_id)
+    WHERE height > 0 GROUP BY user_id
+"""

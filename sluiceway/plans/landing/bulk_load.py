@@ -36,7 +36,7 @@ def copy_where(
     not fit. The refused files are saved to ``refusals``, each with its first fault, and returned.
     """
     faults = _checked_records(files, spec, where).where("is_ragged OR (is_wanted AND NOT fits)")
-    fault = "if(is_ragged, 'field_count', concat(violations[0].column_name, ': ', violations[0].rule))"
+    fault = "if(is_ragged, 'field_count', concat(get(violations.column_name, 0), ': ', get(violations.rule, 0)))"
     refused = faults.groupBy("file_id").agg(
         F.expr("count(*) AS bad_records"),
         F.expr("min(record_no) AS first_bad_record"),

@@ -9,7 +9,7 @@ from sluiceway.operators.csv_documents import csv_records, with_header
 from sluiceway.operators.ordered import carry_forward
 from sluiceway.sources.landing import landed_files
 from sluiceway.sources.warehouse import save_table
-from sluiceway.workspace import checkpoint, new_folder
+from sluiceway.workspace import materialize, new_folder
 
 
 def ragged_records(files: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def validate_files(files: DataFrame) -> DataFrame:
              WHEN short_records + long_records > 0 THEN 'ragged'
              ELSE 'ok'
         END AS status"""
-    compared = with_first_holder(checkpoint(counted), "identity", "file_id", "copy_of")
+    compared = with_first_holder(materialize(counted), "identity", "file_id", "copy_of")
     return compared.selectExpr("file_id", status, "* EXCEPT (file_id, identity)")
 
 

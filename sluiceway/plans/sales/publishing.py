@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluiceway.operators.sizes import spread
 from sluiceway.operators.transforms import append_by_name, drop_incomplete
 from sluiceway.sources.csv_files import read_csv, read_source, write_csv
 from sluiceway.sources.filesystem import wait_for_path
@@ -61,7 +62,8 @@ def publish_deliveries(records: DataFrame, destinations: Sequence[VersionedDatas
         if version in finished:
             updates.announce(destinations[0].root, version)
         else:
-            publish_version(records.where(f"batch_no <= {batch_no}"), destinations, updates, version, batch_no=batch_no)
+            so_far = spread(records.where(f"batch_no <= {batch_no}"))
+            publish_version(so_far, destinations, updates, version, batch_no=batch_no)
 
 
 def _common_versions(destinations: Sequence[VersionedDataset]) -> set[int]:

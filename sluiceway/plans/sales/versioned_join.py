@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluiceway.operators.sizes import spread
 from sluiceway.operators.transforms import drop_incomplete
 from sluiceway.plans.sales.joining import JOINED_COLUMNS, join_purchases
 from sluiceway.sources.versions import VersionedDataset
@@ -47,7 +48,7 @@ class VersionedJoin:
         for batch_no in sorted({number for _, _, numbers in inputs for number in numbers}):
             version = self.current_version()
             snapshots = [
-                partial(dataset.publish, clean.where(f"batch_no <= {batch_no}"), version)
+                partial(dataset.publish, spread(clean.where(f"batch_no <= {batch_no}")), version)
                 for dataset, clean, numbers in inputs
                 if batch_no in numbers
             ]

@@ -11,7 +11,7 @@ from sluiceway.operators.joins import skewed_join
 from sluiceway.operators.ordered import number_rows
 from sluiceway.sources.databases import CatalogDatabase, Database
 from sluiceway.sources.warehouse import read_table, save_table
-from sluiceway.workspace import checkpoint, new_folder
+from sluiceway.workspace import materialize, new_folder
 
 # The columns of the users table.
 USERS_TABLE = TableSpec(
@@ -88,6 +88,6 @@ def users_table_lifecycle(spark: SparkSession, data_dir: str, clock: datetime =
     """Create the users table, apply all inserts, take a lasting copy of its rows and drop it again."""
     database = CatalogDatabase.new(spark, "users")
     insert_users(read_table(spark, data_dir, "user_inserts"), database, new_folder(spark, "refusals"), clock=clock)
-    users = checkpoint(database.read("users"))
+    users = materialize(database.read("users"))
     database.drop_table("users")
     return users

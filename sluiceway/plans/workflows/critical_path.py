@@ -13,7 +13,7 @@ from sluiceway.operators.groups import by_group_size
 from sluiceway.operators.joins import skewed_join
 from sluiceway.plans.workflows.task_runs import RUN, TASK, TASK_RUN
 from sluiceway.sources.warehouse import read_tables
-from sluiceway.workspace import checkpoint
+from sluiceway.workspace import materialize
 
 ROWS_PER_GATHERED_RUN = 2000
 
@@ -39,9 +39,9 @@ def _paths_in_rows(successes: DataFrame) -> DataFrame:
 
 
 def _paths_by_joins(successes: DataFrame) -> DataFrame:
-    finished = checkpoint(_finished(successes))
+    finished = materialize(_finished(successes))
     upstream = finished.selectExpr(*RUN, "task_id AS target", f"struct({_LATEST_FIRST}) AS awaited")
-    links = checkpoint(
+    links = materialize(
         finished.selectExpr(*RUN, "task_id AS source", "finished_at", "explode(upstream) AS target")
         .join(upstream, [*RUN, "target"])
         .where("awaited.finished_at < finished_at")

@@ -11,16 +11,20 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.functions.times import seconds_between, utc_day
+from sluiceway.functions.times import seconds_between, utc_day, utc_text
 from sluiceway.operators.joins import skewed_join
 from sluiceway.operators.ordered import carry_forward
-from sluiceway.plans.workflows.task_runs import TASK, TASK_RUN, task_runs
+from sluiceway.plans.workflows.task_runs import RUN, TASK, TASK_RUN, task_links, task_runs
 from sluiceway.sources.warehouse import read_table, read_tables, save_table
 from sluiceway.workspace import new_folder
 
 # The instant at which the task log is judged unless the caller names another.
 DEFAULT_AS_OF = datetime(2024, 2, 1, tzinfo=UTC)
 
+# The wording of a notice.
+NOTICE_SUBJECT = "SLA MISSED %s LEVEL"
+NOTICE_BODY = "DAG: %s\nTask: %s\nExecution Date: %s\nExpected Duration: %s s\nActual Duration: %s"
+
 _POLICY = ["sla_seconds", "sla_level", "deadline"]
 
 
@@ -65,6 +69,37 @@ def sla_misses(
     return save_table(listed, output or new_folder(spark, "sla_misses"))
 
 
+def sla_miss_notices(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Word a notice for each miss, with its recipient and the expected and actual duration. No mail is sent."""
+    attempts, dags, dag_tasks = read_tables(spark, data_dir, "task_attempts", "dags", "dag_tasks")
+    misses = judge_task_runs(attempts, dags, dag_tasks, as_of).where("missed")
+    actual = F.expr("coalesce(CAST(last_seconds AS DECIMAL(20, 3)) || ' s', 'unknown')")
+    body = F.format_string(NOTICE_BODY, "dag_id", "task_id", utc_text("execution_date"), "sla_seconds", actual)
+    recipients = dags.selectExpr("dag_id", "alert_email AS recipient")
+    return skewed_join(misses, recipients, ["dag_id"], keys_like=attempts).select(
+        *TASK_RUN, "recipient", F.format_string(NOTICE_SUBJECT, F.upper("sla_level")).alias("subject"), body.alias("body")
+    )
+
+
+def sla_blocking_tasks(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Name, for each miss, the direct upstream tasks of its run that had not succeeded by its deadline.
+
+    Skipped upstream tasks hold nothing up. A miss without a row here was not late for want of an input.
+    """
+    attempts, dags, dag_tasks = read_tables(spark, data_dir, "task_attempts", "dags", "dag_tasks")
+    misses = judge_task_runs(attempts, dags, dag_tasks, as_of).where("missed").select(*TASK_RUN, "deadline")
+    upstream = task_links(dag_tasks).selectExpr("dag_id", "target AS task_id", "source AS blocking_task_id")
+    awaited = task_runs(attempts).where("final_state IS DISTINCT FROM 'skipped'").selectExpr(
+        *RUN, "task_id AS blocking_task_id", "succeeded_at AS unblocked_at"
+    )
+    return (
+        skewed_join(misses, upstream, TASK, keys_like=attempts)
+        .join(awaited, [*RUN, "blocking_task_id"])
+        .where("unblocked_at IS NULL OR unblocked_at > deadline")
+        .select(*TASK_RUN, "deadline", "blocking_task_id", "unblocked_at")
+    )
+
+
 def sla_miss_summary(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Report misses per DAG, task and UTC day, with the expected against the worst actual duration."""
     return (

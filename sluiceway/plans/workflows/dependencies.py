@@ -10,7 +10,7 @@ from sluiceway.operators.joins import skewed_join
 from sluiceway.operators.transforms import append_by_name
 from sluiceway.plans.workflows.task_runs import task_links
 from sluiceway.sources.warehouse import read_table, read_tables
-from sluiceway.workspace import checkpoint, run_together
+from sluiceway.workspace import materialize, run_together
 
 
 def dag_inputs(dags: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def dag_dependency_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_task_graphs(dag_tasks: DataFrame, links_per_row: int = LINKS_PER_ROW) -> DataFrame:
     """Per task, its ``level`` (null on or after a circle), its ``descendants`` and its ``unknown_upstream`` names."""
     listed = dag_tasks.selectExpr("dag_id", "task_id AS source", "true AS is_listed")
-    named = checkpoint(task_links(dag_tasks).join(listed, ["dag_id", "source"], "left"))
+    named = materialize(task_links(dag_tasks).join(listed, ["dag_id", "source"], "left"))
     links = named.where("is_listed")
     measures = [partial(measure, links, ["dag_id"], links_per_row=links_per_row) for measure in (levels, distances)]
     depths, reached = run_together(dag_tasks.sparkSession, measures)

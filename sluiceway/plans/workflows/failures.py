@@ -8,7 +8,7 @@ from sluiceway.operators.graphs import LINKS_PER_ROW, distances
 from sluiceway.operators.joins import skewed_join
 from sluiceway.plans.workflows.task_runs import ATTEMPT, RUN, TASK, TASK_RUN, task_links, task_runs
 from sluiceway.sources.warehouse import read_table, read_tables, save_table
-from sluiceway.workspace import checkpoint, new_folder
+from sluiceway.workspace import materialize, new_folder
 
 DEFAULT_RETRIES = 1
 
@@ -66,7 +66,7 @@ def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def root_causes(attempts: DataFrame, dag_tasks: DataFrame, links_per_row: int = LINKS_PER_ROW) -> DataFrame:
     """Per blocked task run, how many failed tasks it traces back to through blocked ones, and the nearest."""
     stopped = task_runs(attempts).where("final_state IN ('failed', 'upstream_failed')")
-    stopped = checkpoint(stopped.selectExpr(*TASK_RUN, "final_state = 'failed' AS is_root"))
+    stopped = materialize(stopped.selectExpr(*TASK_RUN, "final_state = 'failed' AS is_root"))
     blocked = stopped.where("NOT is_root").selectExpr(*RUN, "task_id AS target")
     waits = skewed_join(blocked, task_links(dag_tasks), ["dag_id", "target"])
     links = waits.join(stopped.withColumnRenamed("task_id", "source"), [*RUN, "source"])

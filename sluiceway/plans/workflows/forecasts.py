@@ -14,7 +14,7 @@ from sluiceway.operators.joins import skewed_join
 from sluiceway.plans.workflows.deadlines import DEFAULT_AS_OF, read_judged
 from sluiceway.plans.workflows.task_runs import ATTEMPT, TASK, TASK_RUN
 from sluiceway.sources.warehouse import read_tables
-from sluiceway.workspace import checkpoint_measuring
+from sluiceway.workspace import materialize_measuring
 
 # Runs before this instant are learnt from, and the others predicted, unless the caller names another.
 DEFAULT_CUTOFF = datetime(2024, 1, 28, tzinfo=UTC)
@@ -27,7 +27,7 @@ _TASK_PRIOR_RUNS = 4
 def predict_misses(history: DataFrame, upcoming: DataFrame) -> DataFrame:
     """Add ``risk``: the task's past miss rate, shrunk toward its DAG's, which is shrunk toward the overall rate."""
     per_task = history.groupBy(*TASK).agg(F.expr("count(*) AS runs"), F.expr("count_if(missed) AS misses"))
-    per_task, overall = checkpoint_measuring(per_task, F.expr("coalesce(try_divide(sum(misses), sum(runs)), 0.5D)"))
+    per_task, overall = materialize_measuring(per_task, F.expr("coalesce(try_divide(sum(misses), sum(runs)), 0.5D)"))
     dag_rate = f"(sum(misses) + {_DAG_PRIOR_RUNS * overall}D) / (sum(runs) + {_DAG_PRIOR_RUNS}) AS dag_rate"
     with_dag = skewed_join(upcoming, per_task.groupBy("dag_id").agg(F.expr(dag_rate)), ["dag_id"], "left")
     prior_misses = f"{_TASK_PRIOR_RUNS} * coalesce(dag_rate, {overall}D)"
@@ -41,7 +41,7 @@ def predict_durations(history: DataFrame, upcoming: DataFrame, dag_tasks: DataFr
     per_task = history.groupBy(*TASK).agg(F.expr("approx_percentile(actual_seconds, 0.5, 1000) AS own_median"))
     known = per_task.join(dag_tasks.select(*TASK, "task_kind"), TASK, "full")
     typical = "approx_percentile(own_median, 0.5)"
-    known, overall = checkpoint_measuring(known, F.expr(f"coalesce({typical}, 0)"))
+    known, overall = materialize_measuring(known, F.expr(f"coalesce({typical}, 0)"))
     per_kind = known.groupBy("task_kind").agg(F.expr(f"{typical} AS kind_median"))
     model = skewed_join(known, per_kind, ["task_kind"], "left").selectExpr(*TASK, "own_median", "kind_median")
     return skewed_join(upcoming, model, TASK, "left").selectExpr(

@@ -21,10 +21,14 @@ JUDGED = f"""(
     FROM {_TASK_RUNS} r JOIN dags USING (dag_id) LEFT JOIN dag_tasks t USING (dag_id, task_id)
     WHERE sla IS NOT NULL AND schedule_minutes IS NOT NULL AND last_state != 'skipped')"""
 
-ALERT = """
+_WHICH_TASK_RUN = """
+    'DAG: ' || dag_id, 'Task: ' || task_id,
+    'Execution Date: ' || make_timestamp(epoch_us(execution_date))::VARCHAR || '+00:00'
+"""
+
+ALERT = f"""
     dag_id, execution_date, task_id, try_number, alert_email AS recipient, 'Failed for Task: ' || task_id AS subject,
-    concat_ws(chr(10), 'DAG: ' || dag_id, 'Task: ' || task_id,
-              'Execution Date: ' || make_timestamp(epoch_us(execution_date))::VARCHAR || '+00:00') AS body
+    concat_ws(chr(10), {_WHICH_TASK_RUN}) AS body
 """
 
 _LINKS = "(SELECT DISTINCT dag_id, unnest(upstream) AS parent, task_id FROM dag_tasks)"
@@ -37,11 +41,38 @@ def _day(timestamp: str) -> str:
     return f"make_timestamp(epoch_us({timestamp}))::DATE"
 
 
+def _peak_overlap(key: str, start: str, end: str, total: str) -> str:
+    return f"""
+        WITH steps AS (SELECT {key}, unnest([{start}, {end}]) AS instant, unnest([1, -1]) AS step
+                       FROM {_ATTEMPTS} WHERE {key} IS NOT NULL AND {end} > {start}),
+        loads AS (SELECT {key}, instant, sum(sum(step)) OVER w::BIGINT AS running, lead(instant) OVER w AS until
+                  FROM steps GROUP BY {key}, instant WINDOW w AS (PARTITION BY {key} ORDER BY instant))
+        SELECT {key}, max(running) AS peak, first(instant ORDER BY running DESC, instant) AS peak_at,
+            sum({seconds("instant", "until")}) FILTER (running > 0) AS {total}
+        FROM loads GROUP BY {key}
+    """
+
+
 SLA_MISSES = f"""
     SELECT dag_id, execution_date, task_id, sla AS sla_seconds, sla_level, deadline, succeeded_at, late_seconds
     FROM {JUDGED} WHERE missed
 """
 
+SLA_MISS_NOTICES = f"""
+    SELECT dag_id, execution_date, task_id, alert_email AS recipient,
+        'SLA MISSED ' || upper(sla_level) || ' LEVEL' AS subject,
+        concat_ws(chr(10), {_WHICH_TASK_RUN}, 'Expected Duration: ' || sla || ' s',
+                  'Actual Duration: ' || coalesce(last_seconds::DECIMAL(24, 6)::DECIMAL(20, 3) || ' s', 'unknown')) AS body
+    FROM {JUDGED} JOIN dags USING (dag_id) WHERE missed
+"""
+
+SLA_BLOCKING_TASKS = f"""
+    SELECT m.dag_id, m.execution_date, m.task_id, deadline, parent AS blocking_task_id, b.succeeded_at AS unblocked_at
+    FROM {JUDGED} m JOIN {_LINKS} USING (dag_id, task_id)
+    JOIN {_TASK_RUNS} b ON b.dag_id = m.dag_id AND b.execution_date = m.execution_date AND b.task_id = parent
+    WHERE missed AND b.last_state != 'skipped' AND coalesce(b.succeeded_at > deadline, true)
+"""
+
 SLA_MISS_SUMMARY = f"""
     SELECT dag_id, task_id, {_day("execution_date")} AS day, count(*) AS checked, count(*) FILTER (missed) AS misses,
         sla AS expected_seconds, max(late_seconds) FILTER (missed) AS max_late_seconds,
@@ -148,14 +179,24 @@ WORKER_QUEUE_LOAD = f"""
     WHERE worker IS NOT NULL AND a.queue IS NOT NULL AND started_at IS NOT NULL GROUP BY ALL
 """
 
-WORKER_PEAK_CONCURRENCY = f"""
-    WITH steps AS (SELECT worker, unnest([started_at, ended_at]) AS instant, unnest([1, -1]) AS step
-                   FROM {_ATTEMPTS} WHERE worker IS NOT NULL AND ended_at > started_at),
-    loads AS (SELECT worker, instant, sum(sum(step)) OVER w::BIGINT AS running, lead(instant) OVER w AS until
-              FROM steps GROUP BY worker, instant WINDOW w AS (PARTITION BY worker ORDER BY instant))
-    SELECT worker, max(running) AS peak, first(instant ORDER BY running DESC, instant) AS peak_at,
-        sum({seconds("instant", "until")}) FILTER (running > 0) AS busy_seconds
-    FROM loads GROUP BY worker
+WORKER_PEAK_CONCURRENCY = _peak_overlap("worker", "started_at", "ended_at", "busy_seconds")
+
+QUEUE_PEAK_BACKLOG = _peak_overlap("queue", "queued_at", "started_at", "backlog_seconds")
+
+DATASET_OVERVIEW = f"""
+    WITH made AS (SELECT DISTINCT dag_id, unnest(outlets) AS dataset FROM dag_tasks)
+    SELECT dataset, (SELECT count(*) FROM made m WHERE m.dataset = d.dataset) AS producers,
+        (SELECT count(*) FROM {_INPUTS} i WHERE i.dataset = d.dataset) AS consumers,
+        count(DISTINCT update_id) AS updates, max(updated_at) AS last_updated_at, max(version) AS highest_version
+    FROM (SELECT dataset FROM made UNION SELECT dataset FROM {_INPUTS} UNION SELECT dataset FROM dataset_updates) d
+    LEFT JOIN dataset_updates USING (dataset) WHERE dataset IS NOT NULL GROUP BY d.dataset
+"""
+
+DATASET_VERSION_FAULTS = """
+    SELECT update_id, dataset, updated_at, version,
+        lag(version IGNORE NULLS) OVER (PARTITION BY dataset ORDER BY updated_at, update_id) AS previous_version,
+        coalesce(['backwards', 'repeated', 'skipped'][sign(version - previous_version) + 2], 'unset') AS fault
+    FROM (SELECT DISTINCT * FROM dataset_updates) QUALIFY version IS NULL OR version != previous_version + 1
 """
 
 DATASET_LINEAGE = f"""

@@ -18,7 +18,7 @@ from sluiceway.operators.ordered import number_rows, running_total
 from sluiceway.plans.workflows.dependencies import dag_inputs
 from sluiceway.plans.workflows.task_runs import RUN
 from sluiceway.sources.warehouse import read_tables
-from sluiceway.workspace import checkpoint
+from sluiceway.workspace import materialize
 
 UPDATES_PER_GATHERED_DAG = 2000
 
@@ -52,13 +52,17 @@ def _distinct_updates(updates: DataFrame) -> DataFrame:
 def _counted_inputs(dags: DataFrame, updates: DataFrame) -> DataFrame:
     """The inputs of all DAGs, each with its number of ``updates`` and the time of the last."""
     totals = updates.groupBy("dataset").agg(F.expr("count(*) AS updates"), F.expr("max(updated_at) AS last_updated_at"))
-    return checkpoint(skewed_join(dag_inputs(dags), totals, ["dataset"], "left").fillna(0, "updates"))
+    return materialize(skewed_join(dag_inputs(dags), totals, ["dataset"], "left").fillna(0, "updates"))
+
+
+def _awaited(updates: DataFrame, inputs: DataFrame) -> DataFrame:
+    return skewed_join(updates, inputs.select("dataset").distinct(), ["dataset"], "left_semi")
 
 
 def _replayed(inputs: DataFrame, updates: DataFrame) -> DataFrame:
     """For DAGs with few updates: gather them into one row and go through them in order."""
     return (
-        skewed_join(inputs, updates, ["dataset"])
+        skewed_join(inputs, _awaited(updates, inputs), ["dataset"])
         .groupBy("dag_id", "required_inputs")
         .agg(F.sort_array(F.collect_list(F.struct(*_ORDER, "input_no"))).alias("log"))
         .selectExpr("dag_id", f"posexplode({_REPLAY_LOG}) AS (offset, refresh)")
@@ -90,9 +94,9 @@ def _chained(inputs: DataFrame, updates: DataFrame) -> DataFrame:
     rarest = inputs.groupBy("dag_id").agg(F.expr("min(struct(updates, dataset)).dataset AS dataset"))
     anchors = skewed_join(log, rarest, ["dataset"]).selectExpr("dag_id", "age AS source")
     after_anchors = next_updates(anchors).select("dag_id", "target").dropna()
-    candidates = checkpoint(anchors.union(after_anchors).union(rarest.select("dag_id", F.lit(_START))).distinct())
+    candidates = materialize(anchors.union(after_anchors).union(rarest.select("dag_id", F.lit(_START))).distinct())
     completing = F.expr("if(count(target) = count(*), min(target), NULL) AS target")
-    links = checkpoint(next_updates(candidates).groupBy("dag_id", "source").agg(completing).dropna())
+    links = materialize(next_updates(candidates).groupBy("dag_id", "source").agg(completing).dropna())
     chain = distances(links, ["dag_id"], from_origin=f"source = {_START}")
     due = chain.selectExpr("dag_id", "bigint(hops) AS refresh_no", "target AS age").join(log.drop("dataset"), "age")
 
@@ -110,10 +114,10 @@ def _chained(inputs: DataFrame, updates: DataFrame) -> DataFrame:
 def _spread_out(inputs: DataFrame, updates: DataFrame) -> DataFrame:
     """For DAGs with too many updates to gather."""
     single, several = inputs.where("required_inputs = 1"), inputs.where("required_inputs > 1")
-    refreshes = _one_per_update(single, skewed_join(updates, single, ["dataset"], "left_semi"))
+    refreshes = _one_per_update(single, _awaited(updates, single))
     if several.isEmpty():
         return refreshes
-    return refreshes.unionByName(_chained(several, skewed_join(updates, several, ["dataset"], "left_semi")))
+    return refreshes.unionByName(_chained(several, _awaited(updates, several)))
 
 
 def _refreshes(inputs: DataFrame, updates: DataFrame, gather_up_to: int) -> DataFrame:

@@ -65,3 +65,10 @@ def worker_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     attempts = read_table(spark, data_dir, "task_attempts").where("worker IS NOT NULL")
     spans = attempts.select(*ATTEMPT, "worker", "started_at", "ended_at").distinct()
     return peak_overlap(spans, "worker", "started_at", "ended_at")
+
+
+def queue_peak_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find how many tasks waited in each queue at once, and for how long any did: where workers are lacking."""
+    attempts = read_table(spark, data_dir, "task_attempts").where("queue IS NOT NULL")
+    waits = attempts.select(*ATTEMPT, "queue", "queued_at", "started_at").distinct()
+    return peak_overlap(waits, "queue", "queued_at", "started_at").withColumnRenamed("busy_seconds", "backlog_seconds")

@@ -6,13 +6,16 @@ from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from sluiceway.functions.cells import quoted
+from sluiceway.functions.cells import as_text, null_if_missing, quoted
+from sluiceway.functions.numbers import type_label, whole_number
 from sluiceway.operators.ordered import number_rows
+from sluiceway.operators.profile import table_cells
 from sluiceway.operators.routing import route_by_value
-from sluiceway.sources.filesystem import require_path
-from sluiceway.workspace import run_together
+from sluiceway.operators.sizes import spread
+from sluiceway.sources.filesystem import FileSystem, require_path
+from sluiceway.workspace import cached, run_together
 
 # A quote is escaped by doubling it, so backslashes are plain text.
 READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -33,11 +36,44 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def read_source(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The columns of ``schema`` from a source that is Parquet if its name ends so, and CSV otherwise."""
+    """The columns of ``schema`` from an outside source: Parquet if its name ends so, and CSV otherwise.
+
+    A CSV header that differs from the schema fails the read. Integers may be written like ``3.0``,
+    as data-frame tools do in a column with gaps.
+    """
     require_path(spark, path)
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(schema).parquet(path)
-    return read_csv(spark, path, schema)
+        return spread(spark.read.schema(schema).parquet(path))
+    integers = {field.name: field.dataType for field in schema if isinstance(field.dataType, IntegralType)}
+    as_read = StructType([StructField(field.name, StringType()) if field.name in integers else field for field in schema])
+    rows = spread(spark.read.schema(as_read).options(**READ_OPTIONS, enforceSchema=False).csv(path))
+    return rows.withColumns({name: whole_number(name).try_cast(target) for name, target in integers.items()})
+
+
+def read_csv_raw(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
+    """Read CSV files of one layout as text, with empty cells as empty text.
+
+    A missing path raises ``FileNotFoundError`` or, with ``missing_ok``, gives a table without rows or columns.
+    """
+    if missing_ok and not FileSystem(spark, path).exists(path):
+        return spark.range(0).select()
+    require_path(spark, path)
+    rows = spread(spark.read.options(**READ_OPTIONS).csv(path))
+    return rows.select(*[as_text(name).alias(name) for name in rows.columns])
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files of one layout, making each column bigint, double or text by all of its values.
+
+    Missing cells become null and, unlike in Spark's own inference, do not turn a column into text.
+    Integers beyond 64 bits keep their column as text, so that no digit is lost.
+    """
+    raw = read_csv_raw(spark, path)
+    cells = table_cells(raw, raw.columns).withColumn("cell", null_if_missing("cell")).dropna()
+    rank = "CASE WHEN label = 'int' AND try_cast(cell AS BIGINT) IS NOT NULL THEN 0 WHEN label = 'float' THEN 1 ELSE 2 END"
+    widest = cells.withColumn("label", type_label("cell")).groupBy("column_name").agg(F.expr(f"max({rank})"))
+    types = {name: ("bigint", "double", "string")[found] for name, found in widest.collect()}
+    return raw.select(*[null_if_missing(name).try_cast(types.get(name, "string")).alias(name) for name in raw.columns])
 
 
 def read_csv_numbered(spark: SparkSession, path: str, schema: StructType | str, name: str = "position") -> DataFrame:
@@ -58,11 +94,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def write_csv_copies(rows: DataFrame, paths: Sequence[str]) -> None:
     """Compute ``rows`` once and replace several CSV folders with them, such as one on HDFS and one on S3."""
-    rows.persist()
-    try:
+    with cached(rows):
         run_together(rows.sparkSession, [partial(write_csv, rows, path) for path in paths])
-    finally:
-        rows.unpersist()
 
 
 def write_csv_split(rows: DataFrame, column: str, outputs: Mapping[Any, str], root: str) -> None:

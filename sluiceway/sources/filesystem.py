@@ -42,7 +42,7 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_json(self, path: str, content: dict[str, Any]) -> None:
+    def create_json(self, path: str, content: dict[str, Any] | list) -> None:
         """Write a new control file under a hidden name first, so that it appears whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/{unique_name('.draft')}"
         stream = self._files.create(self._path(draft))

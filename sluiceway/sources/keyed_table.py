@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -60,14 +60,16 @@ class KeyedTable:
             changes = changes.withColumn(DELETED, F.lit(False))
         if len(live) >= self._fold_every:
             numbered = changes.withColumn("version", F.lit(number))
-            changes, live = self._newest(append_by_name([self._changes.read_versions(live), numbered])), []
+            changes, live = self._newest(append_by_name([self._changes.read_versions(live), numbered]), live[0]), []
         self._changes.publish(changes, number, combines=[*live, number], **details)
 
     def replace(self, outdated: DataFrame, current: DataFrame, number: int, **details: Any) -> None:
         """In one merge, store ``current`` and delete the keys of ``outdated`` that it does not hold."""
         kept = current.selectExpr("*", f"false AS {DELETED}")
         removed = outdated.selectExpr(*self._keys, f"true AS {DELETED}")
-        self.merge(self._first_per_key(append_by_name([kept, removed]), F.col(DELETED)), number, **details)
+        stays = F.bool_or(~F.col(DELETED)).over(Window.partitionBy(*self._keys))
+        changes = append_by_name([kept, removed]).withColumn("_stays", stays).where(f"NOT ({DELETED} AND _stays)")
+        self.merge(changes, number, **details)
 
     def details(self) -> dict[str, Any]:
         """What was noted with the newest merge."""
@@ -78,9 +80,9 @@ class KeyedTable:
         """The current rows, or only those whose key columns match a row of ``matching``."""
         live = self._live_versions()
         stored = self._changes.read_versions(live)
+        current = self._newest(stored, live[0]) if len(live) > 1 else stored.where(f"NOT {DELETED}")
         if matching is not None and live:
-            stored = skewed_join(stored, matching, matching.columns, "left_semi").select(*stored.columns)
-        current = self._newest(stored) if len(live) > 1 else stored.where(f"NOT {DELETED}")
+            current = skewed_join(current, matching.distinct(), matching.columns, "left_semi", keys_like=stored)
         return current.drop("version", DELETED)
 
     def changes(self, number: int) -> DataFrame:
@@ -90,10 +92,8 @@ class KeyedTable:
     def _live_versions(self) -> list[int]:
         return self.details().get("combines", [])
 
-    def _newest(self, stored: DataFrame) -> DataFrame:
-        return self._first_per_key(stored, F.desc("version")).where(f"NOT {DELETED}")
-
-    def _first_per_key(self, rows: DataFrame, order: Column) -> DataFrame:
-        """A key has at most one row per version, so the window's groups stay tiny."""
-        place = F.row_number().over(Window.partitionBy(*self._keys).orderBy(order))
-        return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    def _newest(self, stored: DataFrame, first: int) -> DataFrame:
+        """Only the keys of later versions are looked up, so small changes do not shuffle a large first version."""
+        later = stored.where(f"version > {first}").select(*self._keys, "version").alias("later")
+        superseded = [F.expr(f"stored.{key} = later.{key}") for key in self._keys] + [F.expr("stored.version < later.version")]
+        return stored.where(f"NOT {DELETED}").alias("stored").join(later, superseded, "left_anti")

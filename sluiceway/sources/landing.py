@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluiceway.operators.sizes import spread
 from sluiceway.sources.filesystem import require_path
 from sluiceway.sources.warehouse import read_table
 
@@ -10,7 +11,7 @@ def landed_files(spark: SparkSession, data_dir: str, file_format: str, dataset:
     """The archived files of one format and, optionally, of one dataset."""
     files = read_table(spark, data_dir, "landed_files")
     files = files.where(files.file_format == file_format)
-    return files if dataset is None else files.where(files.dataset == dataset)
+    return spread(files if dataset is None else files.where(files.dataset == dataset))
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Announcements that a dataset has been published, for consumers to wait on."""
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 from hashlib import sha256
 
@@ -21,11 +22,16 @@ class UpdateLog:
 
     def announce(self, dataset: str, version: int | None = None) -> None:
         """Record that ``dataset`` is complete. Announcing the same version again adds nothing."""
-        occasion = unique_name("unversioned") if version is None else f"version_{version}"
-        entry = f"{self._path}/{sha256(dataset.encode()).hexdigest()[:16]}_{occasion}.json"
+        self.announce_together({dataset: version})
+
+    def announce_together(self, versions: Mapping[str, int | None]) -> None:
+        """Announce several datasets so that a consumer sees either all of the updates or none."""
+        digest = sha256(repr(sorted(versions.items())).encode()).hexdigest()
+        entry = f"{self._path}/{unique_name('unversioned') if None in versions.values() else digest}.json"
         if not self._files.exists(entry):
             now = datetime.now(UTC).isoformat()
-            self._files.create_json(entry, {"dataset": dataset, "version": version, "updated_at": now})
+            updates = [{"dataset": name, "version": version, "updated_at": now} for name, version in versions.items()]
+            self._files.create_json(entry, updates)
 
     def read(self) -> DataFrame:
         """All announcements so far."""

@@ -5,7 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluiceway.plans.workflows.failures import alerts_for
 from sluiceway.plans.workflows.task_runs import ATTEMPT
-from sluiceway.streaming.queries import start_query, within_horizon
+from sluiceway.sources.versions import VersionedDataset
+from sluiceway.streaming.queries import start_batches, within_horizon
 
 _ALERT_COLUMNS = """
     dag_id STRING, execution_date TIMESTAMP, task_id STRING, try_number INT,
@@ -16,23 +17,25 @@ _ALERT_COLUMNS = """
 class LiveFailureAlerts:
     """Appends one alert to a table as soon as an attempt fails with no retry left. No mail is sent.
 
-    The state holds only the keys of the attempts that have alerted, which is what keeps a repeated
-    log row from alerting again.
+    The state holds only the keys of failed attempts, which keeps a repeated log row from alerting again.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark = spark
         self._root = root
+        self._alerts = VersionedDataset(spark, f"{root}/alerts", _ALERT_COLUMNS)
 
     def start(
         self, attempts: DataFrame, dags: DataFrame, poll_seconds: float | None = None, horizon: str | None = None
     ) -> StreamingQuery:
         """Start or resume following a stream of attempts."""
+
+        def append(failures: DataFrame, number: int) -> None:
+            if not self._alerts.is_complete(number):
+                self._alerts.publish(alerts_for(failures, dags), number)
+
         failed = within_horizon(attempts, "execution_date", horizon).where("state = 'failed'")
-        alerts = alerts_for(failed, dags).dropDuplicates(ATTEMPT)
-        writer = alerts.writeStream.format("parquet").option("path", f"{self._root}/alerts")
-        return start_query(writer, self._root, poll_seconds)
+        return start_batches(failed.select(*ATTEMPT).dropDuplicates(), "append", append, self._root, poll_seconds)
 
     def read(self) -> DataFrame:
         """All alerts so far."""
-        return self._spark.read.schema(_ALERT_COLUMNS).parquet(f"{self._root}/alerts")
+        return self._alerts.read_versions().drop("version")

@@ -14,7 +14,7 @@ from sluiceway.sources.keyed_table import KeyedTable
 from sluiceway.sources.versions import VersionedDataset
 from sluiceway.sources.warehouse import CAR_COLUMNS
 from sluiceway.streaming.queries import start_batches
-from sluiceway.workspace import run_together
+from sluiceway.workspace import cached, run_together
 
 # Cars in any other condition are remembered here, so that an older listing cannot bring them back.
 _WITHDRAWN = "withdrawn"
@@ -52,13 +52,10 @@ class LiveCarTables:
         return self._quarantine.read_versions().drop("version")
 
     def _apply(self, checked: DataFrame, number: int) -> None:
-        checked.persist()
-        try:
+        with cached(checked):
             refused, loadable = checked.where("NOT (is_clean AND fits)"), checked.where("is_clean AND fits")
             writes = [partial(self._quarantine.publish, refused, number), partial(self._merge, loadable, number)]
             run_together(checked.sparkSession, writes)
-        finally:
-            checked.unpersist()
 
     def _merge(self, listings: DataFrame, number: int) -> None:
         stored = self._tables.read(matching=listings.select("registration"))

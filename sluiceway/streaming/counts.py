@@ -15,13 +15,17 @@ class LiveCounts:
     def __init__(self, spark: SparkSession, key: StructField, root: str) -> None:
         self._key = key.name
         self._root = root
-        self._reports = VersionedDataset(spark, f"{root}/report", StructType([key, StructField("count", LongType())]), "csv")
+        columns = StructType([key, StructField("count", LongType())])
+        self._reports = VersionedDataset(spark, f"{root}/report", columns, "csv")
 
     def start(self, rows: DataFrame, poll_seconds: float | None = None) -> StreamingQuery:
         """Start or resume counting a stream. Earlier rows are not read again: their counts are the state."""
-        report = largest_first(group_count(drop_incomplete(rows), [self._key]), "count", [self._key])
-        return start_batches(report, "complete", self._reports.publish, self._root, poll_seconds)
+        counts = group_count(drop_incomplete(rows), [self._key])
+        return start_batches(counts, "complete", self._publish, self._root, poll_seconds)
 
     def read(self) -> DataFrame:
         """The newest complete report; it is empty before the first arrival."""
         return self._reports.read_newest_or_empty()
+
+    def _publish(self, counts: DataFrame, number: int) -> None:
+        self._reports.publish(largest_first(counts, "count", [self._key]), number)

@@ -11,7 +11,7 @@ from sluiceway.plans.workflows.deadlines import with_deadlines
 from sluiceway.plans.workflows.task_runs import TASK_RUN
 from sluiceway.sources.keyed_table import KeyedTable
 from sluiceway.streaming.queries import start_batches, within_horizon
-from sluiceway.workspace import checkpoint_measuring
+from sluiceway.workspace import materialize_measuring
 
 _COLUMNS = "dag_id STRING, execution_date TIMESTAMP, task_id STRING, deadline TIMESTAMP, succeeded_at TIMESTAMP"
 _FACTS = [*TASK_RUN, "deadline", "succeeded_at"]
@@ -51,7 +51,7 @@ class LiveSlaMisses:
         return self._table.read().where(is_miss).drop("status")
 
     def _apply(self, dags: DataFrame, dag_tasks: DataFrame, changed: DataFrame, number: int) -> None:
-        changed, latest_logged = checkpoint_measuring(changed, F.max("logged_micros"))
+        changed, latest_logged = materialize_measuring(changed, F.max("logged_micros"))
         if latest_logged is None:
             return
         clock = max(latest_logged, self._table.details().get("clock", latest_logged))

@@ -30,17 +30,19 @@ class FileIngest:
     def watch(self, poll_seconds: float = POLL_SECONDS, patience_seconds: float = PATIENCE_SECONDS) -> None:
         """Ingest until no file has come for ``patience_seconds``; raise ``TimeoutError`` if none came at all."""
         query = self.start(poll_seconds)
-        last_arrival, quiet_since = None, time.monotonic()
+        last_batch, quiet_since = None, time.monotonic()
         try:
             while not query.awaitTermination(poll_seconds):
-                arrival = max((each.batchId for each in query.recentProgress if "addBatch" in each.durationMs), default=None)
-                if query.status["isDataAvailable"] or arrival not in (None, last_arrival):
-                    last_arrival, quiet_since = arrival, time.monotonic()
+                is_busy = query.status["isDataAvailable"] or query.lastProgress is None
+                ingested = [each.batchId for each in query.recentProgress if "addBatch" in each.durationMs]
+                newest = max(ingested, default=last_batch)
+                if is_busy or newest != last_batch:
+                    last_batch, quiet_since = newest, time.monotonic()
                 elif time.monotonic() - quiet_since >= patience_seconds:
                     break
         finally:
             query.stop()
-        if last_arrival is None:
+        if last_batch is None:
             raise TimeoutError(f"No file arrived in {self._inbox} within {patience_seconds} seconds")
 
     def read(self) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sluiceway.workspace import cached, unique_name
+
 
 def start_query(writer: DataStreamWriter, root: str, poll_seconds: float | None) -> StreamingQuery:
     """Start or resume the query whose checkpoint lies under ``root``."""
@@ -15,8 +17,34 @@ def start_query(writer: DataStreamWriter, root: str, poll_seconds: float | None)
 def start_batches(
     stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], object], root: str, poll_seconds: float | None
 ) -> StreamingQuery:
-    """Pass each micro-batch and its number to ``handle``, which sees a number again if it was interrupted."""
-    return start_query(stream.writeStream.outputMode(mode).foreachBatch(handle), root, poll_seconds)
+    """Pass each micro-batch that has rows, and its number, to ``handle``; an interrupted one is passed again.
+
+    The batch is computed once and cached, which commits the stream's state and tells the optimizer
+    its size. It is handed over in the caller's session, because a stateful stream's own session
+    has adaptive execution switched off.
+    """
+    spark = stream.sparkSession
+
+    def hand_over(batch: DataFrame, number: int) -> None:
+        view = unique_name("batch")
+        batch.createGlobalTempView(view)
+        try:
+            with cached(spark.table(f"global_temp.{view}")) as rows:
+                if rows.count():
+                    handle(rows, number)
+        finally:
+            spark.catalog.dropGlobalTempView(view)
+
+    return start_query(stream.writeStream.outputMode(mode).foreachBatch(hand_over), root, poll_seconds)
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Block until a running query has handled everything that arrived before this call.
+
+    The first wait can end on a look for new input that began before the arrival; the second cannot.
+    """
+    query.processAllAvailable()
+    query.processAllAvailable()
 
 
 def within_horizon(stream: DataFrame, event_time: str, horizon: str | None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Recompute a result from several datasets, but only once all of them have been updated."""
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -11,8 +12,8 @@ from sluiceway.operators.transforms import drop_incomplete
 from sluiceway.plans.sales.joining import JOINED_COLUMNS, join_purchases
 from sluiceway.sources.update_log import UpdateLog
 from sluiceway.sources.versions import VersionedDataset
-from sluiceway.sources.warehouse import CUSTOMER_COLUMNS, PURCHASE_COLUMNS, delivery_numbers, read_tables
-from sluiceway.streaming.queries import start_batches
+from sluiceway.sources.warehouse import CUSTOMER_COLUMNS, PURCHASE_COLUMNS, deliveries, read_tables
+from sluiceway.streaming.queries import catch_up, start_batches
 from sluiceway.workspace import new_folder, run_together
 
 
@@ -36,8 +37,8 @@ class AllInputsRefresh:
 
     def start(self, updates: UpdateLog, root: str, poll_seconds: float | None = None) -> StreamingQuery:
         """Start or resume following the log."""
-        relevant = updates.stream().where(F.col("dataset").isin(self._inputs) & F.isnotnull("version"))
-        newest = relevant.agg(*[F.max(F.when(F.col("dataset") == name, F.col("version"))) for name in self._inputs])
+        versions = [F.max(F.when(F.col("dataset") == name, F.col("version"))) for name in self._inputs]
+        newest = updates.stream().agg(F.array(*versions).alias("versions"))
         return start_batches(newest, "complete", self._refresh_if_due, root, poll_seconds)
 
     def versions_used(self) -> dict[str, int]:
@@ -46,7 +47,7 @@ class AllInputsRefresh:
         return {} if last is None else self._output.details(last)["inputs"]
 
     def _refresh_if_due(self, newest: DataFrame, _: int) -> None:
-        announced, used = dict(zip(self._inputs, newest.collect()[0])), self.versions_used()
+        announced, used = dict(zip(self._inputs, newest.first().versions)), self.versions_used()
         if all(version is not None and version != used.get(name) for name, version in announced.items()):
             self._output.publish(self._compute(announced), inputs=announced)
 
@@ -65,11 +66,15 @@ class LiveJoin:
         self._updates = UpdateLog(spark, f"{root}/updates")
         self._root = root
 
-    def publish(self, dataset: VersionedDataset, delivery: DataFrame, batch_no: int) -> None:
-        """Add a delivery's clean rows to an input, unless it has them, and announce the new snapshot."""
-        if not dataset.is_complete(batch_no):
-            dataset.publish(drop_incomplete(delivery), batch_no)
-        self._updates.announce(dataset.root, batch_no)
+    def publish(self, batch_no: int, delivered: Mapping[VersionedDataset, DataFrame]) -> None:
+        """Add a delivery's clean rows to the inputs that do not have them yet, then announce the new snapshots."""
+        writes = [
+            partial(dataset.publish, drop_incomplete(rows), batch_no)
+            for dataset, rows in delivered.items()
+            if not dataset.is_complete(batch_no)
+        ]
+        run_together(self.joined.spark, writes)
+        self._updates.announce_together({dataset.root: batch_no for dataset in delivered})
 
     def start(self, poll_seconds: float | None = None) -> StreamingQuery:
         """Start or resume the consumer."""
@@ -86,13 +91,16 @@ class LiveJoin:
 def stream_refresh_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the deliveries in order, let the consumer react after each, and return its last output."""
     live = LiveJoin(spark, new_folder(spark, "live_join"))
-    sources = zip((live.customers, live.purchases), read_tables(spark, data_dir, "customer_info", "product_purchases"))
-    producers: dict[int, list[Callable[[], None]]] = {}
-    for dataset, records in sources:
-        for batch_no in delivery_numbers(records):
-            producer = partial(live.publish, dataset, records.where(f"batch_no = {batch_no}"), batch_no)
-            producers.setdefault(batch_no, []).append(producer)
-    for batch_no in sorted(producers):
-        run_together(spark, producers[batch_no])
-        live.start().awaitTermination()
+    tables = read_tables(spark, data_dir, "customer_info", "product_purchases")
+    timeline = defaultdict(dict)
+    for dataset, records in zip((live.customers, live.purchases), tables):
+        for batch_no, delivery in deliveries(records):
+            timeline[batch_no][dataset] = delivery
+    consumer = live.start(poll_seconds=0.05)
+    try:
+        for batch_no in sorted(timeline):
+            live.publish(batch_no, timeline[batch_no])
+            catch_up(consumer)
+    finally:
+        consumer.stop()
     return live.joined.read_newest_or_empty()

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -39,19 +40,34 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, which fixes their partitions and cuts their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder.
+
+    Like a checkpoint, this cuts their lineage and outlives any executor. As Parquet it also gives
+    later steps column pruning, and a true size by which to choose their joins.
+    """
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def checkpoint_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Checkpoint ``rows`` and evaluate the aggregate ``measure`` over them in the same pass."""
+def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Materialize ``rows`` and evaluate the aggregate ``measure`` over them in the same pass."""
     observation = Observation()
-    saved = checkpoint(rows.observe(observation, measure.alias("measure")))
+    saved = materialize(rows.observe(observation, measure.alias("measure")))
     return saved, observation.get["measure"]
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the actions of a block. Lost parts are recomputed from their lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark actions at once, so that the tail of one does not idle the cluster.
 
