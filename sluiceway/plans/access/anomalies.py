@@ -17,13 +17,16 @@ from sluiceway.workspace import materialize
 FACETS = ("action", "resource", "hour")
 
 # The peers weigh as much as this many of the user's own events.
-_PEER_WEIGHT = 20
+PEER_WEIGHT = 20
 
-# The probability of a value that neither the user nor any peer has shown.
-_NEVER_SEEN = 1e-4
+# What users of other roles do is expected at this fraction of its frequency.
+STRANGER_DISCOUNT = 0.25
+
+# The probability of a value that nobody has shown on any other day.
+NEVER_SEEN = 1e-4
 
 # A day of this many events gets half of its score, because a few events prove little.
-_HALF_CONFIDENCE_EVENTS = 5
+HALF_CONFIDENCE_EVENTS = 5
 
 _VALUE = ["facet", "value"]
 
@@ -42,20 +45,23 @@ def _daily_counts(log: DataFrame) -> DataFrame:
 
 
 def _peer_shares(habits: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per user and value, its greatest share among the events of the other holders of one of their roles.
+    """Per user and value, its greatest share among the events of the other members of one of their groups.
 
-    Users without a role or an account are each other's peers.
+    The groups are the holders of each of the user's roles and, at a discount, all users.
     """
-    listed = "array_distinct(array_compact(role_names))"
-    roles = users.join(accounts, "user_id", "left").selectExpr(
-        "user_id", "user_events", f"explode(if(size({listed}) > 0, {listed}, array(''))) AS role"
+    by_role = "transform(array_distinct(array_compact(role_names)), role -> 'role:' || role)"
+    groups = users.join(accounts, "user_id", "left").selectExpr(
+        "user_id", "user_events", f"explode(array_append(coalesce({by_role}, array()), 'all')) AS peers"
+    )
+    held = skewed_join(habits, groups, ["user_id"])
+    counts = held.groupBy("peers", *_VALUE).agg(F.sum("by_user").alias("by_peers"))
+    totals = groups.groupBy("peers").agg(F.sum("user_events").alias("peer_events"))
+    share = f"if(peers = 'all', {STRANGER_DISCOUNT}D, 1) * try_divide(by_peers - by_user, peer_events - user_events)"
+    return (
+        skewed_join(held, skewed_join(counts, totals, ["peers"], keys_like=groups), ["peers", *_VALUE])
+        .groupBy("user_id", *_VALUE, "user_events")
+        .agg(F.expr(f"coalesce(max({share}), 0) AS peer_share"))
     )
-    held = skewed_join(habits, roles, ["user_id"])
-    role_counts = held.groupBy("role", *_VALUE).agg(F.sum("by_user").alias("by_role"))
-    role_totals = roles.groupBy("role").agg(F.sum("user_events").alias("role_events"))
-    compared = skewed_join(skewed_join(held, role_counts, ["role", *_VALUE]), role_totals, ["role"], keys_like=roles)
-    share = "try_divide(by_role - by_user, role_events - user_events)"
-    return compared.groupBy("user_id", *_VALUE, "user_events").agg(F.expr(f"coalesce(max({share}), 0) AS peer_share"))
 
 
 def score_days(log: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -65,8 +71,8 @@ def score_days(log: DataFrame, accounts: DataFrame) -> DataFrame:
     users = days.groupBy("user_id").agg(F.sum("events").alias("user_events"))
     peers = _peer_shares(counts.select("user_id", *_VALUE, "by_user").distinct(), users, accounts)
 
-    expected = f"(by_user - on_day + {_PEER_WEIGHT} * peer_share) / (user_events - events + {_PEER_WEIGHT})"
-    bits = f"on_day / events * log2(on_day / events / greatest({expected}, {_NEVER_SEEN}D))"
+    expected = f"(by_user - on_day + {PEER_WEIGHT} * peer_share) / (user_events - events + {PEER_WEIGHT})"
+    bits = f"on_day / events * log2(on_day / events / greatest({expected}, {NEVER_SEEN}D))"
     scores = [F.expr(f"round(greatest(sum(if(facet = '{facet}', bits, 0)), 0), 6) AS {facet}_score") for facet in FACETS]
     total = " + ".join(f"{facet}_score" for facet in FACETS)
     return (
@@ -75,7 +81,7 @@ def score_days(log: DataFrame, accounts: DataFrame) -> DataFrame:
         .withColumn("bits", F.expr(bits))
         .groupBy("user_id", "day", "events")
         .agg(*scores)
-        .withColumn("anomaly_score", F.expr(f"({total}) * events / (events + {_HALF_CONFIDENCE_EVENTS})"))
+        .withColumn("anomaly_score", F.expr(f"({total}) * events / (events + {HALF_CONFIDENCE_EVENTS})"))
     )
 
 

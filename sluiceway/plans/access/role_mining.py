@@ -4,6 +4,7 @@ Each user is the set of permissions that they have used and were allowed to; ref
 not count, so no proposal rests on them. Users are clustered in the manner of k-modes: a role is the
 permissions that enough of its members use, and a user belongs to the role most like their own set.
 Users are compared with the few roles and never with each other, and nothing is left to chance.
+Whatever is broadcast has one row per role.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from sluiceway.sources.warehouse import read_tables
 from sluiceway.workspace import materialize
 
 MOST_ROLES = 16
+FEWEST_MEMBERS = 2
 LEAST_SHARE = 0.3
 REFINEMENTS = 2
 
@@ -33,20 +35,20 @@ def _roles_of(members: DataFrame, usage: DataFrame, least_share: float) -> DataF
     """Each member counts once under a permission of nulls, which gives the role's size in the same pass."""
     counted = members.join(usage, "user_id").unionByName(members, allowMissingColumns=True)
     counts = materialize(counted.groupBy("role", *_PERMISSION).agg(F.count("*").alias("used_by")))
-    sizes = counts.where("action IS NULL").selectExpr("role", "used_by AS members")
+    sizes = counts.where(f"action IS NULL AND used_by >= {FEWEST_MEMBERS}").selectExpr("role", "used_by AS members")
     return counts.dropna().join(F.broadcast(sizes), "role").where(f"used_by >= {least_share} * members")
 
 
 def _closest_members(roles: DataFrame, usage: DataFrame) -> DataFrame:
-    """By cosine similarity, without the user's own norm, which is the same for all roles."""
-    breadths = roles.groupBy("role").agg(F.count("*").alias("breadth"))
+    """By cosine similarity, with a mild preference for larger roles that lets them absorb their near copies."""
+    weights = roles.groupBy("role").agg(F.expr("pow(max(members), 0.25) / count(*) AS weight"))
     return (
         skewed_join(usage, roles.select("role", *_PERMISSION), _PERMISSION)
         .groupBy("user_id", "role")
         .agg(F.count("*").alias("shared"))
-        .join(F.broadcast(breadths), "role")
+        .join(F.broadcast(weights), "role")
         .groupBy("user_id")
-        .agg(F.expr("max(struct(shared * shared / breadth AS similarity, role)).role AS role"))
+        .agg(F.expr("max(struct(shared * shared * weight AS similarity, role)).role AS role"))
     )
 
 
@@ -56,7 +58,7 @@ def mine_roles(
     """Cluster distinct rows of ``user_id``, ``action`` and ``resource`` into at most ``most_roles`` roles.
 
     Returns the permissions of each role, which at least ``least_share`` of its members use, and
-    the role of each user. Users who share nothing with any role get none.
+    the role of each user. Users who are like nobody else get none.
     """
     usage = materialize(usage)
     members = _first_members(usage, most_roles)
@@ -67,7 +69,7 @@ def mine_roles(
     name = "format_string('proposed_%02d', role + 1) AS role_name"
     return (
         roles.selectExpr(name, "members", *_PERMISSION, "used_by", "used_by / members AS share"),
-        members.selectExpr("user_id", name),
+        members.join(F.broadcast(roles.select("role").distinct()), "role").selectExpr("user_id", name),
     )
 
 

@@ -21,7 +21,7 @@ DEFAULT_SEED = 7
 
 ROUTE_OF_CONDITION = {"New": "new", "Used": "used", "Certified Pre-Owned": "certified"}
 
-_RECEIPT_COLUMNS = "batch_no INT, condition STRING, branch STRING, staged_rows BIGINT, delivered_rows BIGINT"
+RECEIPT_COLUMNS = "batch_no INT, condition STRING, branch STRING, staged_rows BIGINT, delivered_rows BIGINT"
 
 
 def toss_branch(batch_no: int, seed: int = DEFAULT_SEED) -> str:
@@ -73,7 +73,7 @@ def cars_branch_delivery(
     job = CarDelivery(new_folder(spark, "car_delivery"), CatalogDatabase.new(spark, "cars"), seed)
     runs = deliveries(read_table(spark, data_dir, "car_details"))
     receipts = [receipt for batch_no, listings in runs for receipt in job.run(listings, batch_no, branch)]
-    return small_table(spark, receipts, _RECEIPT_COLUMNS)
+    return small_table(spark, receipts, RECEIPT_COLUMNS)
 
 
 def route_rows(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sluiceway.functions.cells import quoted
 from sluiceway.functions.numbers import type_label
 from sluiceway.operators.csv_documents import csv_cells, csv_columns
-from sluiceway.operators.profile import infer_types
+from sluiceway.operators.profile import infer_types, profile_table
+from sluiceway.sources.csv_files import place_in_files, read_csv_raw
 from sluiceway.sources.landing import landed_files, read_whole_files
 
 
@@ -35,6 +36,12 @@ def profile_csv_path(spark: SparkSession, path: str) -> DataFrame:
     return profile_files(read_whole_files(spark, path))
 
 
+def profile_csv_table(spark: SparkSession, path: str) -> DataFrame:
+    """Profile CSV files of one layout as a single table of any size, listing each column's smallest values."""
+    rows = read_csv_raw(spark, path)
+    return profile_table(rows.withColumn("_place", place_in_files()), "_place", rows.columns).orderBy("position")
+
+
 def csv_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every landed CSV file, column by column."""
     return profile_files(landed_files(spark, data_dir, "csv").select("file_id", "content"))

@@ -7,7 +7,7 @@ from sluiceway.operators.transforms import drop_incomplete
 from sluiceway.plans.sales.joining import TOTAL_PRICE
 from sluiceway.plans.sales.merging import last_rows_per_delivery
 from sluiceway.sources.keyed_table import KeyedTable
-from sluiceway.sources.warehouse import delivery_numbers, read_tables
+from sluiceway.sources.warehouse import joint_deliveries, read_tables
 from sluiceway.workspace import new_folder
 
 _BUYER = "name STRING, email STRING, country STRING"
@@ -42,12 +42,10 @@ class IncrementalJoin:
         self._joined.merge(skewed_join(affected, self._buyers.read(), ["customer_id"], "left"), batch_no)
 
     def apply_deliveries(self, customers: DataFrame, purchases: DataFrame) -> None:
-        """Merge all deliveries of the two tables, in order."""
-        with_customers = set(delivery_numbers(customers))
-        for batch_no in sorted(with_customers.union(delivery_numbers(purchases))):
-            delivered = f"batch_no = {batch_no}"
-            arrivals = customers.where(delivered) if batch_no in with_customers else None
-            self.apply(batch_no, arrivals, purchases.where(delivered))
+        """Merge, in order, the deliveries of the two tables that the join does not reflect yet."""
+        sources = {"customers": customers, "purchases": purchases}
+        for batch_no, delivered in joint_deliveries(sources, after=self._joined.last_merge()):
+            self.apply(batch_no, delivered.get("customers"), delivered.get("purchases", purchases.limit(0)))
 
     def read(self) -> DataFrame:
         """The purchases that have a customer, with their total price."""

@@ -1,5 +1,6 @@
 """Keep customers, purchases and their join in step under one shared version number."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from sluiceway.operators.sizes import spread
 from sluiceway.operators.transforms import drop_incomplete
 from sluiceway.plans.sales.joining import JOINED_COLUMNS, join_purchases
 from sluiceway.sources.versions import VersionedDataset
-from sluiceway.sources.warehouse import CUSTOMER_COLUMNS, PURCHASE_COLUMNS, delivery_numbers, read_tables
+from sluiceway.sources.warehouse import CUSTOMER_COLUMNS, PURCHASE_COLUMNS, joint_deliveries, read_tables
 from sluiceway.workspace import new_folder, run_together
 
 
@@ -28,6 +29,12 @@ class VersionedJoin:
         """The version that the inputs are now published under."""
         return (self.joined.latest() or 0) + 1
 
+    def publish(self, snapshots: Mapping[VersionedDataset, DataFrame]) -> None:
+        """Publish the clean rows of one or both inputs under the current version, replacing what is there."""
+        version = self.current_version()
+        writes = [partial(dataset.publish, drop_incomplete(rows), version) for dataset, rows in snapshots.items()]
+        run_together(self.joined.spark, writes)
+
     def join_if_ready(self, batch_no: int | None = None) -> bool:
         """Save the join of the current version if both inputs have it, and say whether they had."""
         version = self.current_version()
@@ -40,19 +47,10 @@ class VersionedJoin:
     def apply_deliveries(self, customers: DataFrame, purchases: DataFrame) -> None:
         """Work through the deliveries after the last joined one: publish what each changes, then try the join."""
         last_join = self.joined.latest()
-        pending = "true" if last_join is None else f"batch_no > {self.joined.details(last_join)['batch_no']}"
-        inputs = [
-            (dataset, drop_incomplete(records), delivery_numbers(records.where(pending)))
-            for dataset, records in ((self.customers, customers), (self.purchases, purchases))
-        ]
-        for batch_no in sorted({number for _, _, numbers in inputs for number in numbers}):
-            version = self.current_version()
-            snapshots = [
-                partial(dataset.publish, spread(clean.where(f"batch_no <= {batch_no}")), version)
-                for dataset, clean, numbers in inputs
-                if batch_no in numbers
-            ]
-            run_together(customers.sparkSession, snapshots)
+        done = None if last_join is None else self.joined.details(last_join)["batch_no"]
+        records = {self.customers: customers, self.purchases: purchases}
+        for batch_no, changed in joint_deliveries(records, after=done):
+            self.publish({dataset: spread(records[dataset].where(f"batch_no <= {batch_no}")) for dataset in changed})
             self.join_if_ready(batch_no)
 
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -25,7 +24,5 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
     Results never depend on these settings, so every job also accepts a session built elsewhere.
     """
-    conf = SparkConf().setAppName("sluiceway").setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("sluiceway").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -4,8 +4,9 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from sluiceway.functions.cells import as_text, null_if_missing, quoted
@@ -35,19 +36,23 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
 
 
-def read_source(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The columns of ``schema`` from an outside source: Parquet if its name ends so, and CSV otherwise.
+def read_source_csv(reader: DataFrameReader | DataStreamReader, path: str, schema: StructType) -> DataFrame:
+    """Read CSV that another tool wrote, as a batch or a stream. A header that differs from the schema fails.
 
-    A CSV header that differs from the schema fails the read. Integers may be written like ``3.0``,
-    as data-frame tools do in a column with gaps.
+    Integers may be written like ``3.0``, as data-frame tools do in a column with gaps.
     """
-    require_path(spark, path)
-    if path.rstrip("/").endswith(".parquet"):
-        return spread(spark.read.schema(schema).parquet(path))
     integers = {field.name: field.dataType for field in schema if isinstance(field.dataType, IntegralType)}
-    as_read = StructType([StructField(field.name, StringType()) if field.name in integers else field for field in schema])
-    rows = spread(spark.read.schema(as_read).options(**READ_OPTIONS, enforceSchema=False).csv(path))
-    return rows.withColumns({name: whole_number(name).try_cast(target) for name, target in integers.items()})
+    as_read = [StructField(field.name, StringType()) if field.name in integers else field for field in schema]
+    rows = reader.schema(StructType(as_read)).options(**READ_OPTIONS, enforceSchema=False).csv(path)
+    values = {name: F.coalesce(F.col(quoted(name)).try_cast("bigint"), whole_number(name)) for name in integers}
+    return rows.withColumns({name: values[name].try_cast(target) for name, target in integers.items()})
+
+
+def read_source(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` from an outside source: Parquet if its name ends so, and CSV otherwise."""
+    require_path(spark, path)
+    is_parquet = path.rstrip("/").endswith(".parquet")
+    return spread(spark.read.schema(schema).parquet(path) if is_parquet else read_source_csv(spark.read, path, schema))
 
 
 def read_csv_raw(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
@@ -58,7 +63,7 @@ def read_csv_raw(spark: SparkSession, path: str, missing_ok: bool = False) -> Da
     if missing_ok and not FileSystem(spark, path).exists(path):
         return spark.range(0).select()
     require_path(spark, path)
-    rows = spread(spark.read.options(**READ_OPTIONS).csv(path))
+    rows = spark.read.options(**READ_OPTIONS).csv(path)
     return rows.select(*[as_text(name).alias(name) for name in rows.columns])
 
 
@@ -68,7 +73,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     Missing cells become null and, unlike in Spark's own inference, do not turn a column into text.
     Integers beyond 64 bits keep their column as text, so that no digit is lost.
     """
-    raw = read_csv_raw(spark, path)
+    raw = spread(read_csv_raw(spark, path))
     cells = table_cells(raw, raw.columns).withColumn("cell", null_if_missing("cell")).dropna()
     rank = "CASE WHEN label = 'int' AND try_cast(cell AS BIGINT) IS NOT NULL THEN 0 WHEN label = 'float' THEN 1 ELSE 2 END"
     widest = cells.withColumn("label", type_label("cell")).groupBy("column_name").agg(F.expr(f"max({rank})"))
@@ -76,11 +81,15 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*[null_if_missing(name).try_cast(types.get(name, "string")).alias(name) for name in raw.columns])
 
 
+def place_in_files() -> Column:
+    """A value that orders freshly read rows by the name of their file, then by their place in it."""
+    return F.expr("struct(_metadata.file_name AS file, monotonically_increasing_id() AS line)")
+
+
 def read_csv_numbered(spark: SparkSession, path: str, schema: StructType | str, name: str = "position") -> DataFrame:
     """Read a CSV folder and add each row's place in it, from 1, taking the files in name order."""
-    rows = read_csv(spark, path, schema)
-    located = rows.selectExpr("*", "_metadata.file_name AS _file", "monotonically_increasing_id() AS _line")
-    return number_rows(located, ["_file", "_line"], name).drop("_file", "_line")
+    located = read_csv(spark, path, schema).withColumn("_in_files", place_in_files())
+    return number_rows(located, ["_in_files"], name).drop("_in_files")
 
 
 def _overwriting(rows: DataFrame) -> DataFrameWriter:

@@ -1,6 +1,7 @@
 """The input tables: one Parquet file or folder per table, all in one data folder."""
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -118,3 +119,14 @@ def deliveries(records: DataFrame, after: int | None = None) -> Iterator[tuple[i
     """Each delivery's number and rows, ascending, leaving out those up to and including ``after``."""
     for batch_no in delivery_numbers(records if after is None else records.where(f"batch_no > {after}")):
         yield batch_no, records.where(f"batch_no = {batch_no}")
+
+
+def joint_deliveries[Source](
+    sources: Mapping[Source, DataFrame], after: int | None = None
+) -> list[tuple[int, dict[Source, DataFrame]]]:
+    """Like ``deliveries`` for sources that are numbered alike, with the rows of each source that has some."""
+    timeline = defaultdict(dict)
+    for source, records in sources.items():
+        for batch_no, rows in deliveries(records, after):
+            timeline[batch_no][source] = rows
+    return sorted(timeline.items())

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sluiceway.operators.transforms import drop_incomplete
-from sluiceway.sources.csv_files import READ_OPTIONS
+from sluiceway.sources.csv_files import read_source_csv
 from sluiceway.sources.filesystem import PATIENCE_SECONDS, POLL_SECONDS
 from sluiceway.streaming.queries import start_query
 
@@ -23,7 +23,7 @@ class FileIngest:
 
     def start(self, poll_seconds: float | None = None) -> StreamingQuery:
         """Start or resume the ingest."""
-        arrivals = self._spark.readStream.schema(self._schema).options(**READ_OPTIONS).csv(self._inbox)
+        arrivals = read_source_csv(self._spark.readStream, self._inbox, self._schema)
         writer = drop_incomplete(arrivals).writeStream.format("parquet").option("path", f"{self._root}/published")
         return start_query(writer, self._root, poll_seconds)
 

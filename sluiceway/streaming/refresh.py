@@ -1,6 +1,5 @@
 """Recompute a result from several datasets, but only once all of them have been updated."""
 
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -12,7 +11,7 @@ from sluiceway.operators.transforms import drop_incomplete
 from sluiceway.plans.sales.joining import JOINED_COLUMNS, join_purchases
 from sluiceway.sources.update_log import UpdateLog
 from sluiceway.sources.versions import VersionedDataset
-from sluiceway.sources.warehouse import CUSTOMER_COLUMNS, PURCHASE_COLUMNS, deliveries, read_tables
+from sluiceway.sources.warehouse import CUSTOMER_COLUMNS, PURCHASE_COLUMNS, joint_deliveries, read_tables
 from sluiceway.streaming.queries import catch_up, start_batches
 from sluiceway.workspace import new_folder, run_together
 
@@ -91,15 +90,11 @@ class LiveJoin:
 def stream_refresh_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the deliveries in order, let the consumer react after each, and return its last output."""
     live = LiveJoin(spark, new_folder(spark, "live_join"))
-    tables = read_tables(spark, data_dir, "customer_info", "product_purchases")
-    timeline = defaultdict(dict)
-    for dataset, records in zip((live.customers, live.purchases), tables):
-        for batch_no, delivery in deliveries(records):
-            timeline[batch_no][dataset] = delivery
+    customers, purchases = read_tables(spark, data_dir, "customer_info", "product_purchases")
     consumer = live.start(poll_seconds=0.05)
     try:
-        for batch_no in sorted(timeline):
-            live.publish(batch_no, timeline[batch_no])
+        for batch_no, delivered in joint_deliveries({live.customers: customers, live.purchases: purchases}):
+            live.publish(batch_no, delivered)
             catch_up(consumer)
     finally:
         consumer.stop()

@@ -1,5 +1,7 @@
 """Helpers for building small tables and for comparing Spark results with DuckDB's."""
 
+import csv
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
@@ -7,15 +9,18 @@ from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sluiceway.sources.warehouse import TABLES, table_path
+from sluiceway.sources.filesystem import FileSystem
+from sluiceway.sources.warehouse import CAR_COLUMNS, TABLES, table_path
 
 
 def sample_dir(name: str) -> str:
@@ -28,6 +33,21 @@ def at(seconds: float = 0, days: int = 0) -> datetime:
     return datetime(2024, 1, 20, tzinfo=UTC) + timedelta(days=days, seconds=seconds)
 
 
+def car(**cells: str | None) -> tuple:
+    """A loadable listing of a used car, except for the given cells."""
+    usual = {"car_model_year": "2020", "mileage": "100", "price": "5000", "condition": "Used"}
+    return tuple((usual | cells).get(name, "any") for name in CAR_COLUMNS.names)
+
+
+def attempt(
+    task_id: str, state: str, run: float = 0, started: float = 0, ended: float | None = None, logged: float = 0, **cells
+) -> dict:
+    """A first attempt in the DAG "hourly", with its times in seconds as for ``at``."""
+    times = {"execution_date": run, "started_at": started, "ended_at": ended, "logged_at": logged}
+    usual = {"dag_id": "hourly", "task_id": task_id, "try_number": 1, "run_type": "scheduled", "state": state}
+    return usual | {name: at(seconds) for name, seconds in times.items() if seconds is not None} | cells
+
+
 def _arrow(rows: Iterable[Sequence | dict], schema: StructType) -> pa.Table:
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
@@ -52,6 +72,21 @@ def write_tables(folder: Path, **rows: Iterable[Sequence | dict]) -> str:
     return str(folder)
 
 
+def write_csv_file(path: Path, header: Sequence[str], rows: Iterable[Sequence]) -> str:
+    """Write one headed CSV file as another tool would, with CRLF line ends."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([header, *rows])
+    return str(path)
+
+
+def csv_lines(folder: Path, header: Sequence[str]) -> list[list[str]]:
+    """The records of a CSV folder as another tool reads them, by file name. Every file must start with ``header``."""
+    files = [list(csv.reader(io.StringIO(path.read_bytes().decode(), newline=""))) for path in sorted(folder.glob("*.csv"))]
+    assert files and all(lines[0] == list(header) for lines in files)
+    return [line for lines in files for line in lines[1:]]
+
+
 def _tuples(result: pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in result.columns]))
 
@@ -88,13 +123,14 @@ def _same(left: Any, right: Any) -> bool:
     return left == right
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """The result has the statement's column names, types and rows, in any row order."""
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
+    """Check that the result has the statement's column names, types and rows, and return its row count."""
     actual, expected = result.toArrow(), duck(data_dir, sql)
     assert [(c.name, c.type) for c in actual.schema] == [(c.name, c.type) for c in expected.schema]
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(*[sorted(_tuples(side), key=_sort_key) for side in (actual, expected)]):
         assert got == wanted or all(map(_same, got, wanted)), f"{got} != {wanted}"
+    return actual.num_rows
 
 
 def plan_of(result: DataFrame) -> str:
@@ -115,5 +151,19 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stopped_before(version_folder: str) -> Iterator[None]:
+    """Make the block's job die after it has written a version's files but before the version is complete."""
+    create = FileSystem.create_json
+
+    def create_or_die(files: FileSystem, path: str, content: Any) -> None:
+        if f"{version_folder}/" in path:
+            raise InterruptedError("stopped on purpose")
+        create(files, path, content)
+
+    with patch.object(FileSystem, "create_json", create_or_die), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 # Makes small tables take the paths of huge ones: no broadcast joins, and no merging of partitions.
 AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
