@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.catalog import JOBS, JOBS_BY_SUBJECT
+from sluiceway.functions.literals import small_table
 from sluiceway.operators.constraints import ConstraintError
 from sluiceway.plans.cars.branching import BRANCHES, DEFAULT_SEED, RECEIPT_COLUMNS, CarDelivery
 from sluiceway.plans.cars.delivery import load_cars_into_tables, split_cars_into_files
@@ -23,7 +24,6 @@ from sluiceway.session import build_session
 from sluiceway.sources.csv_files import read_source
 from sluiceway.sources.databases import CatalogDatabase, Database, JdbcDatabase
 from sluiceway.sources.filesystem import PATIENCE_SECONDS, POLL_SECONDS, wait_for_path
-from sluiceway.sources.literals import small_table
 from sluiceway.sources.update_log import UpdateLog
 from sluiceway.sources.versions import VersionedDataset, VersionNotFoundError
 from sluiceway.sources.warehouse import CAR_COLUMNS, CUSTOMER_COLUMNS, PURCHASE_COLUMNS, save_table
@@ -57,7 +57,7 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Drop the incomplete rows of a source and publish the rest as CSV."""
     updates = UpdateLog(spark, args.updates) if args.updates else None
-    return publish_clean(spark, args.source, args.output, _SCHEMAS[args.kind], updates)
+    return publish_clean(spark, args.source, args.output, _SCHEMAS[args.kind], updates, args.mirror)
 
 
 def _publish_version(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -156,9 +156,11 @@ def build_parser() -> ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--output", help="save the result here as Parquet")
-    run.add_argument("--as-of", type=_instant, help="the ISO time, UTC by default, at which deadlines are judged")
+    run.add_argument("--as-of", type=_instant, help="the ISO time, UTC by default, at which deadlines are assessed")
 
-    command("publish", _publish, "source", "output", of_kind=True).add_argument("--updates", help="the update log")
+    publish = command("publish", _publish, "source", "output", of_kind=True)
+    publish.add_argument("--updates", help="the update log")
+    publish.add_argument("--mirror", action="append", default=[], help="a further destination")
     versioned = waiting(command("publish-version", _publish_version, "source", of_kind=True))
     versioned.add_argument("destinations", nargs="+")
     versioned.add_argument("--updates", required=True, help="the update log")

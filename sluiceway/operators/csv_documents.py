@@ -58,4 +58,5 @@ def csv_columns(files: DataFrame) -> DataFrame:
             name AS column_name,
             array_position(grid[0], name) = offset + 1 AS is_first_of_name,
             transform(slice(grid, 2, size(grid)), fields -> coalesce(get(fields, offset), '')) AS cells))"""
-    return files.withColumn("grid", csv_text.grid("content")).selectExpr("* EXCEPT (content, grid)", f"inline({columns})")
+    parsed = files.withColumn("grid", csv_text.grid("content"))
+    return parsed.selectExpr("* EXCEPT (content, grid)", f"inline({columns})")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.functions.cells import is_blank, is_missing, null_if_missing, quoted
+from sluiceway.functions.literals import small_table
 from sluiceway.functions.numbers import type_label
 from sluiceway.operators.transforms import require_columns
-from sluiceway.sources.literals import small_table
 
 
 def table_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

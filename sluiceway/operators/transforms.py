@@ -83,6 +83,11 @@ def append_by_name(batches: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda result, batch: result.unionByName(batch, allowMissingColumns=True), batches)
 
 
+def append_labelled(batches: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """Like ``append_by_name``, with each batch's label in a new first column."""
+    return append_by_name(rows.select(F.lit(label).alias(column), "*") for label, rows in batches.items())
+
+
 def group_count(rows: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
     """The number of rows per key. Rows with a null in the key are left out."""
     require_columns(rows, keys)

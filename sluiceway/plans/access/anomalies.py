@@ -2,7 +2,7 @@
 
 For each of the three facets, the day's distribution is compared with the expected one: what the
 user did on all other days, smoothed toward what the other holders of their roles do. A new user
-is thus judged by their peers, and a long-standing one by their own habits. A facet's score is the
+is thus assessed by their peers, and a long-standing one by their own habits. A facet's score is the
 Kullback-Leibler divergence between the two, in bits per event; 0 means exactly as expected.
 """
 
@@ -28,6 +28,7 @@ NEVER_SEEN = 1e-4
 # A day of this many events gets half of its score, because a few events prove little.
 HALF_CONFIDENCE_EVENTS = 5
 
+_DAY = ["user_id", "day"]
 _VALUE = ["facet", "value"]
 
 
@@ -44,43 +45,45 @@ def _daily_counts(log: DataFrame) -> DataFrame:
     )
 
 
-def _peer_shares(habits: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per user and value, its greatest share among the events of the other members of one of their groups.
+def _days(counts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per user, day and group of ``peers``, the user's events on that day and on all days.
 
-    The groups are the holders of each of the user's roles and, at a discount, all users.
+    A user's groups are the holders of each of their roles, and all users.
     """
     by_role = "transform(array_distinct(array_compact(role_names)), role -> 'role:' || role)"
-    groups = users.join(accounts, "user_id", "left").selectExpr(
-        "user_id", "user_events", f"explode(array_append(coalesce({by_role}, array()), 'all')) AS peers"
-    )
-    held = skewed_join(habits, groups, ["user_id"])
-    counts = held.groupBy("peers", *_VALUE).agg(F.sum("by_user").alias("by_peers"))
-    totals = groups.groupBy("peers").agg(F.sum("user_events").alias("peer_events"))
-    share = f"if(peers = 'all', {STRANGER_DISCOUNT}D, 1) * try_divide(by_peers - by_user, peer_events - user_events)"
     return (
-        skewed_join(held, skewed_join(counts, totals, ["peers"], keys_like=groups), ["peers", *_VALUE])
-        .groupBy("user_id", *_VALUE, "user_events")
-        .agg(F.expr(f"coalesce(max({share}), 0) AS peer_share"))
+        counts.where("facet = 'hour'")
+        .groupBy(*_DAY)
+        .agg(F.sum("on_day").alias("events"))
+        .withColumn("user_events", F.expr("sum(events) OVER (PARTITION BY user_id)"))
+        .join(accounts, "user_id", "left")
+        .withColumn("peers", F.expr(f"explode(array_append(coalesce({by_role}, array()), 'all'))"))
+        .select(*_DAY, "events", "user_events", "peers")
     )
 
 
 def score_days(log: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per user and UTC day: its ``events``, a score per facet, and their damped sum ``anomaly_score``."""
     counts = materialize(_daily_counts(log))
-    days = counts.where("facet = 'hour'").groupBy("user_id", "day").agg(F.sum("on_day").alias("events"))
-    users = days.groupBy("user_id").agg(F.sum("events").alias("user_events"))
-    peers = _peer_shares(counts.select("user_id", *_VALUE, "by_user").distinct(), users, accounts)
-
-    expected = f"(by_user - on_day + {PEER_WEIGHT} * peer_share) / (user_events - events + {PEER_WEIGHT})"
-    bits = f"on_day / events * log2(on_day / events / greatest({expected}, {NEVER_SEEN}D))"
-    scores = [F.expr(f"round(greatest(sum(if(facet = '{facet}', bits, 0)), 0), 6) AS {facet}_score") for facet in FACETS]
-    total = " + ".join(f"{facet}_score" for facet in FACETS)
+    days = materialize(_days(counts, accounts))
+    in_groups = skewed_join(counts, days, _DAY)
+    group_counts = in_groups.groupBy("peers", *_VALUE).agg(F.sum("on_day").alias("by_peers"))
+    group_sizes = days.groupBy("peers").agg(F.sum("events").alias("peer_events"))
+    group_habits = materialize(skewed_join(group_counts, group_sizes, ["peers"], keys_like=days))
+
+    among_others = "coalesce(try_divide(by_peers - by_user, peer_events - user_events), 0)"
+    from_peers = f"{PEER_WEIGHT} * if(peers = 'all', {STRANGER_DISCOUNT}D, 1) * {among_others}"
+    expected = f"greatest((by_user - on_day + {from_peers}) / (user_events - events + {PEER_WEIGHT}), {NEVER_SEEN}D)"
+    # The group in which a value is most common vouches for it.
+    bits = f"min(on_day / events * log2(on_day / events / {expected})) AS bits"
+    scores = [f"round(greatest(sum(bits) FILTER (WHERE facet = '{name}'), 0), 6) AS {name}_score" for name in FACETS]
+    total = " + ".join(f"{name}_score" for name in FACETS)
     return (
-        skewed_join(counts, days, ["user_id", "day"])
-        .join(peers, ["user_id", *_VALUE])
-        .withColumn("bits", F.expr(bits))
-        .groupBy("user_id", "day", "events")
-        .agg(*scores)
+        skewed_join(in_groups, group_habits, ["peers", *_VALUE])
+        .groupBy(*_DAY, "events", *_VALUE)
+        .agg(F.expr(bits))
+        .groupBy(*_DAY, "events")
+        .agg(*map(F.expr, scores))
         .withColumn("anomaly_score", F.expr(f"({total}) * events / (events + {HALF_CONFIDENCE_EVENTS})"))
     )
 

@@ -23,7 +23,7 @@ _GRANT = ["role_name", "action", "resource"]
 
 
 def covering_roles(events: DataFrame, accounts: DataFrame, grants: DataFrame) -> DataFrame:
-    """Per distinct ``request``, a struct of user, action and resource, each ``role_name`` of the user that covers it."""
+    """Each distinct ``request`` (user, action and resource) with each ``role_name`` of its user that covers it."""
     made = events.dropna(subset=["action", "resource"])
     requests = made.select("user_id", "action", "resource").distinct()
     sought = (

@@ -64,23 +64,27 @@ def dag_access_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     dags, accounts, grants = read_tables(spark, data_dir, "dags", "accounts", "role_grants")
     grants = grants.where(F.col("action").isin(*DAG_ACTIONS))
     role_sets = account_roles(accounts).groupBy("roles").agg(F.count("*").alias("users"))
-    on_all = _grants_of(role_sets, grants.where(f"resource = '{ALL_DAGS}'")).select("roles", "action", "users").distinct()
-    totals = ", ".join(f"coalesce(sum(if(action = '{action}', users, 0)), 0)" for action in DAG_ACTIONS)
-    on_all, users_of_all = materialize_measuring(on_all, F.expr(f"array({totals})"))
+
+    def permitted(resources: str) -> DataFrame:
+        return _grants_of(role_sets, grants.where(resources)).drop("role_name").distinct()
+
+    per_action = [f"'{action}', coalesce(sum(if(action = '{action}', users, 0)), 0)" for action in DAG_ACTIONS]
+    on_all, users_of_all = materialize_measuring(
+        permitted(f"resource = '{ALL_DAGS}'"), F.expr(f"named_struct({', '.join(per_action)})")
+    )
     on_one_only = (
-        _grants_of(role_sets, grants.where(f"startswith(resource, '{ONE_DAG_PREFIX}')"))
+        permitted(f"startswith(resource, '{ONE_DAG_PREFIX}')")
         .join(on_all, ["roles", "action"], "left_anti")
-        .select("roles", "users", "action", "resource")
-        .distinct()
         .groupBy("action", "resource")
         .agg(F.sum("users").alias("object_only_users"))
     )
-    actions = ", ".join(f"'{action}', {users}L" for action, users in zip(DAG_ACTIONS, users_of_all))
+    actions = ", ".join(f"'{action}', {users_of_all[action]}L" for action in DAG_ACTIONS)
     return (
-        dags.selectExpr("dag_id", f"'{ONE_DAG_PREFIX}' || dag_id AS resource", f"explode(map({actions})) AS (action, users)")
+        dags.selectExpr("dag_id", f"'{ONE_DAG_PREFIX}' || dag_id AS resource")
+        .selectExpr("*", f"explode(map({actions})) AS (action, users_of_all)")
         .join(on_one_only, ["action", "resource"], "left")
         .fillna(0, "object_only_users")
-        .selectExpr("dag_id", "action", "users + object_only_users AS allowed_users", "object_only_users")
+        .selectExpr("dag_id", "action", "users_of_all + object_only_users AS allowed_users", "object_only_users")
     )
 
 

@@ -59,7 +59,8 @@ LOGIN_SESSIONS = f"""
         FROM numbered WHERE login_no > 0
         QUALIFY count(*) FILTER (action = 'logout') OVER (
             PARTITION BY user_id, login_no ORDER BY ts, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 0)
-    SELECT max(event_id) FILTER (action = 'login') AS login_event_id, user_id, min(ts) AS started_at, max(ts) AS ended_at,
+    SELECT max(event_id) FILTER (action = 'login') AS login_event_id, user_id,
+        min(ts) AS started_at, max(ts) AS ended_at,
         count(*) FILTER (coalesce(action, '') NOT IN ('login', 'logout')) AS actions,
         count(*) FILTER (action = 'logout') > 0 AS logged_out
     FROM inside GROUP BY user_id, login_no
@@ -79,7 +80,8 @@ REDUNDANT_GRANTS = f"""
 LEAST_PRIVILEGE_ROLES = f"""
     WITH heights AS (SELECT *, {_HEIGHT.format("role_name")} AS height FROM {_HELD}),
     needs AS (SELECT user_id, min(height) AS need
-              FROM {_EVENTS} e JOIN heights h USING (user_id) JOIN {_GRANTS} g ON g.role_name = h.role_name AND {_COVERS}
+              FROM {_EVENTS} e JOIN heights h USING (user_id)
+              JOIN {_GRANTS} g ON g.role_name = h.role_name AND {_COVERS}
               GROUP BY user_id, event_id)
     SELECT user_id, arg_max(role_name, height) AS held_role, max(role_name) FILTER (height = need) AS needed_role,
         max(height) - coalesce(max(need), 0) AS spare_steps

@@ -7,12 +7,13 @@ from random import Random
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway.functions.literals import small_table
 from sluiceway.operators.routing import route_by_coin, route_by_value
-from sluiceway.operators.transforms import append_by_name
+from sluiceway.operators.sizes import spread
+from sluiceway.operators.transforms import append_labelled
 from sluiceway.plans.cars.delivery import deliver_to_files, deliver_to_tables, read_car_tables, stage_listings
 from sluiceway.plans.cars.layout import CAR_TABLE, TABLE_OF_CONDITION
 from sluiceway.sources.databases import CatalogDatabase, Database
-from sluiceway.sources.literals import small_table
 from sluiceway.sources.warehouse import deliveries, read_table
 from sluiceway.workspace import new_folder
 
@@ -31,7 +32,7 @@ def toss_branch(batch_no: int, seed: int = DEFAULT_SEED) -> str:
 
 def _cars_per_condition(**places: DataFrame) -> dict[tuple[str, str], int]:
     """The number of cars per place and listed condition, counted in one job."""
-    cars = append_by_name(rows.selectExpr(f"'{place}' AS place", "condition") for place, rows in places.items())
+    cars = append_labelled({place: rows.select("condition") for place, rows in places.items()}, "place")
     counts = cars.where(F.col("condition").isin(*TABLE_OF_CONDITION)).groupBy("place", "condition").count()
     return {(place, condition): count for place, condition, count in counts.collect()}
 
@@ -59,11 +60,15 @@ class CarDelivery:
         else:
             for table in TABLE_OF_CONDITION.values():
                 self.database.create_table(table, CAR_TABLE)
+            # The tables keep the cars of earlier runs, which are not this run's delivery.
             counts.subtract(_cars_per_condition(delivered=read_car_tables(self.database)))
             deliver_to_tables(staged, self.database, f"{self.output}/quarantine")
             destination = read_car_tables(self.database)
         counts.update(_cars_per_condition(staged=staged, delivered=destination))
-        return [(batch_no, each, branch, counts["staged", each], counts["delivered", each]) for each in TABLE_OF_CONDITION]
+        return [
+            (batch_no, condition, branch, counts["staged", condition], counts["delivered", condition])
+            for condition in TABLE_OF_CONDITION
+        ]
 
 
 def cars_branch_delivery(
@@ -72,11 +77,11 @@ def cars_branch_delivery(
     """Run the car job once per delivery and return every run's receipts."""
     job = CarDelivery(new_folder(spark, "car_delivery"), CatalogDatabase.new(spark, "cars"), seed)
     runs = deliveries(read_table(spark, data_dir, "car_details"))
-    receipts = [receipt for batch_no, listings in runs for receipt in job.run(listings, batch_no, branch)]
+    receipts = [receipt for batch_no, listings in runs for receipt in job.run(spread(listings), batch_no, branch)]
     return small_table(spark, receipts, RECEIPT_COLUMNS)
 
 
 def route_rows(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Choose per car rather than per run: a route by its condition, a destination by a coin on its registration."""
     routed = route_by_value(read_table(spark, data_dir, "car_details"), F.col("condition"), ROUTE_OF_CONDITION)
-    return route_by_coin(routed, "registration", seed, BRANCHES).select("row_id", "registration", "route", "destination")
+    return route_by_coin(routed.select("row_id", "registration", "route"), "registration", seed, BRANCHES)

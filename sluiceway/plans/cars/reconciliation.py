@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sluiceway.functions.cells import is_complete
 from sluiceway.functions.choices import choose
 from sluiceway.operators.constraints import check_rows
+from sluiceway.operators.sizes import spread
 from sluiceway.operators.transforms import drop_incomplete
 from sluiceway.plans.cars.layout import CAR_TABLE, TABLE_OF_CONDITION
 from sluiceway.sources.warehouse import CAR_COLUMNS, read_table
@@ -13,13 +14,13 @@ from sluiceway.sources.warehouse import CAR_COLUMNS, read_table
 
 def cars_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every cell of a clean listing that the car tables would refuse, with the rule it breaks."""
-    checked = check_rows(drop_incomplete(read_table(spark, data_dir, "car_details")), CAR_TABLE)
+    checked = check_rows(spread(drop_incomplete(read_table(spark, data_dir, "car_details"))), CAR_TABLE)
     return checked.where("NOT fits").selectExpr("row_id", "inline_outer(violations)")
 
 
 def cars_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for all rows of each delivery: the table they reach, or the first reason why they reach none."""
-    listings = read_table(spark, data_dir, "car_details").withColumn("is_clean", is_complete(CAR_COLUMNS))
+    listings = spread(read_table(spark, data_dir, "car_details")).withColumn("is_clean", is_complete(CAR_COLUMNS))
     outcome = """
         CASE WHEN NOT is_clean THEN 'incomplete'
              WHEN target IS NULL THEN 'other_condition'

@@ -8,7 +8,7 @@ def _broken_rule(name: str) -> str:
     if name in ("car_model_year", "mileage", "price"):
         value = number(name)
         fits = f"abs(round({value}, 2)) < 100000000" if name == "price" else f"TRY_CAST(trunc({value}) AS INT) NOTNULL"
-        return f"CASE WHEN {name} IS NULL OR {fits} THEN NULL WHEN {is_number(name)} THEN 'overflow' ELSE 'not_a_number' END"
+        return f"if({name} IS NULL OR {fits}, NULL, if({is_number(name)}, 'overflow', 'not_a_number'))"
     longest = {"registration": 10, "transmission": 20, "fuel_type": 20}.get(name, 50)
     return f"CASE WHEN length({name}) > {longest} THEN 'too_long' END"
 

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.cells import null_if_missing
+from sluiceway.functions.literals import struct_array
 from sluiceway.operators.profile import table_cells
 from sluiceway.operators.sketches import sketch_columns
 from sluiceway.sources.versions import VersionedDataset
@@ -15,34 +16,37 @@ from sluiceway.workspace import new_folder
 CAR_CATEGORIES = ("car_make", "color", "transmission", "fuel_type", "condition", "location")
 
 
+def _timeline(records: DataFrame) -> Column:
+    """A constant array with the number and row count of each delivery, and those of the one before it."""
+    sizes = sorted(records.groupBy("batch_no").count().collect())
+    steps = [(*this, *before) for this, before in zip(sizes, [(None, None), *sizes])]
+    return struct_array(steps, "batch_no INT, size BIGINT, batch_before INT, size_before BIGINT")
+
+
 def profile_drift(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per delivery and column: the share of missing cells, the values never seen before, and the distance.
 
     The distance is the total variation between the column's distribution in this delivery and in
     the one before, with all missing cells as one category.
     """
-    sizes = sorted(records.groupBy("batch_no").count().collect())
-    timeline = ", ".join(
-        f"struct({batch_no}, {size}, {before}, {size_before})"
-        for (batch_no, size), (before, size_before) in zip(sizes, [("NULL", "NULL"), *sizes])
-    )
-    fields = "batch_no: INT, size: BIGINT, before: INT, size_before: BIGINT"
-    return (
+    per_category = (
         table_cells(records, columns, ["batch_no"])
         .groupBy("column_name", null_if_missing("cell").alias("category"), "batch_no")
         .count()
         .groupBy("column_name", "category")
-        .agg(F.expr("map_from_entries(collect_list(struct(batch_no, count))) AS counts"), F.expr("min(batch_no) AS debut"))
-        .selectExpr("*", f"inline(CAST(array({timeline}) AS ARRAY<STRUCT<{fields}>>))")
-        .selectExpr(
-            "*", "coalesce(counts[batch_no], 0) / size AS share", "coalesce(counts[before], 0) / size_before AS share_before"
-        )
+        .agg(F.expr("map_from_entries(collect_list(struct(batch_no, count))) AS counts"))
+    )
+    return (
+        per_category.select("*", F.inline(_timeline(records)))
+        .withColumn("share", F.expr("coalesce(counts[batch_no], 0) / size"))
+        .withColumn("share_before", F.expr("coalesce(counts[batch_before], 0) / size_before"))
         .groupBy("batch_no", "column_name")
         .agg(
             F.expr("sum(if(category IS NULL, share, 0)) AS missing_share"),
-            F.expr("count_if(category IS NOT NULL AND debut = batch_no) AS new_values"),
+            F.expr("count_if(category IS NOT NULL AND array_min(map_keys(counts)) = batch_no) AS new_values"),
             F.expr("sum(abs(share - share_before)) / 2 AS distance"),
         )
+        # Summing many shares can overshoot by a last digit.
         .withColumn("distance", F.expr("if(distance > 1, 1, distance)"))
     )
 

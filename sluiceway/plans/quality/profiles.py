@@ -1,13 +1,17 @@
 """What the source tables hold, and what cleaning takes away from them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluiceway.functions.cells import is_missing
+from sluiceway.operators.joins import skewed_join
 from sluiceway.operators.profile import distinct_values, flag_blank_cells, missing_patterns, preview, profile_table
 from sluiceway.operators.sketches import frequent_values
-from sluiceway.operators.transforms import append_by_name, drop_incomplete
+from sluiceway.operators.transforms import append_labelled, drop_incomplete
 from sluiceway.sources.warehouse import CAR_COLUMNS, CUSTOMER_COLUMNS, read_table
+from sluiceway.workspace import materialize, run_together
 
 NATURAL_KEYS = {"customer_info": "id", "product_purchases": "id", "car_details": "registration"}
 
@@ -36,8 +40,8 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first and last five purchases as read and after cleaning."""
     purchases = read_table(spark, data_dir, "product_purchases").drop("batch_no")
-    stages = {"read": purchases, "clean": drop_incomplete(purchases)}
-    return append_by_name(preview(rows, "row_id").selectExpr(f"'{name}' AS stage", "*") for name, rows in stages.items())
+    stages = {"read": preview(purchases, "row_id"), "clean": preview(drop_incomplete(purchases), "row_id")}
+    return append_labelled(stages, "stage")
 
 
 def missing_cell_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,29 +49,28 @@ def missing_cell_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The window sees one row per combination, of which eleven columns allow 2048.
     """
-    patterns = append_by_name(
-        missing_patterns(read_table(spark, data_dir, source)).selectExpr(f"'{source}' AS source", "*")
-        for source in NATURAL_KEYS
-    )
+    per_source = {source: missing_patterns(read_table(spark, data_dir, source)) for source in NATURAL_KEYS}
+    patterns = append_labelled(per_source, "source")
     return patterns.withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("source")))
 
 
 def repeated_keys(records: DataFrame, key: str) -> DataFrame:
-    """The keys that several records hold; ``variants`` is 1 for plain copies and more for conflicts."""
-    cells = [name for name in records.columns if name not in ("row_id", "batch_no")]
+    """The keys that several records hold; ``variants`` is 1 for plain copies and more for conflicts.
+
+    The keys are counted alone first, so that only the records of repeated ones are compared cell by cell.
+    """
+    keyed = records.where(~is_missing(records.schema[key]))
+    repeated = keyed.groupBy(key).count().where("count > 1").select(key)
     return (
-        records.where(~is_missing(records.schema[key]))
-        .groupBy(*cells)
+        skewed_join(keyed, materialize(repeated), [key], "left_semi")
+        .groupBy(*records.drop("row_id", "batch_no").columns)
         .agg(F.expr("count(*) AS copies"), F.expr("min(row_id) AS row_id"))
         .groupBy(F.expr(f"string({key}) AS key_value"))
         .agg(F.expr("sum(copies) AS row_count"), F.expr("count(*) AS variants"), F.expr("min(row_id) AS first_row_id"))
-        .where("row_count > 1")
     )
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the repeated natural keys of all sources, which would multiply a join or a reload."""
-    return append_by_name(
-        repeated_keys(read_table(spark, data_dir, source), key).selectExpr(f"'{source}' AS source", "*")
-        for source, key in NATURAL_KEYS.items()
-    )
+    reports = [partial(repeated_keys, read_table(spark, data_dir, source), key) for source, key in NATURAL_KEYS.items()]
+    return append_labelled(dict(zip(NATURAL_KEYS, run_together(spark, reports))), "source")

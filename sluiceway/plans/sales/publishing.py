@@ -8,25 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluiceway.functions.literals import small_table
 from sluiceway.operators.sizes import spread
-from sluiceway.operators.transforms import append_by_name, drop_incomplete
-from sluiceway.sources.csv_files import read_csv, read_source, write_csv
+from sluiceway.operators.transforms import append_labelled, drop_incomplete
+from sluiceway.sources.csv_files import read_csv, read_source, write_csv_copies
 from sluiceway.sources.filesystem import wait_for_path
-from sluiceway.sources.literals import small_table
 from sluiceway.sources.update_log import UpdateLog
 from sluiceway.sources.versions import VersionedDataset
 from sluiceway.sources.warehouse import PURCHASE_COLUMNS, delivery_numbers, read_table, table_path
-from sluiceway.workspace import new_folder, run_together
+from sluiceway.workspace import cached, new_folder, run_together
+
+_DESTINATIONS = ("local", "mirror")
 
 
 def publish_clean(
-    spark: SparkSession, source: str, output: str, schema: StructType, updates: UpdateLog | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    schema: StructType,
+    updates: UpdateLog | None = None,
+    mirrors: Sequence[str] = (),
 ) -> DataFrame:
-    """Replace the CSV at ``output`` with the clean rows of ``source`` and return what was published.
+    """Replace the CSV at ``output``, and at any ``mirrors``, with the clean rows of ``source``, and return them.
 
     The update is announced only after the write, so a consumer never starts on half a dataset.
     """
-    write_csv(drop_incomplete(read_source(spark, source, schema)), output)
+    write_csv_copies(drop_incomplete(read_source(spark, source, schema)), [output, *mirrors])
     if updates is not None:
         updates.announce(output)
     return read_csv(spark, output, schema)
@@ -46,8 +53,8 @@ def publish_version(
     """
     if version is None:
         version = max(_common_versions(destinations), default=0) + 1
-    clean = drop_incomplete(rows)
-    run_together(rows.sparkSession, [partial(each.publish, clean, version, **details) for each in destinations])
+    with cached(drop_incomplete(rows).select(*destinations[0].schema.names)) as clean:
+        run_together(rows.sparkSession, [partial(each.publish, clean, version, **details) for each in destinations])
     updates.announce(destinations[0].root, version)
     return version
 
@@ -86,8 +93,8 @@ def versioned_purchases_publish(spark: SparkSession, data_dir: str) -> DataFrame
     """Wait for the purchases, publish each delivery's version locally and to a mirror, and describe both."""
     wait_for_path(spark, table_path(data_dir, "product_purchases"))
     folder = new_folder(spark, "purchase_versions")
-    copies = {name: VersionedDataset(spark, f"{folder}/{name}", PURCHASE_COLUMNS, "csv") for name in ("local", "mirror")}
+    local, mirror = (VersionedDataset(spark, f"{folder}/{name}", PURCHASE_COLUMNS, "csv") for name in _DESTINATIONS)
     purchases = read_table(spark, data_dir, "product_purchases")
-    publish_deliveries(purchases, list(copies.values()), UpdateLog(spark, f"{folder}/updates"))
-    described = [describe_purchase_versions(copy).withColumn("destination", F.lit(name)) for name, copy in copies.items()]
-    return append_by_name(described).selectExpr("version", "destination", "* EXCEPT (version, destination)")
+    publish_deliveries(purchases, [local, mirror], UpdateLog(spark, f"{folder}/updates"))
+    described = dict(zip(_DESTINATIONS, map(describe_purchase_versions, [local, mirror])))
+    return append_labelled(described, "destination").selectExpr("version", "* EXCEPT (version)")

@@ -22,7 +22,8 @@ _CURRENT = "QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_no DESC, r
 CUSTOMER_PURCHASES_JOIN = f"SELECT {JOINED} FROM {PAIRS}"
 
 INNER_JOIN_ALL_COLUMNS = """
-    SELECT c.id AS id_x, name, email, ip_address, city, country, p.id AS id_y, customer_id, product_name, price, quantity
+    SELECT c.id AS id_x, name, email, ip_address, city, country,
+        p.id AS id_y, customer_id, product_name, price, quantity
     FROM customer_info c JOIN product_purchases p ON p.customer_id = c.id
 """
 

@@ -51,8 +51,7 @@ def seconds(start: str, end: str) -> str:
 def cells(table: str, columns: Sequence[str]) -> str:
     """One row per stored source record and column, with the cell as text."""
     return " UNION ALL ".join(
-        f"SELECT row_id, batch_no, {position} AS position, '{name}' AS column_name, {name}::VARCHAR AS cell FROM {table}"
-        for position, name in enumerate(columns, start=1)
+        f"SELECT row_id, batch_no, '{name}' AS column_name, {name}::VARCHAR AS cell FROM {table}" for name in columns
     )
 
 

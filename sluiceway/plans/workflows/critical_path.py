@@ -33,12 +33,16 @@ def _paths_in_rows(successes: DataFrame) -> DataFrame:
         .selectExpr(*RUN, f"{walk} AS path")
         .selectExpr(*RUN, "path.finished_at AS finishes", "posexplode(path.task_id) AS (steps_back, task_id)")
         .selectExpr(
-            *TASK_RUN, "steps_back", "finishes[steps_back] AS finished_at", "get(finishes, steps_back + 1) AS waited_until"
+            *TASK_RUN,
+            "steps_back",
+            "finishes[steps_back] AS finished_at",
+            "get(finishes, steps_back + 1) AS waited_until",
         )
     )
 
 
 def _paths_by_joins(successes: DataFrame) -> DataFrame:
+    """Link every task to the one it waited for, then follow the links from each run's last task."""
     finished = materialize(_finished(successes))
     upstream = finished.selectExpr(*RUN, "task_id AS target", f"struct({_LATEST_FIRST}) AS awaited")
     links = materialize(
@@ -51,7 +55,8 @@ def _paths_by_joins(successes: DataFrame) -> DataFrame:
     )
     last = finished.groupBy(*RUN).agg(F.expr(f"min(struct({_LATEST_FIRST})).task_id AS last_task"))
     behind = distances(skewed_join(links, last, RUN), RUN, from_origin="source = last_task")
-    visited = last.selectExpr(*RUN, "last_task AS task_id", "0 AS steps_back").union(behind.select(*RUN, "target", "hops"))
+    starts = last.selectExpr(*RUN, "last_task AS task_id", "0 AS steps_back")
+    visited = starts.union(behind.select(*RUN, "target", "hops"))
     waits = links.selectExpr(*RUN, "source AS task_id", "waited_until")
     return visited.join(finished.drop("upstream"), TASK_RUN).join(waits, TASK_RUN, "left")
 

@@ -18,7 +18,7 @@ from sluiceway.plans.workflows.task_runs import RUN, TASK, TASK_RUN, task_links,
 from sluiceway.sources.warehouse import read_table, read_tables, save_table
 from sluiceway.workspace import new_folder
 
-# The instant at which the task log is judged unless the caller names another.
+# The instant at which the task log is assessed unless the caller names another.
 DEFAULT_AS_OF = datetime(2024, 2, 1, tzinfo=UTC)
 
 # The wording of a notice.
@@ -44,7 +44,7 @@ def with_deadlines(rows: DataFrame, dags: DataFrame, dag_tasks: DataFrame) -> Da
     )
 
 
-def judge_task_runs(attempts: DataFrame, dags: DataFrame, dag_tasks: DataFrame, as_of: datetime) -> DataFrame:
+def assess_task_runs(attempts: DataFrame, dags: DataFrame, dag_tasks: DataFrame, as_of: datetime) -> DataFrame:
     """The task runs that are not exempt, with ``late_seconds`` and whether they ``missed``."""
     logged = attempts.select(*TASK_RUN, "try_number", "state", "started_at", "ended_at")
     finish = F.coalesce("succeeded_at", F.lit(as_of))
@@ -55,16 +55,16 @@ def judge_task_runs(attempts: DataFrame, dags: DataFrame, dag_tasks: DataFrame,
     )
 
 
-def read_judged(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    """``judge_task_runs`` over the tables of a data folder."""
-    return judge_task_runs(*read_tables(spark, data_dir, "task_attempts", "dags", "dag_tasks"), as_of)
+def read_assessed(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    """``assess_task_runs`` over the tables of a data folder."""
+    return assess_task_runs(*read_tables(spark, data_dir, "task_attempts", "dags", "dag_tasks"), as_of)
 
 
 def sla_misses(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """Save and return the task runs that were not done by their deadline."""
-    misses = read_judged(spark, data_dir, as_of).where("missed")
+    misses = read_assessed(spark, data_dir, as_of).where("missed")
     listed = misses.select(*TASK_RUN, *_POLICY, "succeeded_at", "late_seconds")
     return save_table(listed, output or new_folder(spark, "sla_misses"))
 
@@ -72,13 +72,13 @@ def sla_misses(
 def sla_miss_notices(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Word a notice for each miss, with its recipient and the expected and actual duration. No mail is sent."""
     attempts, dags, dag_tasks = read_tables(spark, data_dir, "task_attempts", "dags", "dag_tasks")
-    misses = judge_task_runs(attempts, dags, dag_tasks, as_of).where("missed")
+    misses = assess_task_runs(attempts, dags, dag_tasks, as_of).where("missed")
     actual = F.expr("coalesce(CAST(last_seconds AS DECIMAL(20, 3)) || ' s', 'unknown')")
     body = F.format_string(NOTICE_BODY, "dag_id", "task_id", utc_text("execution_date"), "sla_seconds", actual)
+    subject = F.format_string(NOTICE_SUBJECT, F.upper("sla_level"))
     recipients = dags.selectExpr("dag_id", "alert_email AS recipient")
-    return skewed_join(misses, recipients, ["dag_id"], keys_like=attempts).select(
-        *TASK_RUN, "recipient", F.format_string(NOTICE_SUBJECT, F.upper("sla_level")).alias("subject"), body.alias("body")
-    )
+    addressed = skewed_join(misses, recipients, ["dag_id"], keys_like=attempts)
+    return addressed.select(*TASK_RUN, "recipient", subject.alias("subject"), body.alias("body"))
 
 
 def sla_blocking_tasks(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -87,7 +87,7 @@ def sla_blocking_tasks(spark: SparkSession, data_dir: str, as_of: datetime = DEF
     Skipped upstream tasks hold nothing up. A miss without a row here was not late for want of an input.
     """
     attempts, dags, dag_tasks = read_tables(spark, data_dir, "task_attempts", "dags", "dag_tasks")
-    misses = judge_task_runs(attempts, dags, dag_tasks, as_of).where("missed").select(*TASK_RUN, "deadline")
+    misses = assess_task_runs(attempts, dags, dag_tasks, as_of).where("missed").select(*TASK_RUN, "deadline")
     upstream = task_links(dag_tasks).selectExpr("dag_id", "target AS task_id", "source AS blocking_task_id")
     awaited = task_runs(attempts).where("final_state IS DISTINCT FROM 'skipped'").selectExpr(
         *RUN, "task_id AS blocking_task_id", "succeeded_at AS unblocked_at"
@@ -103,7 +103,7 @@ def sla_blocking_tasks(spark: SparkSession, data_dir: str, as_of: datetime = DEF
 def sla_miss_summary(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Report misses per DAG, task and UTC day, with the expected against the worst actual duration."""
     return (
-        read_judged(spark, data_dir, as_of)
+        read_assessed(spark, data_dir, as_of)
         .groupBy(*TASK, utc_day("execution_date").alias("day"))
         .agg(
             F.expr("count(*) AS checked"),
@@ -124,7 +124,7 @@ def sla_miss_causes(spark: SparkSession, data_dir: str, as_of: datetime = DEFAUL
              ELSE 'ran_over'
         END AS cause"""
     return (
-        read_judged(spark, data_dir, as_of)
+        read_assessed(spark, data_dir, as_of)
         .where("missed")
         .groupBy("dag_id", F.expr(cause))
         .agg(F.expr("count(*) AS misses"), F.expr("max(late_seconds) AS max_late_seconds"))
@@ -136,11 +136,11 @@ def sla_miss_streaks(spark: SparkSession, data_dir: str, as_of: datetime = DEFAU
 
     The misses of a streak and the run that ends it all have the same previous timely run.
     """
-    judged = read_judged(spark, data_dir, as_of).selectExpr(
+    assessed = read_assessed(spark, data_dir, as_of).selectExpr(
         *TASK_RUN, "missed", "if(missed, NULL, execution_date) AS timely_date"
     )
     return (
-        carry_forward(judged, TASK, ["execution_date"], "timely_date", "last_timely_date", own_row=False)
+        carry_forward(assessed, TASK, ["execution_date"], "timely_date", "last_timely_date", own_row=False)
         .groupBy(*TASK, "last_timely_date")
         .agg(
             F.expr("min(execution_date) FILTER (WHERE missed) AS first_date"),

@@ -35,7 +35,8 @@ def dataset_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def dag_dependency_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the DAGs that shared datasets tie together, and that must be paused or moved together."""
     dags, dag_tasks = read_tables(spark, data_dir, "dags", "dag_tasks")
-    touches = dag_inputs(dags).select("dag_id", "dataset").union(dag_outputs(dag_tasks).join(dags, "dag_id", "left_semi"))
+    listed_outputs = dag_outputs(dag_tasks).join(dags, "dag_id", "left_semi")
+    touches = dag_inputs(dags).select("dag_id", "dataset").union(listed_outputs)
     members = connected_groups(touches, "dag_id", "dataset")
     groups = members.groupBy("label").agg(F.expr("min(dag_id) AS group_id"), F.expr("count(*) AS group_size"))
     return (

@@ -44,7 +44,7 @@ def failure_alerts(spark: SparkSession, data_dir: str, output: str | None = None
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per task how often it fails, how often a retry rescues it, and the time its failures took."""
     attempts = read_table(spark, data_dir, "task_attempts")
-    outcomes = task_runs(attempts).selectExpr(*TASK, "has_failure", "has_failure AND final_state = 'success' AS rescued")
+    outcomes = task_runs(attempts).select(*TASK, "has_failure", "final_state")
     failures = (
         attempts.where("state = 'failed' AND ended_at >= started_at")
         .select(*ATTEMPT, seconds_between("started_at", "ended_at").alias("seconds"))
@@ -57,7 +57,7 @@ def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.expr("count(has_failure) AS task_runs"),
             F.expr("count_if(has_failure) AS with_failure"),
-            F.expr("count_if(rescued) AS recovered"),
+            F.expr("count_if(has_failure AND final_state = 'success') AS recovered"),
             F.expr("coalesce(sum(seconds), 0) AS failed_seconds"),
         )
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.times import seconds_between
 from sluiceway.operators.joins import skewed_join
-from sluiceway.plans.workflows.deadlines import DEFAULT_AS_OF, read_judged
+from sluiceway.plans.workflows.deadlines import DEFAULT_AS_OF, read_assessed
 from sluiceway.plans.workflows.task_runs import ATTEMPT, TASK, TASK_RUN
 from sluiceway.sources.warehouse import read_tables
 from sluiceway.workspace import materialize_measuring
@@ -37,15 +37,17 @@ def predict_misses(history: DataFrame, upcoming: DataFrame) -> DataFrame:
 
 
 def predict_durations(history: DataFrame, upcoming: DataFrame, dag_tasks: DataFrame) -> DataFrame:
-    """Add ``expected_seconds``: the task's past median, else that of tasks of its kind, else that of all tasks."""
-    per_task = history.groupBy(*TASK).agg(F.expr("approx_percentile(actual_seconds, 0.5, 1000) AS own_median"))
+    """Add ``expected_seconds``: the task's usual duration, else that of tasks of its kind, else that of all tasks.
+
+    Durations are averaged on a logarithmic scale, where the odd very slow run has little pull.
+    """
+    per_task = history.groupBy(*TASK).agg(F.expr("avg(log1p(actual_seconds)) AS of_task"))
     known = per_task.join(dag_tasks.select(*TASK, "task_kind"), TASK, "full")
-    typical = "approx_percentile(own_median, 0.5)"
-    known, overall = materialize_measuring(known, F.expr(f"coalesce({typical}, 0)"))
-    per_kind = known.groupBy("task_kind").agg(F.expr(f"{typical} AS kind_median"))
-    model = skewed_join(known, per_kind, ["task_kind"], "left").selectExpr(*TASK, "own_median", "kind_median")
+    known, overall = materialize_measuring(known, F.expr("coalesce(avg(of_task), 0)"))
+    per_kind = known.groupBy("task_kind").agg(F.expr("avg(of_task) AS of_kind"))
+    model = skewed_join(known, per_kind, ["task_kind"], "left").drop("task_kind")
     return skewed_join(upcoming, model, TASK, "left").selectExpr(
-        *upcoming.columns, f"coalesce(own_median, kind_median, {overall}D) AS expected_seconds"
+        *upcoming.columns, f"round(expm1(coalesce(of_task, of_kind, {overall}D)), 3) AS expected_seconds"
     )
 
 
@@ -58,7 +60,7 @@ def sla_miss_risk(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Predict from earlier runs how likely each later task run was to miss its deadline, beside the outcome."""
-    return predict_misses(*_split(read_judged(spark, data_dir, as_of).select(*TASK_RUN, "missed"), cutoff))
+    return predict_misses(*_split(read_assessed(spark, data_dir, as_of).select(*TASK_RUN, "missed"), cutoff))
 
 
 def task_duration_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:

@@ -31,7 +31,7 @@ def dag_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_schedule_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the gaps between scheduled runs in which a DAG did not run, which deadline checks cannot see."""
     attempts, dags = read_tables(spark, data_dir, "task_attempts", "dags")
-    intervals = dags.where("schedule_minutes > 0").selectExpr("dag_id", f"schedule_minutes * {MICROS_PER_MINUTE}L AS slot")
+    intervals = dags.selectExpr("dag_id", f"schedule_minutes * {MICROS_PER_MINUTE}L AS slot").where("slot > 0")
     runs = attempts.where("run_type = 'scheduled'").select(*RUN).distinct()
     scheduled = skewed_join(runs, intervals, ["dag_id"], keys_like=attempts)
     return (

@@ -13,8 +13,9 @@ _TASK_RUNS = f"""(
         sum({seconds("started_at", "ended_at")}) FILTER (state = 'failed' AND ended_at >= started_at) AS lost_seconds
     FROM {_ATTEMPTS} GROUP BY ALL)"""
 
-JUDGED = f"""(
-    SELECT r.*, coalesce(t.sla_seconds, default_sla_seconds) AS sla, if(t.sla_seconds ISNULL, 'dag', 'task') AS sla_level,
+ASSESSED = f"""(
+    SELECT r.*, coalesce(t.sla_seconds, default_sla_seconds) AS sla,
+        if(t.sla_seconds IS NULL, 'dag', 'task') AS sla_level,
         execution_date + to_seconds(sla) AS deadline,
         coalesce(succeeded_at, TIMESTAMPTZ '2024-02-01 00:00:00+00') AS finish,
         {seconds("deadline", "finish")} AS late_seconds, finish > deadline AS missed
@@ -55,20 +56,21 @@ def _peak_overlap(key: str, start: str, end: str, total: str) -> str:
 
 SLA_MISSES = f"""
     SELECT dag_id, execution_date, task_id, sla AS sla_seconds, sla_level, deadline, succeeded_at, late_seconds
-    FROM {JUDGED} WHERE missed
+    FROM {ASSESSED} WHERE missed
 """
 
 SLA_MISS_NOTICES = f"""
     SELECT dag_id, execution_date, task_id, alert_email AS recipient,
         'SLA MISSED ' || upper(sla_level) || ' LEVEL' AS subject,
         concat_ws(chr(10), {_WHICH_TASK_RUN}, 'Expected Duration: ' || sla || ' s',
-                  'Actual Duration: ' || coalesce(last_seconds::DECIMAL(24, 6)::DECIMAL(20, 3) || ' s', 'unknown')) AS body
-    FROM {JUDGED} JOIN dags USING (dag_id) WHERE missed
+                  'Actual Duration: ' ||
+                  coalesce(last_seconds::DECIMAL(24, 6)::DECIMAL(20, 3) || ' s', 'unknown')) AS body
+    FROM {ASSESSED} JOIN dags USING (dag_id) WHERE missed
 """
 
 SLA_BLOCKING_TASKS = f"""
     SELECT m.dag_id, m.execution_date, m.task_id, deadline, parent AS blocking_task_id, b.succeeded_at AS unblocked_at
-    FROM {JUDGED} m JOIN {_LINKS} USING (dag_id, task_id)
+    FROM {ASSESSED} m JOIN {_LINKS} USING (dag_id, task_id)
     JOIN {_TASK_RUNS} b ON b.dag_id = m.dag_id AND b.execution_date = m.execution_date AND b.task_id = parent
     WHERE missed AND b.last_state != 'skipped' AND coalesce(b.succeeded_at > deadline, true)
 """
@@ -77,7 +79,7 @@ SLA_MISS_SUMMARY = f"""
     SELECT dag_id, task_id, {_day("execution_date")} AS day, count(*) AS checked, count(*) FILTER (missed) AS misses,
         sla AS expected_seconds, max(late_seconds) FILTER (missed) AS max_late_seconds,
         max(last_seconds) FILTER (missed) AS max_actual_seconds
-    FROM {JUDGED} GROUP BY ALL
+    FROM {ASSESSED} GROUP BY ALL
 """
 
 SLA_MISS_CAUSES = f"""
@@ -85,14 +87,14 @@ SLA_MISS_CAUSES = f"""
         CASE WHEN succeeded_at IS NULL THEN 'unfinished' WHEN first_start > deadline THEN 'late_start'
              WHEN failed_at < finish THEN 'failed_first' ELSE 'ran_over' END AS cause,
         count(*) AS misses, max(late_seconds) AS max_late_seconds
-    FROM {JUDGED} WHERE missed GROUP BY ALL
+    FROM {ASSESSED} WHERE missed GROUP BY ALL
 """
 
 SLA_MISS_STREAKS = f"""
     SELECT dag_id, task_id, min(execution_date) AS first_date, max(execution_date) AS last_date, count(*) AS misses,
         recovered_date
     FROM (SELECT *, min(execution_date) FILTER (NOT missed) OVER (
-                        PARTITION BY dag_id, task_id ORDER BY execution_date DESC) AS recovered_date FROM {JUDGED})
+                        PARTITION BY dag_id, task_id ORDER BY execution_date DESC) AS recovered_date FROM {ASSESSED})
     WHERE missed GROUP BY ALL
 """
 
@@ -129,7 +131,8 @@ DAG_RUN_OUTCOMES = f"""
         * EXCLUDE (dag_id, execution_date)
     FROM (SELECT dag_id, execution_date, count(*) FILTER (last_state = 'success') AS succeeded,
               count(*) FILTER (last_state IN ('failed', 'upstream_failed')) AS failed,
-              count(*) FILTER (last_state = 'skipped') AS skipped, count(*) - succeeded - failed - skipped AS unfinished,
+              count(*) FILTER (last_state = 'skipped') AS skipped,
+              count(*) - succeeded - failed - skipped AS unfinished,
               min(first_start) AS started_at, max(last_end) AS ended_at
           FROM {_TASK_RUNS} GROUP BY dag_id, execution_date)
 """
@@ -139,7 +142,8 @@ MISSED_SCHEDULE_SLOTS = f"""
         SELECT dag_id, lag(execution_date) OVER (PARTITION BY dag_id ORDER BY execution_date) AS previous_date,
             execution_date AS next_date
         FROM task_attempts WHERE run_type = 'scheduled' GROUP BY dag_id, execution_date)
-    SELECT gaps.*, (ceil({seconds("previous_date", "next_date")} / (60.0 * schedule_minutes)) - 1)::BIGINT AS missed_slots
+    SELECT gaps.*,
+        (ceil({seconds("previous_date", "next_date")} / (60.0 * schedule_minutes)) - 1)::BIGINT AS missed_slots
     FROM gaps JOIN (FROM dags WHERE schedule_minutes > 0) USING (dag_id) WHERE missed_slots > 0
 """
 

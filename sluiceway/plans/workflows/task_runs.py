@@ -43,4 +43,5 @@ def task_runs(attempts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def task_links(dag_tasks: DataFrame) -> DataFrame:
     """One row per task (``target``) and distinct name (``source``) in its upstream list."""
-    return dag_tasks.selectExpr("dag_id", "explode(array_distinct(array_compact(upstream))) AS source", "task_id AS target")
+    upstream = "array_distinct(array_compact(upstream))"
+    return dag_tasks.selectExpr("dag_id", f"explode({upstream}) AS source", "task_id AS target")

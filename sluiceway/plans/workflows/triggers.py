@@ -72,9 +72,10 @@ def _replayed(inputs: DataFrame, updates: DataFrame) -> DataFrame:
 
 def _one_per_update(inputs: DataFrame, updates: DataFrame) -> DataFrame:
     """For DAGs with a single input, where every update is a refresh."""
-    numbered = running_total(updates.withColumn("updates_used", F.expr("1L")), ["dataset"], _ORDER, "updates_used", "no")
+    ones = updates.selectExpr("*", "1L AS updates_used")
+    numbered = running_total(ones, ["dataset"], _ORDER, "updates_used", "refresh_no")
     return skewed_join(numbered, inputs, ["dataset"], keys_like=updates).selectExpr(
-        "dag_id", "no AS refresh_no", "update_id", "updated_at AS due_at", "updates_used"
+        "dag_id", "refresh_no", "update_id", "updated_at AS due_at", "updates_used"
     )
 
 
@@ -163,8 +164,10 @@ def run_input_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which update of each input a dataset-triggered run saw, and how old it was by then."""
     attempts, dags, updates = read_tables(spark, data_dir, "task_attempts", "dags", "dataset_updates")
     triggered = attempts.where("run_type = 'dataset'").select(*RUN)
-    reads = skewed_join(triggered.distinct(), dag_inputs(dags).select("dag_id", "dataset"), ["dag_id"], keys_like=triggered)
-    log = updates.selectExpr("dataset", "updated_at AS execution_date", "struct(update_id, version, updated_at) AS seen")
+    inputs = dag_inputs(dags).select("dag_id", "dataset")
+    reads = skewed_join(triggered.distinct(), inputs, ["dag_id"], keys_like=triggered)
+    seen = F.struct("update_id", "version", "updated_at").alias("seen")
+    log = updates.select("dataset", F.col("updated_at").alias("execution_date"), seen)
     age = seconds_between("seen.updated_at", "execution_date").alias("age_seconds")
     return latest_as_of(reads, log, ["dataset"], ["execution_date"], "seen").select(
         *RUN, "dataset", "seen.update_id", "seen.version", age

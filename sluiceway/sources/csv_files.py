@@ -1,6 +1,7 @@
 """Headed CSV files whose text survives being written and read: padding, quotes, line breaks and all."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from functools import partial
 from typing import Any
 
@@ -75,7 +76,11 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = spread(read_csv_raw(spark, path))
     cells = table_cells(raw, raw.columns).withColumn("cell", null_if_missing("cell")).dropna()
-    rank = "CASE WHEN label = 'int' AND try_cast(cell AS BIGINT) IS NOT NULL THEN 0 WHEN label = 'float' THEN 1 ELSE 2 END"
+    rank = """
+        CASE WHEN label = 'int' AND try_cast(cell AS BIGINT) IS NOT NULL THEN 0
+             WHEN label = 'float' THEN 1
+             ELSE 2
+        END"""
     widest = cells.withColumn("label", type_label("cell")).groupBy("column_name").agg(F.expr(f"max({rank})"))
     types = {name: ("bigint", "double", "string")[found] for name, found in widest.collect()}
     return raw.select(*[null_if_missing(name).try_cast(types.get(name, "string")).alias(name) for name in raw.columns])
@@ -103,7 +108,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def write_csv_copies(rows: DataFrame, paths: Sequence[str]) -> None:
     """Compute ``rows`` once and replace several CSV folders with them, such as one on HDFS and one on S3."""
-    with cached(rows):
+    with cached(rows) if len(paths) > 1 else nullcontext():
         run_together(rows.sparkSession, [partial(write_csv, rows, path) for path in paths])
 
 

@@ -15,7 +15,7 @@ DELETED = "deleted"
 
 
 class KeyedTable:
-    """A table with one current row per key.
+    """A table with one current row per key. Key columns are never null.
 
     Each merge stores only its changes, as one version of a ``VersionedDataset``, so its cost follows
     the size of the change rather than of the table, and readers see all of it or none. Reading takes
@@ -95,5 +95,6 @@ class KeyedTable:
     def _newest(self, stored: DataFrame, first: int) -> DataFrame:
         """Only the keys of later versions are looked up, so small changes do not shuffle a large first version."""
         later = stored.where(f"version > {first}").select(*self._keys, "version").alias("later")
-        superseded = [F.expr(f"stored.{key} = later.{key}") for key in self._keys] + [F.expr("stored.version < later.version")]
+        same_key = " AND ".join(f"stored.{key} = later.{key}" for key in self._keys)
+        superseded = F.expr(f"{same_key} AND stored.version < later.version")
         return stored.where(f"NOT {DELETED}").alias("stored").join(later, superseded, "left_anti")

@@ -11,9 +11,10 @@ from sluiceway.plans.workflows.deadlines import with_deadlines
 from sluiceway.plans.workflows.task_runs import TASK_RUN
 from sluiceway.sources.keyed_table import KeyedTable
 from sluiceway.streaming.queries import start_batches, within_horizon
-from sluiceway.workspace import materialize_measuring
 
-_COLUMNS = "dag_id STRING, execution_date TIMESTAMP, task_id STRING, deadline TIMESTAMP, succeeded_at TIMESTAMP"
+_COLUMNS = """
+    status STRING, dag_id STRING, execution_date TIMESTAMP, task_id STRING, deadline TIMESTAMP, succeeded_at TIMESTAMP
+"""
 _FACTS = [*TASK_RUN, "deadline", "succeeded_at"]
 
 
@@ -27,7 +28,7 @@ class LiveSlaMisses:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._root = root
-        self._table = KeyedTable(spark, f"{root}/misses", f"status STRING, {_COLUMNS}", ["status", *TASK_RUN], ["status"])
+        self._table = KeyedTable(spark, f"{root}/misses", _COLUMNS, ["status", *TASK_RUN], partition_by=["status"])
 
     def start(
         self,
@@ -51,14 +52,18 @@ class LiveSlaMisses:
         return self._table.read().where(is_miss).drop("status")
 
     def _apply(self, dags: DataFrame, dag_tasks: DataFrame, changed: DataFrame, number: int) -> None:
-        changed, latest_logged = materialize_measuring(changed, F.max("logged_micros"))
-        if latest_logged is None:
-            return
+        """Reassess the task runs that changed, and the pending ones whose deadline the clock has passed."""
+        oldest_run, latest_logged = changed.selectExpr("min(unix_micros(execution_date))", "max(logged_micros)").first()
         clock = max(latest_logged, self._table.details().get("clock", latest_logged))
-        pending = self._table.read().where(f"status = 'pending' AND deadline < timestamp_micros({clock})")
-        overdue = pending.join(changed, TASK_RUN, "left_anti")
-        outdated = self._table.read(matching=changed.select(*TASK_RUN)).unionByName(overdue)
-        unsettled = with_deadlines(changed, dags, dag_tasks).where("NOT skipped AND (succeeded_at <= deadline) IS NOT TRUE")
-        status = f"if(coalesce(succeeded_at, timestamp_micros({clock})) > deadline, 'missed', 'pending') AS status"
-        current = unsettled.select(*_FACTS).union(overdue.select(*_FACTS)).selectExpr("*", status)
+        now = f"timestamp_micros({clock})"
+
+        due = self._table.read().where(f"status = 'pending' AND deadline < {now}")
+        overdue = due.join(changed, TASK_RUN, "left_anti")
+        stored = self._table.read(matching=changed.select(*TASK_RUN))
+        outdated = stored.where(f"execution_date >= timestamp_micros({oldest_run})").unionByName(overdue)
+
+        not_exempt = with_deadlines(changed.where("NOT skipped"), dags, dag_tasks)
+        not_timely = not_exempt.where("succeeded_at IS NULL OR succeeded_at > deadline")
+        status = f"if(coalesce(succeeded_at, {now}) > deadline, 'missed', 'pending') AS status"
+        current = not_timely.select(*_FACTS).union(overdue.select(*_FACTS)).selectExpr("*", status)
         self._table.replace(outdated, current, number, clock=clock)

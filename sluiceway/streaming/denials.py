@@ -11,7 +11,6 @@ from sluiceway.plans.access.audit import audit_events
 from sluiceway.plans.access.roles import NEEDS_PERMISSION
 from sluiceway.sources.keyed_table import KeyedTable
 from sluiceway.streaming.queries import start_batches, within_horizon
-from sluiceway.workspace import materialize
 
 _HOUR = ["user_id", "hour_start"]
 
@@ -42,7 +41,15 @@ class LiveDenials:
         return self._table.read().where("denied > 0")
 
     def _add(self, accounts: DataFrame, grants: DataFrame, events: DataFrame, number: int) -> None:
-        events = materialize(events.select("user_id", "action", "resource", utc_hour_start("ts").alias("hour_start")))
-        added = audit_events(events, accounts, grants).selectExpr(*_HOUR, "1L AS checked", "bigint(NOT allowed) AS denied")
-        counts = added.unionByName(self._table.read(matching=events.select(*_HOUR))).groupBy(*_HOUR)
-        self._table.merge(counts.agg(F.expr("sum(checked) AS checked"), F.expr("sum(denied) AS denied")), number)
+        """Add a batch to the stored counts. Hours before its earliest one are not even read."""
+        events = events.select("user_id", "action", "resource", utc_hour_start("ts").alias("hour_start"))
+        [earliest] = events.selectExpr("min(unix_micros(hour_start))").first()
+        stored = self._table.read(matching=events.select(*_HOUR)).where(f"hour_start >= timestamp_micros({earliest})")
+        counts = (
+            audit_events(events, accounts, grants)
+            .selectExpr(*_HOUR, "1L AS checked", "bigint(NOT allowed) AS denied")
+            .unionByName(stored)
+            .groupBy(*_HOUR)
+            .agg(F.expr("sum(checked) AS checked"), F.expr("sum(denied) AS denied"))
+        )
+        self._table.merge(counts, number)

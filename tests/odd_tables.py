@@ -12,6 +12,7 @@ TEXTS = [
     "plain", "Plain", " padded ", " ", "None", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "dos\r\nline",
     "#hash", "é", "é", "😀", "～", "007",
 ]
+LONG_TEXTS = ["😀" * 20, "x" * 21, "x" * 50 + " "]
 NUMBERS = [
     "2001", "2001.0", "-2.9", " 7 ", "+5", ".5", "5.", "1.2e5", "12e-1", "0.005", "-0.005", "2147483647.9",
     "2147483648", "99999999.994", "99999999.995", "999999999999999999", "1e18", "1e30", "12,500", "1d", "inf", "7\n",
@@ -67,19 +68,24 @@ class OddTables(Random):
         return self._mostly(self.choice(TEXTS), GAPS, rate)
 
     def _customer(self) -> list:
-        return [self._mostly(self.randrange(40)), *[self._mostly("same", [self._text(0.2)], 0.2) for _ in range(4)], self._text()]
+        details = [self._mostly("same", [self._text(0.2)], 0.2) for _ in range(4)]
+        return [self._mostly(self.randrange(40)), *details, self._text()]
 
     def _purchase(self) -> list:
         price = self._mostly(self.randrange(10_000) / 100, [None, float("nan"), 0.0, 12500000.5, 1e-7], 0.2)
         customer_id = self._mostly(self._hot(range(50)))
         return [self._mostly(self.randrange(300)), customer_id, self._text(), price, self._mostly(self.randint(-2, 9))]
 
+    def _typed_in_purchase(self) -> list:
+        return [self._mostly(cell, NUMBERS, 0.3) for cell in self._purchase()]
+
     def _car(self) -> list:
-        car = {name: self._mostly(self._text(0.01), ["😀" * 20, "x" * 21, "x" * 50 + " "], 0.03) for name in CAR_COLUMNS.names}
+        car = {name: self._mostly(self._text(0.01), LONG_TEXTS, 0.03) for name in CAR_COLUMNS.names}
         car |= {name: self._mostly("1999", NUMBERS + GAPS, 0.3) for name in ("car_model_year", "mileage", "price")}
-        registration = self._mostly(f"0{self._hot(range(60))}", ["😀" * 10, "01 ", "x" * 11, *GAPS])
-        return list((car | {"registration": registration, "condition": self.choice(CONDITIONS)}
-                     | {"fuel_type": self._mostly("Battery", TEXTS, 0.5)}).values())
+        car["registration"] = self._mostly(f"0{self._hot(range(60))}", ["😀" * 10, "01 ", "x" * 11, *GAPS])
+        car["condition"] = self.choice(CONDITIONS)
+        car["fuel_type"] = self._mostly("Battery", TEXTS, 0.5)
+        return list(car.values())
 
     def _csv_line(self, fields: list) -> str:
         def written(text: str) -> str:
@@ -91,7 +97,7 @@ class OddTables(Random):
     def _csv(self, dataset: str) -> str:
         header, make = {
             "customers": (CUSTOMER_COLUMNS.names, self._customer),
-            "purchases": (PURCHASE_COLUMNS.names, lambda: [self._mostly(cell, NUMBERS, 0.3) for cell in self._purchase()]),
+            "purchases": (PURCHASE_COLUMNS.names, self._typed_in_purchase),
             "cars": (CAR_COLUMNS.names, self._car),
         }[dataset]
         header = self._mostly(header, [header[::-1], header[1:], ["", "ID", *header, header[0], "channel"]], 0.3)
@@ -112,7 +118,8 @@ class OddTables(Random):
     def _file(self, file_id: int) -> tuple:
         dataset = self.choice(["customers", "purchases", "cars"])
         file_format = self._mostly("csv", ["json"], 0.25)
-        content = self._mostly(self._csv(dataset) if file_format == "csv" else self._json(), [None, "", "\n", "a\n1"], 0.2)
+        text = self._csv(dataset) if file_format == "csv" else self._json()
+        content = self._mostly(text, [None, "", "\n", "a\n1"], 0.2)
         return file_id, dataset, self.choice(["one", "two"]), file_format, at(self.randrange(40)), content
 
     def _insert(self, row_id: int) -> tuple:
@@ -125,7 +132,8 @@ class OddTables(Random):
 
     def _dag(self, dag: str) -> tuple:
         schedule, sla = self.choice([None, 0, 1, 7, 60, 60]), self.choice([None, 0, 20, 40])
-        return dag, "team", schedule, self._some(DATASETS, 4), sla, self.choice([None, 0, 2]), self._mostly(f"{dag}@x.example")
+        retries, recipient = self.choice([None, 0, 2]), self._mostly(f"{dag}@x.example")
+        return dag, "team", schedule, self._some(DATASETS, 4), sla, retries, recipient
 
     def _task(self, dag: str, task: str) -> tuple:
         earlier = TASKS[: TASKS.index(task)] or ["deleted"]
@@ -140,7 +148,8 @@ class OddTables(Random):
         rows = []
         for key in sorted(keys):
             offset = (key[1] - at()).total_seconds()
-            times = [self._mostly(at(offset + self.choice(range(low, low + 50, 10)) + self._mostly(0, [0.25]))) for low in (-10, 0, 10)]
+            delays = [self.choice(range(low, low + 50, 10)) + self._mostly(0, [0.25]) for low in (-10, 0, 10)]
+            times = [self._mostly(at(offset + delay)) for delay in delays]
             run_type = self.choice(["scheduled", "manual", "manual", "dataset"])
             place = [self._mostly(self.choice(["fast", "slow"])), self._mostly(self.choice(["w1", "w2", "W1"]))]
             rows.append((*key, run_type, self.choice(STATES), *place, *times, at(days=self.randrange(15))))

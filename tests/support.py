@@ -82,7 +82,8 @@ def write_csv_file(path: Path, header: Sequence[str], rows: Iterable[Sequence])
 
 def csv_lines(folder: Path, header: Sequence[str]) -> list[list[str]]:
     """The records of a CSV folder as another tool reads them, by file name. Every file must start with ``header``."""
-    files = [list(csv.reader(io.StringIO(path.read_bytes().decode(), newline=""))) for path in sorted(folder.glob("*.csv"))]
+    texts = [path.read_bytes().decode() for path in sorted(folder.glob("*.csv"))]
+    files = [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
     assert files and all(lines[0] == list(header) for lines in files)
     return [line for lines in files for line in lines[1:]]
 

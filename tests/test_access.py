@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
@@ -24,7 +25,8 @@ def log(*events):
 
 def test_the_ladder_and_class_grants_decide_what_is_allowed(spark, tmp_path):
     accounts = [account(1, "Op"), account(2, "team"), account(3, "Admin", is_active=None), account(4, "admin")]
-    grants = [("Public", "read", "Home"), ("Viewer", "read", "DAGs"), ("Admin", "edit", "DAGs"), ("team", "edit", "DAG:a")]
+    grants = [("Public", "read", "Home"), ("Viewer", "read", "DAGs")]
+    grants += [("Admin", "edit", "DAGs"), ("team", "edit", "DAG:a")]
     allowed = [(1, "read", "DAG:a"), (1, "read", "Home"), (2, "edit", "DAG:a"), (None, "read", "Home")]
     denied = [(1, "edit", "DAG:a"), (1, None, "Home"), (2, "edit", "DAG:b"), (2, "edit", "DAGs"), (2, "read", "Home")]
     denied += [(3, "read", "Home"), (4, "read", "Home"), (5, "read", "Home"), (None, "read", "DAGs")]
@@ -49,7 +51,8 @@ def test_mining_recovers_teams_although_no_member_uses_everything(spark):
     teams = {team: [f"{team}{number}" for number in range(4)] for team in "abc"}
     usage = [(user_id, "read", "Home") for user_id in range(60)] + [(0, "delete", "one-off")]
     for user_id in range(60):
-        usage += [(user_id, "edit", name) for place, name in enumerate(teams["abc"[user_id % 3]]) if place != user_id % 4]
+        resources = teams["abc"[user_id % 3]]
+        usage += [(user_id, "edit", name) for name in resources if name != resources[user_id % 4]]
     roles, members = mine_roles(table(spark, usage, "user_id BIGINT, action STRING, resource STRING"))
 
     granted = defaultdict(set)
@@ -76,7 +79,9 @@ def test_an_unusual_day_scores_highest_and_peers_vouch_for_a_newcomer(spark, tmp
         return [(user_id, action, resource, at(hour * 3600 + minute * 60, day)) for minute in range(6)]
 
     office, night = (10, "read", "Logs"), (3, "delete", "Credentials")
-    events = [event for day in range(5) for user_id in range(8) for event in day_of(user_id, day, *(office, night)[user_id % 2])]
+    events = []
+    for day, user_id in product(range(5), range(8)):
+        events += day_of(user_id, day, *(night if user_id % 2 else office))
     events += day_of(0, 5, *night) + day_of(9, 5, *night)
     accounts = [account(user_id, ("Viewer", "night_shift")[user_id % 2]) for user_id in range(10)]
     scores = access_anomaly_scores(spark, write_tables(tmp_path, accounts=accounts, access_log=log(*events))).collect()
@@ -90,7 +95,8 @@ def test_an_unusual_day_scores_highest_and_peers_vouch_for_a_newcomer(spark, tmp
 
 
 def test_scores_equal_a_direct_computation_on_odd_rows(spark, odd, as_if_huge):
-    roles = {user_id: set(names or []) - {None} for user_id, names in duck_rows(odd, "SELECT user_id, role_names FROM accounts")}
+    accounts = duck_rows(odd, "SELECT user_id, role_names FROM accounts")
+    roles = {user_id: set(names or []) - {None} for user_id, names in accounts}
     events = duck_rows(
         odd,
         """SELECT user_id, ts::DATE, coalesce(action, ''), coalesce(resource, ''), hour(ts)

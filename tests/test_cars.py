@@ -61,15 +61,16 @@ def test_the_table_job_appends_and_quarantines_and_in_strict_mode_changes_nothin
         ("used_car", "007", Decimal("10.01")): 2,
     }
     for run in ("first", "strict"):
-        quarantined = spark.read.parquet(f"{tmp_path}/{run}/quarantine").selectExpr("registration", "inline(violations)")
-        assert rows_of(quarantined) == [
+        quarantined = spark.read.parquet(f"{tmp_path}/{run}/quarantine")
+        assert rows_of(quarantined.selectExpr("registration", "inline(violations)")) == [
             ("far", "mileage", "overflow", "2147483648"),
             ("wordy", "price", "not_a_number", "on request"),
         ]
 
 
 def test_staging_does_not_change_what_the_tables_receive(spark, odd, tmp_path):
-    loaded = load_cars_into_tables(spark, table_path(odd, "car_details"), CatalogDatabase.new(spark, "test"), str(tmp_path))
+    database = CatalogDatabase.new(spark, "test")
+    loaded = load_cars_into_tables(spark, table_path(odd, "car_details"), database, str(tmp_path))
     assert assert_matches_sql(loaded, odd, sql.LOADED_CARS) > 0
 
 
@@ -116,7 +117,8 @@ def test_price_estimates_beat_the_median_by_far_on_the_newest_delivery(spark, sa
     priced = f"(SELECT *, {number('price', 'DOUBLE')} AS listed FROM car_details WHERE listed > 0 AND listed < 1e8)"
     [(usual,)] = duck_rows(sample, f"SELECT median(listed) FROM {priced} WHERE batch_no < 7")
     estimates = rows_of(car_price_estimates(spark, sample).dropna())
-    assert [row[:2] for row in estimates] == duck_rows(sample, f"SELECT row_id, listed FROM {priced} WHERE batch_no = 7")
+    newest = duck_rows(sample, f"SELECT row_id, listed FROM {priced} WHERE batch_no = 7")
+    assert [row[:2] for row in estimates] == newest
     error = median(abs(estimate - listed) / listed for _, listed, estimate in estimates)
     assert error < 0.3 * median(abs(usual - listed) / listed for _, listed, _ in estimates)
 

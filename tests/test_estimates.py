@@ -37,13 +37,15 @@ def test_later_deliveries_build_on_the_stored_sketches_alone(spark, tmp_path):
         return rows_of(update_distinct_counts(records, ["price"], sketch_store(spark, str(tmp_path))))
 
     update((1, None), (1, float("nan")), (2, 0.0), (2, 1.5))
-    assert update((3, -0.0), (3, 2.5)) == update((3, 9.0)) == [(1, "price", 2, 0), (2, "price", 4, 2), (3, "price", 6, 3)]
+    expected = [(1, "price", 2, 0), (2, "price", 4, 2), (3, "price", 6, 3)]
+    assert update((3, -0.0), (3, 2.5)) == update((3, 9.0)) == expected
 
 
 def test_frequent_purchase_values(spark, data_dir):
     exact = f"""
         SELECT column_name, cell, count(*), sum(count(*)) OVER (PARTITION BY column_name)::BIGINT
-        FROM ({cells("product_purchases", ["customer_id", "product_name"])}) WHERE cell != '' GROUP BY column_name, cell"""
+        FROM ({cells("product_purchases", ["customer_id", "product_name"])})
+        WHERE cell != '' GROUP BY column_name, cell"""
     reported = {row[:2]: row[2] for row in rows_of(approx_frequent_values(spark, data_dir))}
     for column, cell, count, total in duck_rows(data_dir, exact):
         if (column, cell) in reported:
@@ -54,8 +56,9 @@ def test_frequent_purchase_values(spark, data_dir):
 
 
 def test_frequent_values_are_found_among_far_more_values_than_the_sketch_holds(spark):
-    value = "CASE WHEN id % 1000 < 5 THEN 'at' WHEN id % 1000 < 9 AND id > 1000 THEN 'below' ELSE string(id) END AS value"
-    [found] = frequent_values(spark.range(600_000, numPartitions=3).selectExpr(value), ["value"], 0.005, 0.001).collect()
+    value = "CASE WHEN id % 1000 < 5 THEN 'at' WHEN id % 1000 < 9 AND id > 1000 THEN 'below' ELSE string(id) END"
+    rows = spark.range(600_000, numPartitions=3).selectExpr(f"{value} AS value")
+    [found] = frequent_values(rows, ["value"], 0.005, 0.001).collect()
     assert found.cell == "at" and abs(found.count_estimate - 3000) <= 300
 
 

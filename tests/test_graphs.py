@@ -18,7 +18,7 @@ GRAPHS = {
     "random": [(DRAW.randrange(25), DRAW.randrange(25)) for _ in range(35)],
 }
 
-HUB = [(0, leaf) for leaf in range(1, 60)] + [(leaf, 60) for leaf in range(1, 60)] + [(60, leaf) for leaf in range(61, 120)]
+HUB = [link for leaf in range(1, 60) for link in ((0, leaf), (leaf, 60), (60, 60 + leaf))]
 
 
 def links_of(spark, graphs):

@@ -19,7 +19,8 @@ def landed(tmp_path, dataset, *contents):
 
 def test_a_typed_scan_counts_bad_cells_and_reports_other_headers(spark, tmp_path):
     header = "id,customer_id,product_name,price,quantity"
-    data_dir = landed(tmp_path, "purchases", f'{header}\n3.0,"NA", x ,1e2,2.5\nten', header.upper() + "\n1,2,3,4,5", None)
+    contents = [f'{header}\n3.0,"NA", x ,1e2,2.5\nten', f"{header.upper()}\n1,2,3,4,5", None]
+    data_dir = landed(tmp_path, "purchases", *contents)
     assert rows_of(csv_scan_typed(spark, data_dir, f"{tmp_path}/refusals")) == [
         (0, 1, 3, None, " x ", 100.0, None, 1),
         (0, 2, None, None, None, None, None, 1),
@@ -52,10 +53,12 @@ def test_a_bulk_load_takes_each_file_whole_or_not_at_all(spark, tmp_path):
         content(car(), car(price="free")),
         content(car(), car(condition="New")[:-1]),
     ]
-    files, database = table(spark, enumerate(contents), "file_id BIGINT, content STRING"), CatalogDatabase.new(spark, "test")
+    files = table(spark, enumerate(contents), "file_id BIGINT, content STRING")
+    database, is_used = CatalogDatabase.new(spark, "test"), F.col("condition") == "Used"
     for overwrite, copies in ((False, 1), (False, 2), (True, 1)):
-        refused = copy_where(files, database, "cars", CAR_TABLE, F.col("condition") == "Used", f"{tmp_path}/r", overwrite)
-        assert rows_of(database.read("cars").select("registration", "color", "mileage")) == [("kept", "NA", None)] * copies
+        refused = copy_where(files, database, "cars", CAR_TABLE, is_used, f"{tmp_path}/refusals", overwrite)
+        loaded = database.read("cars").select("registration", "color", "mileage")
+        assert rows_of(loaded) == [("kept", "NA", None)] * copies
     assert rows_of(refused) == [(1, 1, 2, "price: not_a_number"), (2, 1, 2, "field_count")]
 
 

@@ -78,7 +78,8 @@ def test_a_version_that_reached_one_destination_is_finished_on_restart(spark, de
     publishing.publish_deliveries(purchases, copies, updates)
     assert copies[0].read(1).inputFiles() == first_files
     assert rows_of(copies[0].read_versions()) == rows_of(copies[1].read_versions())
-    assert rows_of(publishing.describe_purchase_versions(copies[1])) == [(1, 1, 2, 2, 3), (2, 2, 2, 2, 3), (3, 4, 3, 2, 5)]
+    totals = publishing.describe_purchase_versions(copies[1])
+    assert rows_of(totals) == [(1, 1, 2, 2, 3), (2, 2, 2, 2, 3), (3, 4, 3, 2, 5)]
     assert rows_of(updates.read().select("version")) == [(1,), (2,), (3,)]
 
 
@@ -105,7 +106,8 @@ def test_a_half_merged_customer_delivery_is_invisible_and_merged_on_restart(spar
 
 
 def test_keys_continue_from_the_stored_ones_after_a_restart(spark, deliveries, tmp_path):
-    purchases, stored = read_table(spark, deliveries, "product_purchases"), keyed_purchase_table(spark, f"{tmp_path}/out")
+    purchases = read_table(spark, deliveries, "product_purchases")
+    stored = keyed_purchase_table(spark, f"{tmp_path}/out")
     with stopped_before("version=4"):
         append_with_keys(purchases, stored)
     append_with_keys(purchases, keyed_purchase_table(spark, f"{tmp_path}/out"))

@@ -89,11 +89,13 @@ def test_inner_join_suffixes_clashes_and_matches_nulls_on_request(spark):
     joined = inner_join(left, right, "id", "owner")
     assert joined.columns == ["id_x", "name", "id_y", "owner"]
     assert rows_of(joined) == [(1, "a", 10, 1), (1, "b", 10, 1)]
-    assert rows_of(inner_join(left, right, "id", "owner", nulls_match=True)) == [*rows_of(joined), (None, "c", 11, None)]
+    with_nulls = inner_join(left, right, "id", "owner", nulls_match=True)
+    assert rows_of(with_nulls) == [*rows_of(joined), (None, "c", 11, None)]
 
 
 def test_as_of_look_ups_include_entries_at_the_probe_itself(spark):
-    log = table(spark, [("a", 10, "x"), ("a", 20, "y"), ("a", 20, "z"), ("b", 5, "w")], "key STRING, at INT, value STRING")
+    entries = [("a", 10, "x"), ("a", 20, "y"), ("a", 20, "z"), ("b", 5, "w")]
+    log = table(spark, entries, "key STRING, at INT, value STRING")
     probes = table(spark, [("a", 9), ("a", 10), ("a", 19), ("a", 20), ("c", 99)], "key STRING, at INT")
     assert dict(latest_as_of(probes, log, ["key"], ["at"], "value").select("at", "value").collect()) == {
         9: None, 10: "x", 19: "x", 20: "z", 99: None,
@@ -105,7 +107,7 @@ def test_as_of_look_ups_include_entries_at_the_probe_itself(spark):
 
 def test_only_a_source_with_too_few_files_is_spread(spark, tmp_path):
     def stored(files):
-        spark.range(100_000, numPartitions=files).select(F.md5(F.expr("string(id)"))).write.parquet(f"{tmp_path}/{files}")
+        spark.range(100_000, numPartitions=files).selectExpr("md5(string(id))").write.parquet(f"{tmp_path}/{files}")
         return spark.read.parquet(f"{tmp_path}/{files}")
 
     one, many = stored(1), stored(spark.sparkContext.defaultParallelism)

@@ -31,7 +31,8 @@ def feeder(spark, tmp_path):
 
         def arrive(*rows):
             write_parquet(tmp_path / "inbox" / f"{next(numbers)}.parquet", rows, schema)
-            job.start(spark.readStream.schema(schema).parquet(f"{tmp_path}/inbox"), *static, **options).awaitTermination()
+            stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/inbox")
+            job.start(stream, *static, **options).awaitTermination()
 
         return arrive
 
@@ -87,7 +88,8 @@ def test_the_join_is_refreshed_only_once_both_inputs_are_updated(spark, root):
         row = (1, "name", "email", "ip", "city", "N") if side == "customers" else (batch_no, 1, "Tea", 1.5, 2)
         live.publish(batch_no, {dataset: table(spark, [row], dataset.schema)})
         live.start().awaitTermination()
-        return live.joined.versions(), list(live.refresh.versions_used().values()), live.joined.read_newest_or_empty().count()
+        used = list(live.refresh.versions_used().values())
+        return live.joined.versions(), used, live.joined.read_newest_or_empty().count()
 
     assert publish(1, "purchases") == publish(2, "purchases") == ([], [], 0)
     assert publish(3, "customers") == publish(4, "customers") == publish(2, "purchases") == ([1], [3, 2], 2)
@@ -128,7 +130,8 @@ def test_an_attempt_alerts_once_however_often_it_is_logged(spark, feeder, dags,
 def test_late_events_correct_their_own_hour_and_copies_count_once(spark, feeder, root):
     accounts = table(spark, [{"user_id": 1, "is_active": True, "role_names": ["Viewer"]}], TABLES["accounts"])
     job = LiveDenials(spark, root)
-    arrive = feeder(job, TABLES["access_log"], accounts, table(spark, [("Public", "read", "Home")], TABLES["role_grants"]))
+    grants = table(spark, [("Public", "read", "Home")], TABLES["role_grants"])
+    arrive = feeder(job, TABLES["access_log"], accounts, grants)
     early = (1, at(10), 1, "read", "Home")
     arrive(early, (2, at(days=9), 1, "read", None), (3, at(), None, "edit", "Home"), (4, at(), 1, "login", None))
     assert rows_of(job.read()) == [(1, at(days=9), 1, 1)]

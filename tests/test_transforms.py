@@ -21,7 +21,8 @@ def test_cleaning_drops_rows_with_any_missing_cell_and_is_idempotent(spark):
 
 
 def test_casts_cut_toward_zero_and_keep_the_column_order(spark):
-    rows = table(spark, [("2001.0", -2.9, "a"), ("80k", 1e30, "b"), ("1000", 999.9, "c")], "x STRING, y DOUBLE, z STRING")
+    cells = [("2001.0", -2.9, "a"), ("80k", 1e30, "b"), ("1000", 999.9, "c")]
+    rows = table(spark, cells, "x STRING, y DOUBLE, z STRING")
     cast = transforms.cast_columns(rows, {"y": LongType(), "x": LongType()})
     assert rows_of(cast) == [(1000, 999, "c"), (2001, -2, "a"), (None, None, "b")]
     assert rows_of(transforms.cast_columns(rows, {"x": LongType()}, below=2001).select("x").dropna()) == [(1000,)]
@@ -86,9 +87,14 @@ def test_checked_rows_are_converted_and_name_every_broken_rule(spark):
             ColumnSpec("sold", DateType()),
         ]
     )
-    rows = [(1, "😀😀", "2147483647.9", "-99.994", "2024-01-31"), (2, "ab ", "2147483648", "$5", "soon"), (3, None, None, "99.995", None)]
+    rows = [
+        (1, "😀😀", "2147483647.9", "-99.994", "2024-01-31"),
+        (2, "ab ", "2147483648", "$5", "soon"),
+        (3, None, None, "99.995", None),
+    ]
     checked = check_rows(table(spark, rows, "id INT, code STRING, year STRING, price STRING, sold STRING"), spec)
-    assert rows_of(checked.where("fits").select(*spec.names)) == [("😀😀", 2**31 - 1, Decimal("-99.99"), date(2024, 1, 31))]
+    accepted = checked.where("fits").select(*spec.names)
+    assert rows_of(accepted) == [("😀😀", 2**31 - 1, Decimal("-99.99"), date(2024, 1, 31))]
     assert rows_of(checked.selectExpr("id", "inline(violations)")) == [
         (2, "code", "too_long", "ab "),
         (2, "price", "not_a_number", "$5"),
@@ -101,4 +107,5 @@ def test_checked_rows_are_converted_and_name_every_broken_rule(spark):
 
 def test_repeated_keys_point_to_their_first_holder(spark):
     rows = table(spark, [(5, 7), (2, 7), (9, 7), (1, 8), (3, None), (4, None)], "place INT, id INT")
-    assert rows_of(with_first_holder(rows, "id", "place", "first").select("place", "first").dropna()) == [(5, 2), (9, 2)]
+    marked = with_first_holder(rows, "id", "place", "first")
+    assert rows_of(marked.select("place", "first").dropna()) == [(5, 2), (9, 2)]

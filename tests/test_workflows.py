@@ -60,7 +60,8 @@ def test_only_a_last_failure_without_retries_alerts(spark, tmp_path):
 
 def test_a_refresh_needs_all_inputs_and_uses_up_repeated_updates(spark, tmp_path):
     updates = [(number, dataset, None, at(number), None) for number, dataset in enumerate("AABBAA")]
-    dags = [{"dag_id": "both", "trigger_datasets": ["A", "B", "A", None]}, {"dag_id": "starved", "trigger_datasets": ["B", "C"]}]
+    inputs = {"both": ["A", "B", "A", None], "starved": ["B", "C"]}
+    dags = [{"dag_id": dag_id, "trigger_datasets": datasets} for dag_id, datasets in inputs.items()]
     data_dir = write_tables(tmp_path, dataset_updates=updates * 2, dags=dags)
     assert rows_of(dataset_trigger_runs(spark, data_dir)) == [("both", 1, 2, at(2), 3), ("both", 2, 4, at(4), 2)]
     assert rows_of(dataset_pending_inputs(spark, data_dir)) == [
@@ -88,9 +89,9 @@ def test_groups_too_large_to_gather_give_the_same_results(spark, request, inputs
 
 
 def test_miss_risks_beat_the_overall_rate_on_later_runs(spark, sample):
-    [(rate,)] = duck_rows(sample, f"SELECT avg(missed::INT) FROM {sql.JUDGED} WHERE {IS_PAST}")
+    [(rate,)] = duck_rows(sample, f"SELECT avg(missed::INT) FROM {sql.ASSESSED} WHERE {IS_PAST}")
     risks = rows_of(sla_miss_risk(spark, sample))
-    later = f"SELECT dag_id, execution_date, task_id, missed FROM {sql.JUDGED} WHERE NOT {IS_PAST}"
+    later = f"SELECT dag_id, execution_date, task_id, missed FROM {sql.ASSESSED} WHERE NOT {IS_PAST}"
     assert [row[:4] for row in risks] == duck_rows(sample, later)
     assert all(0 <= risk <= 1 for *_, risk in risks)
     error = mean((risk - missed) ** 2 for *_, missed, risk in risks)
@@ -98,7 +99,8 @@ def test_miss_risks_beat_the_overall_rate_on_later_runs(spark, sample):
 
 
 def test_expected_durations_beat_the_overall_median_on_later_runs(spark, sample):
-    timed = f"""(SELECT DISTINCT dag_id, execution_date, task_id, try_number, {seconds("started_at", "ended_at")} AS took
+    timed = f"""(SELECT DISTINCT dag_id, execution_date, task_id, try_number,
+                     {seconds("started_at", "ended_at")} AS took
                  FROM task_attempts WHERE state = 'success' AND ended_at >= started_at)"""
     [(usual,)] = duck_rows(sample, f"SELECT median(took) FROM {timed} WHERE {IS_PAST}")
     forecasts = rows_of(task_duration_forecast(spark, sample))
@@ -107,9 +109,11 @@ def test_expected_durations_beat_the_overall_median_on_later_runs(spark, sample)
     assert error < 0.3 * mean(abs(log1p(usual) - log1p(took)) for *_, took, _ in forecasts)
 
 
-@pytest.mark.parametrize("history, risk, duration", [([], 0.5, 0.0), ([attempt("old", "success", ended=200)], 1.0, 200.0)])
+@pytest.mark.parametrize("history, risk, duration", [([], 0.5, 0), ([attempt("old", "success", ended=200)], 1, 200)])
 def test_forecasts_for_unseen_tasks_ignore_their_own_outcomes(spark, tmp_path, history, risk, duration):
-    later = [attempt("new", "success", started=run, ended=run + took, run=run) for run, took in ((1000, 1), (2000, 999))]
+    took = {1000: 1, 2000: 999}
+    later = [attempt("new", "success", started=run, ended=run + took[run], run=run) for run in took]
     data_dir = write_tables(tmp_path, task_attempts=history + later, dags=[HOURLY])
     assert [row[3:] for row in rows_of(sla_miss_risk(spark, data_dir, at(500)))] == [(False, risk), (True, risk)]
-    assert [row[4:] for row in rows_of(task_duration_forecast(spark, data_dir, at(500)))] == [(1, duration), (999, duration)]
+    forecasts = rows_of(task_duration_forecast(spark, data_dir, at(500)))
+    assert [row[4:] for row in forecasts] == [(1, duration), (999, duration)]
