@@ -2,24 +2,29 @@
 
 Links are rows of ``source`` and ``target``, and ``keys`` name the graph that a link belongs to.
 Most workflow graphs are tiny, so each is gathered into one row and solved with array functions.
-Larger ones stay distributed and are solved with joins over links that double in length, which
-takes a number of steps that is logarithmic in the depth. Every step is stored in the shared folder.
+Larger ones stay distributed and are solved by joining with "jumps": the walks of exactly ``span``
+links. The span doubles from step to step, so the number of steps is logarithmic in the depth.
+Every step is stored in the shared folder.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import count
+from itertools import repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.operators.groups import by_group_size
 from sluiceway.operators.joins import skewed_join
+from sluiceway.operators.ordered import number_rows
 from sluiceway.workspace import materialize, materialize_measuring
 
 LINKS_PER_ROW = 128
 
-_FOLLOWERS_OF_LAST_LAYER = "filter(links, link -> array_contains(element_at(layers, -1), link.source)).target"
+# Jumps are not doubled in length if that could make them this many times more.
+_MOST_JUMP_GROWTH = 8
+
+_FOLLOWERS = "filter(links, link -> array_contains(element_at(layers, -1), link.source)).target"
 
 
 def _layers(first: str, following: str) -> str:
@@ -28,6 +33,13 @@ def _layers(first: str, following: str) -> str:
     return f"aggregate(links, array({first}), (layers, step) -> {grown})"
 
 
+# Layer n holds the nodes whose distance from ``origin`` is n.
+_BREADTH_FIRST = _layers("array(origin)", f"array_except({_FOLLOWERS}, flatten(layers))")
+
+# Layer n holds the nodes at which some walk of n + 1 links ends.
+_WALK_ENDS = _layers("array_distinct(links.target)", f"array_distinct({_FOLLOWERS})")
+
+
 def _gathered(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     fields = [name for name in links.columns if name not in keys]
     return links.groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias("links"))
@@ -39,65 +51,110 @@ def _follow(rows: DataFrame, jumps: DataFrame, keys: Sequence[str]) -> DataFrame
     return skewed_join(rows, onward, [*keys, "target"]).drop("target").withColumnRenamed("_next", "target")
 
 
-def _lengthened(jumps: DataFrame, span: int, keys: Sequence[str]) -> tuple[DataFrame, int]:
-    """Jumps of twice the span, unless a hub would make them many more; then the old ones keep serving."""
-    ends = jumps.selectExpr(*keys, "stack(2, source, 1, target, 0) AS (node, leaving)")
-    degrees = ends.groupBy(*keys, "node").agg(F.expr("sum(leaving) AS leaving"), F.expr("sum(1 - leaving) AS arriving"))
-    if degrees.selectExpr("sum(double(arriving) * leaving) > 8 * sum(leaving)").first()[0]:
-        return jumps, span
-    return materialize(_follow(jumps, jumps, keys).distinct()), 2 * span
+def _growing_jumps(links: DataFrame, keys: Sequence[str]) -> Iterator[tuple[DataFrame, int]]:
+    """The jumps and their span for step after step.
+
+    Doubling would pair everything that enters a hub with everything that leaves it, so jumps that
+    meet at one keep their span.
+    """
+    jumps, span = links.select(*keys, "source", "target"), 1
+    while True:
+        yield jumps, span
+        ends = jumps.selectExpr(*keys, "stack(2, source, 1, target, 0) AS (node, leaves)")
+        degrees = ends.groupBy(*keys, "node").agg(F.expr("sum(leaves) AS out"), F.expr("sum(1D - leaves) AS into"))
+        if degrees.selectExpr(f"sum(into * out) > {_MOST_JUMP_GROWTH} * sum(out)").first()[0]:
+            yield from repeat((jumps, span))
+        jumps, span = materialize(_follow(jumps, jumps, keys).distinct()), 2 * span
 
 
 def _distances_in_rows(links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    layers = _layers("array(origin)", f"array_except({_FOLLOWERS_OF_LAST_LAYER}, flatten(layers))")
     return (
         _gathered(links, keys)
         .selectExpr("*", "explode(array_distinct(filter(links, link -> link.from_origin).source)) AS origin")
-        .selectExpr(*keys, "origin AS source", f"posexplode({layers}) AS (hops, layer)")
+        .selectExpr(*keys, "origin AS source", f"posexplode({_BREADTH_FIRST}) AS (hops, layer)")
         .where("hops > 0")
         .selectExpr(*keys, "source", "explode(layer) AS target", "hops")
     )
 
 
-def _distances_by_joins(links: DataFrame, keys: Sequence[str], all_pairs: bool) -> DataFrame:
-    pair = [*keys, "source", "target"]
+def _reach_further(
+    reached: DataFrame, covered: int, jumps: DataFrame, span: int, keys: Sequence[str]
+) -> tuple[DataFrame, bool]:
+    """From all distances up to ``covered`` to those up to ``covered + span``, and whether longer ones may exist."""
+    further = _follow(reached.where(f"hops > {covered - span}"), jumps, keys)
+    candidates = reached.unionByName(further.withColumn("hops", F.expr(f"hops + {span}")))
+    shortest = candidates.groupBy(*keys, "source", "target").agg(F.min("hops").alias("hops"))
+    return materialize_measuring(shortest, F.expr(f"max(hops) <=> {covered + span}"))
+
+
+def _distances_by_joins(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     links = materialize(links.distinct())
-    jumps, span = links.select(*pair), 1
-    reached, covered = links.where("from_origin").selectExpr(*pair, "1 AS hops"), 1
-    while True:
-        further = _follow(reached.where(f"hops > {covered - span}"), jumps, keys)
-        candidates = reached.unionByName(further.withColumn("hops", F.expr(f"hops + {span}")))
-        shortest = candidates.groupBy(*pair).agg(F.min("hops").alias("hops"))
-        reached, longest = materialize_measuring(shortest, F.max("hops"))
+    reached, covered = links.where("from_origin").selectExpr(*keys, "source", "target", "1 AS hops"), 1
+    for jumps, span in _growing_jumps(links, keys):
+        reached, unfinished = _reach_further(reached, covered, jumps, span, keys)
         covered += span
-        if longest != covered:
-            return reached.where("source != target")
-        if all_pairs:
-            jumps, span = reached.where(f"hops = {covered}").select(*pair), covered
-        else:
-            jumps, span = _lengthened(jumps, span, keys)
+        if not unfinished:
+            break
+    return reached.where("source != target")
 
 
-def distances(
-    links: DataFrame, keys: Sequence[str], from_origin: str | None = None, links_per_row: int = LINKS_PER_ROW
-) -> DataFrame:
+def distances(links: DataFrame, keys: Sequence[str], from_origin: str, links_per_row: int = LINKS_PER_ROW) -> DataFrame:
     """The fewest ``hops`` from each origin (``source``) to every other node that it leads to (``target``).
 
-    ``from_origin`` is an SQL condition that holds for the links that leave an origin; by default
-    every node is one. Without ``keys`` there is a single graph, which is never gathered.
+    ``from_origin`` is an SQL condition that holds for the links that leave an origin.
+    """
+    marked = links.selectExpr(*keys, "source", "target", f"{from_origin} AS from_origin")
+    in_rows, by_joins = partial(_distances_in_rows, keys=keys), partial(_distances_by_joins, keys=keys)
+    return by_group_size(marked, keys, links_per_row, in_rows, by_joins)
+
+
+def closure(links: DataFrame) -> DataFrame:
+    """The fewest ``hops`` from every node of a single graph to every other node that it leads to.
+
+    The longest distances found so far serve as the jumps of the next step.
     """
-    marked = links.selectExpr(*keys, "source", "target", f"{from_origin or 'true'} AS from_origin")
-    in_rows = partial(_distances_in_rows, keys=keys)
-    by_joins = partial(_distances_by_joins, keys=keys, all_pairs=from_origin is None)
-    return by_group_size(marked, keys, links_per_row, in_rows, by_joins) if keys else by_joins(marked)
+    reached, covered = materialize(links.selectExpr("source", "target", "1 AS hops").distinct()), 1
+    unfinished = True
+    while unfinished:
+        reached, unfinished = _reach_further(reached, covered, reached.where(f"hops = {covered}"), covered, [])
+        covered *= 2
+    return reached.where("source != target")
+
+
+def _descendants_in_rows(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    origins = _gathered(links, keys).selectExpr("*", "explode(array_distinct(links.source)) AS origin")
+    return origins.selectExpr(*keys, "origin AS source", f"size(flatten({_BREADTH_FIRST})) - 1L AS descendants")
+
+
+def _descendants_by_joins(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every node sends one bit up the links. A row holds 64 nodes' bits, so sets merge without listing pairs."""
+    upward = materialize(links.selectExpr(*keys, "target AS source", "source AS target").distinct())
+    nodes = upward.selectExpr(*keys, "explode(array(source, target)) AS target").distinct()
+    numbered = number_rows(nodes, [*keys, "target"], "place")
+    known, total = numbered.selectExpr(*keys, "target", "place div 64 AS word", "1L << int(place % 64) AS bits"), None
+    for jumps, _ in _growing_jumps(upward, keys):
+        sent = known.unionByName(_follow(known, jumps, keys))
+        merged = sent.groupBy(*keys, "target", "word").agg(F.bit_or("bits").alias("bits"))
+        known, new_total = materialize_measuring(merged, F.expr("coalesce(sum(bit_count(bits)), 0)"))
+        if new_total == total:
+            break
+        total = new_total
+    counts = known.groupBy(*keys, F.col("target").alias("source"))
+    return counts.agg(F.expr("sum(bit_count(bits)) - 1 AS descendants"))
+
+
+def descendant_counts(links: DataFrame, keys: Sequence[str], links_per_row: int = LINKS_PER_ROW) -> DataFrame:
+    """For every node that leads to others (``source``), their number: its ``descendants``."""
+    in_rows, by_joins = partial(_descendants_in_rows, keys=keys), partial(_descendants_by_joins, keys=keys)
+    counts = by_group_size(links.select(*keys, "source", "target"), keys, links_per_row, in_rows, by_joins)
+    return counts.where("descendants > 0")
 
 
 def _levels_in_rows(links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Layer n holds the ends of walks of n + 1 links; a walk longer than the link count went in a circle."""
-    layers = _layers("array_distinct(links.target)", f"array_distinct({_FOLLOWERS_OF_LAST_LAYER})")
+    """A walk that is longer than the number of links has gone in a circle."""
     return (
         _gathered(links, keys)
-        .selectExpr(*keys, "size(links) AS link_count", f"posexplode({layers}) AS (depth, layer)")
+        .selectExpr(*keys, "size(links) AS link_count", f"posexplode({_WALK_ENDS}) AS (depth, layer)")
         .selectExpr(*keys, "link_count", "depth + 1 AS level", "explode(layer) AS target")
         .groupBy(*keys, "target")
         .agg(F.expr("CASE WHEN max(level) <= max(link_count) THEN max(level) END AS level"))
@@ -106,17 +163,17 @@ def _levels_in_rows(links: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _levels_by_joins(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Levels are capped at ``covered``; once the same nodes stay at the cap, circles feed them all."""
-    jumps, span = materialize(links.distinct()), 1
-    known, covered, at_cap = jumps.selectExpr(*keys, "target", "1 AS level").distinct(), 1, None
-    while True:
+    links = materialize(links.distinct())
+    known, covered, at_cap = links.selectExpr(*keys, "target", "1 AS level").distinct(), 1, None
+    for jumps, span in _growing_jumps(links, keys):
         further = _follow(known, jumps, keys).withColumn("level", F.expr(f"level + {span}"))
         deepest = known.unionByName(further).groupBy(*keys, "target").agg(F.max("level").alias("level"))
         covered += span
         known, still_at_cap = materialize_measuring(deepest, F.expr(f"count_if(level = {covered})"))
         if still_at_cap in (0, at_cap):
-            return known.withColumn("level", F.expr(f"nullif(level, {covered})"))
+            break
         at_cap = still_at_cap
-        jumps, span = _lengthened(jumps, span, keys)
+    return known.withColumn("level", F.expr(f"nullif(level, {covered})"))
 
 
 def levels(links: DataFrame, keys: Sequence[str], links_per_row: int = LINKS_PER_ROW) -> DataFrame:
@@ -131,22 +188,24 @@ def levels(links: DataFrame, keys: Sequence[str], links_per_row: int = LINKS_PER
 def connected_groups(touches: DataFrame, member: str, item: str) -> DataFrame:
     """One row per ``member`` with a ``label`` that it shares with all members tied to it by common items.
 
-    In each step every label gives way to the best-ranked label that shares an item with it. Ranks
-    are hashed afresh every step, which roughly halves the labels of any graph (Boegeholz, Brand and
-    Todor, "In-database connected component analysis", 2020). Members of an item are never paired.
+    In each step every label gives way to the best-ranked label that shares an item with it, and at
+    once to the one that this gives way to. Ranking by a hash shrinks even a sorted chain by a
+    constant factor per step. The members of an item are never paired.
     """
     labelled = materialize(touches.selectExpr(member, item, f"{member} AS label").distinct())
-    for step in count():
-        rank = f"struct(xxhash64({step}, label) AS draw, label)"
-        leaders = labelled.groupBy(item).agg(F.expr(f"min({rank}) AS leader"))
+    while True:
+        leaders = labelled.groupBy(item).agg(F.expr("min(struct(xxhash64(label) AS rank, label)) AS leader"))
         moves = (
             skewed_join(labelled.select(item, "label"), leaders, [item])
             .where("leader.label != label")
             .groupBy("label")
             .agg(F.expr("min(leader).label AS moved_to"))
         )
-        relabelled = skewed_join(labelled, moves, ["label"], "left")
-        relabelled, moved = materialize_measuring(relabelled, F.count("moved_to"))
-        labelled = relabelled.selectExpr(member, item, "coalesce(moved_to, label) AS label")
+        moves, moved = materialize_measuring(moves, F.count("*"))
         if not moved:
             return labelled.select(member, "label").distinct()
+        relabelled = labelled
+        for _ in range(2):
+            relabelled = skewed_join(relabelled, moves, ["label"], "left")
+            relabelled = relabelled.selectExpr(member, item, "coalesce(moved_to, label) AS label")
+        labelled = materialize(relabelled)

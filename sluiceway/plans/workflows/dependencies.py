@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.operators.graphs import LINKS_PER_ROW, connected_groups, distances, levels
+from sluiceway.operators.graphs import LINKS_PER_ROW, closure, connected_groups, descendant_counts, levels
 from sluiceway.operators.joins import skewed_join
 from sluiceway.operators.transforms import append_by_name
 from sluiceway.plans.workflows.task_runs import task_links
@@ -29,7 +29,7 @@ def dataset_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     dags, dag_tasks = read_tables(spark, data_dir, "dags", "dag_tasks")
     read = dag_inputs(dags).selectExpr("dag_id", "dataset AS source")
     links = dag_outputs(dag_tasks).withColumnRenamed("dataset", "target").join(read, "dag_id")
-    return distances(links, keys=[]).toDF("upstream_dataset", "downstream_dataset", "hops")
+    return closure(links).toDF("upstream_dataset", "downstream_dataset", "hops")
 
 
 def dag_dependency_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +51,12 @@ def audit_task_graphs(dag_tasks: DataFrame, links_per_row: int = LINKS_PER_ROW)
     listed = dag_tasks.selectExpr("dag_id", "task_id AS source", "true AS is_listed")
     named = materialize(task_links(dag_tasks).join(listed, ["dag_id", "source"], "left"))
     links = named.where("is_listed")
-    measures = [partial(measure, links, ["dag_id"], links_per_row=links_per_row) for measure in (levels, distances)]
+    measures = [partial(measure, links, ["dag_id"], links_per_row) for measure in (levels, descendant_counts)]
     depths, reached = run_together(dag_tasks.sparkSession, measures)
     facts = [
         dag_tasks.selectExpr("dag_id", "task_id", "0 AS level", "false AS after_circle"),
         depths.selectExpr("dag_id", "target AS task_id", "level", "level IS NULL AS after_circle"),
-        reached.selectExpr("dag_id", "source AS task_id", "target AS descendant"),
+        reached.selectExpr("dag_id", "source AS task_id", "descendants"),
         named.where("is_listed IS NULL").selectExpr("dag_id", "target AS task_id", "source AS unknown"),
     ]
     return (
@@ -64,7 +64,7 @@ def audit_task_graphs(dag_tasks: DataFrame, links_per_row: int = LINKS_PER_ROW)
         .groupBy("dag_id", "task_id")
         .agg(
             F.expr("if(bool_or(after_circle), NULL, max(level)) AS level"),
-            F.expr("count(descendant) AS descendants"),
+            F.expr("coalesce(sum(descendants), 0) AS descendants"),
             F.expr("int(count(unknown)) AS unknown_upstream"),
         )
     )

@@ -6,6 +6,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from sluiceway.functions.cells import quoted
+from sluiceway.functions.literals import small_table
 from sluiceway.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
 from sluiceway.sources.filesystem import FileSystem
 
@@ -65,7 +67,7 @@ class VersionedDataset:
         if version is None:
             version = (self.latest() or 0) + 1
         options = WRITE_OPTIONS if self._format == "csv" else {}
-        writer = rows.select(*self.schema.names).write.options(**options, partitionOverwriteMode="static")
+        writer = rows.select(*map(quoted, self.schema.names)).write.options(**options, partitionOverwriteMode="static")
         writer.save(self.folder(version), self._format, "overwrite", self._partition_by or None)
         self._files.create_json(f"{self.folder(version)}/{_MANIFEST}", details)
         return version
@@ -94,5 +96,7 @@ class VersionedDataset:
         chosen = self.versions() if versions is None else map(self.resolve, versions)
         folders = [self.folder(version) for version in chosen]
         schema = StructType([StructField("version", IntegerType()), *self.schema])
-        options = (READ_OPTIONS if self._format == "csv" else {}) | ({"basePath": self.root} if folders else {})
-        return self.spark.read.load(folders, self._format, schema, **options).select(*schema.names)
+        if not folders:
+            return small_table(self.spark, [], schema.toDDL()).limit(0)
+        reader = self.spark.read.options(basePath=self.root, **(READ_OPTIONS if self._format == "csv" else {}))
+        return reader.load(folders, self._format, schema).select(*map(quoted, schema.names))

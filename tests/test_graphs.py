@@ -1,11 +1,11 @@
 """Graph operators against breadth-first search, whether a graph is gathered into a row or stays distributed."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
 
-from sluiceway.operators.graphs import connected_groups, distances, levels
+from sluiceway.operators.graphs import closure, connected_groups, descendant_counts, distances, levels
 from tests.support import rows_of, table
 
 DRAW = Random(3)
@@ -49,9 +49,21 @@ def peeled(graphs) -> list[tuple]:
     return found
 
 
-@pytest.mark.parametrize("links_per_row", [0, 6, 1000])
-def test_distances_between_all_nodes(spark, links_per_row):
-    assert rows_of(distances(links_of(spark, GRAPHS), ["graph"], links_per_row=links_per_row)) == searched(GRAPHS)
+def test_distances_when_only_some_graphs_are_gathered(spark):
+    assert rows_of(distances(links_of(spark, GRAPHS), ["graph"], "true", links_per_row=6)) == searched(GRAPHS)
+
+
+def test_the_closure_holds_every_distance_once(spark):
+    named = links_of(spark, GRAPHS).selectExpr("graph || source AS source", "graph || target AS target")
+    expected = [(f"{name}{source}", f"{name}{target}", hops) for name, source, target, hops in searched(GRAPHS)]
+    assert rows_of(closure(named)) == sorted(expected)
+
+
+@pytest.mark.parametrize("graphs, links_per_row", [(GRAPHS, 0), (GRAPHS, 1000), ({"hub": HUB}, 0)])
+def test_each_descendant_counts_once(spark, graphs, links_per_row):
+    expected = Counter((name, source) for name, source, _, _ in searched(graphs))
+    found = descendant_counts(links_of(spark, graphs), ["graph"], links_per_row)
+    assert rows_of(found) == [(*node, count) for node, count in expected.items()]
 
 
 @pytest.mark.parametrize("graphs, links_per_row", [(GRAPHS, 0), (GRAPHS, 1000), ({"hub": HUB}, 0)])
