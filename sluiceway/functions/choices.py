@@ -7,9 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def choose(selector: Column, choices: Mapping[Any, str]) -> Column:
+def choose(selector: Column, choices: Mapping[Any, Any]) -> Column:
     """The choice listed for exactly the selector's value, or null if it is not listed."""
-    return F.coalesce(*[F.when(selector == value, choice) for value, choice in choices.items()])
+    return F.coalesce(*[F.when(selector == value, choice) for value, choice in choices.items()], F.lit(None))
 
 
 def coin(key: Column, seed: int, heads: str, tails: str) -> Column:

@@ -17,6 +17,13 @@ _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _INTEGER = r"[+-]?[0-9]++"
 _NOT_FINITE = r"[+-]?(?i:nan|inf|infinity)"
 
+# The parts of the number ``text`` once its exponent has moved the decimal point.
+_DIGITS = "regexp_replace(text, '[eE].*|[^0-9]', '')"
+_EXPONENT = "coalesce(try_cast(regexp_extract(text, '[eE](.*)') AS INT), 0)"
+_POINT = f"greatest(length(regexp_extract(text, '^[ +-]*([0-9]*)')) + {_EXPONENT}, 0)"
+_WHOLE_PART = f"concat(regexp_extract(text, '^ *(-?)'), '0', rpad({_DIGITS}, {_POINT}, '0'))"
+_FRACTION = f"substring({_DIGITS}, {_POINT} + 1)"
+
 
 def _matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'\A *+(?:{pattern}) *+\z'"
@@ -26,13 +33,17 @@ def _magnitude(text: str) -> str:
     return f"abs(CAST({text} AS DOUBLE))"
 
 
-def _split_at_point(text: str) -> tuple[str, str]:
-    """A number's signed whole part and its fraction digits, after applying the exponent."""
-    digits = f"regexp_replace({text}, '[eE].*|[^0-9]', '')"
-    exponent = f"coalesce(try_cast(regexp_extract({text}, '[eE](.*)') AS INT), 0)"
-    point = f"greatest(length(regexp_extract({text}, '^[ +-]*([0-9]*)')) + {exponent}, 0)"
-    sign = f"if(startswith(ltrim({text}), '-'), '-0', '0')"
-    return f"concat({sign}, rpad({digits}, {point}, '0'))", f"substring({digits}, {point} + 1)"
+def _integer(name: str, plain: str, other: str) -> Column:
+    """Text that matches ``plain`` gives its digits before the point; any other number gives ``other`` of ``text``.
+
+    The rare second case is long. A lambda keeps it out of the generated code, where a few such
+    columns would otherwise make a method too large for the JVM to compile.
+    """
+    cell = quoted(name)
+    return F.expr(f"""
+        CASE WHEN {_matches(cell, plain)} THEN try_cast(substring_index({cell}, '.', 1) AS BIGINT)
+             WHEN {_matches(cell, _NUMBER)} THEN get(transform(array({cell}), text -> {other}), 0)
+        END""")
 
 
 def is_number(name: str) -> Column:
@@ -42,29 +53,21 @@ def is_number(name: str) -> Column:
 
 def truncated(name: str) -> Column:
     """The number cut toward zero, as a bigint: ``-2.9`` gives -2 and ``1.2e5`` gives 120000."""
-    text = quoted(name)
-    whole, _ = _split_at_point(text)
-    without_exponent = _matches(text, _INTEGER + r"(?:\.[0-9]*+)?")
-    return F.expr(f"""
-        CASE WHEN {without_exponent} THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)
-             WHEN NOT {_matches(text, _NUMBER)} THEN NULL
-             WHEN {_magnitude(text)} < 0.5 THEN 0
-             WHEN {_magnitude(text)} < 1e19 THEN try_cast({whole} AS BIGINT)
-        END""")
+    other = f"""
+        CASE WHEN {_magnitude("text")} < 0.5 THEN 0
+             WHEN {_magnitude("text")} < 1e19 THEN try_cast({_WHOLE_PART} AS BIGINT)
+        END"""
+    return _integer(name, _INTEGER + r"(?:\.[0-9]*+)?", other)
 
 
 def whole_number(name: str) -> Column:
     """The number as a bigint if it has no fraction: ``3.0`` gives 3 and ``2.5`` gives null."""
-    text = quoted(name)
-    whole, fraction = _split_at_point(text)
-    without_exponent = _matches(text, _INTEGER + r"(?:\.0*+)?")
-    return F.expr(f"""
-        CASE WHEN {without_exponent} THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)
-             WHEN NOT {_matches(text, _NUMBER)} THEN NULL
-             WHEN {text} NOT RLIKE '^[^eE]*[1-9]' THEN 0
-             WHEN {_magnitude(text)} < 0.5 OR {_magnitude(text)} >= 1e19 THEN NULL
-             WHEN {fraction} NOT RLIKE '[1-9]' THEN try_cast({whole} AS BIGINT)
-        END""")
+    other = f"""
+        CASE WHEN {_DIGITS} NOT RLIKE '[1-9]' THEN 0
+             WHEN {_magnitude("text")} NOT BETWEEN 0.5 AND 1e19 THEN NULL
+             WHEN {_FRACTION} NOT RLIKE '[1-9]' THEN try_cast({_WHOLE_PART} AS BIGINT)
+        END"""
+    return _integer(name, _INTEGER + r"(?:\.0*+)?", other)
 
 
 def nearest_double(name: str) -> Column:

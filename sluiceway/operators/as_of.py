@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from sluiceway.operators.ordered import carry_forward, running_total
 
-_IS_PROBE = "_is_probe"
+_PROBE = "_probe"
 _ENTRY = "_entry"
 
 
 def _merged(probes: DataFrame, entries: DataFrame) -> DataFrame:
-    """Sorting by the flag puts a probe after the entries at its own place."""
-    flagged = entries.withColumn(_IS_PROBE, F.lit(False))
-    return probes.withColumn(_IS_PROBE, F.lit(True)).unionByName(flagged, allowMissingColumns=True)
+    """A probe's hash sorts it after the entries at its place, and lets many probes of one place be split up."""
+    return probes.withColumn(_PROBE, F.xxhash64(*probes.columns)).unionByName(entries, allowMissingColumns=True)
+
+
+def _only_probes(scanned: DataFrame) -> DataFrame:
+    return scanned.where(F.isnotnull(_PROBE)).drop(_PROBE, _ENTRY)
 
 
 def latest_as_of(probes: DataFrame, log: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -27,11 +30,10 @@ def latest_as_of(probes: DataFrame, log: DataFrame, keys: Sequence[str], order:
     Both tables have the ``keys`` and ``order`` columns. Of entries at one place, the greatest value wins.
     """
     entries = log.groupBy(*keys, *order).agg(F.max(value).alias(_ENTRY))
-    scanned = carry_forward(_merged(probes, entries), keys, [*order, _IS_PROBE], _ENTRY, value)
-    return scanned.where(_IS_PROBE).drop(_IS_PROBE, _ENTRY)
+    return _only_probes(carry_forward(_merged(probes, entries), keys, [*order, _PROBE], _ENTRY, value))
 
 
 def count_as_of(probes: DataFrame, log: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add the number of the key's log entries at or before each probe."""
-    merged = _merged(probes, log.select(*keys, *order)).withColumn(_ENTRY, F.expr(f"int(NOT {_IS_PROBE})"))
-    return running_total(merged, keys, [*order, _IS_PROBE], _ENTRY, name).where(_IS_PROBE).drop(_IS_PROBE, _ENTRY)
+    merged = _merged(probes, log.select(*keys, *order)).withColumn(_ENTRY, F.isnull(_PROBE).cast("int"))
+    return _only_probes(running_total(merged, keys, [*order, _PROBE], _ENTRY, name))

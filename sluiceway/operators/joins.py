@@ -18,14 +18,25 @@ _SAMPLED_SHARE = 0.01
 # Any further key holds under 1% of the rows and is left to Spark's adaptive skew handling.
 _MOST_SALTED_KEYS = 100
 
+# Pieces are hashed to partitions, so they have to be small for their collisions not to matter.
+_PIECES_PER_PARTITION = 8
 
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str], partitions: int) -> list[int]:
-    """Hashes of the keys that alone would fill more than an average shuffle partition."""
+
+def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """By key hash, the number of pieces for each key that alone would overfill an average shuffle partition.
+
+    A key gets pieces in proportion to its share, but never more than it has rows in the sample.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = rows.select(F.xxhash64(*on).alias(_KEY)).sample(_SAMPLED_SHARE, seed=0)
     largest = sample.rollup(_KEY).count().orderBy(F.desc("count"), _KEY).limit(_MOST_SALTED_KEYS + 1)
     counts = dict(largest.collect())
     total = counts.pop(None, 0)
-    return [key for key, count in counts.items() if count * partitions > total]
+    return {
+        key: min(count, _PIECES_PER_PARTITION * partitions * count // total)
+        for key, count in counts.items()
+        if count > 1 and count * partitions > total
+    }
 
 
 def skewed_join(
@@ -34,25 +45,23 @@ def skewed_join(
     """``rows.join(lookup, on, how)`` for ``rows`` that may have hot keys. ``how`` is inner or a left join.
 
     A lookup that is small enough is broadcast, and skew does not matter. Otherwise the rows of each
-    hot key are salted over all shuffle partitions, and only that key's lookup rows are repeated.
+    hot key are salted into pieces, and only that key's lookup rows are repeated, once per piece.
     Adaptive execution alone would not do: it cannot split a join that reuses the partitioning of
     an aggregated lookup. Finding the hot keys takes one more pass over the key columns of ``rows``,
     or of ``keys_like``, a table with the same hot keys that is cheaper to read.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sampled = rows if keys_like is None else keys_like
-    hot = [] if is_broadcast_by_spark(lookup) else _hot_key_hashes(sampled, on, partitions)
+    hot = {} if is_broadcast_by_spark(lookup) else _salts_of_hot_keys(rows if keys_like is None else keys_like, on)
     if not hot:
         return rows.join(lookup, list(on), how)
 
-    salts = 4 * partitions
-    is_hot = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in on]).isin(hot)
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in on])
+    by_hash = F.expr(f"map({', '.join(f'{key}L, {salts}' for key, salts in hot.items())})")
+    salts = F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
     # The partition id spreads identical rows too and, unlike a random salt, is the same in a retried task.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), F.lit(salts))
-    salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), salts))
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, _SALT], how).drop(_SALT)
 
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.functions.cells import is_blank, is_missing, null_if_missing, quoted
+from sluiceway.functions.choices import choose
 from sluiceway.functions.literals import small_table
 from sluiceway.functions.numbers import type_label
 from sluiceway.operators.transforms import require_columns
+from sluiceway.workspace import cached
 
 
 def table_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -102,14 +104,14 @@ def profile_table(rows: DataFrame, order: str, columns: Sequence[str] | None = N
 
 
 def preview(rows: DataFrame, order: str, count: int = 5) -> DataFrame:
-    """The first and last ``count`` rows by the unique column ``order``, each once, with their ``position``."""
-    total = rows.count()
+    """The first and last ``count`` rows by the unique column ``order``, each once, with their ``position``.
 
-    def numbered(few: DataFrame, first_position: int) -> DataFrame:
-        gathered = few.agg(F.expr(f"sort_array(collect_list(struct({quoted(order)}, struct(*) AS cells))) AS few"))
-        listed = gathered.selectExpr("posexplode(few.cells) AS (offset, cells)")
-        return listed.selectExpr(f"offset + {first_position}L AS position", "cells.*")
-
-    at_end = min(count, max(total - count, 0))
-    head, tail = rows.orderBy(quoted(order)).limit(count), rows.orderBy(F.desc(quoted(order))).limit(at_end)
-    return numbered(head, 1).unionByName(numbered(tail, total - at_end + 1))
+    One pass reads the keys. Only the rows that are shown are then fetched, by a filter that reaches the files.
+    """
+    key = F.col(quoted(order))
+    with cached(rows.select(key)) as keys:
+        total = keys.count()
+        first, last = keys.orderBy(key).take(count), keys.orderBy(key.desc()).take(count)
+    positions = {row[0]: place for place, row in enumerate(first, start=1)}
+    positions |= {row[0]: total - place for place, row in enumerate(last)}
+    return rows.where(key.isin(list(positions))).select(choose(key, positions).cast("bigint").alias("position"), "*")

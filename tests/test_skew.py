@@ -113,3 +113,9 @@ def test_only_a_source_with_too_few_files_is_spread(spark, tmp_path):
     one, many = stored(1), stored(spark.sparkContext.defaultParallelism)
     assert spread(one).rdd.getNumPartitions() > 1 and spread(one).exceptAll(one).isEmpty()
     assert spread(many) is many
+
+
+def test_probes_that_all_ask_about_one_place_are_split_up(spark):
+    probes = spark.range(6000).selectExpr("id", "'a' AS key", "1 AS at")
+    counted = count_as_of(probes, table(spark, [("a", 1), ("a", 2)], "key STRING, at INT"), ["key"], ["at"], "n")
+    assert counted.where("n = 1").count() == 6000 and largest_share(counted) < 0.2
