@@ -1,13 +1,15 @@
 """Who may do what.
 
-Accounts that hold the same roles have the same permissions, so counts are worked out once per
-set of roles rather than once per account.
+The counting reports do not expand users times permissions. Accounts with the same roles are taken
+together, and the role with the most grants among those is counted by its totals. Only what the
+other roles add to it is listed one by one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.operators.joins import skewed_join
+from sluiceway.operators.transforms import append_by_name
 from sluiceway.plans.access.roles import (
     ALL_DAGS,
     COVERING_RESOURCES,
@@ -18,7 +20,7 @@ from sluiceway.plans.access.roles import (
     held_roles,
 )
 from sluiceway.sources.warehouse import read_table, read_tables
-from sluiceway.workspace import materialize_measuring
+from sluiceway.workspace import materialize, materialize_measuring
 
 DAG_ACTIONS = ("read", "edit", "delete")
 
@@ -30,18 +32,36 @@ def effective_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return granted.select("user_id", "action", "resource").distinct()
 
 
-def _grants_of(role_sets: DataFrame, grants: DataFrame) -> DataFrame:
-    return skewed_join(role_sets.withColumn("role_name", F.explode("roles")), distinct_grants(grants), ["role_name"])
+def _role_sets(accounts: DataFrame, grants: DataFrame) -> DataFrame:
+    """Each set of ``roles`` that has any grant, with its ``users``, ``main_role`` and that role's ``main_grants``."""
+    held = account_roles(accounts).groupBy("roles").agg(F.count("*").alias("users"))
+    sizes = grants.groupBy("role_name").agg(F.count("*").alias("main_grants"))
+    return materialize(
+        skewed_join(held.withColumn("role_name", F.explode("roles")), sizes, ["role_name"])
+        .groupBy("roles", "users")
+        .agg(F.expr("max(struct(main_grants, role_name AS main_role)) AS main"))
+        .select("roles", "users", "main.*")
+    )
+
+
+def _beyond_main_role(role_sets: DataFrame, grants: DataFrame) -> DataFrame:
+    """Per role set, the distinct actions and resources that its main role does not grant but another one does."""
+    others = role_sets.withColumn("role_name", F.expr("explode(array_remove(roles, main_role))"))
+    of_main_role = grants.withColumnRenamed("role_name", "main_role")
+    added = skewed_join(skewed_join(others, grants, ["role_name"]), of_main_role, of_main_role.columns, "left_anti")
+    return added.select("roles", "users", "action", "resource").distinct()
 
 
 def account_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the accounts that are locked out, never used, or used although inactive."""
-    accounts, grants, log = read_tables(spark, data_dir, "accounts", "role_grants", "access_log")
-    roles = account_roles(accounts)
+    accounts, role_grants, log = read_tables(spark, data_dir, "accounts", "role_grants", "access_log")
+    grants = distinct_grants(role_grants)
+    role_sets = _role_sets(accounts, grants)
     per_role_set = (
-        _grants_of(roles.select("roles").distinct(), grants)
+        role_sets.selectExpr("roles", "main_grants AS permissions")
+        .union(_beyond_main_role(role_sets, grants).selectExpr("roles", "1"))
         .groupBy("roles")
-        .agg(F.count_distinct("action", "resource").alias("permissions"))
+        .agg(F.sum("permissions").alias("permissions"))
     )
     finding = """
         CASE WHEN is_active IS NOT TRUE THEN if(last_seen IS NULL, 'inactive', 'inactive_but_used')
@@ -50,7 +70,7 @@ def account_review(spark: SparkSession, data_dir: str) -> DataFrame:
              ELSE 'ok'
         END AS finding"""
     return (
-        accounts.join(skewed_join(roles, per_role_set, ["roles"]), "user_id", "left")
+        accounts.join(skewed_join(account_roles(accounts), per_role_set, ["roles"]), "user_id", "left")
         .join(log.groupBy("user_id").agg(F.max("ts").alias("last_seen")), "user_id", "left")
         .selectExpr("user_id", "coalesce(permissions, 0) AS permissions", "last_seen", finding)
     )
@@ -61,31 +81,39 @@ def dag_access_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Those who may do so with all DAGs are counted once per action and added, not paired with each DAG.
     """
-    dags, accounts, grants = read_tables(spark, data_dir, "dags", "accounts", "role_grants")
-    grants = grants.where(F.col("action").isin(*DAG_ACTIONS))
-    role_sets = account_roles(accounts).groupBy("roles").agg(F.count("*").alias("users"))
-
-    def permitted(resources: str) -> DataFrame:
-        return _grants_of(role_sets, grants.where(resources)).drop("role_name").distinct()
+    dags, accounts, role_grants = read_tables(spark, data_dir, "dags", "accounts", "role_grants")
+    grants = distinct_grants(role_grants).where(F.col("action").isin(*DAG_ACTIONS))
+    role_sets = _role_sets(accounts, grants)
 
+    class_grants = grants.where(f"resource = '{ALL_DAGS}'")
+    on_all = skewed_join(role_sets.withColumn("role_name", F.explode("roles")), class_grants, ["role_name"])
     per_action = [f"'{action}', coalesce(sum(if(action = '{action}', users, 0)), 0)" for action in DAG_ACTIONS]
     on_all, users_of_all = materialize_measuring(
-        permitted(f"resource = '{ALL_DAGS}'"), F.expr(f"named_struct({', '.join(per_action)})")
-    )
-    on_one_only = (
-        permitted(f"startswith(resource, '{ONE_DAG_PREFIX}')")
-        .join(on_all, ["roles", "action"], "left_anti")
-        .groupBy("action", "resource")
-        .agg(F.sum("users").alias("object_only_users"))
+        on_all.select("roles", "users", "action").distinct(), F.expr(f"named_struct({', '.join(per_action)})")
     )
+
     actions = ", ".join(f"'{action}', {users_of_all[action]}L" for action in DAG_ACTIONS)
     return (
         dags.selectExpr("dag_id", f"'{ONE_DAG_PREFIX}' || dag_id AS resource")
         .selectExpr("*", f"explode(map({actions})) AS (action, users_of_all)")
-        .join(on_one_only, ["action", "resource"], "left")
-        .fillna(0, "object_only_users")
-        .selectExpr("dag_id", "action", "users_of_all + object_only_users AS allowed_users", "object_only_users")
+        .join(_users_per_permission(role_sets, grants, excluded=on_all), ["action", "resource"], "left")
+        .fillna(0, "users")
+        .selectExpr("dag_id", "action", "users_of_all + users AS allowed_users", "users AS object_only_users")
+    )
+
+
+def _users_per_permission(role_sets: DataFrame, grants: DataFrame, excluded: DataFrame) -> DataFrame:
+    """The ``users`` who hold each DAG action on each resource, less the ``excluded`` pairs of roles and action."""
+    by_main_role = (
+        role_sets.withColumn("action", F.explode(F.lit(list(DAG_ACTIONS))))
+        .join(excluded, ["roles", "action"], "left_anti")
+        .groupBy(F.col("main_role").alias("role_name"), "action")
+        .agg(F.sum("users").alias("users"))
     )
+    through_main_role = skewed_join(grants, by_main_role, ["role_name", "action"])
+    through_others = _beyond_main_role(role_sets, grants).join(excluded, ["roles", "action"], "left_anti")
+    holders = append_by_name([through_main_role, through_others])
+    return holders.groupBy("action", "resource").agg(F.sum("users").alias("users"))
 
 
 def redundant_grants(spark: SparkSession, data_dir: str) -> DataFrame:

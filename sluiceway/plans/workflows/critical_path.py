@@ -45,9 +45,9 @@ def _paths_by_joins(successes: DataFrame) -> DataFrame:
     """Link every task to the one it waited for, then follow the links from each run's last task."""
     finished = materialize(_finished(successes))
     upstream = finished.selectExpr(*RUN, "task_id AS target", f"struct({_LATEST_FIRST}) AS awaited")
+    named = finished.selectExpr(*RUN, "task_id AS source", "finished_at", "explode(upstream) AS target")
     links = materialize(
-        finished.selectExpr(*RUN, "task_id AS source", "finished_at", "explode(upstream) AS target")
-        .join(upstream, [*RUN, "target"])
+        skewed_join(named, upstream, [*RUN, "target"])
         .where("awaited.finished_at < finished_at")
         .groupBy(*RUN, "source")
         .agg(F.min("awaited").alias("awaited"))

@@ -16,7 +16,7 @@ from sluiceway.operators.joins import skewed_join
 from sluiceway.operators.ordered import carry_forward
 from sluiceway.plans.workflows.task_runs import RUN, TASK, TASK_RUN, task_links, task_runs
 from sluiceway.sources.warehouse import read_table, read_tables, save_table
-from sluiceway.workspace import new_folder
+from sluiceway.workspace import materialize, new_folder
 
 # The instant at which the task log is assessed unless the caller names another.
 DEFAULT_AS_OF = datetime(2024, 2, 1, tzinfo=UTC)
@@ -92,9 +92,9 @@ def sla_blocking_tasks(spark: SparkSession, data_dir: str, as_of: datetime = DEF
     awaited = task_runs(attempts).where("final_state IS DISTINCT FROM 'skipped'").selectExpr(
         *RUN, "task_id AS blocking_task_id", "succeeded_at AS unblocked_at"
     )
+    waits = materialize(skewed_join(misses, upstream, TASK, keys_like=attempts))
     return (
-        skewed_join(misses, upstream, TASK, keys_like=attempts)
-        .join(awaited, [*RUN, "blocking_task_id"])
+        skewed_join(waits, awaited, [*RUN, "blocking_task_id"])
         .where("unblocked_at IS NULL OR unblocked_at > deadline")
         .select(*TASK_RUN, "deadline", "blocking_task_id", "unblocked_at")
     )

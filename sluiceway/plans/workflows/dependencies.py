@@ -28,14 +28,14 @@ def dataset_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every dataset that depends on another through any chain of consumers, with the fewest hops."""
     dags, dag_tasks = read_tables(spark, data_dir, "dags", "dag_tasks")
     read = dag_inputs(dags).selectExpr("dag_id", "dataset AS source")
-    links = dag_outputs(dag_tasks).withColumnRenamed("dataset", "target").join(read, "dag_id")
+    links = skewed_join(dag_outputs(dag_tasks).withColumnRenamed("dataset", "target"), read, ["dag_id"])
     return closure(links).toDF("upstream_dataset", "downstream_dataset", "hops")
 
 
 def dag_dependency_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the DAGs that shared datasets tie together, and that must be paused or moved together."""
     dags, dag_tasks = read_tables(spark, data_dir, "dags", "dag_tasks")
-    listed_outputs = dag_outputs(dag_tasks).join(dags, "dag_id", "left_semi")
+    listed_outputs = skewed_join(dag_outputs(dag_tasks), dags.select("dag_id"), ["dag_id"], "left_semi")
     touches = dag_inputs(dags).select("dag_id", "dataset").union(listed_outputs)
     members = connected_groups(touches, "dag_id", "dataset")
     groups = members.groupBy("label").agg(F.expr("min(dag_id) AS group_id"), F.expr("count(*) AS group_size"))
@@ -49,7 +49,7 @@ def dag_dependency_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_task_graphs(dag_tasks: DataFrame, links_per_row: int = LINKS_PER_ROW) -> DataFrame:
     """Per task, its ``level`` (null on or after a circle), its ``descendants`` and its ``unknown_upstream`` names."""
     listed = dag_tasks.selectExpr("dag_id", "task_id AS source", "true AS is_listed")
-    named = materialize(task_links(dag_tasks).join(listed, ["dag_id", "source"], "left"))
+    named = materialize(skewed_join(task_links(dag_tasks), listed, ["dag_id", "source"], "left"))
     links = named.where("is_listed")
     measures = [partial(measure, links, ["dag_id"], links_per_row) for measure in (levels, descendant_counts)]
     depths, reached = run_together(dag_tasks.sparkSession, measures)

@@ -69,7 +69,7 @@ def root_causes(attempts: DataFrame, dag_tasks: DataFrame, links_per_row: int =
     stopped = materialize(stopped.selectExpr(*TASK_RUN, "final_state = 'failed' AS is_root"))
     blocked = stopped.where("NOT is_root").selectExpr(*RUN, "task_id AS target")
     waits = skewed_join(blocked, task_links(dag_tasks), ["dag_id", "target"])
-    links = waits.join(stopped.withColumnRenamed("task_id", "source"), [*RUN, "source"])
+    links = skewed_join(waits, stopped.withColumnRenamed("task_id", "source"), [*RUN, "source"])
     traced = distances(links, RUN, from_origin="is_root", links_per_row=links_per_row)
     return (
         traced.unionByName(blocked, allowMissingColumns=True)

@@ -8,6 +8,7 @@ from sluiceway.operators.joins import skewed_join
 from sluiceway.operators.ordered import carry_forward
 from sluiceway.plans.workflows.task_runs import RUN, TASK, TASK_RUN, task_links, task_runs
 from sluiceway.sources.warehouse import read_table, read_tables
+from sluiceway.workspace import materialize
 
 
 def dag_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,21 +51,19 @@ def branch_choice_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how often each branch task, when it succeeded, left each of its followers unskipped."""
     attempts, dag_tasks = read_tables(spark, data_dir, "task_attempts", "dag_tasks")
     branches = dag_tasks.where("task_kind = 'branch'").selectExpr("dag_id", "task_id AS source")
-    options = task_links(dag_tasks).join(branches, ["dag_id", "source"], "left_semi")
+    options = materialize(skewed_join(task_links(dag_tasks), branches, branches.columns, "left_semi"))
 
-    def runs_of(tasks: DataFrame, role: str, condition: str) -> DataFrame:
-        logged = attempts.select(*TASK_RUN, "try_number", "state", "started_at", "ended_at")
-        chosen = skewed_join(logged, tasks.selectExpr("dag_id", f"{role} AS task_id"), TASK, "left_semi")
-        return task_runs(chosen).where(condition).selectExpr(*RUN, f"task_id AS {role}")
+    involved = options.selectExpr("dag_id", "explode(array(source, target)) AS task_id").distinct()
+    logged = attempts.select(*TASK_RUN, "try_number", "state", "started_at", "ended_at")
+    runs = materialize(task_runs(skewed_join(logged, involved, TASK, "left_semi")).select(*TASK_RUN, "final_state"))
+    succeeded = runs.where("final_state = 'success'").selectExpr(*RUN, "task_id AS source")
+    unskipped = runs.where("final_state IS DISTINCT FROM 'skipped'").selectExpr(*RUN, "task_id AS target")
 
-    decided = runs_of(branches, "source", "final_state = 'success'")
-    followed = runs_of(options, "target", "final_state IS DISTINCT FROM 'skipped'")
-    like_log = attempts.withColumnRenamed("task_id", "target")
-    chosen = skewed_join(followed, options, ["dag_id", "target"], keys_like=like_log).join(decided, [*RUN, "source"])
-    decisions = decided.groupBy("dag_id", "source").agg(F.expr("count(*) AS decisions"))
+    decisions = succeeded.groupBy("dag_id", "source").agg(F.expr("count(*) AS decisions"))
+    chosen = skewed_join(skewed_join(unskipped, options, ["dag_id", "target"]), succeeded, [*RUN, "source"])
     taken = chosen.groupBy(*options.columns).agg(F.expr("count(*) AS taken"))
     return (
-        options.join(decisions, ["dag_id", "source"], "left")
+        skewed_join(options, decisions, ["dag_id", "source"], "left")
         .join(taken, options.columns, "left")
         .fillna(0)
         .selectExpr(

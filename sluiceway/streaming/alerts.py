@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluiceway.plans.workflows.failures import alerts_for
 from sluiceway.plans.workflows.task_runs import ATTEMPT
 from sluiceway.sources.versions import VersionedDataset
-from sluiceway.streaming.queries import start_batches, within_horizon
+from sluiceway.streaming.queries import first_arrivals, start_batches, within_horizon
 
 _ALERT_COLUMNS = """
     dag_id STRING, execution_date TIMESTAMP, task_id STRING, try_number INT,
@@ -34,7 +34,7 @@ class LiveFailureAlerts:
                 self._alerts.publish(alerts_for(failures, dags), number)
 
         failed = within_horizon(attempts, "execution_date", horizon).where("state = 'failed'")
-        return start_batches(failed.select(*ATTEMPT).dropDuplicates(), "append", append, self._root, poll_seconds)
+        return start_batches(first_arrivals(failed.select(*ATTEMPT)), "update", append, self._root, poll_seconds)
 
     def read(self) -> DataFrame:
         """All alerts so far."""

@@ -10,7 +10,7 @@ from sluiceway.functions.times import utc_hour_start
 from sluiceway.plans.access.audit import audit_events
 from sluiceway.plans.access.roles import NEEDS_PERMISSION
 from sluiceway.sources.keyed_table import KeyedTable
-from sluiceway.streaming.queries import start_batches, within_horizon
+from sluiceway.streaming.queries import first_arrivals, start_batches, within_horizon
 
 _HOUR = ["user_id", "hour_start"]
 
@@ -33,8 +33,8 @@ class LiveDenials:
     ) -> StreamingQuery:
         """Start or resume following a stream of events."""
         checked = within_horizon(events, "ts", horizon).where(NEEDS_PERMISSION).where("user_id IS NOT NULL")
-        unseen = checked.dropDuplicates(["event_id", "ts"])
-        return start_batches(unseen, "append", partial(self._add, accounts, grants), self._root, poll_seconds)
+        unseen = first_arrivals(checked)
+        return start_batches(unseen, "update", partial(self._add, accounts, grants), self._root, poll_seconds)
 
     def read(self) -> DataFrame:
         """The counts of the hours in which a user was denied anything."""

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sluiceway.workspace import cached, unique_name
@@ -53,3 +54,14 @@ def within_horizon(stream: DataFrame, event_time: str, horizon: str | None) -> D
     Without a horizon no row is too late, and the state grows with the number of keys.
     """
     return stream if horizon is None else stream.withWatermark(event_time, horizon)
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch in which it first appears. For a query in update mode.
+
+    ``dropDuplicates`` would shuffle all copies of a row to one task; an aggregate merges them first.
+    In a stream the current time is that of the micro-batch, so it tells the batches apart.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    in_one_batch = F.expr("min(_batch_time) = max(_batch_time) AS _is_new")
+    return stamped.groupBy(*stream.columns).agg(in_one_batch).where("_is_new").drop("_is_new")

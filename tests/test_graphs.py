@@ -5,7 +5,8 @@ from random import Random
 
 import pytest
 
-from sluiceway.operators.graphs import closure, connected_groups, descendant_counts, distances, levels
+from sluiceway.operators.graphs import closure, connected_groups, descendant_counts, distances, distributed, levels
+from sluiceway.workspace import materialize_measuring
 from tests.support import rows_of, table
 
 DRAW = Random(3)
@@ -19,6 +20,7 @@ GRAPHS = {
 }
 
 HUB = [link for leaf in range(1, 60) for link in ((0, leaf), (leaf, 60), (60, 60 + leaf))]
+HUB_CIRCLES = {"after_hub": [*HUB, (70, 70)], "through_hub": [*HUB, (70, 5)]}
 
 
 def links_of(spark, graphs):
@@ -72,12 +74,26 @@ def test_distances_from_chosen_origins(spark, graphs, links_per_row):
     assert rows_of(found) == searched(graphs, origins=[0, 3])
 
 
-@pytest.mark.parametrize("graphs, links_per_row", [(GRAPHS, 0), (GRAPHS, 1000), ({"hub": [*HUB, (70, 70)]}, 0)])
+@pytest.mark.parametrize("graphs, links_per_row", [(GRAPHS, 0), (GRAPHS, 1000), (HUB_CIRCLES, 0)])
 def test_levels_are_null_on_and_after_circles(spark, graphs, links_per_row):
     found = rows_of(levels(links_of(spark, graphs), ["graph"], links_per_row))
     assert sorted(found, key=repr) == sorted(peeled(graphs), key=repr)
 
 
+def test_a_hub_neither_multiplies_jumps_nor_slows_down_the_rest_of_its_graph(spark, monkeypatch):
+    stored = []
+
+    def counting(rows, measure):
+        saved, measured = materialize_measuring(rows, measure)
+        stored.append(saved.count())
+        return saved, measured
+
+    monkeypatch.setattr(distributed, "materialize_measuring", counting)
+    graphs = {"hub_and_tail": [*HUB, *[(node, node + 1) for node in range(119, 240)]]}
+    assert rows_of(distances(links_of(spark, graphs), ["graph"], "source = 0", 0)) == searched(graphs, [0])
+    assert len(stored) <= 2 * 8 and max(stored) <= len(graphs["hub_and_tail"])
+
+
 def test_connected_groups_follow_long_chains_and_hubs(spark):
     chain = [(member, item) for member in range(100) for item in (member, member + 1)]
     hub = [(member, 1000) for member in range(200, 500)]
