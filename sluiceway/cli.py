@@ -23,10 +23,10 @@ from sluiceway.plans.sales.versioned_join import VersionedJoin
 from sluiceway.session import build_session
 from sluiceway.sources.csv_files import read_source
 from sluiceway.sources.databases import CatalogDatabase, Database, JdbcDatabase
-from sluiceway.sources.filesystem import PATIENCE_SECONDS, POLL_SECONDS, wait_for_path
+from sluiceway.sources.filesystem import PATIENCE_SECONDS, POLL_SECONDS, require_apart, require_path, wait_for_path
 from sluiceway.sources.update_log import UpdateLog
 from sluiceway.sources.versions import VersionedDataset, VersionNotFoundError
-from sluiceway.sources.warehouse import CAR_COLUMNS, CUSTOMER_COLUMNS, PURCHASE_COLUMNS, save_table
+from sluiceway.sources.warehouse import CAR_COLUMNS, CUSTOMER_COLUMNS, PURCHASE_COLUMNS, TABLES, save_table, table_path
 from sluiceway.streaming.ingest import FileIngest
 
 _SCHEMAS = {"customers": CUSTOMER_COLUMNS, "purchases": PURCHASE_COLUMNS, "cars": CAR_COLUMNS}
@@ -50,6 +50,9 @@ def _database(spark: SparkSession, args: Namespace) -> Database:
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a job over a folder of input tables; "list" names the jobs."""
+    require_path(spark, args.data_dir)
+    if args.output:
+        require_apart(spark, [table_path(args.data_dir, table) for table in TABLES], [args.output])
     result = JOBS[args.job](spark, args.data_dir, **({"as_of": args.as_of} if args.as_of else {}))
     return save_table(result, args.output) if args.output else result
 
@@ -198,7 +201,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"{args.job} does not depend on an as-of time")
     try:
         args.handler(build_session(args.master), args).show(args.rows, truncate=60)
-    except (ConstraintError, FileNotFoundError, TimeoutError, VersionNotFoundError) as error:
+    except (ConstraintError, FileExistsError, FileNotFoundError, TimeoutError, VersionNotFoundError) as error:
         print(f"sluiceway: {error}", file=sys.stderr)
         return 1
     return 0

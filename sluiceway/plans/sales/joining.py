@@ -10,6 +10,7 @@ from sluiceway.operators.joins import inner_join, skewed_join
 from sluiceway.operators.transforms import derive_column, drop_columns
 from sluiceway.plans.sales.publishing import publish_clean
 from sluiceway.sources.csv_files import read_csv, write_csv
+from sluiceway.sources.filesystem import require_apart
 from sluiceway.sources.update_log import UpdateLog
 from sluiceway.sources.warehouse import CUSTOMER_COLUMNS, PURCHASE_COLUMNS, read_tables, table_path
 from sluiceway.workspace import new_folder, run_together
@@ -33,6 +34,7 @@ def join_purchases(customers: DataFrame, purchases: DataFrame) -> DataFrame:
 
 def save_joined_purchases(spark: SparkSession, clean_customers: str, clean_purchases: str, output: str) -> DataFrame:
     """Join two published CSV datasets, replace the CSV at ``output`` and return what was saved."""
+    require_apart(spark, [clean_customers, clean_purchases], [output])
     customers = read_csv(spark, clean_customers, CUSTOMER_COLUMNS)
     purchases = read_csv(spark, clean_purchases, PURCHASE_COLUMNS)
     write_csv(join_purchases(customers, purchases), output)

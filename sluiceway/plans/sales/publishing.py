@@ -12,7 +12,7 @@ from sluiceway.functions.literals import small_table
 from sluiceway.operators.sizes import spread
 from sluiceway.operators.transforms import append_labelled, drop_incomplete
 from sluiceway.sources.csv_files import read_csv, read_source, write_csv_copies
-from sluiceway.sources.filesystem import wait_for_path
+from sluiceway.sources.filesystem import require_apart, wait_for_path
 from sluiceway.sources.update_log import UpdateLog
 from sluiceway.sources.versions import VersionedDataset
 from sluiceway.sources.warehouse import PURCHASE_COLUMNS, delivery_numbers, read_table, table_path
@@ -33,6 +33,7 @@ def publish_clean(
 
     The update is announced only after the write, so a consumer never starts on half a dataset.
     """
+    require_apart(spark, [source], [output, *mirrors])
     write_csv_copies(drop_incomplete(read_source(spark, source, schema)), [output, *mirrors])
     if updates is not None:
         updates.announce(output)

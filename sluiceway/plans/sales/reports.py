@@ -7,6 +7,7 @@ from sluiceway.operators.joins import skewed_join
 from sluiceway.operators.transforms import drop_incomplete, group_count, largest_first
 from sluiceway.plans.sales.publishing import publish_clean
 from sluiceway.sources.csv_files import read_csv, read_csv_numbered, write_csv
+from sluiceway.sources.filesystem import require_apart
 from sluiceway.sources.warehouse import CUSTOMER_COLUMNS, delivery_numbers, read_table, read_tables, table_path
 from sluiceway.workspace import new_folder
 
@@ -22,6 +23,7 @@ def save_counts(rows: DataFrame, key: str, output: str) -> DataFrame:
 
 def save_country_counts(spark: SparkSession, clean_customers: str, output: str) -> DataFrame:
     """Count the published customers of each country and save the report."""
+    require_apart(spark, [clean_customers], [output])
     return save_counts(read_csv(spark, clean_customers, CUSTOMER_COLUMNS), "country", output)
 
 

@@ -27,6 +27,8 @@ _ORDER = ["updated_at", "update_id"]
 # The age of the place before the first update; the newest update has age 1.
 _START = 2**63 - 1
 
+# Goes through one DAG's sorted updates, keeping the inputs that are ready, the number of updates
+# waiting, and the refreshes so far. The update that makes all inputs ready starts afresh.
 _REPLAY_LOG = """
     aggregate(
         log,
@@ -79,30 +81,32 @@ def _one_per_update(inputs: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def _chained(inputs: DataFrame, updates: DataFrame) -> DataFrame:
-    """For any DAG: link every possible refresh to the one that would follow it, and walk from the start.
+def _refresh_links(inputs: DataFrame, log: DataFrame) -> DataFrame:
+    """Link the start, and every update that could be a refresh, to the refresh that would follow, by their ages.
 
     A refresh is either an update of the DAG's rarest input or another input's first update after
     such a one. So the work follows the rarest input, however busy the others are.
     """
-    log = number_rows(updates, [F.desc(name) for name in _ORDER], "age")
-    datasets = inputs.select("dag_id", "dataset")
 
-    def next_updates(places: DataFrame) -> DataFrame:
-        probes = skewed_join(places, datasets, ["dag_id"]).withColumn("age", F.expr("source - 1"))
-        return latest_as_of(probes, log.withColumn("target", F.col("age")), ["dataset"], ["age"], "target")
+    def next_update_per_input(places: DataFrame) -> DataFrame:
+        just_after = places.selectExpr("*", "source - 1 AS age")
+        probes = skewed_join(just_after, inputs.select("dag_id", "dataset"), ["dag_id"])
+        return latest_as_of(probes, log.selectExpr("*", "age AS target"), ["dataset"], ["age"], "target")
 
     rarest = inputs.groupBy("dag_id").agg(F.expr("min(struct(updates, dataset)).dataset AS dataset"))
     anchors = skewed_join(log, rarest, ["dataset"]).selectExpr("dag_id", "age AS source")
-    after_anchors = next_updates(anchors).select("dag_id", "target").dropna()
-    candidates = materialize(anchors.union(after_anchors).union(rarest.select("dag_id", F.lit(_START))).distinct())
+    after_anchors = next_update_per_input(anchors).select("dag_id", "target").dropna()
+    starts = rarest.select("dag_id", F.lit(_START))
+    candidates = materialize(anchors.union(after_anchors).union(starts).distinct())
     completing = F.expr("if(count(target) = count(*), min(target), NULL) AS target")
-    links = materialize(next_updates(candidates).groupBy("dag_id", "source").agg(completing).dropna())
-    chain = distances(links, ["dag_id"], from_origin=f"source = {_START}")
-    due = chain.selectExpr("dag_id", "bigint(hops) AS refresh_no", "target AS age").join(log.drop("dataset"), "age")
+    return materialize(next_update_per_input(candidates).groupBy("dag_id", "source").agg(completing).dropna())
+
 
+def _with_updates_used(due: DataFrame, inputs: DataFrame, log: DataFrame) -> DataFrame:
+    """A refresh uses the updates of its inputs up to it, less those up to the refresh before."""
+    probes = skewed_join(due, inputs.select("dag_id", "dataset"), ["dag_id"])
     used_so_far = (
-        count_as_of(skewed_join(due, datasets, ["dag_id"]), log, ["dataset"], _ORDER, "used")
+        count_as_of(probes, log, ["dataset"], _ORDER, "used")
         .groupBy("dag_id", "refresh_no", *_ORDER)
         .agg(F.sum("used").alias("used"))
     )
@@ -112,6 +116,14 @@ def _chained(inputs: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def _chained(inputs: DataFrame, updates: DataFrame) -> DataFrame:
+    """For any DAG: the refreshes are the chain of links that leads from the start."""
+    log = number_rows(updates, [F.desc(name) for name in _ORDER], "age")
+    chain = distances(_refresh_links(inputs, log), ["dag_id"], from_origin=f"source = {_START}")
+    numbered = chain.selectExpr("dag_id", "bigint(hops) AS refresh_no", "target AS age")
+    return _with_updates_used(skewed_join(numbered, log.drop("dataset"), ["age"]), inputs, log)
+
+
 def _spread_out(inputs: DataFrame, updates: DataFrame) -> DataFrame:
     """For DAGs with too many updates to gather."""
     single, several = inputs.where("required_inputs = 1"), inputs.where("required_inputs > 1")
@@ -134,19 +146,22 @@ def due_refreshes(dags: DataFrame, updates: DataFrame, gather_up_to: int = UPDAT
 
 
 def pending_inputs(dags: DataFrame, updates: DataFrame, gather_up_to: int = UPDATES_PER_GATHERED_DAG) -> DataFrame:
-    """Per DAG and input, the updates that no refresh has used up, and how many of its inputs have some."""
+    """Per DAG and input, the updates that no refresh has used up, and how many of its inputs have some.
+
+    A DAG with a single input uses up every update at once, so its refreshes need not be worked out.
+    """
     log = _distinct_updates(updates)
     inputs = _counted_inputs(dags, log)
-    last_refreshes = _refreshes(inputs, log, gather_up_to).groupBy("dag_id").agg(
-        F.expr("max_by(due_at, refresh_no) AS updated_at"), F.expr("max_by(update_id, refresh_no) AS update_id")
+    last_refreshes = (
+        _refreshes(inputs.where("required_inputs > 1"), log, gather_up_to)
+        .groupBy("dag_id")
+        .agg(F.expr("max_by(due_at, refresh_no) AS updated_at"), F.expr("max_by(update_id, refresh_no) AS update_id"))
     )
-    return count_as_of(inputs.join(last_refreshes, "dag_id", "left"), log, ["dataset"], _ORDER, "used").selectExpr(
-        "dag_id",
-        "dataset",
-        "updates - used AS pending_updates",
-        "last_updated_at",
-        "int(count_if(updates > used) OVER (PARTITION BY dag_id)) AS ready_inputs",
-        "required_inputs",
+    return (
+        count_as_of(inputs.join(last_refreshes, "dag_id", "left"), log, ["dataset"], _ORDER, "used")
+        .withColumn("pending_updates", F.expr("if(required_inputs = 1, 0, updates - used)"))
+        .withColumn("ready_inputs", F.expr("int(count_if(pending_updates > 0) OVER (PARTITION BY dag_id))"))
+        .select("dag_id", "dataset", "pending_updates", "last_updated_at", "ready_inputs", "required_inputs")
     )
 
 

@@ -16,7 +16,7 @@ from sluiceway.operators.ordered import number_rows
 from sluiceway.operators.profile import table_cells
 from sluiceway.operators.routing import route_by_value
 from sluiceway.operators.sizes import spread
-from sluiceway.sources.filesystem import FileSystem, require_path
+from sluiceway.sources.filesystem import FileSystem, require_path, require_replaceable
 from sluiceway.workspace import cached, run_together
 
 # A quote is escaped by doubling it, so backslashes are plain text.
@@ -103,6 +103,7 @@ def _overwriting(rows: DataFrame) -> DataFrameWriter:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV folder at ``path``. The files of a sorted table are in order by name."""
+    require_replaceable(rows.sparkSession, path)
     _overwriting(rows).csv(path)
 
 

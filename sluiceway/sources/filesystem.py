@@ -2,6 +2,8 @@
 
 import json
 import time
+from collections.abc import Sequence
+from itertools import product
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -27,6 +29,18 @@ class FileSystem:
         """Whether a path exists, or any path matches a pattern."""
         return bool(self._files.globStatus(self._path(pattern)))
 
+    def uri(self, path: str) -> str:
+        """The full, normalized form of a path."""
+        return self._files.makeQualified(self._path(path)).toString()
+
+    def holds_only_spark_output(self, path: str) -> bool:
+        """Whether a path is unused, or a folder with nothing but the part files and markers of a Spark write."""
+        folder = self._path(path)
+        if not self._files.exists(folder):
+            return True
+        own = self._files.globStatus(self._path(folder, "{part-*,_SUCCESS,_temporary,.*.crc}"))
+        return len(own) == len(self._files.listStatus(folder))
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is not in use."""
         destination = self._path(target)
@@ -59,6 +73,20 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"There is no file or folder at {path}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if overwriting ``path`` would destroy anything but an earlier output."""
+    if not FileSystem(spark, path).holds_only_spark_output(path):
+        raise FileExistsError(f"{path} is not the output of an earlier run, so it will not be replaced")
+
+
+def require_apart(spark: SparkSession, sources: Sequence[str], outputs: Sequence[str]) -> None:
+    """Raise ``FileExistsError`` if an output holds a source, which would be gone before it was read."""
+    folders = {path: f"{FileSystem(spark, path).uri(path)}/" for path in (*sources, *outputs)}
+    for source, output in product(sources, outputs):
+        if folders[source].startswith(folders[output]):
+            raise FileExistsError(f"{output} holds the source {source}, so it will not be replaced")
+
+
 def wait_for_path(
     spark: SparkSession, path: str, poll_seconds: float = POLL_SECONDS, patience_seconds: float = PATIENCE_SECONDS
 ) -> None:

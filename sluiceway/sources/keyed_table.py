@@ -59,9 +59,10 @@ class KeyedTable:
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if len(live) >= self._fold_every:
-            numbered = changes.withColumn("version", F.lit(number))
-            changes, live = self._newest(append_by_name([self._changes.read_versions(live), numbered]), live[0]), []
-        self._changes.publish(changes, number, combines=[*live, number], **details)
+            history = append_by_name([self._changes.read_versions(live), changes.withColumn("version", F.lit(number))])
+            self._changes.publish(self._newest(history, live[0]), number, combines=[number], **details)
+        else:
+            self._changes.publish(changes, number, combines=[*live, number], **details)
 
     def replace(self, outdated: DataFrame, current: DataFrame, number: int, **details: Any) -> None:
         """In one merge, store ``current`` and delete the keys of ``outdated`` that it does not hold."""

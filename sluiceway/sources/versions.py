@@ -47,12 +47,11 @@ class VersionedDataset:
 
     def versions(self) -> list[int]:
         """The complete versions, ascending."""
-        manifests = self._files.glob(f"{self.root}/version=*/{_MANIFEST}")
-        return sorted(int(path.split("/")[-2].removeprefix("version=")) for path in manifests)
+        return self._numbers(f"{self.root}/version=*/{_MANIFEST}")
 
     def latest(self) -> int | None:
-        """The newest complete version, if there is one."""
-        return max(self.versions(), default=None)
+        """The newest complete version, if there is one. This takes one listing, however many there are."""
+        return next(filter(self.is_complete, reversed(self._numbers(f"{self.root}/version=*"))), None)
 
     def is_complete(self, version: int) -> bool:
         """Whether a version has been written to its end."""
@@ -100,3 +99,6 @@ class VersionedDataset:
             return small_table(self.spark, [], schema.toDDL()).limit(0)
         reader = self.spark.read.options(basePath=self.root, **(READ_OPTIONS if self._format == "csv" else {}))
         return reader.load(folders, self._format, schema).select(*map(quoted, schema.names))
+
+    def _numbers(self, pattern: str) -> list[int]:
+        return sorted(int(path.rpartition("/version=")[2].partition("/")[0]) for path in self._files.glob(pattern))

@@ -17,6 +17,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from sluiceway.sources.filesystem import require_replaceable
+
 _TEXT, _INT, _LONG, _TIME, _FLAG = StringType(), IntegerType(), LongType(), TimestampType(), BooleanType()
 _TEXTS = ArrayType(_TEXT)
 
@@ -106,6 +108,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and return it as stored."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

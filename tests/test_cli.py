@@ -39,8 +39,8 @@ def test_run_passes_the_as_of_time_and_saves_the_result(run, spark, tmp_path):
 
 
 def test_publish_count_and_join(run):
-    assert "|Ada|" in run("publish customers @/customers.csv @/clean --updates @/updates")
-    assert "|Norland|1|1|" in run("count-countries @/clean @/report")
+    assert "|Ada|" in run("publish customers @/customers.csv @/clean --updates @/updates --mirror @/copy")
+    assert "|Norland|1|1|" in run("count-countries @/copy @/report")
     assert "|Ada|mail|Norland|Tea|1.5|3|4.5|" in run("join @/customers.csv @/inbox @/out")
 
 
@@ -67,6 +67,9 @@ def test_profile_and_watch(run):
     "line, message",
     [
         ("profile @/absent.csv", "nofileorfolder"),
+        ("run login_counts @/absent", "nofileorfolder"),
+        ("publish customers @/customers.csv @/customers.csv", "holdsthesource"),
+        ("publish customers @/customers.csv @/inbox", "nottheoutputofanearlierrun"),
         ("read-version customers @/none", "nocompleteversion"),
         ("publish-version cars @/absent.csv @/local --updates @/updates --patience-seconds 0", "didnotappear"),
         ("cars-to-tables @/cars.csv @/work --database refusing --strict", "Notablewaschanged"),

@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from sluiceway.sources import csv_files
-from sluiceway.sources.filesystem import wait_for_path
+from sluiceway.sources.filesystem import require_apart, wait_for_path
 from sluiceway.sources.keyed_table import KeyedTable
 from sluiceway.sources.update_log import UpdateLog
 from sluiceway.sources.versions import VersionedDataset, VersionNotFoundError
@@ -66,6 +66,18 @@ def test_copies_replace_every_destination(spark, tmp_path):
     assert [rows_of(csv_files.read_csv(spark, path, "id BIGINT")) for path in paths] == [[(0,), (1,)]] * 2
 
 
+def test_nothing_but_an_earlier_output_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            csv_files.write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+    require_apart(spark, [f"{tmp_path}/clean_2"], [f"{tmp_path}/clean"])
+    with pytest.raises(FileExistsError):
+        require_apart(spark, [f"file://{tmp_path}/clean/part-0.csv"], [f"{tmp_path}/./clean/"])
+
+
 def test_a_split_replaces_only_its_own_outputs(spark, tmp_path):
     outputs = {"New": "new", "Used": "used"}
     (tmp_path / "notes.txt").write_text("not an output")

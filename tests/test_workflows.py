@@ -12,7 +12,7 @@ from sluiceway.plans.workflows.deadlines import sla_misses
 from sluiceway.plans.workflows.dependencies import audit_task_graphs
 from sluiceway.plans.workflows.failures import failure_alerts, root_causes
 from sluiceway.plans.workflows.forecasts import DEFAULT_CUTOFF, sla_miss_risk, task_duration_forecast
-from sluiceway.plans.workflows.triggers import dataset_pending_inputs, dataset_trigger_runs, due_refreshes
+from sluiceway.plans.workflows.triggers import due_refreshes, pending_inputs
 from sluiceway.sources.warehouse import read_tables
 from tests.support import assert_matches_sql, at, attempt, duck_rows, rows_of, write_tables
 
@@ -63,8 +63,9 @@ def test_a_refresh_needs_all_inputs_and_uses_up_repeated_updates(spark, tmp_path
     inputs = {"both": ["A", "B", "A", None], "starved": ["B", "C"]}
     dags = [{"dag_id": dag_id, "trigger_datasets": datasets} for dag_id, datasets in inputs.items()]
     data_dir = write_tables(tmp_path, dataset_updates=updates * 2, dags=dags)
-    assert rows_of(dataset_trigger_runs(spark, data_dir)) == [("both", 1, 2, at(2), 3), ("both", 2, 4, at(4), 2)]
-    assert rows_of(dataset_pending_inputs(spark, data_dir)) == [
+    tables = read_tables(spark, data_dir, "dags", "dataset_updates")
+    assert rows_of(due_refreshes(*tables)) == [("both", 1, 2, at(2), 3), ("both", 2, 4, at(4), 2)]
+    assert rows_of(pending_inputs(*tables)) == [
         ("both", "A", 1, at(5), 1, 2),
         ("both", "B", 0, at(3), 1, 2),
         ("starved", "B", 2, at(3), 1, 2),
@@ -79,8 +80,9 @@ def test_a_refresh_needs_all_inputs_and_uses_up_repeated_updates(spark, tmp_path
         (root_causes, ["task_attempts", "dag_tasks"], 1, sql.FAILURE_ROOT_CAUSES),
         (audit_task_graphs, ["dag_tasks"], 4, sql.TASK_DEPENDENCY_LEVELS),
         (due_refreshes, ["dags", "dataset_updates"], 10, sql.DATASET_TRIGGER_RUNS),
+        (pending_inputs, ["dags", "dataset_updates"], 10, sql.DATASET_PENDING_INPUTS),
     ],
-    ids=lambda value: getattr(value, "__name__", ""),
+    ids=["critical_paths", "root_causes", "task_graphs", "refreshes", "pending_inputs"],
 )
 @pytest.mark.parametrize("inputs", ["sample", "odd"])
 def test_groups_too_large_to_gather_give_the_same_results(spark, request, inputs, report, tables, limit, statement):
