@@ -43,7 +43,7 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     last_week = "OVER (PARTITION BY action ORDER BY unix_date(day) RANGE 6 PRECEDING)"
     return (
         read_table(spark, data_dir, "access_log")
-        .dropna(subset=["user_id", "action"])
+        .where("user_id IS NOT NULL AND action IS NOT NULL")
         .groupBy("action", utc_day("ts").alias("day"))
         .agg(distinct_sketch("user_id").alias("users"))
         .selectExpr(

@@ -24,7 +24,7 @@ _GRANT = ["role_name", "action", "resource"]
 
 def covering_roles(events: DataFrame, accounts: DataFrame, grants: DataFrame) -> DataFrame:
     """Each distinct ``request`` (user, action and resource) with each ``role_name`` of its user that covers it."""
-    made = events.dropna(subset=["action", "resource"])
+    made = events.where("action IS NOT NULL AND resource IS NOT NULL")
     requests = made.select("user_id", "action", "resource").distinct()
     sought = (
         skewed_join(requests, account_roles(accounts), ["user_id"], "left", keys_like=made)
@@ -58,7 +58,7 @@ def access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def grant_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many accounts hold each grant and how much they use it, so that unused ones can be withdrawn."""
     accounts, grants, log = read_tables(spark, data_dir, "accounts", "role_grants", "access_log")
-    events = log.dropna(subset=["user_id", "action", "resource"])
+    events = log.where("user_id IS NOT NULL AND action IS NOT NULL AND resource IS NOT NULL")
     per_user = (
         events.distinct()
         .withColumn("resource", F.explode(F.expr(COVERING_RESOURCES)))

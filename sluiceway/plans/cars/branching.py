@@ -53,7 +53,7 @@ class CarDelivery:
         branch = branch or toss_branch(batch_no, self.seed)
         if branch not in BRANCHES:
             raise ValueError(f"The branch must be one of {BRANCHES}, not {branch!r}")
-        staged, _ = stage_listings(listings, f"{self.output}/staged/batch_no={batch_no}")
+        staged, _ = stage_listings(listings, f"{self.output}/runs/{batch_no}")
         counts = Counter()
         if branch == "csv":
             destination = deliver_to_files(staged, f"{self.output}/cars")

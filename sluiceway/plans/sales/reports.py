@@ -41,7 +41,10 @@ def purchase_counts_by_customer(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def country_counts_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each country's clean customer rows after every delivery, and how many that delivery added."""
+    """Show each country's clean customer rows after every delivery, and how many that delivery added.
+
+    Only one count per delivery is gathered for a country, which also fills in the deliveries that skip it.
+    """
     customers = read_table(spark, data_dir, "customer_info")
     batches = F.lit(delivery_numbers(customers)).cast("array<int>")
     return (
@@ -49,13 +52,10 @@ def country_counts_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("country")
         .agg(F.expr("map_from_entries(collect_list(struct(batch_no, added))) AS additions"))
         .withColumn("batch_no", F.explode(batches))
-        .selectExpr(
-            "batch_no",
-            "country",
-            "aggregate(map_entries(additions), 0L, (sum, each) -> sum + if(each.key <= batch_no, each.value, 0)) count",
-            "coalesce(additions[batch_no], 0) AS added",
-        )
+        .withColumn("added", F.expr("coalesce(additions[batch_no], 0)"))
+        .withColumn("count", F.sum("added").over(Window.partitionBy("country").orderBy("batch_no")))
         .where("count > 0")
+        .select("batch_no", "country", "count", "added")
     )
 
 
@@ -84,7 +84,10 @@ def country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_by_country(spark: SparkSession, data_dir: str, places: int = BEST_SELLERS) -> DataFrame:
-    """Find the products with the most units sold in each country; ties go by name."""
+    """Find the products with the most units sold in each country; ties go by name.
+
+    Spark keeps only each task's best products before the window, so a large country is never sorted whole.
+    """
     customers, purchases = read_tables(spark, data_dir, "customer_info", "product_purchases")
     bought = drop_incomplete(purchases).select("customer_id", "product_name", "quantity")
     ranking = Window.partitionBy("country").orderBy(F.desc("units"), "product_name")

@@ -30,14 +30,15 @@ USERS_TABLE = TableSpec(
 REPLAY_CLOCK = datetime(2024, 2, 1, tzinfo=UTC)
 
 
-def with_defaults(inserts: DataFrame) -> DataFrame:
+def with_defaults(inserts: DataFrame, clock: datetime | None = None) -> DataFrame:
     """The rows as they would be stored: a column that ``supplied`` does not name takes its default or null."""
-    values = []
-    for column in USERS_TABLE.columns:
-        default = column.default or "NULL"
-        supplied = f"if(array_contains(supplied, '{column.name}'), {column.name}, {default})"
-        values.append(f"{supplied if column.name in inserts.columns else default} AS {column.name}")
-    return inserts.selectExpr("row_id", "statement_id", *values)
+    values = [
+        f"if(array_contains(supplied, '{column.name}'), {column.name}, {column.default or 'NULL'}) AS {column.name}"
+        for column in USERS_TABLE.columns
+        if column.name != "created_at"
+    ]
+    created_at = F.lit(clock or datetime.now(UTC))
+    return inserts.selectExpr("row_id", "statement_id", *values).withColumn("created_at", created_at)
 
 
 def find_violations(inserts: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -71,8 +72,7 @@ def insert_users(
     stored = database.read(table).select("id")
     violations = save_table(find_violations(inserts, stored), refusals)
     refused = violations.select("statement_id").distinct()
-    accepted = skewed_join(with_defaults(inserts), refused, ["statement_id"], "left_anti")
-    accepted = accepted.withColumn("created_at", F.lit(clock or datetime.now(UTC)))
+    accepted = skewed_join(with_defaults(inserts, clock), refused, ["statement_id"], "left_anti")
     greatest = accepted.select("id").union(stored).agg(F.max("id")).first()[0] or 0
     generated = number_rows(accepted.where("id IS NULL"), ["row_id"], "id", start=greatest + 1)
     database.insert(table, accepted.where("id IS NOT NULL").unionByName(generated).select(*USERS_TABLE.names))

@@ -55,8 +55,7 @@ def assess_task_runs(attempts: DataFrame, dags: DataFrame, dag_tasks: DataFrame,
     )
 
 
-def read_assessed(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    """``assess_task_runs`` over the tables of a data folder."""
+def _read_assessed(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     return assess_task_runs(*read_tables(spark, data_dir, "task_attempts", "dags", "dag_tasks"), as_of)
 
 
@@ -64,7 +63,7 @@ def sla_misses(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """Save and return the task runs that were not done by their deadline."""
-    misses = read_assessed(spark, data_dir, as_of).where("missed")
+    misses = _read_assessed(spark, data_dir, as_of).where("missed")
     listed = misses.select(*TASK_RUN, *_POLICY, "succeeded_at", "late_seconds")
     return save_table(listed, output or new_folder(spark, "sla_misses"))
 
@@ -103,7 +102,7 @@ def sla_blocking_tasks(spark: SparkSession, data_dir: str, as_of: datetime = DEF
 def sla_miss_summary(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Report misses per DAG, task and UTC day, with the expected against the worst actual duration."""
     return (
-        read_assessed(spark, data_dir, as_of)
+        _read_assessed(spark, data_dir, as_of)
         .groupBy(*TASK, utc_day("execution_date").alias("day"))
         .agg(
             F.expr("count(*) AS checked"),
@@ -124,7 +123,7 @@ def sla_miss_causes(spark: SparkSession, data_dir: str, as_of: datetime = DEFAUL
              ELSE 'ran_over'
         END AS cause"""
     return (
-        read_assessed(spark, data_dir, as_of)
+        _read_assessed(spark, data_dir, as_of)
         .where("missed")
         .groupBy("dag_id", F.expr(cause))
         .agg(F.expr("count(*) AS misses"), F.expr("max(late_seconds) AS max_late_seconds"))
@@ -136,7 +135,7 @@ def sla_miss_streaks(spark: SparkSession, data_dir: str, as_of: datetime = DEFAU
 
     The misses of a streak and the run that ends it all have the same previous timely run.
     """
-    assessed = read_assessed(spark, data_dir, as_of).selectExpr(
+    assessed = _read_assessed(spark, data_dir, as_of).selectExpr(
         *TASK_RUN, "missed", "if(missed, NULL, execution_date) AS timely_date"
     )
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.times import seconds_between
 from sluiceway.operators.joins import skewed_join
-from sluiceway.plans.workflows.deadlines import DEFAULT_AS_OF, read_assessed
+from sluiceway.plans.workflows.deadlines import DEFAULT_AS_OF, assess_task_runs
 from sluiceway.plans.workflows.task_runs import ATTEMPT, TASK, TASK_RUN
 from sluiceway.sources.warehouse import read_tables
 from sluiceway.workspace import materialize_measuring
@@ -60,7 +60,9 @@ def sla_miss_risk(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Predict from earlier runs how likely each later task run was to miss its deadline, beside the outcome."""
-    return predict_misses(*_split(read_assessed(spark, data_dir, as_of).select(*TASK_RUN, "missed"), cutoff))
+    attempts, dags, dag_tasks = read_tables(spark, data_dir, "task_attempts", "dags", "dag_tasks")
+    history, upcoming = (assess_task_runs(part, dags, dag_tasks, as_of) for part in _split(attempts, cutoff))
+    return predict_misses(history, upcoming.select(*TASK_RUN, "missed"))
 
 
 def task_duration_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:

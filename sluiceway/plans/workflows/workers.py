@@ -13,7 +13,7 @@ from sluiceway.sources.warehouse import read_table, read_tables
 def worker_queue_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per worker, queue and UTC day the attempts, failures, tasks off their pinned queue, and mean wait."""
     attempts, dag_tasks = read_tables(spark, data_dir, "task_attempts", "dag_tasks")
-    started = attempts.dropna(subset=["worker", "queue", "started_at"]).select(
+    started = attempts.where("worker IS NOT NULL AND queue IS NOT NULL AND started_at IS NOT NULL").select(
         *ATTEMPT,
         "worker",
         "queue",
