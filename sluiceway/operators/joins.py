@@ -56,7 +56,9 @@ def skewed_join(
     if not hot:
         return rows.join(lookup, list(on), how)
 
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in on])
+    # Equal keys hash alike only if they have the same type on both sides.
+    fields = rows.schema.toNullable()
+    key_hash = F.xxhash64(*[F.col(key).try_cast(fields[key].dataType) for key in on])
     by_hash = F.expr(f"map({', '.join(f'{key}L, {salts}' for key, salts in hot.items())})")
     salts = F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
     # The partition id spreads identical rows too and, unlike a random salt, is the same in a retried task.

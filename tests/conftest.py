@@ -32,7 +32,9 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture
-def as_if_huge(spark) -> Iterator[None]:
+def as_if_huge(spark, monkeypatch) -> Iterator[None]:
+    """A sample of a tiny table would show no hot keys, so all rows are looked at and the joins really are salted."""
+    monkeypatch.setattr("sluiceway.operators.joins._SAMPLED_SHARE", 1.0)
     with settings(spark, AS_IF_HUGE):
         yield
 
