@@ -67,7 +67,7 @@ def _median_entropies(scored: DataFrame) -> DataFrame:
 
 
 def apply_quality_rules(
-    docs: DataFrame, language: str = "lang", order: int = 2, band: tuple[float, float] = (0.5, 1.25)
+    docs: DataFrame, language: str = "lang", order: int = 2, band: tuple[float, float] = (0.25, 1.25)
 ) -> DataFrame:
     """Judge every document by counts over its text and by its perplexity among the documents of its ``language``.
 
@@ -78,7 +78,7 @@ def apply_quality_rules(
     - ``base_failed``: the text has under 20 words, or over 30% of them are repeated.
     - ``perplexity`` under a modified Kneser-Ney model of that ``order``, counted over the whole language.
     - ``lowest_perplexity`` and ``highest_perplexity``: the language's median to the powers in ``band``.
-      Below lie boilerplate and mass copies, above lie lists and noise.
+      Above lie lists and noise, below lies boilerplate. A few copies do not push a text that far down.
     - ``kept``: the base rules pass and the perplexity is within the band, its ends included.
 
     Every row is returned and counted, repeated ones too, and texts of any length are read whole. A text that
