@@ -33,10 +33,37 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return heads
 
 
-def find_repeats(values: np.ndarray, kind: str = "quicksort") -> tuple[np.ndarray, np.ndarray]:
-    """Two masks: all entries whose value occurs more than once, and one entry of every value."""
-    order = np.argsort(values, kind=kind)
-    heads = run_heads(values[order])
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of 64-bit hashes, and the hashes in it.
+
+    Sorting them with their indexes in the low bits is several times faster than an argsort, and is already
+    right unless two of them differ in those bits alone.
+    """
+    bits = len(hashes).bit_length()
+    packed = hashes >> bits << bits
+    packed |= np.arange(len(hashes), dtype=hashes.dtype)
+    packed.sort()
+    packed &= (1 << bits) - 1
+    order = packed.view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return order[mended], ordered[mended]
+    return order, ordered
+
+
+def rank_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes ascending, where each first occurs, and the index of every given hash among them."""
+    order, ordered = sort_hashes(hashes)
+    heads, ranks = run_heads(ordered), np.empty(len(hashes), np.int32)
+    ranks[order] = np.cumsum(heads, dtype=np.int32) - 1
+    return ordered[heads], order[heads], ranks
+
+
+def find_repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two masks over integers: all entries whose value occurs more than once, and the first entry of every value."""
+    order, ordered = sort_hashes(mix(values))
+    heads = run_heads(ordered)
     repeated, chosen = np.zeros(len(values), bool), np.ones(len(values), bool)
     repeated[order[~(heads & np.roll(heads, -1))]] = True
     chosen[order[~heads]] = False

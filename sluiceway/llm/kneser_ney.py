@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from sluiceway.llm.arrays import GOLDEN, Ragged, mix
+from sluiceway.llm.arrays import GOLDEN, Ragged, mix, sort_hashes
 
 # Discounts for counts of 0, 1, 2, and 3 or more, where a corpus is too small or too odd to estimate them.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
@@ -47,7 +47,7 @@ def look_up(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     found = np.full(len(hashes), -1)
     if len(keys):
         # Searching in ascending order walks through the keys once instead of jumping about in them.
-        order = np.argsort(hashes)
-        nearest = np.minimum(np.searchsorted(keys, hashes[order]), len(keys) - 1)
-        found[order] = np.where(keys[nearest] == hashes[order], nearest, -1)
+        order, ordered = sort_hashes(hashes)
+        nearest = np.minimum(np.searchsorted(keys, ordered), len(keys) - 1)
+        found[order] = np.where(keys[nearest] == ordered, nearest, -1)
     return found

@@ -110,7 +110,7 @@ class _Layout:
 def _plan_layout(texts: DataFrame, length: int, size: int, tasks: int) -> _Layout:
     """Find the crowded cores and even splitters in a bounded sample of excerpts."""
     lanes = -(-tasks // _MOST_SAMPLED_RANGES)
-    ranges = -(-tasks // lanes)
+    ranges = tasks // lanes
     wanted = ranges * _EXCERPTS_PER_RANGE
     stride = max(1, -(-size // (wanted * _WINDOWS_PER_EXCERPT)))
     places = F.sequence(F.lit(1), F.length("text") - (length - 1), F.lit(_WINDOWS_PER_EXCERPT))
@@ -196,11 +196,13 @@ def _repeated_offsets(shared: np.ndarray, leads: Sequence[bytes], layout: _Layou
     by_lead = sorted(range(len(leads)), key=leads.__getitem__)
     shared_before = np.array(shared_prefixes([leads[piece] for piece in by_lead]), np.int32)
     lead_ranks = np.argsort(np.array(by_lead, np.int64))
+    lead_lengths, longest_shared = np.array([len(lead) for lead in leads]), np.maximum(shared, np.roll(shared, -1))
     first, last = np.full((2, len(leads)), -1, np.int32)
     for offset in range(layout.reach):
-        after, before = np.cumsum(shared < layout.length - offset), np.cumsum(shared_before < offset)[lead_ranks]
-        repeated, _ = find_repeats(after << 32 | before, kind="stable")
-        first[repeated] = last[repeated & (last < 0)] = offset
+        after, before = np.cumsum(shared < layout.length - offset), np.cumsum(shared_before < offset)
+        has_window = np.flatnonzero((lead_lengths >= offset) & (longest_shared >= layout.length - offset))
+        repeated = has_window[find_repeats(after[has_window] << 32 | before[lead_ranks[has_window]])[0]]
+        first[repeated] = last[repeated[last[repeated] < 0]] = offset
     return first, last
 
 
