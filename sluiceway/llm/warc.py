@@ -115,7 +115,6 @@ def _format_record(page: dict[str, Any], date: str) -> bytes:
 def _write_partition(batches: Iterable[pa.RecordBatch], folder: str, date: str) -> Iterator[pa.RecordBatch]:
     """An attempt writes under a hidden name and renames at its end, so a retry replaces it and adds nothing."""
     files, root = _locate(folder)
-    files.create_dir(root)
     pages = chain.from_iterable(batch.to_pylist() for batch in batches)
     if (first := next(pages, None)) is None:
         return
@@ -139,9 +138,11 @@ def write_archives(
     whole. A null id counts as the smallest, and rows that tie for the largest are all responses. An empty
     table gives an empty folder. Other columns are ignored.
     """
-    files = FileSystem(pages.sparkSession, folder)
-    if files.exists(folder):
+    folder = FileSystem(pages.sparkSession, folder).uri(folder)
+    files, root = _locate(folder)
+    if files.get_file_info(root).type != fs.FileType.NotFound:
         raise FileExistsError(f"{folder} exists, and archives are only written into a new folder")
+    files.create_dir(root)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     digested = spread(pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload")))
     digested = digested.withColumns({"digest": F.unhex(F.sha1("payload")), "page": F.array("page_id")})
@@ -152,7 +153,7 @@ def write_archives(
     # Payloads are joined by page and not by digest alone, so many copies of one page do not meet in one task.
     records = digested.join(store(revisits), ["page", "digest"], "left").drop("page")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_partition, folder=files.uri(folder), date=date)
+    write = partial(_write_partition, folder=folder, date=date)
     return store(records.mapInArrow(write, "file string, records long, bytes long"))
 
 
