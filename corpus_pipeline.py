@@ -8,7 +8,7 @@ Every stage accepts an empty table, nulls in any column, repeated rows and texts
 text is treated as an empty one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluiceway.llm.chosen_path import near_duplicate_groups
@@ -29,10 +29,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, once. Rows without words or id are in no group."""
-    kept = near_duplicate_groups(docs).where("kept")
-    # Rows without an id are no copies of each other, so each gets a number of its own.
-    own_number = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return kept.select(*COLUMNS, own_number).distinct().select(*COLUMNS)
+    kept = near_duplicate_groups(docs).where("kept").select(*COLUMNS)
+    # Rows that share an id are one document, of which one row stays. Rows without an id are all their own.
+    document = Window.partitionBy("doc_id", "own_number").orderBy(F.xxhash64(*COLUMNS))
+    numbered = kept.withColumn("own_number", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
+    return numbered.withColumn("place", F.row_number().over(document)).where("place = 1").select(*COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
