@@ -92,19 +92,28 @@ def _solve_dual(sizes: DataFrame, targets: DataFrame, rates: _Rates) -> DataFram
     raise ArithmeticError(f"The rates did not converge in {_MOST_NEWTON_STEPS} steps")
 
 
-def _round_up(rated: DataFrame, overshoot: float) -> DataFrame:
-    """Give one more copy to documents in the order of their ``priority``, while their source is short of words.
-
-    Documents too large for what is lacking are passed over. The last may exceed it by a share of its own size.
-    """
+def _with_lacking(rated: DataFrame) -> DataFrame:
+    """Add the words that each row's source is still ``lacking``."""
     lacking = rated.groupBy("group").agg(F.expr("max(target) - sum(copies * words) AS lacking"))
-    fits = f"if(copies < rate AND words * {1 - overshoot}D <= lacking, words, 0)"
-    queue = skewed_join(rated, materialize(lacking), ["group"]).withColumn("offered", F.expr(fits))
+    return skewed_join(rated, materialize(lacking), ["group"])
+
+
+def _round_up_in_turn(rated: DataFrame) -> DataFrame:
+    """Of the documents that their source has room for, round up in the order of ``priority`` while they fit."""
+    queue = _with_lacking(rated).withColumn("offered", F.expr("if(copies < rate AND words <= lacking, words, 0)"))
     queue = running_total(queue, ["group"], ["priority", *KEY], "offered", "so_far")
-    copies = F.expr(f"copies + int(offered > 0 AND so_far - offered * {overshoot}D <= lacking)")
+    copies = F.expr("copies + int(offered > 0 AND so_far <= lacking)")
     return materialize(queue.withColumn("copies", copies).select(*rated.columns))
 
 
+def _round_up_closest(rated: DataFrame) -> DataFrame:
+    """Round up the one document of each source that brings it closest to its target, if any brings it closer."""
+    helpful = _with_lacking(rated).where("copies < rate AND words < 2 * lacking")
+    closest = helpful.groupBy("group").agg(F.min(F.struct(F.expr("abs(words - lacking)"), "priority", *KEY)).alias("best"))
+    chosen = materialize(closest.selectExpr("best.doc_id", "best.variant", "1 AS extra"))
+    return rated.join(chosen, KEY, "left").withColumn("copies", F.expr("copies + coalesce(extra, 0)"))
+
+
 def plan_mix(
     docs: DataFrame,
     weights: DataFrame,
@@ -148,7 +157,8 @@ def plan_mix(
     rated = rated.withColumns(
         {"copies": F.floor("rate").cast("int"), "priority": F.try_divide(draw * (1 - fraction), fraction * (1 - draw))}
     )
-    rounded = _round_up(_round_up(rated, overshoot=0.0), overshoot=0.5)
+    # A long document can end the first turn early. The second passes over those that no longer fit.
+    rounded = _round_up_closest(_round_up_in_turn(_round_up_in_turn(rated)))
     return annotate(docs, rounded.select(*KEY, "size", "source_size", "target", "rate", "copies"), [source])
 
 
