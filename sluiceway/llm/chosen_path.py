@@ -141,7 +141,8 @@ def _leaf_groups(sets: DataFrame, threshold: float, trees: int, seed: int) -> Da
         branching = store(onward.join(sets.select("doc_id", "signature"), "doc_id"))
         steps += [sparse, large, branching]
     members = reduce(DataFrame.union, [leaf.select("leader", "doc_id") for leaf in leaves]).distinct()
-    groups = store(members.join(sets.select(*KEY, F.greatest("n_shingles", F.lit(_LEAST_LOAD)).alias("load")), "doc_id"))
+    loads = sets.select(*KEY, F.greatest("n_shingles", F.lit(_LEAST_LOAD)).alias("load"))
+    groups = store(members.join(loads, "doc_id"))
     release(*steps)
     return groups
 
@@ -205,8 +206,9 @@ def _outsider_tiles(large_groups: DataFrame, roots: DataFrame) -> DataFrame:
     def every(blocks: str) -> Column:
         return F.sequence(F.lit(0), F.col(blocks) - 1)
 
-    as_member = F.transform(every("outsider_blocks"), lambda row: F.xxhash64("leader", row, _block("blocks", 0)))
-    as_outsider = F.transform(every("blocks"), lambda column: F.xxhash64("leader", _block("outsider_blocks", 1), column))
+    own_row, own_column = _block("outsider_blocks", 1), _block("blocks", 0)
+    as_member = F.transform(every("outsider_blocks"), lambda row: F.xxhash64("leader", row, own_column))
+    as_outsider = F.transform(every("blocks"), lambda column: F.xxhash64("leader", own_row, column))
     tiles = F.when(F.col("root") == F.col("main"), as_member).otherwise(F.array_union(as_member, as_outsider))
     return members.select(*KEY, F.explode(tiles).alias("tile"))
 
@@ -254,7 +256,8 @@ def near_duplicate_groups(
     signed = store(map_chunks(texts, partial(_sign, width=width), schema))
     linkable = signed.where((F.col("n_shingles") > 0) & (F.col("doc_id") != NO_ID))
     first = F.min(F.struct(*KEY, "n_shingles", "signature", "sketch")).alias("first")
-    sets = store(linkable.groupBy("digest").agg(first, F.count("*").alias("copies")).select("*", "first.*").drop("first"))
+    distinct = linkable.groupBy("digest").agg(first, F.count("*").alias("copies"))
+    sets = store(distinct.select("digest", "copies", "first.*"))
     copied = sets.where("copies > 1").selectExpr("digest", "doc_id AS root")
     copies = skewed_join(linkable.select("digest", "doc_id"), copied, ["digest"]).select("doc_id", "root")
 

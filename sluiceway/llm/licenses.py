@@ -19,8 +19,10 @@ from sluiceway.workspace import materialize, materialize_measuring
 # Bounds what is broadcast: a few numbers for each word of the templates.
 MOST_TEMPLATE_CHARACTERS = 10_000_000
 
-# A line that names the holder and year, which differ in every copy of a licence. Later sentences on it count.
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]{0,8}(?:copyright *(?:\(c\)|©|\d{4})|\(c\) *\d{4}|©).*?(?=all rights reserved|$)"
+# A line that names the holder and year, which differ in every copy of a licence. A reservation of rights stays.
+_COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n]{0,8}(?:copyright *(?:\(c\)|©|\d{4})|\(c\) *\d{4}|©).*?(?=all rights reserved|$)"
+)
 
 # Spellings that make no difference to a licence.
 _EQUIVALENTS = {"licenc": "licens", "https:": "http:"}
@@ -63,7 +65,9 @@ def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple
     return materialize_measuring(prepared, F.array_distinct(F.flatten(F.collect_list("bigrams"))))
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
+) -> DataFrame:
     """Find the passages whose Dice coefficient with one of the ``templates`` (licence, text) reaches ``threshold``.
 
     Case, punctuation, line breaks and copyright lines make no difference. Each passage counts for its closest
@@ -78,14 +82,15 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
         raise ValueError("The threshold must lie between 0.5 and 1")
     prepared, vocabulary = _prepare(docs.sparkSession, templates)
     ratio, size = threshold / (2 - threshold) - _SLACK, F.size("bigrams")
-    by_size = prepared.select("template", F.explode(F.sequence(F.ceil(size * ratio), F.floor(size / ratio))).alias("size"))
+    matching_sizes = F.sequence(F.ceil(size * ratio), F.floor(size / ratio))
+    by_size = prepared.select("template", F.explode(matching_sizes).alias("size"))
 
     passages = F.posexplode(let(_paragraphs(F.col("text")), _passages)).alias("passage", "words")
     worded = spread(docs.select("doc_id", "text")).select(*row_key(), "text").select(*KEY, passages)
     # As the output of a generator, a value is computed once however many filters read it.
     paired = worded.selectExpr(*KEY, "passage", f"explode(array(array_distinct({_BIGRAMS}))) AS own")
-    in_any_template = f"filter(own, bigram -> bigram IN ({', '.join(f'{bigram}L' for bigram in vocabulary or [0])}))"
-    known = paired.selectExpr(*KEY, "passage", "bigint(size(own)) AS size", f"explode(array({in_any_template})) AS known")
+    in_templates = f"filter(own, bigram -> bigram IN ({', '.join(f'{bigram}L' for bigram in vocabulary or [0])}))"
+    known = paired.selectExpr(*KEY, "passage", "bigint(size(own)) AS size", f"explode(array({in_templates})) AS known")
     # The overlap with a matching template has the same lower bound as that template's size.
     candidates = known.where((F.size("known") > 0) & (F.size("known") >= F.col("size") * ratio))
     compared = candidates.join(F.broadcast(by_size), "size").join(F.broadcast(prepared), "template")

@@ -63,7 +63,8 @@ def _solve_dual(sizes: DataFrame, targets: DataFrame, rates: _Rates) -> DataFram
     """
     histogram = materialize(sizes.where("size > 0").groupBy("group", "size").agg(F.sum("words").alias("words")))
     raw, words = F.pow("size", rates.size_power), F.col("words")
-    scales = histogram.groupBy("group").agg((F.sum(words * raw) / F.sum(words)).alias("scale"), F.min(raw).alias("least"))
+    mean = F.sum(words * raw) / F.sum(words)
+    scales = histogram.groupBy("group").agg(mean.alias("scale"), F.min(raw).alias("least"))
     even, stretch = F.zeroifnull(F.log(F.try_divide("target", "source_size"))), F.col("scale") / F.col("least")
     bounds = {"tilt": even, "low": -F.abs(even) * stretch - 1, "high": math.log(rates.most_copies) * stretch + 1}
     state = materialize(targets.join(scales, "group", "left").withColumns(bounds).drop("least"))
@@ -82,7 +83,7 @@ def _solve_dual(sizes: DataFrame, targets: DataFrame, rates: _Rates) -> DataFram
             "tilt - try_divide(gradient, curvature) AS newton",
             f"abs(gradient) > greatest(0.5D, {_TOLERANCE} * target) AS is_off",
         )
-        tilt = "CASE WHEN NOT is_off THEN tilt WHEN newton > low AND newton < high THEN newton ELSE (low + high) / 2 END"
+        tilt = "if(is_off, if(newton > low AND newton < high, newton, (low + high) / 2), tilt)"
         stepped, still_off = materialize_measuring(narrowed.withColumn("tilt", F.expr(tilt)), F.count_if("is_off"))
         release(state)
         state = stepped
@@ -109,7 +110,8 @@ def _round_up_in_turn(rated: DataFrame) -> DataFrame:
 def _round_up_closest(rated: DataFrame) -> DataFrame:
     """Round up the one document of each source that brings it closest to its target, if any brings it closer."""
     helpful = _with_lacking(rated).where("copies < rate AND words < 2 * lacking")
-    closest = helpful.groupBy("group").agg(F.min(F.struct(F.expr("abs(words - lacking)"), "priority", *KEY)).alias("best"))
+    distance = F.expr("abs(words - lacking)")
+    closest = helpful.groupBy("group").agg(F.min(F.struct(distance, "priority", *KEY)).alias("best"))
     chosen = materialize(closest.selectExpr("best.doc_id", "best.variant", "1 AS extra"))
     return rated.join(chosen, KEY, "left").withColumn("copies", F.expr("copies + coalesce(extra, 0)"))
 

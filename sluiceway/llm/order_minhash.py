@@ -43,7 +43,7 @@ def _map_runs(
             return F.when(~key(element).eqNullSafe(key(F.get(ordered, at + 1))), at)
 
         def over_runs(ends: Column) -> Column:
-            return F.transform(ends, lambda last, run: body(ordered, F.ifnull(F.get(ends, run - 1) + 1, F.lit(0)), last))
+            return F.transform(ends, lambda last, run: body(ordered, F.zeroifnull(F.get(ends, run - 1) + 1), last))
 
         return let(F.array_compact(F.transform(ordered, ends_run)), over_runs)
 

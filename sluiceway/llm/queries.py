@@ -70,7 +70,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by the base rules and by the perplexity band of its language."""
-    return apply_quality_rules(read_corpus_table(spark, data_dir, "documents")).drop("text", "lang", "source", "n_chars")
+    judged = apply_quality_rules(read_corpus_table(spark, data_dir, "documents"))
+    return judged.drop("text", "lang", "source", "n_chars")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

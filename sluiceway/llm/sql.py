@@ -38,7 +38,8 @@ NEAR_DEDUP = f"""
 """
 
 WARC_ROUND_TRIP = """
-    WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload, unhex(sha1(payload))::BIT::VARCHAR AS bits FROM pages),
+    WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload, unhex(sha1(payload))::BIT::VARCHAR AS bits
+                      FROM pages),
     placed AS (SELECT *, nullif(max(page_id) OVER (PARTITION BY payload), page_id) AS refers_to FROM payloads)
     SELECT page_id, strlen(payload) AS payload_bytes,
         array_to_string([substr('ABCDEFGHIJKLMNOPQRSTUVWXYZ234567', ('0b' || substr(bits, place, 5))::INT + 1, 1)

@@ -126,7 +126,7 @@ def _paths(walks: DataFrame, k: int) -> DataFrame:
         return F.transform(F.sequence(F.lit(1), F.size("cuts") - 1), path)
 
     paths = walks.join(cuts, "walk_no").select("walk", "first", F.inline(let(F.split("text", " "), between_cuts)))
-    return store(paths.withColumn("source", F.expr("struct(first.doc_id, first.start + offset AS start)")).drop("first"))
+    return store(paths.selectExpr("* EXCEPT (first)", "struct(first.doc_id, first.start + offset AS start) AS source"))
 
 
 def _copied_paths(docs: DataFrame, k: int) -> DataFrame:

@@ -109,4 +109,5 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, most_tokens: int
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     tasks = min(max(context.defaultParallelism, estimated_bytes(docs) // _INPUT_PER_TASK), 2**31 - 1)
-    return spread(texts).coalesce(tasks).mapInArrow(pieces, "doc_id long, piece int, start long, length long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return spread(texts).coalesce(tasks).mapInArrow(pieces, schema)

@@ -147,7 +147,8 @@ def write_archives(
     digested = spread(pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload")))
     digested = digested.withColumns({"digest": F.unhex(F.sha1("payload")), "page": F.array("page_id")})
     listing = store(digested.where(F.length("payload") >= fewest_revisit_bytes).drop("payload"))
-    originals = listing.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    largest = F.max(F.struct("page_id", "url")).alias("original")
+    originals = listing.groupBy("digest").agg(largest, F.count("*").alias("n"))
     copies = skewed_join(listing, store(originals.where("n > 1")), ["digest"])
     revisits = copies.where("NOT page_id <=> original.page_id").select("page", "digest", "original").distinct()
     # Payloads are joined by page and not by digest alone, so many copies of one page do not meet in one task.

@@ -48,13 +48,15 @@ def test_sequences_hold_every_documents_ids(spark, monkeypatch, name):
     monkeypatch.setattr(tokenization, "_MOST_CACHED_WORDS", 50)
     docs = [(1, "It's ΟΔΟΣ e ́ <|endoftext|>x\x1c\x85y"), (2, "a " * 63), (3, "a " * 64), *odd_docs(3000)]
     packed = pack_pieces(tokenize(documents(spark, docs), tokenizer_file(name), 1, 64), 64, pieces_per_group=60)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
 
     found, filled = [], defaultdict(int)
     for piece in sorted(packed.collect(), key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length
-        found.append((piece.doc_id, piece.piece, piece.start, sequences[piece.sequence_id][piece.offset :][: piece.length]))
+        held = sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        found.append((piece.doc_id, piece.piece, piece.start, held))
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     ids = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for doc_id, text in docs]
     expected = [(doc_id, at // 64, at, own[at : at + 64]) for doc_id, own in ids for at in range(0, len(own), 64)]
@@ -62,9 +64,11 @@ def test_sequences_hold_every_documents_ids(spark, monkeypatch, name):
 
 
 def test_identical_rows_are_spread_over_groups_and_other_columns_pass_through(spark):
-    pieces = table(spark, [(5, "own", "own")] * 400 + [(None, "own", "own")], "length INT, serial STRING, offset STRING")
+    rows = [(5, "own", "own")] * 400 + [(None, "own", "own")]
+    pieces = table(spark, rows, "length INT, serial STRING, offset STRING")
     packed = pack_pieces(pieces, 10, pieces_per_group=101)
-    assert rows_of(packed.selectExpr("serial", "sequence_id >> 32").distinct()) == [("own", group) for group in range(4)]
+    groups = packed.selectExpr("serial", "sequence_id >> 32").distinct()
+    assert rows_of(groups) == [("own", group) for group in range(4)]
     assert packed.count() == 401 and packed.select("sequence_id").distinct().count() <= 202
     with pytest.raises(ValueError, match="400 pieces"):
         pack_pieces(pieces, 4)

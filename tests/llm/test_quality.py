@@ -15,7 +15,7 @@ def judged(spark, docs, **options):
 
 
 @pytest.mark.parametrize("order, text_per_part", [(2, 2000), (3, 10**6)])
-def test_perplexities_are_those_of_one_model_per_language_however_it_is_sharded(spark, monkeypatch, order, text_per_part):
+def test_many_shards_give_the_perplexities_of_one_model_per_language(spark, monkeypatch, order, text_per_part):
     monkeypatch.setattr(ngram_shards, "_TEXT_PER_SHARD", 500)
     monkeypatch.setattr(ngram_shards, "_TEXT_PER_PART", text_per_part)
     draw = Random(order)
@@ -28,7 +28,8 @@ def test_perplexities_are_those_of_one_model_per_language_however_it_is_sharded(
 
 def test_each_language_rejects_its_own_noise_and_boilerplate_and_odd_rows_are_counted(spark):
     draw = Random(1)
-    docs = [(n, " ".join(prose(draw, 200, size)), lang) for lang, size in (("en", 60), ("de", 3000)) for n in range(300)]
+    vocabularies = {"en": 60, "de": 3000}
+    docs = [(n, " ".join(prose(draw, 200, size)), lang) for lang, size in vocabularies.items() for n in range(300)]
     docs += [(1000, docs[-1][1], "en")] + [(n, " ".join(f"menu{at}" for at in range(30)), "en") for n in range(50)]
     lines = "a #b\n\n \n \na #b\na #b\r\n<|>\n" + "1 2 3 4 5 6 7 8 x " + "1 2 3 4 5 6 7 8 y 1 2 3 4 5 6 7"
     docs += [(doc_id, text, None) for doc_id, text in [(0, lines), *odd_docs()]]

@@ -7,7 +7,7 @@ import pytest
 from sluiceway.llm import substring_dedup
 from sluiceway.llm.substring_dedup import remove_repeated_passages, repeated_spans
 from tests.llm.brute_force import words, words_without_earlier_passages
-from tests.llm.corpora import documents, edited, in_order, odd_docs, prose
+from tests.llm.corpora import documents, edited, in_order, odd_docs
 
 ADDED = ["n_words", "n_removed"]
 
@@ -40,10 +40,8 @@ def test_a_graph_full_of_branches_and_circles_in_many_chunks(spark, monkeypatch)
 
 def test_spans_point_at_their_earliest_source(spark):
     docs = [(1, "a b c d e"), (2, "x b c d e y z"), (3, "d e y z b c d")]
-    assert sorted(repeated_spans(documents(spark, docs), 3).collect()) == [(2, 1, 4, 1, 1), (2, 2, 5, 1, 2)] + [
-        (3, 0, 4, 2, 3),
-        (3, 4, 7, 1, 1),
-    ]
+    spans = sorted(repeated_spans(documents(spark, docs), 3).collect())
+    assert spans == [(2, 1, 4, 1, 1), (2, 2, 5, 1, 2), (3, 0, 4, 2, 3), (3, 4, 7, 1, 1)]
 
 
 def test_an_empty_table_stays_empty_and_an_edge_needs_two_words(spark):

@@ -28,7 +28,8 @@ def corpus(seed, count):
 @pytest.fixture(scope="module")
 def model(spark):
     """One in 23 ordinary documents is wrongly labelled toxic, and some labels are null or come twice."""
-    labels = [(doc_id, int(doc_id % 5 == 0 or doc_id % 23 == 0)) for doc_id in range(600)] + [(1, None), (None, 1), (5, 1)]
+    labels = [(doc_id, int(doc_id % 5 == 0 or doc_id % 23 == 0)) for doc_id in range(600)]
+    labels += [(1, None), (None, 1), (5, 1)]
     return train_toxicity_model(documents(spark, corpus(1, 600) + odd_docs()), table(spark, labels, LABELS))
 
 

@@ -21,12 +21,13 @@ def member(payload: bytes, level: int = 6) -> bytes:
 
 def test_odd_pages_come_back_and_copies_revisit_the_largest_id(spark, tmp_path, as_if_huge):
     copied, long = "<p>é😀</p>\r\n\r\nWARC/1.1\r\n", Random(1).randbytes(400_000).hex()
-    pages = [(1, "http://a.example/ x\r\nWARC-Type: no", copied), (7, None, copied), (7, None, copied), (None, "u", copied)]
+    pages = [(1, "http://a.example/ x\r\nWARC-Type: no", copied), *[(7, None, copied)] * 2, (None, "u", copied)]
     pages += [(2, "u", None), (3, "u", ""), (4, "u", long), (4, "u", "ab"), (5, "u", "ab")]
     written = write_archives(table(spark, [(*page, "own") for page in pages], PAGES), f"{tmp_path}/my crawl", 2)
     records = read_archives(spark, f"{tmp_path}/my crawl", split_bytes=100_000).collect()
 
-    found = [(row.headers.get("warc-page-id", ""), row.headers.get("warc-refers-to-page-id", ""), row.payload) for row in records]
+    id_fields = ["warc-page-id", "warc-refers-to-page-id"]
+    found = [(*[row.headers.get(name, "") for name in id_fields], row.payload) for row in records]
     assert sorted(found) == [
         ("", "7", b""), ("1", "7", b""), ("2", "", b""), ("3", "", b""), ("4", "", long.encode()), ("4", "5", b""),
         ("5", "", b"ab"), *[("7", "", copied.encode())] * 2,
