@@ -87,10 +87,11 @@ def scan_licenses(
 
     passages = F.posexplode(let(_paragraphs(F.col("text")), _passages)).alias("passage", "words")
     worded = spread(docs.select("doc_id", "text")).select(*row_key(), "text").select(*KEY, passages)
-    # As the output of a generator, a value is computed once however many filters read it.
-    paired = worded.selectExpr(*KEY, "passage", f"explode(array(array_distinct({_BIGRAMS}))) AS own")
     in_templates = f"filter(own, bigram -> bigram IN ({', '.join(f'{bigram}L' for bigram in vocabulary or [0])}))"
-    known = paired.selectExpr(*KEY, "passage", "bigint(size(own)) AS size", f"explode(array({in_templates})) AS known")
+    paired = worded.selectExpr(*KEY, "passage", f"array_distinct({_BIGRAMS}) AS own")
+    known = paired.selectExpr(*KEY, "passage", "bigint(size(own)) AS size", f"{in_templates} AS known")
+    # Behind a generator, a value is computed once however many filters read it.
+    known = known.selectExpr(*KEY, "passage", "inline(array(struct(size, known)))")
     # The overlap with a matching template has the same lower bound as that template's size.
     candidates = known.where((F.size("known") > 0) & (F.size("known") >= F.col("size") * ratio))
     compared = candidates.join(F.broadcast(by_size), "size").join(F.broadcast(prepared), "template")
