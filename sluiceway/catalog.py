@@ -17,6 +17,7 @@ from sluiceway.plans.workflows import (
     dependencies,
     failures,
     forecasts,
+    provenance,
     runs,
     triggers,
     workers,
@@ -101,7 +102,9 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         workers.queue_peak_backlog,
         triggers.dataset_trigger_runs,
         triggers.dataset_pending_inputs,
+        triggers.missed_dataset_refreshes,
         triggers.run_input_versions,
+        provenance.dataset_update_provenance,
         datasets.dataset_overview,
         datasets.dataset_version_faults,
         dependencies.dataset_lineage,
@@ -114,12 +117,14 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         permissions.account_review,
         permissions.redundant_grants,
         audit.access_audit,
+        audit.grant_change_impact,
         audit.grant_usage,
         audit.least_privilege_roles,
         activity.login_counts,
         activity.login_sessions,
         activity.approx_active_users,
         role_mining.role_mining,
+        role_mining.proposed_role_members,
         anomalies.access_anomaly_scores,
     ],
 }

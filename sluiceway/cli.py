@@ -15,15 +15,16 @@ from sluiceway.functions.literals import small_table
 from sluiceway.operators.constraints import ConstraintError
 from sluiceway.plans.cars.branching import BRANCHES, DEFAULT_SEED, RECEIPT_COLUMNS, CarDelivery
 from sluiceway.plans.cars.delivery import load_cars_into_tables, split_cars_into_files
-from sluiceway.plans.landing.file_profiles import profile_csv_path, profile_csv_table
+from sluiceway.plans.landing.bulk_load import copy_cars_where
+from sluiceway.plans.landing.file_profiles import grid_of_csv_path, profile_csv_path
 from sluiceway.plans.sales.joining import publish_and_join
-from sluiceway.plans.sales.publishing import publish_clean, publish_version
+from sluiceway.plans.sales.publishing import publish_clean, publish_version, publish_with_ledger, quarantine_of
 from sluiceway.plans.sales.reports import save_country_counts
 from sluiceway.plans.sales.versioned_join import VersionedJoin
 from sluiceway.session import build_session
-from sluiceway.sources.csv_files import read_source
 from sluiceway.sources.databases import CatalogDatabase, Database, JdbcDatabase
 from sluiceway.sources.filesystem import PATIENCE_SECONDS, POLL_SECONDS, require_apart, require_path, wait_for_path
+from sluiceway.sources.outside_files import MalformedSourceError, read_source
 from sluiceway.sources.update_log import UpdateLog
 from sluiceway.sources.versions import VersionedDataset, VersionNotFoundError
 from sluiceway.sources.warehouse import CAR_COLUMNS, CUSTOMER_COLUMNS, PURCHASE_COLUMNS, TABLES, save_table, table_path
@@ -31,6 +32,10 @@ from sluiceway.streaming.ingest import FileIngest
 
 _SCHEMAS = {"customers": CUSTOMER_COLUMNS, "purchases": PURCHASE_COLUMNS, "cars": CAR_COLUMNS}
 
+_EXPECTED_ERRORS = (
+    ConstraintError, FileExistsError, FileNotFoundError, MalformedSourceError, TimeoutError, VersionNotFoundError,
+)
+
 
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
@@ -63,12 +68,19 @@ def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     return publish_clean(spark, args.source, args.output, _SCHEMAS[args.kind], updates, args.mirror)
 
 
+def _publish_with_ledger(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish a hand-edited CSV, and show what became of each of its records."""
+    updates = UpdateLog(spark, args.updates) if args.updates else None
+    return publish_with_ledger(spark, args.source, args.output, _SCHEMAS[args.kind], updates)
+
+
 def _publish_version(spark: SparkSession, args: Namespace) -> DataFrame:
     """Wait for a source, then publish its clean rows as the next version at every destination."""
     schema = _SCHEMAS[args.kind]
     destinations = [VersionedDataset(spark, root, schema, "csv") for root in args.destinations]
     wait_for_path(spark, args.source, args.poll_seconds, args.patience_seconds)
-    version = publish_version(read_source(spark, args.source, schema), destinations, UpdateLog(spark, args.updates))
+    rows = read_source(spark, args.source, schema, quarantine_of(args.destinations[0]))
+    version = publish_version(rows, destinations, UpdateLog(spark, args.updates))
     return destinations[0].read_versions([version])
 
 
@@ -92,7 +104,8 @@ def _join_version(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish inputs under the shared version; once both are there, join them and advance it."""
     store = VersionedJoin(spark, args.root)
     sources = {store.customers: args.customers, store.purchases: args.purchases}
-    store.publish({dataset: read_source(spark, path, dataset.schema) for dataset, path in sources.items() if path})
+    given = [(dataset, path) for dataset, path in sources.items() if path]
+    store.publish({each: read_source(spark, path, each.schema, quarantine_of(each.root)) for each, path in given})
     store.join_if_ready()
     return store.joined.read_versions(store.joined.versions()[-1:])
 
@@ -110,13 +123,33 @@ def _cars_to_tables(spark: SparkSession, args: Namespace) -> DataFrame:
 def _deliver_cars(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stage one delivery of car listings and let a seeded coin send it to the files or the tables."""
     job = CarDelivery(args.output, _database(spark, args), args.seed)
-    receipts = job.run(read_source(spark, args.source, CAR_COLUMNS), args.batch_no, args.branch)
+    listings = read_source(spark, args.source, CAR_COLUMNS, f"{args.output}/runs/{args.batch_no}/malformed")
+    receipts = job.run(listings, args.batch_no, args.branch)
     return small_table(spark, receipts, RECEIPT_COLUMNS)
 
 
+def _load_cars(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Append the cars of one condition from CSV files to a table, and show the records that refuse a file."""
+    require_apart(spark, [args.path], [args.refusals])
+    database = _database(spark, args)
+    return copy_cars_where(spark, args.path, database, args.table, args.condition, args.refusals, args.skip_faults)
+
+
+def _saved_or_sorted(rows: DataFrame, args: Namespace) -> DataFrame:
+    if args.output:
+        require_apart(rows.sparkSession, [args.path], [args.output])
+        rows = save_table(rows, args.output)
+    return rows.orderBy(*rows.columns)
+
+
+def _grid(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the cells of a CSV file by record and position, with the empty ones flagged."""
+    return _saved_or_sorted(grid_of_csv_path(spark, args.path), args)
+
+
 def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Profile the columns of a CSV file, or of each file in a folder."""
-    return (profile_csv_table if args.as_one_table else profile_csv_path)(spark, args.path)
+    return _saved_or_sorted(profile_csv_path(spark, args.path, args.as_one_table), args)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -164,6 +197,8 @@ def build_parser() -> ArgumentParser:
     publish = command("publish", _publish, "source", "output", of_kind=True)
     publish.add_argument("--updates", help="the update log")
     publish.add_argument("--mirror", action="append", default=[], help="a further destination")
+    ledger = command("publish-with-ledger", _publish_with_ledger, "source", "output", of_kind=True)
+    ledger.add_argument("--updates", help="the update log")
     versioned = waiting(command("publish-version", _publish_version, "source", of_kind=True))
     versioned.add_argument("destinations", nargs="+")
     versioned.add_argument("--updates", required=True, help="the update log")
@@ -183,9 +218,13 @@ def build_parser() -> ArgumentParser:
     tossed.add_argument("batch_no", type=int)
     tossed.add_argument("--seed", type=int, default=DEFAULT_SEED)
     tossed.add_argument("--branch", choices=BRANCHES, help="take this branch instead of tossing the coin")
+    bulk = loading(command("load-cars", _load_cars, "path", "table", "condition", "refusals"))
+    bulk.add_argument("--skip-faults", action="store_true", help="load refused files without their reported records")
 
     profile = command("profile", _profile, "path")
-    profile.add_argument("--as-one-table", action="store_true", help="pool files of one layout, of any size")
+    for viewer in (profile, command("grid", _grid, "path")):
+        viewer.add_argument("--output", help="save the whole result here as Parquet")
+    profile.add_argument("--as-one-table", action="store_true", help="pool the files of a folder")
     return parser
 
 
@@ -201,7 +240,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"{args.job} does not depend on an as-of time")
     try:
         args.handler(build_session(args.master), args).show(args.rows, truncate=60)
-    except (ConstraintError, FileExistsError, FileNotFoundError, TimeoutError, VersionNotFoundError) as error:
+    except _EXPECTED_ERRORS as error:
         print(f"sluiceway: {error}", file=sys.stderr)
         return 1
     return 0

@@ -15,6 +15,7 @@ from sluiceway.functions.cells import quoted
 _QUOTED_PART = r'(?:"(?:[^"]++|"")*+"?)?+'
 _FIELD = _QUOTED_PART + r"(?:[^,\r\n]++|\r(?!\n))*+"
 _NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 
 
 def _fields(record: str) -> str:
@@ -48,3 +49,11 @@ def header(name: str) -> Column:
 def grid(name: str) -> Column:
     """The fields of every record in a text, header first."""
     return F.expr(f"transform({_records(quoted(name))}, line -> {_fields('line')})")
+
+
+def ends_inside_quotes(name: str, entered: bool = False) -> Column:
+    """Whether a line ends within a quoted field. ``entered`` says that it also begins within one."""
+    line = F.col(quoted(name))
+    continued = F.concat(F.lit('"'), line) if entered else line
+    is_closed = continued.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
+    return F.when(line.contains('"'), ~is_closed).otherwise(entered)

@@ -11,10 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from sluiceway.operators.graphs import distributed, gathered
-from sluiceway.operators.graphs.distributed import closure, connected_groups
+from sluiceway.operators.graphs.distributed import closure, connected_groups, origin_summaries
 from sluiceway.operators.groups import by_group_size
 
-__all__ = ["LINKS_PER_ROW", "closure", "connected_groups", "descendant_counts", "distances", "levels"]
+__all__ = [
+    "LINKS_PER_ROW", "closure", "connected_groups", "descendant_counts", "distances", "levels", "origin_summaries",
+]
 
 LINKS_PER_ROW = 128
 

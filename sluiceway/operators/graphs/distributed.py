@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.operators.joins import skewed_join
 from sluiceway.operators.ordered import number_rows
-from sluiceway.workspace import materialize, materialize_measuring, run_together
+from sluiceway.workspace import materialize, materialize_measuring, release, run_together
 
 # A node is a hub if jumping over it would make this many times more jumps than it takes part in.
 _HUB_GROWTH = 8
@@ -61,7 +61,9 @@ def _propagate(
             partial(materialize_measuring, merged, F.expr(progress)),
             partial(materialize_measuring, _longer_jumps(jumps, keys, best), F.count("*")),
         ]
+        outdated = known, jumps
         (known, new_progress), (jumps, jumps_left) = run_together(links.sparkSession, steps)
+        release(*outdated)
         if not jumps_left or new_progress == last_progress:
             return known, jumps_left > 0
         last_progress = new_progress
@@ -109,6 +111,25 @@ def levels(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     return known.where("level > 0").selectExpr(*keys, "target", f"if(had_jump AND {circles}, NULL, level) AS level")
 
 
+def origin_summaries(links: DataFrame, origins: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Per ``target`` of one graph without circles: the ``origins`` before it, their ``least_label`` and its ``level``.
+
+    ``origins`` has a ``target`` and a ``label`` for every node that no link leads to. Each sends one bit down
+    the links, and 64 that are neighbours by ``order`` share a row. The level is the longest way from any of them.
+    """
+
+    def united(rows: DataFrame) -> DataFrame:
+        merged = ["bit_or(bits) AS bits", "min(label) AS label", "max(level + length) AS level"]
+        return rows.groupBy("target", "word").agg(*map(F.expr, merged))
+
+    own_bits = number_rows(origins, order, "place").selectExpr(
+        "target", "place div 64 AS word", "1L << int(place % 64) AS bits", "label", "0 AS level"
+    )
+    known, _ = _propagate(own_bits, links, [], united, "struct(sum(bit_count(bits)), sum(level))", best="max")
+    totals = ["sum(bit_count(bits)) AS origins", "min(label) AS least_label", "max(level) AS level"]
+    return known.groupBy("target").agg(*map(F.expr, totals))
+
+
 def closure(links: DataFrame) -> DataFrame:
     """The fewest ``hops`` from every node (``source``) of a single graph to every other that it leads to.
 
@@ -120,7 +141,9 @@ def closure(links: DataFrame) -> DataFrame:
         jumps = reached.where(f"hops = {covered}").selectExpr("source AS target", "target AS next_target")
         further = skewed_join(reached, jumps, ["target"]).selectExpr("source", "next_target", f"hops + {covered}")
         shortest = reached.union(further).groupBy("source", "target").agg(F.min("hops").alias("hops"))
+        outdated = reached
         reached, longest = materialize_measuring(shortest, F.max("hops"))
+        release(outdated)
         covered *= 2
     return reached.where("source != target")
 
@@ -144,7 +167,9 @@ def connected_groups(touches: DataFrame, member: str, item: str) -> DataFrame:
         moves, moved = materialize_measuring(moves, F.count("*"))
         if not moved:
             return labelled.select(member, "label").distinct()
+        outdated = labelled, moves
         for _ in range(2):
             labelled = skewed_join(labelled, moves, ["label"], "left")
             labelled = labelled.selectExpr(member, item, "coalesce(moved_to, label) AS label")
         labelled = materialize(labelled)
+        release(*outdated)

@@ -1,6 +1,8 @@
 """Equi-joins that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,25 +24,37 @@ _MOST_SALTED_KEYS = 100
 _PIECES_PER_PARTITION = 8
 
 
-def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """By key hash, the number of pieces for each key that alone would overfill an average shuffle partition.
+@dataclass
+class HotKeys:
+    """The values of the columns ``on`` that are hot in ``rows``. They are sampled once, and only if a join asks."""
 
-    A key gets pieces in proportion to its share, but never more than it has rows in the sample.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(F.xxhash64(*on).alias(_KEY)).sample(_SAMPLED_SHARE, seed=0)
-    largest = sample.rollup(_KEY).count().orderBy(F.desc("count"), _KEY).limit(_MOST_SALTED_KEYS + 1)
-    counts = dict(largest.collect())
-    total = counts.pop(None, 0)
-    return {
-        key: min(count, _PIECES_PER_PARTITION * partitions * count // total)
-        for key, count in counts.items()
-        if count > 1 and count * partitions > total
-    }
+    rows: DataFrame
+    on: Sequence[str]
+
+    @cached_property
+    def salts(self) -> dict[int, int]:
+        """By key hash, the number of pieces for each key that alone would overfill an average shuffle partition.
+
+        A key gets pieces in proportion to its share, but never more than it has rows in the sample.
+        """
+        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sample = self.rows.select(F.xxhash64(*self.on).alias(_KEY)).sample(_SAMPLED_SHARE, seed=0)
+        largest = sample.rollup(_KEY).count().orderBy(F.desc("count"), _KEY).limit(_MOST_SALTED_KEYS + 1)
+        counts = dict(largest.collect())
+        total = counts.pop(None, 0)
+        return {
+            key: min(count, _PIECES_PER_PARTITION * partitions * count // total)
+            for key, count in counts.items()
+            if count > 1 and count * partitions > total
+        }
 
 
 def skewed_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for ``rows`` that may have hot keys. ``how`` is inner or a left join.
 
@@ -48,18 +62,19 @@ def skewed_join(
     hot key are salted into pieces, and only that key's lookup rows are repeated, once per piece.
     Adaptive execution alone would not do: it cannot split a join that reuses the partitioning of
     an aggregated lookup. Finding the hot keys takes one more pass over the key columns of ``rows``,
-    or of ``keys_like``, a table with the same hot keys that is cheaper to read.
+    or of ``keys_like``, a table with the same hot keys that is cheaper to read. Several joins can share that
+    pass by sharing ``HotKeys`` over some of their columns.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted")
-    hot = {} if is_broadcast_by_spark(lookup) else _salts_of_hot_keys(rows if keys_like is None else keys_like, on)
-    if not hot:
+    hot = keys_like if isinstance(keys_like, HotKeys) else HotKeys(rows if keys_like is None else keys_like, on)
+    if is_broadcast_by_spark(lookup) or not hot.salts:
         return rows.join(lookup, list(on), how)
 
     # Equal keys hash alike only if they have the same type on both sides.
     fields = rows.schema.toNullable()
-    key_hash = F.xxhash64(*[F.col(key).try_cast(fields[key].dataType) for key in on])
-    by_hash = F.expr(f"map({', '.join(f'{key}L, {salts}' for key, salts in hot.items())})")
+    key_hash = F.xxhash64(*[F.col(key).try_cast(fields[key].dataType) for key in hot.on])
+    by_hash = F.expr(f"map({', '.join(f'{key}L, {salts}' for key, salts in hot.salts.items())})")
     salts = F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
     # The partition id spreads identical rows too and, unlike a random salt, is the same in a retried task.
     salted = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), salts))

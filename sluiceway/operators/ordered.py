@@ -77,3 +77,14 @@ def carry_forward(
     endings = blocks.groupBy(*keys, _BLOCK).agg(latest)
     carries = endings.withColumn(_CARRY, F.last(_CARRY, ignorenulls=True).over(_up_to(keys, [_BLOCK], -1)))
     return _join_carries(scanned, carries, keys).withColumn(name, F.coalesce(name, _CARRY)).drop(_CARRY)
+
+
+def earlier_maximum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the greatest ``value`` among each key's rows before the row, or null if they have none."""
+    blocks, count = _fix_blocks(rows.repartitionByRange(*keys, *order))
+    scanned = blocks.withColumn(name, F.max(value).over(_up_to([*keys, _BLOCK], order, -1)))
+    if count == 1:
+        return scanned.drop(_BLOCK)
+    greatest = blocks.groupBy(*keys, _BLOCK).agg(F.max(value).alias(_CARRY))
+    carries = greatest.withColumn(_CARRY, F.max(_CARRY).over(_up_to(keys, [_BLOCK], -1)))
+    return _join_carries(scanned, carries, keys).withColumn(name, F.greatest(name, _CARRY)).drop(_CARRY)

@@ -4,9 +4,12 @@ The reports start from the distinct requests that were made and ask which roles
 They never expand all permissions of all users, which grows with holders times grants.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway.functions.literals import small_table
 from sluiceway.operators.joins import skewed_join
 from sluiceway.plans.access.roles import (
     COVERING_RESOURCES,
@@ -18,20 +21,38 @@ from sluiceway.plans.access.roles import (
     held_roles,
 )
 from sluiceway.sources.warehouse import read_tables
+from sluiceway.workspace import materialize
 
 _GRANT = ["role_name", "action", "resource"]
 
+# A grant as role, action and resource.
+Grant = tuple[str, str, str]
 
-def covering_roles(events: DataFrame, accounts: DataFrame, grants: DataFrame) -> DataFrame:
-    """Each distinct ``request`` (user, action and resource) with each ``role_name`` of its user that covers it."""
+# The edit that is tried unless the caller names another: visitors may look around, and plain users may not edit DAGs.
+PROPOSED_ADDITIONS = tuple(("Public", "read", resource) for resource in ("Home", "DAGs", "Runs", "Logs"))
+PROPOSED_WITHDRAWALS = (("User", "edit", "DAGs"),)
+
+
+def _request() -> Column:
+    """As fields of a struct, the null user ids of visitors are equal to each other."""
+    return F.struct("user_id", "action", "resource")
+
+
+def _sought_grants(events: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each distinct ``request`` with every grant that would cover it. The log is read once for this."""
     made = events.where("action IS NOT NULL AND resource IS NOT NULL")
-    requests = made.select("user_id", "action", "resource").distinct()
-    sought = (
-        skewed_join(requests, account_roles(accounts), ["user_id"], "left", keys_like=made)
+    requests = materialize(made.select("user_id", "action", "resource").distinct())
+    return (
+        skewed_join(requests, account_roles(accounts), ["user_id"], "left")
         .selectExpr("*", f"explode(if(user_id IS NULL, array('{VISITOR_ROLE}'), roles)) AS role_name")
-        .withColumn("request", F.struct("user_id", "action", "resource"))
+        .withColumn("request", _request())
         .selectExpr("request", "role_name", "action", f"explode({COVERING_RESOURCES}) AS resource")
     )
+
+
+def covering_roles(events: DataFrame, accounts: DataFrame, grants: DataFrame) -> DataFrame:
+    """Each distinct ``request`` (user, action and resource) with each ``role_name`` of its user that covers it."""
+    sought = _sought_grants(events, accounts)
     return skewed_join(sought, distinct_grants(grants), _GRANT, "left_semi").select("request", "role_name")
 
 
@@ -44,8 +65,7 @@ def audit_events(events: DataFrame, accounts: DataFrame, grants: DataFrame) -> D
     """The events that need a permission, each with whether it was ``allowed``."""
     checked = events.where(NEEDS_PERMISSION)
     allowed = allowed_requests(checked, accounts, grants).withColumn("allowed", F.lit(True))
-    # As fields of a struct, the null user ids of visitors are equal to each other.
-    keyed = checked.withColumn("request", F.struct("user_id", "action", "resource"))
+    keyed = checked.withColumn("request", _request())
     return skewed_join(keyed, allowed, ["request"], "left").drop("request").fillna(False, "allowed")
 
 
@@ -55,6 +75,33 @@ def access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audited.selectExpr("* EXCEPT (allowed)", "if(allowed, 'allowed', 'denied') AS decision").distinct()
 
 
+def grant_change_impact(
+    spark: SparkSession,
+    data_dir: str,
+    added: Sequence[Grant] = PROPOSED_ADDITIONS,
+    withdrawn: Sequence[Grant] = PROPOSED_WITHDRAWALS,
+) -> DataFrame:
+    """Try an edit of the grants on the log: list the events that would be gained or lost. Nothing is saved.
+
+    Both versions of the grants are judged in one pass. A grant that is both added and withdrawn is withdrawn.
+    """
+    log, accounts, grants = read_tables(spark, data_dir, "access_log", "accounts", "role_grants")
+    edits = [(*grant, edit) for edit, listed in (("added", added), ("withdrawn", withdrawn)) for grant in listed]
+    mentions = small_table(spark, edits, "role_name STRING, action STRING, resource STRING, edit STRING")
+    versions = mentions.union(grants.selectExpr(*_GRANT, "'stored'")).groupBy(*_GRANT).agg(
+        F.expr("bool_or(edit = 'stored') AS before"), F.expr("bool_and(edit != 'withdrawn') AS after")
+    )
+    checked = log.where(NEEDS_PERMISSION).drop("ts")
+    changed = (
+        skewed_join(_sought_grants(checked, accounts), versions, _GRANT)
+        .groupBy("request")
+        .agg(F.expr("bool_or(before) AS before"), F.expr("bool_or(after) AS after"))
+        .where("before != after")
+        .selectExpr("request", "if(after, 'gained', 'lost') AS effect")
+    )
+    return skewed_join(checked.withColumn("request", _request()), changed, ["request"]).drop("request").distinct()
+
+
 def grant_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many accounts hold each grant and how much they use it, so that unused ones can be withdrawn."""
     accounts, grants, log = read_tables(spark, data_dir, "accounts", "role_grants", "access_log")

@@ -1,13 +1,17 @@
 """Propose roles from what users actually do.
 
 Each user is the set of permissions that they have used and were allowed to; refused attempts do
-not count, so no proposal rests on them. Users are clustered in the manner of k-modes: a role is the
-permissions that enough of its members use, and a user belongs to the role most like their own set.
-Users are compared with the few roles and never with each other, and nothing is left to chance.
-Whatever is broadcast has one row per role.
+not count, so no proposal rests on them. A permission weighs more the fewer users have it, so what
+everybody does cannot make two teams look alike.
+
+Users are clustered in the manner of k-modes: a role is the permissions that enough of its members use,
+and a user belongs to the role most like their own set. Roles are seeded by a weighted MinHash of whole
+sets, and seeded again from the users whom no role fits well. One role is kept for those who are then left,
+and holds only permissions in common use. Users are compared with the few roles and never with each other,
+and nothing is left to chance. Whatever is broadcast has one row per role.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.operators.joins import skewed_join
@@ -18,63 +22,125 @@ from sluiceway.workspace import materialize
 MOST_ROLES = 16
 FEWEST_MEMBERS = 2
 LEAST_SHARE = 0.3
-REFINEMENTS = 2
+SEEDINGS = 3
+
+# The squared cosine from which a user fits a role well, and from which two roles are one.
+_ALIKE = 0.5
+
+_BASELINE_ROLE = 0
 
 _PERMISSION = ["action", "resource"]
 
 
-def _first_members(usage: DataFrame, most_roles: int) -> DataFrame:
-    """One role per much-used permission. A user starts in that of the most particular one they use."""
-    popular = usage.groupBy(*_PERMISSION).count().orderBy(F.desc("count"), *_PERMISSION).limit(most_roles)
-    listed = popular.agg(F.expr("sort_array(collect_list(struct(-count AS rank, action, resource))) AS seeds"))
-    seeds = listed.selectExpr("posexplode(seeds) AS (role, seed)").select("role", "seed.action", "seed.resource")
-    return usage.join(F.broadcast(seeds), _PERMISSION).groupBy("user_id").agg(F.max("role").alias("role"))
+def _weighted(usage: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usage with each permission's ``holders``, ``reach`` and ``weight``, and each user's ``total`` weight."""
+    usage = materialize(usage)
+    user_count = usage.select("user_id").distinct().count()
+    holders = usage.groupBy(*_PERMISSION).agg(F.count("*").alias("holders"))
+    # Weights are whole numbers, so that their sums do not depend on the order of adding.
+    weights = holders.selectExpr("*", f"holders / {user_count + 1} AS reach", "ceil(-1000 * ln(reach)) AS weight")
+    weighted = materialize(skewed_join(usage, weights, _PERMISSION))
+    return weighted, materialize(weighted.groupBy("user_id").agg(F.sum("weight").alias("total")))
+
+
+def _minhash(seed: int) -> Column:
+    """An aggregate that picks one of a user's permissions, each with a chance in proportion to its weight."""
+    hashed = F.xxhash64(*_PERMISSION, F.lit(seed))
+    return F.min_by(hashed, -F.log((F.shiftrightunsigned(hashed, 11) + 1) / 2.0**53) / F.col("weight"))
+
+
+def _seed_members(usage: DataFrame, count: int, seeding: int) -> DataFrame:
+    """The members of the ``count`` largest groups of users whose sets have the same two MinHashes."""
+    signature = F.xxhash64(_minhash(2 * seeding), _minhash(2 * seeding + 1)).alias("role")
+    signed = materialize(usage.where(f"holders >= {FEWEST_MEMBERS}").groupBy("user_id").agg(signature))
+    groups = signed.groupBy("role").count().where(f"count >= {FEWEST_MEMBERS}")
+    return signed.join(F.broadcast(groups.orderBy(F.desc("count"), "role").limit(count)), "role", "left_semi")
 
 
 def _roles_of(members: DataFrame, usage: DataFrame, least_share: float) -> DataFrame:
     """Each member counts once under a permission of nulls, which gives the role's size in the same pass."""
+    members = members.select("user_id", "role").dropna()
     counted = members.join(usage, "user_id").unionByName(members, allowMissingColumns=True)
-    counts = materialize(counted.groupBy("role", *_PERMISSION).agg(F.count("*").alias("used_by")))
+    counts = materialize(counted.groupBy("role", *_PERMISSION, "weight").agg(F.count("*").alias("used_by")))
     sizes = counts.where(f"action IS NULL AND used_by >= {FEWEST_MEMBERS}").selectExpr("role", "used_by AS members")
-    return counts.dropna().join(F.broadcast(sizes), "role").where(f"used_by >= {least_share} * members")
+    return materialize(counts.dropna().join(F.broadcast(sizes), "role").where(f"used_by >= {least_share} * members"))
+
+
+def _role_totals(roles: DataFrame) -> DataFrame:
+    return roles.groupBy("role", "members").agg(F.sum("weight").alias("role_total"))
+
 
+def _distinct_roles(roles: DataFrame) -> list[int]:
+    """The roles, largest first, without those that are like a larger one."""
+    others = roles.selectExpr(*_PERMISSION, "role AS other")
+    overlaps = roles.join(others, _PERMISSION).groupBy("members", "role", "other").agg(F.sum("weight")).collect()
+    shared = {(role, other): weight for _, role, other, weight in overlaps}
+    kept = []
+    for _, role in sorted({(-overlap.members, overlap.role) for overlap in overlaps}):
+        likenesses = [shared.get((role, other), 0) ** 2 / shared[role, role] / shared[other, other] for other in kept]
+        if max(likenesses, default=0) < _ALIKE:
+            kept.append(role)
+    return kept
 
-def _closest_members(roles: DataFrame, usage: DataFrame) -> DataFrame:
-    """By cosine similarity, with a mild preference for larger roles that lets them absorb their near copies."""
-    weights = roles.groupBy("role").agg(F.expr("pow(max(members), 0.25) / count(*) AS weight"))
-    return (
+
+def _closest_members(roles: DataFrame, usage: DataFrame, users: DataFrame, least_share: float) -> DataFrame:
+    """Every user with the most alike of the roles that they use at least ``least_share`` of, and that ``fit``."""
+    closest = (
         skewed_join(usage, roles.select("role", *_PERMISSION), _PERMISSION)
         .groupBy("user_id", "role")
-        .agg(F.count("*").alias("shared"))
-        .join(F.broadcast(weights), "role")
+        .agg(F.sum("weight").alias("shared"))
+        .join(F.broadcast(_role_totals(roles)), "role")
+        .where(f"shared >= {least_share} * role_total")
         .groupBy("user_id")
-        .agg(F.expr("max(struct(shared * shared * weight AS similarity, role)).role AS role"))
+        .agg(F.expr("max(struct(shared / role_total * shared AS likeness, members, role)) AS best"))
     )
+    placed = users.join(closest, "user_id", "left")
+    return materialize(placed.selectExpr("user_id", "best.role", "coalesce(best.likeness / total, 0) AS fit"))
 
 
 def mine_roles(
-    usage: DataFrame, most_roles: int = MOST_ROLES, least_share: float = LEAST_SHARE, refinements: int = REFINEMENTS
+    usage: DataFrame, most_roles: int = MOST_ROLES, least_share: float = LEAST_SHARE, seedings: int = SEEDINGS
 ) -> tuple[DataFrame, DataFrame]:
     """Cluster distinct rows of ``user_id``, ``action`` and ``resource`` into at most ``most_roles`` roles.
 
-    Returns the permissions of each role, which at least ``least_share`` of its members use, and
-    the role of each user. Users who are like nobody else get none.
+    Returns the permissions of each role, which at least ``least_share`` of its members use, and the role
+    of every user. It is null for users whom no role fits and who use no common permission either.
     """
-    usage = materialize(usage)
-    members = _first_members(usage, most_roles)
-    roles = _roles_of(members, usage, least_share)
-    for _ in range(refinements):
-        members = _closest_members(roles, usage)
-        roles = _roles_of(members, usage, least_share)
-    name = "format_string('proposed_%02d', role + 1) AS role_name"
-    return (
-        roles.selectExpr(name, "members", *_PERMISSION, "used_by", "used_by / members AS share"),
-        members.join(F.broadcast(roles.select("role").distinct()), "role").selectExpr("user_id", name),
-    )
+    usage, users = _weighted(usage)
+    members, kept = users.selectExpr("user_id", "bigint(NULL) AS role", "0D AS fit"), []
+    for seeding in range(seedings):
+        unfit = usage.join(members.where(f"fit < {_ALIKE}"), "user_id", "left_semi")
+        seeded = _seed_members(unfit, max(most_roles - 1 - len(kept), 0), seeding).withColumnRenamed("role", "seed")
+        moved = members.join(seeded, "user_id", "left").selectExpr("user_id", "coalesce(seed, role) AS role")
+        roles = _roles_of(moved, usage, least_share)
+        kept = _distinct_roles(roles)
+        members = _closest_members(roles.where(F.col("role").isin(kept)), usage, users, least_share)
+        if members.where(f"fit < {_ALIKE}").count() < FEWEST_MEMBERS:
+            break
+    counted = usage.join(members, "user_id").where(f"role IS NOT NULL OR reach >= {least_share}")
+    placed = materialize(counted.select("user_id", "role").fillna({"role": _BASELINE_ROLE}).distinct())
+    roles, members = _roles_of(placed, counted.drop("role"), least_share), users.join(placed, "user_id", "left")
+    ranked = [row.role for row in _role_totals(roles).orderBy(F.desc("members"), "role").take(most_roles)]
+    place = F.array_position(F.lit(ranked).cast("array<long>"), F.col("role"))
+    name = F.when(place > 0, F.format_string("proposed_%02d", place)).alias("role_name")
+    share = F.expr("used_by / members AS share")
+    return roles.select(name, "members", *_PERMISSION, "used_by", share), members.select("user_id", name)
+
+
+def _mine_log(spark: SparkSession, data_dir: str, most_roles: int) -> tuple[DataFrame, DataFrame]:
+    allowed = allowed_requests(*read_tables(spark, data_dir, "access_log", "accounts", "role_grants"))
+    return mine_roles(allowed.select("request.*").where("user_id IS NOT NULL"), most_roles)
 
 
 def role_mining(spark: SparkSession, data_dir: str, most_roles: int = MOST_ROLES) -> DataFrame:
-    """Propose a small set of custom roles: one row per role and permission, with the members who use it."""
-    allowed = allowed_requests(*read_tables(spark, data_dir, "access_log", "accounts", "role_grants"))
-    roles, _ = mine_roles(allowed.select("request.*").where("user_id IS NOT NULL"), most_roles)
-    return roles
+    """Propose a small set of custom roles: one row per role and permission, with the members who use it.
+
+    Every row also says how many users were left without a role.
+    """
+    roles, members = _mine_log(spark, data_dir, most_roles)
+    return roles.withColumn("users_without_role", F.lit(members.where("role_name IS NULL").count()).cast("long"))
+
+
+def proposed_role_members(spark: SparkSession, data_dir: str, most_roles: int = MOST_ROLES) -> DataFrame:
+    """Name the proposed role of every user who was allowed anything; it is null for those whom none fits."""
+    return _mine_log(spark, data_dir, most_roles)[1]

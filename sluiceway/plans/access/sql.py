@@ -20,6 +20,15 @@ ACCESS_AUDIT = f"""
     FROM {_EVENTS} e WHERE coalesce(action, '') NOT IN ('login', 'logout')
 """
 
+_EDITED_GRANTS = """(
+    FROM role_grants UNION SELECT 'Public', 'read', unnest(['Home', 'DAGs', 'Runs', 'Logs'])
+    EXCEPT SELECT 'User', 'edit', 'DAGs')"""
+
+GRANT_CHANGE_IMPACT = f"""
+    SELECT event_id, user_id, action, resource, if(decision = 'allowed', 'gained', 'lost') AS effect
+    FROM (({ACCESS_AUDIT.replace("role_grants", _EDITED_GRANTS)}) EXCEPT ({ACCESS_AUDIT}))
+"""
+
 GRANT_USAGE = f"""
     SELECT role_name, g.action, g.resource, count(DISTINCT h.user_id) AS holders, count(DISTINCT e.user_id) AS used_by,
         count(event_id) AS uses, max(ts) AS last_used

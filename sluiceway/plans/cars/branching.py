@@ -1,7 +1,10 @@
 """The whole car job for one delivery: stage it, then let a coin choose between files and tables."""
 
 from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +12,12 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.literals import small_table
 from sluiceway.operators.routing import route_by_coin, route_by_value
-from sluiceway.operators.sizes import spread
 from sluiceway.operators.transforms import append_labelled
-from sluiceway.plans.cars.delivery import deliver_to_files, deliver_to_tables, read_car_tables, stage_listings
-from sluiceway.plans.cars.layout import CAR_TABLE, TABLE_OF_CONDITION
+from sluiceway.plans.cars.delivery import deliver_to_files, deliver_to_tables, stage_listings
+from sluiceway.plans.cars.layout import TABLE_OF_CONDITION
 from sluiceway.sources.databases import CatalogDatabase, Database
 from sluiceway.sources.warehouse import deliveries, read_table
-from sluiceway.workspace import new_folder
+from sluiceway.workspace import new_folder, run_together
 
 BRANCHES = ("csv", "table")
 DEFAULT_SEED = 7
@@ -30,11 +32,11 @@ def toss_branch(batch_no: int, seed: int = DEFAULT_SEED) -> str:
     return BRANCHES[Random(f"{seed}/{batch_no}").random() < 0.5]
 
 
-def _cars_per_condition(**places: DataFrame) -> dict[tuple[str, str], int]:
-    """The number of cars per place and listed condition, counted in one job."""
-    cars = append_labelled({place: rows.select("condition") for place, rows in places.items()}, "place")
-    counts = cars.where(F.col("condition").isin(*TABLE_OF_CONDITION)).groupBy("place", "condition").count()
-    return {(place, condition): count for place, condition, count in counts.collect()}
+def _cars_per_condition(*places: DataFrame) -> list[Counter[str]]:
+    """The number of cars per listed condition in each place, counted in one job."""
+    cars = append_labelled({number: rows.select("condition") for number, rows in enumerate(places)}, "place")
+    counts = cars.where(F.col("condition").isin(*TABLE_OF_CONDITION)).groupBy("place", "condition").count().collect()
+    return [Counter({name: count for place, name, count in counts if place == number}) for number in range(len(places))]
 
 
 @dataclass(frozen=True)
@@ -48,27 +50,33 @@ class CarDelivery:
     def run(self, listings: DataFrame, batch_no: int, branch: str | None = None) -> list[tuple]:
         """Stage one delivery and send it down the given branch, or a tossed one; the other stays untouched.
 
-        Returns a receipt per condition, with the cars staged and the cars then found in the destination.
+        Returns a receipt per condition, with the cars staged and those of them that reached the destination.
         """
-        branch = branch or toss_branch(batch_no, self.seed)
-        if branch not in BRANCHES:
+        return self.run_all({batch_no: listings}, branch)
+
+    def run_all(self, listings: Mapping[int, DataFrame], branch: str | None = None) -> list[tuple]:
+        """Like ``run`` for several deliveries. They are staged side by side, and each branch takes its own in order."""
+        if branch not in (None, *BRANCHES):
             raise ValueError(f"The branch must be one of {BRANCHES}, not {branch!r}")
-        staged, _ = stage_listings(listings, f"{self.output}/runs/{batch_no}")
-        counts = Counter()
+        if not listings:
+            return []
+        spark = next(iter(listings.values())).sparkSession
+        stagings = [partial(stage_listings, rows, f"{self.output}/runs/{number}") for number, rows in listings.items()]
+        staged = {batch_no: rows for batch_no, (rows, _) in zip(listings, run_together(spark, stagings))}
+
+        def follow(taken: str) -> list[tuple]:
+            own = [batch_no for batch_no in sorted(staged) if (branch or toss_branch(batch_no, self.seed)) == taken]
+            return [receipt for batch_no in own for receipt in self._deliver(staged[batch_no], batch_no, taken)]
+
+        return sorted(chain.from_iterable(run_together(spark, [partial(follow, each) for each in BRANCHES])))
+
+    def _deliver(self, staged: DataFrame, batch_no: int, branch: str) -> list[tuple]:
         if branch == "csv":
-            destination = deliver_to_files(staged, f"{self.output}/cars")
+            offered, delivered = _cars_per_condition(staged, deliver_to_files(staged, f"{self.output}/cars"))
         else:
-            for table in TABLE_OF_CONDITION.values():
-                self.database.create_table(table, CAR_TABLE)
-            # The tables keep the cars of earlier runs, which are not this run's delivery.
-            counts.subtract(_cars_per_condition(delivered=read_car_tables(self.database)))
-            deliver_to_tables(staged, self.database, f"{self.output}/quarantine")
-            destination = read_car_tables(self.database)
-        counts.update(_cars_per_condition(staged=staged, delivered=destination))
-        return [
-            (batch_no, condition, branch, counts["staged", condition], counts["delivered", condition])
-            for condition in TABLE_OF_CONDITION
-        ]
+            delivered, refused = deliver_to_tables(staged, self.database, f"{self.output}/quarantine")
+            offered = delivered + refused
+        return [(batch_no, name, branch, offered[name], delivered[name]) for name in TABLE_OF_CONDITION]
 
 
 def cars_branch_delivery(
@@ -76,8 +84,7 @@ def cars_branch_delivery(
 ) -> DataFrame:
     """Run the car job once per delivery and return every run's receipts."""
     job = CarDelivery(new_folder(spark, "car_delivery"), CatalogDatabase.new(spark, "cars"), seed)
-    runs = deliveries(read_table(spark, data_dir, "car_details"))
-    receipts = [receipt for batch_no, listings in runs for receipt in job.run(spread(listings), batch_no, branch)]
+    receipts = job.run_all(dict(deliveries(read_table(spark, data_dir, "car_details"))), branch)
     return small_table(spark, receipts, RECEIPT_COLUMNS)
 
 

@@ -6,21 +6,28 @@ from pyspark.sql import functions as F
 from sluiceway.functions.cells import quoted
 from sluiceway.operators.constraints import TableSpec, check_rows
 from sluiceway.operators.csv_documents import csv_records
+from sluiceway.operators.joins import skewed_join
 from sluiceway.plans.cars.layout import CAR_TABLE
+from sluiceway.sources.csv_records import read_csv_records
 from sluiceway.sources.databases import CatalogDatabase, Database
 from sluiceway.sources.landing import landed_files
 from sluiceway.sources.warehouse import save_table
-from sluiceway.workspace import new_folder
+from sluiceway.workspace import materialize, new_folder, release
 
+_IS_FAULT = "is_ragged OR (is_wanted AND NOT fits)"
 
-def _checked_records(files: DataFrame, spec: TableSpec, where: Column) -> DataFrame:
+
+def _checked_records(records: DataFrame, file: str, spec: TableSpec, where: Column) -> DataFrame:
     """Fields map to the table's columns by position, whatever the header says, and empty ones are null."""
     cells = [f"nullif(get(fields, {place}), '') AS {quoted(name)}" for place, name in enumerate(spec.names)]
-    records = csv_records(files.select("file_id", "content"))
-    texts = records.selectExpr("file_id", "record_no", f"size(fields) != {len(cells)} AS is_ragged", *cells)
+    texts = records.selectExpr(file, "record_no", "record", f"size(fields) != {len(cells)} AS is_ragged", *cells)
     return check_rows(texts, spec).withColumn("is_wanted", where)
 
 
+def _checked_files(files: DataFrame, spec: TableSpec, where: Column) -> DataFrame:
+    return _checked_records(csv_records(files.select("file_id", "content")), "file_id", spec, where)
+
+
 def copy_where(
     files: DataFrame,
     database: Database,
@@ -35,7 +42,7 @@ def copy_where(
     A file is refused whole if any record has the wrong number of fields, or a wanted record does
     not fit. The refused files are saved to ``refusals``, each with its first fault, and returned.
     """
-    faults = _checked_records(files, spec, where).where("is_ragged OR (is_wanted AND NOT fits)")
+    faults = _checked_files(files, spec, where).where(_IS_FAULT)
     fault = "if(is_ragged, 'field_count', concat(get(violations.column_name, 0), ': ', get(violations.rule, 0)))"
     refused = faults.groupBy("file_id").agg(
         F.expr("count(*) AS bad_records"),
@@ -43,12 +50,56 @@ def copy_where(
         F.expr(f"min_by({fault}, record_no) AS first_fault"),
     )
     refused = save_table(refused, refusals)
-    accepted = _checked_records(files.join(refused, "file_id", "left_anti"), spec, where)
+    accepted = _checked_files(files.join(refused, "file_id", "left_anti"), spec, where)
     database.create_table(table, spec)
     database.insert(table, accepted.where("is_wanted").select(*map(quoted, spec.names)), overwrite)
     return refused
 
 
+def copy_path_where(
+    spark: SparkSession,
+    path: str,
+    database: Database,
+    table: str,
+    spec: TableSpec,
+    where: Column,
+    refusals: str,
+    reload_without_faults: bool = False,
+) -> DataFrame:
+    """Like ``copy_where`` for the CSV file or folder at ``path``, whose files may have any size.
+
+    Every record that makes its file be refused is saved to ``refusals`` and returned, with its ``file``,
+    ``record_no`` and ``broken_rules``. A refused file adds nothing, unless ``reload_without_faults``
+    has it loaded again without the reported records.
+    """
+    checked = _checked_records(read_csv_records(spark, path).where("record_no > 0"), "file", spec, where)
+    checked = materialize(checked.withColumn("record", F.expr(f"if({_IS_FAULT}, record, NULL)")))
+    rules = "if(is_ragged, array('field_count'), transform(violations, each -> each.column_name || ': ' || each.rule))"
+    faults = checked.where(_IS_FAULT).selectExpr("file", "record_no", f"{rules} AS broken_rules", "record")
+    faults = save_table(faults, refusals)
+    accepted = checked.where("is_wanted AND fits AND NOT is_ragged")
+    if not reload_without_faults:
+        accepted = skewed_join(accepted, materialize(faults.select("file").distinct()), ["file"], "left_anti")
+    database.create_table(table, spec)
+    database.insert(table, accepted.select(*map(quoted, spec.names)))
+    release(checked)
+    return faults
+
+
+def copy_cars_where(
+    spark: SparkSession,
+    path: str,
+    database: Database,
+    table: str,
+    condition: str,
+    refusals: str,
+    reload_without_faults: bool = False,
+) -> DataFrame:
+    """Append the cars of one condition from CSV files of any size to a typed table, as ``copy_path_where`` does."""
+    wanted = F.col("condition") == condition
+    return copy_path_where(spark, path, database, table, CAR_TABLE, wanted, refusals, reload_without_faults)
+
+
 def table_copy_where(spark: SparkSession, data_dir: str, table: str = "used_car", condition: str = "Used") -> DataFrame:
     """Load the cars of one condition from the landed car files into a new table and return its rows."""
     database = CatalogDatabase.new(spark, "cars")

@@ -1,13 +1,16 @@
 """Profiles of CSV files whose columns are not known in advance."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluiceway.functions.cells import quoted
 from sluiceway.functions.numbers import type_label
 from sluiceway.operators.csv_documents import csv_cells, csv_columns
-from sluiceway.operators.profile import infer_types, profile_table
-from sluiceway.sources.csv_files import place_in_files, read_csv_raw
-from sluiceway.sources.landing import landed_files, read_whole_files
+from sluiceway.operators.joins import skewed_join
+from sluiceway.operators.profile import infer_types
+from sluiceway.sources.csv_records import read_csv_records
+from sluiceway.sources.landing import landed_files
+from sluiceway.workspace import materialize
 
 
 def profile_files(files: DataFrame) -> DataFrame:
@@ -31,15 +34,45 @@ def profile_files(files: DataFrame) -> DataFrame:
     )
 
 
-def profile_csv_path(spark: SparkSession, path: str) -> DataFrame:
-    """Profile a CSV file, or each file of a folder. A missing path raises ``FileNotFoundError``."""
-    return profile_files(read_whole_files(spark, path))
+def grid_of_csv_path(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``cell`` of a CSV file or folder of any size, by ``file``, ``record_no`` and ``position``, both from 1.
 
+    A short or long record shows exactly its own fields, with a null ``column_name`` beyond the header.
+    ``is_empty`` flags empty text, but neither markers nor white space.
+    """
+    records = read_csv_records(spark, path, with_header=True).where("record_no > 0")
+    return records.selectExpr("file", "record_no", "header", "posexplode_outer(fields) AS (offset, cell)").selectExpr(
+        "file",
+        "record_no",
+        "offset + 1 AS position",
+        "get(header, offset) AS column_name",
+        "cell",
+        "cell = '' AS is_empty",
+    )
+
+
+def profile_csv_path(spark: SparkSession, path: str, pooled: bool = False) -> DataFrame:
+    """Profile a CSV file of any size, or each file of a folder: one row per column and distinct non-empty ``cell``.
 
-def profile_csv_table(spark: SparkSession, path: str) -> DataFrame:
-    """Profile CSV files of one layout as a single table of any size, listing each column's smallest values."""
-    rows = read_csv_raw(spark, path)
-    return profile_table(rows.withColumn("_place", place_in_files()), "_place", rows.columns).orderBy("position")
+    Each row carries its column's ``unique_count`` and the ``data_type`` of its first cell. A column without
+    values has one row with an empty cell. With ``pooled``, the files of a folder count as one table.
+    """
+    column = [*([] if pooled else ["file"]), "position", "column_name"]
+    records = read_csv_records(spark, path, with_header=True)
+    cells = records.selectExpr("*", "posexplode_outer(header) AS (offset, column_name)").selectExpr(
+        "file",
+        "record_no",
+        "offset + 1 AS position",
+        "column_name",
+        "if(record_no = 0, '', coalesce(get(fields, offset), '')) AS cell",
+    )
+    first_of = F.expr("min(if(record_no = 1, file, NULL)) AS first_of")
+    distinct = materialize(cells.groupBy(*column, "cell").agg(first_of))
+    totals = distinct.groupBy(*column).agg(
+        F.expr("min_by(cell, first_of) AS first_cell"), F.expr("count_if(cell != '') AS unique_count")
+    )
+    listed = skewed_join(distinct, materialize(totals), column).where("cell != '' OR unique_count = 0")
+    return listed.select(*column, type_label("first_cell").alias("data_type"), "unique_count", "cell")
 
 
 def csv_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

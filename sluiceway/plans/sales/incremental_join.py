@@ -6,9 +6,9 @@ from sluiceway.operators.joins import skewed_join
 from sluiceway.operators.transforms import drop_incomplete
 from sluiceway.plans.sales.joining import TOTAL_PRICE
 from sluiceway.plans.sales.merging import last_rows_per_delivery
-from sluiceway.sources.keyed_table import KeyedTable
+from sluiceway.sources.keyed_table import BUCKETS, KeyedTable, key_bucket
 from sluiceway.sources.warehouse import joint_deliveries, read_tables
-from sluiceway.workspace import new_folder
+from sluiceway.workspace import materialize, new_folder, release
 
 _BUYER = "name STRING, email STRING, country STRING"
 _PURCHASE = ["customer_id", "row_id", "product_name", "price", "quantity"]
@@ -21,10 +21,11 @@ class IncrementalJoin:
     until then. A delivery rewrites only its own purchases and those of the customers it changes.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS) -> None:
         purchase = "customer_id BIGINT, row_id BIGINT, product_name STRING, price DOUBLE, quantity BIGINT"
-        self._buyers = KeyedTable(spark, f"{root}/buyers", f"customer_id BIGINT, {_BUYER}", ["customer_id"])
-        self._joined = KeyedTable(spark, f"{root}/joined", f"{purchase}, {_BUYER}", ["customer_id", "row_id"])
+        bucket = key_bucket("customer_id", buckets)
+        self._buyers = KeyedTable(spark, f"{root}/buyers", f"customer_id BIGINT, {_BUYER}", ["customer_id"], bucket)
+        self._joined = KeyedTable(spark, f"{root}/joined", f"{purchase}, {_BUYER}", ["customer_id", "row_id"], bucket)
 
     def apply(self, batch_no: int, customers: DataFrame | None, purchases: DataFrame) -> None:
         """Merge one delivery, unless it has been merged. ``customers`` is None if it brought none.
@@ -35,11 +36,15 @@ class IncrementalJoin:
         if self._joined.has_merged(batch_no):
             return
         affected = drop_incomplete(purchases).select(*_PURCHASE)
+        concerned = affected.select("customer_id")
         if customers is not None:
             self._merge_buyers(batch_no, customers)
             changed = self._buyers.changes(batch_no).select("customer_id")
-            affected = affected.unionByName(self._joined.read(matching=changed).select(*_PURCHASE))
-        self._joined.merge(skewed_join(affected, self._buyers.read(), ["customer_id"], "left"), batch_no)
+            affected = materialize(affected.unionByName(self._joined.read(matching=changed).select(*_PURCHASE)))
+            concerned = concerned.union(changed)
+        buyers = self._buyers.read_parts_of(concerned)
+        self._joined.merge(skewed_join(affected, buyers, ["customer_id"], "left"), batch_no)
+        release(affected)
 
     def apply_deliveries(self, customers: DataFrame, purchases: DataFrame) -> None:
         """Merge, in order, the deliveries of the two tables that the join does not reflect yet."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.operators.ordered import number_rows
 from sluiceway.operators.transforms import drop_incomplete
-from sluiceway.sources.keyed_table import KeyedTable
+from sluiceway.sources.keyed_table import BUCKETS, KeyedTable, key_bucket
 from sluiceway.sources.versions import VersionedDataset
 from sluiceway.sources.warehouse import CUSTOMER_COLUMNS, TABLES, deliveries, read_table, save_table
 from sluiceway.workspace import new_folder
@@ -23,9 +23,10 @@ def last_rows_per_delivery(customers: DataFrame) -> DataFrame:
     return drop_incomplete(customers).groupBy("id", "batch_no").agg(last)
 
 
-def customer_table(spark: SparkSession, root: str) -> KeyedTable:
+def customer_table(spark: SparkSession, root: str, buckets: int = BUCKETS) -> KeyedTable:
     """The table with one current row per customer id."""
-    return KeyedTable(spark, root, f"{CUSTOMER_COLUMNS.toDDL()}, first_batch_no INT, last_batch_no INT", ["id"])
+    columns = f"{CUSTOMER_COLUMNS.toDDL()}, first_batch_no INT, last_batch_no INT"
+    return KeyedTable(spark, root, columns, ["id"], key_bucket("id", buckets))
 
 
 def merge_customers(customers: DataFrame, table: KeyedTable) -> None:

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluiceway.functions.cells import quoted
 from sluiceway.functions.literals import small_table
 from sluiceway.operators.sizes import spread
 from sluiceway.operators.transforms import append_labelled, drop_incomplete
-from sluiceway.sources.csv_files import read_csv, read_source, write_csv_copies
+from sluiceway.sources.csv_files import read_csv, write_csv_copies
 from sluiceway.sources.filesystem import require_apart, wait_for_path
+from sluiceway.sources.outside_files import check_source, read_source
 from sluiceway.sources.update_log import UpdateLog
 from sluiceway.sources.versions import VersionedDataset
 from sluiceway.sources.warehouse import PURCHASE_COLUMNS, delivery_numbers, read_table, table_path
@@ -21,6 +23,17 @@ from sluiceway.workspace import cached, new_folder, run_together
 _DESTINATIONS = ("local", "mirror")
 
 
+def quarantine_of(output: str) -> str:
+    """Where the malformed records of the source behind ``output`` are kept."""
+    return f"{output.rstrip('/')}_quarantine"
+
+
+def _replace_and_announce(clean: DataFrame, outputs: Sequence[str], updates: UpdateLog | None) -> None:
+    write_csv_copies(clean, outputs)
+    if updates is not None:
+        updates.announce(outputs[0])
+
+
 def publish_clean(
     spark: SparkSession,
     source: str,
@@ -31,15 +44,32 @@ def publish_clean(
 ) -> DataFrame:
     """Replace the CSV at ``output``, and at any ``mirrors``, with the clean rows of ``source``, and return them.
 
-    The update is announced only after the write, so a consumer never starts on half a dataset.
+    Malformed records go to ``quarantine_of(output)``. A run that fails leaves the last output as it was,
+    and the update is announced only after the write, so a consumer never starts on half a dataset.
     """
-    require_apart(spark, [source], [output, *mirrors])
-    write_csv_copies(drop_incomplete(read_source(spark, source, schema)), [output, *mirrors])
-    if updates is not None:
-        updates.announce(output)
+    require_apart(spark, [source], [output, quarantine_of(output), *mirrors])
+    rows = read_source(spark, source, schema, quarantine_of(output))
+    _replace_and_announce(drop_incomplete(rows), [output, *mirrors], updates)
     return read_csv(spark, output, schema)
 
 
+def publish_with_ledger(
+    spark: SparkSession, source: str, output: str, schema: StructType, updates: UpdateLog | None = None
+) -> DataFrame:
+    """Publish a CSV that people edit by hand as ``publish_clean`` does, and account for every one of its records.
+
+    Returns each record's ``file``, ``record_no`` and ``outcome``: ``ragged`` and ``bad_number`` are quarantined,
+    ``incomplete`` is dropped, and ``published`` comes with its values. Here "inf" is no number.
+    """
+    require_apart(spark, [source], [output, quarantine_of(output)])
+    judged = check_source(spark, source, schema, quarantine_of(output), infinities=False)
+    is_clean = F.col("outcome") == "clean"
+    _replace_and_announce(judged.where(is_clean).select(*map(quoted, schema.names)), [output], updates)
+    outcome = F.when(is_clean, "published").otherwise(F.col("outcome")).alias("outcome")
+    values = [F.when(is_clean, F.col(quoted(name))).alias(name) for name in schema.names]
+    return judged.select("file", "record_no", outcome, *values)
+
+
 def publish_version(
     rows: DataFrame,
     destinations: Sequence[VersionedDataset],
@@ -63,15 +93,19 @@ def publish_version(
 def publish_deliveries(records: DataFrame, destinations: Sequence[VersionedDataset], updates: UpdateLog) -> None:
     """Publish one version per delivery, from 1, each with all clean rows so far.
 
-    Versions that every destination already holds are left as they are, so a restart only adds.
+    Versions that a destination already holds are left as they are, so a restart only adds. The rows are
+    cleaned once and all lacking versions are written side by side, but they are completed in order.
     """
-    finished = _common_versions(destinations)
-    for version, batch_no in enumerate(delivery_numbers(records), start=1):
-        if version in finished:
-            updates.announce(destinations[0].root, version)
-        else:
-            so_far = spread(records.where(f"batch_no <= {batch_no}"))
-            publish_version(so_far, destinations, updates, version, batch_no=batch_no)
+    batches = dict(enumerate(delivery_numbers(records), start=1))
+    lacking = {version: [each for each in destinations if not each.is_complete(version)] for version in batches}
+    with cached(spread(drop_incomplete(records))) as clean:
+        so_far = {version: clean.where(f"batch_no <= {batch_no}") for version, batch_no in batches.items()}
+        writes = [partial(each.write, so_far[version], version) for version in batches for each in lacking[version]]
+        run_together(records.sparkSession, writes)
+    for version, batch_no in batches.items():
+        for each in lacking[version]:
+            each.complete(version, batch_no=batch_no)
+        updates.announce(destinations[0].root, version)
 
 
 def _common_versions(destinations: Sequence[VersionedDataset]) -> set[int]:

@@ -1,6 +1,7 @@
 """Keep customers, purchases and their join in step under one shared version number."""
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from sluiceway.operators.transforms import drop_incomplete
 from sluiceway.plans.sales.joining import JOINED_COLUMNS, join_purchases
 from sluiceway.sources.versions import VersionedDataset
 from sluiceway.sources.warehouse import CUSTOMER_COLUMNS, PURCHASE_COLUMNS, joint_deliveries, read_tables
-from sluiceway.workspace import new_folder, run_together
+from sluiceway.workspace import cached, new_folder, run_together
 
 
 class VersionedJoin:
@@ -31,9 +32,7 @@ class VersionedJoin:
 
     def publish(self, snapshots: Mapping[VersionedDataset, DataFrame]) -> None:
         """Publish the clean rows of one or both inputs under the current version, replacing what is there."""
-        version = self.current_version()
-        writes = [partial(dataset.publish, drop_incomplete(rows), version) for dataset, rows in snapshots.items()]
-        run_together(self.joined.spark, writes)
+        self._publish_clean({dataset: drop_incomplete(rows) for dataset, rows in snapshots.items()})
 
     def join_if_ready(self, batch_no: int | None = None) -> bool:
         """Save the join of the current version if both inputs have it, and say whether they had."""
@@ -45,13 +44,22 @@ class VersionedJoin:
         return ready
 
     def apply_deliveries(self, customers: DataFrame, purchases: DataFrame) -> None:
-        """Work through the deliveries after the last joined one: publish what each changes, then try the join."""
+        """Work through the deliveries after the last joined one: publish what each changes, then try the join.
+
+        Each table is cleaned once, and its snapshots are taken from that.
+        """
         last_join = self.joined.latest()
         done = None if last_join is None else self.joined.details(last_join)["batch_no"]
         records = {self.customers: customers, self.purchases: purchases}
-        for batch_no, changed in joint_deliveries(records, after=done):
-            self.publish({dataset: spread(records[dataset].where(f"batch_no <= {batch_no}")) for dataset in changed})
-            self.join_if_ready(batch_no)
+        with ExitStack() as held:
+            clean = {each: held.enter_context(cached(spread(drop_incomplete(rows)))) for each, rows in records.items()}
+            for batch_no, changed in joint_deliveries(records, after=done):
+                self._publish_clean({each: clean[each].where(f"batch_no <= {batch_no}") for each in changed})
+                self.join_if_ready(batch_no)
+
+    def _publish_clean(self, snapshots: Mapping[VersionedDataset, DataFrame]) -> None:
+        version = self.current_version()
+        run_together(self.joined.spark, [partial(each.publish, rows, version) for each, rows in snapshots.items()])
 
 
 def versioned_customer_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from sluiceway.operators.joins import skewed_join
 from sluiceway.operators.ordered import number_rows
 from sluiceway.sources.databases import CatalogDatabase, Database
 from sluiceway.sources.warehouse import read_table, save_table
-from sluiceway.workspace import materialize, new_folder
+from sluiceway.workspace import materialize, materialize_measuring, new_folder
 
 # The columns of the users table.
 USERS_TABLE = TableSpec(
@@ -73,7 +73,8 @@ def insert_users(
     violations = save_table(find_violations(inserts, stored), refusals)
     refused = violations.select("statement_id").distinct()
     accepted = skewed_join(with_defaults(inserts, clock), refused, ["statement_id"], "left_anti")
-    greatest = accepted.select("id").union(stored).agg(F.max("id")).first()[0] or 0
+    accepted, supplied = materialize_measuring(accepted, F.max("id"))
+    greatest = stored.agg(F.greatest(F.max("id"), F.lit(supplied))).first()[0] or 0
     generated = number_rows(accepted.where("id IS NULL"), ["row_id"], "id", start=greatest + 1)
     database.insert(table, accepted.where("id IS NOT NULL").unionByName(generated).select(*USERS_TABLE.names))
     return violations

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.operators.ordered import carry_forward
+from sluiceway.operators.constraints import with_first_holder
+from sluiceway.operators.ordered import earlier_maximum
 from sluiceway.operators.transforms import append_by_name
 from sluiceway.plans.workflows.dependencies import dag_inputs, dag_outputs
 from sluiceway.sources.warehouse import read_table, read_tables
+from sluiceway.workspace import materialize
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,18 +32,20 @@ def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_version_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the updates whose version is not one above the dataset's last known version.
+    """Find the updates whose version is not one above the highest that their dataset has had before.
 
-    An unset or repeated version means that a published snapshot was overwritten or cannot be
-    addressed, and a skipped one that a publication was lost.
+    An ``unset`` or ``repeated`` version means that a published snapshot cannot be addressed or was
+    overwritten. A ``skipped`` one means that a publication was lost, or is yet to come ``backwards``.
     """
     updates = read_table(spark, data_dir, "dataset_updates").select("update_id", "dataset", "updated_at", "version")
     fault = """
         CASE WHEN version IS NULL THEN 'unset'
-             WHEN version = previous_version THEN 'repeated'
-             WHEN version < previous_version THEN 'backwards'
-             WHEN version - 1 > previous_version THEN 'skipped'
+             WHEN first_use IS NOT NULL THEN 'repeated'
+             WHEN version < highest_before THEN 'backwards'
+             WHEN version - 1 > highest_before THEN 'skipped'
         END AS fault"""
     order = ["updated_at", "update_id"]
-    compared = carry_forward(updates.distinct(), ["dataset"], order, "version", "previous_version", own_row=False)
-    return compared.selectExpr("*", fault).where("fault IS NOT NULL")
+    compared = materialize(earlier_maximum(updates.distinct(), ["dataset"], order, "version", "highest_before"))
+    keyed = compared.withColumns({"snapshot": F.struct("dataset", "version"), "place": F.struct(*order)})
+    judged = with_first_holder(keyed, "snapshot", "place", "first_use").selectExpr(*compared.columns, fault)
+    return judged.where("fault IS NOT NULL")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.times import seconds_between, utc_day, utc_text
-from sluiceway.operators.joins import skewed_join
+from sluiceway.operators.joins import HotKeys, skewed_join
 from sluiceway.operators.ordered import carry_forward
 from sluiceway.plans.workflows.task_runs import RUN, TASK, TASK_RUN, task_links, task_runs
 from sluiceway.sources.warehouse import read_table, read_tables, save_table
@@ -28,12 +28,12 @@ NOTICE_BODY = "DAG: %s\nTask: %s\nExecution Date: %s\nExpected Duration: %s s\nA
 _POLICY = ["sla_seconds", "sla_level", "deadline"]
 
 
-def with_deadlines(rows: DataFrame, dags: DataFrame, dag_tasks: DataFrame) -> DataFrame:
-    """Keep the attempts or task runs that have a deadline; add it, its ``sla_seconds`` and its ``sla_level``."""
+def with_deadlines(rows: DataFrame, dags: DataFrame, dag_tasks: DataFrame, busy_dags: HotKeys) -> DataFrame:
+    """Keep the task runs that have a deadline; add it, its ``sla_seconds`` and its ``sla_level``."""
     scheduled = dags.where("schedule_minutes IS NOT NULL").select("dag_id", "default_sla_seconds")
     own_slas = dag_tasks.where("sla_seconds IS NOT NULL").selectExpr(*TASK, "sla_seconds AS own_sla_seconds")
     return (
-        skewed_join(skewed_join(rows, scheduled, ["dag_id"]), own_slas, TASK, "left", keys_like=rows)
+        skewed_join(skewed_join(rows, scheduled, ["dag_id"], "inner", busy_dags), own_slas, TASK, "left", busy_dags)
         .selectExpr(
             *rows.columns,
             "coalesce(own_sla_seconds, default_sla_seconds) AS sla_seconds",
@@ -46,12 +46,10 @@ def with_deadlines(rows: DataFrame, dags: DataFrame, dag_tasks: DataFrame) -> Da
 
 def assess_task_runs(attempts: DataFrame, dags: DataFrame, dag_tasks: DataFrame, as_of: datetime) -> DataFrame:
     """The task runs that are not exempt, with ``late_seconds`` and whether they ``missed``."""
-    logged = attempts.select(*TASK_RUN, "try_number", "state", "started_at", "ended_at")
+    unskipped = task_runs(attempts).where("final_state IS DISTINCT FROM 'skipped'")
     finish = F.coalesce("succeeded_at", F.lit(as_of))
-    return (
-        task_runs(with_deadlines(logged, dags, dag_tasks), keep=_POLICY)
-        .where("final_state IS DISTINCT FROM 'skipped'")
-        .withColumns({"late_seconds": seconds_between("deadline", finish), "missed": finish > F.col("deadline")})
+    return with_deadlines(unskipped, dags, dag_tasks, HotKeys(attempts, ["dag_id"])).withColumns(
+        {"late_seconds": seconds_between("deadline", finish), "missed": finish > F.col("deadline")}
     )
 
 
@@ -83,19 +81,20 @@ def sla_miss_notices(spark: SparkSession, data_dir: str, as_of: datetime = DEFAU
 def sla_blocking_tasks(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Name, for each miss, the direct upstream tasks of its run that had not succeeded by its deadline.
 
-    Skipped upstream tasks hold nothing up. A miss without a row here was not late for want of an input.
+    Skipped upstream tasks hold nothing up. One that has no attempt in the log is named too, with
+    ``is_logged`` false: it was never started, or its rows were lost.
     """
     attempts, dags, dag_tasks = read_tables(spark, data_dir, "task_attempts", "dags", "dag_tasks")
     misses = assess_task_runs(attempts, dags, dag_tasks, as_of).where("missed").select(*TASK_RUN, "deadline")
     upstream = task_links(dag_tasks).selectExpr("dag_id", "target AS task_id", "source AS blocking_task_id")
-    awaited = task_runs(attempts).where("final_state IS DISTINCT FROM 'skipped'").selectExpr(
-        *RUN, "task_id AS blocking_task_id", "succeeded_at AS unblocked_at"
+    awaited = task_runs(attempts).selectExpr(
+        *RUN, "task_id AS blocking_task_id", "succeeded_at AS unblocked_at", "final_state <=> 'skipped' AS skipped"
     )
     waits = materialize(skewed_join(misses, upstream, TASK, keys_like=attempts))
     return (
-        skewed_join(waits, awaited, [*RUN, "blocking_task_id"])
-        .where("unblocked_at IS NULL OR unblocked_at > deadline")
-        .select(*TASK_RUN, "deadline", "blocking_task_id", "unblocked_at")
+        skewed_join(waits, awaited, [*RUN, "blocking_task_id"], "left")
+        .where("skipped IS NOT TRUE AND (unblocked_at IS NULL OR unblocked_at > deadline)")
+        .selectExpr(*TASK_RUN, "deadline", "blocking_task_id", "unblocked_at", "skipped IS NOT NULL AS is_logged")
     )
 
 

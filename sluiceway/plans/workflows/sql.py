@@ -69,10 +69,12 @@ SLA_MISS_NOTICES = f"""
 """
 
 SLA_BLOCKING_TASKS = f"""
-    SELECT m.dag_id, m.execution_date, m.task_id, deadline, parent AS blocking_task_id, b.succeeded_at AS unblocked_at
+    SELECT m.dag_id, m.execution_date, m.task_id, deadline, parent AS blocking_task_id, b.succeeded_at AS unblocked_at,
+        b.task_id IS NOT NULL AS is_logged
     FROM {ASSESSED} m JOIN {_LINKS} USING (dag_id, task_id)
-    JOIN {_TASK_RUNS} b ON b.dag_id = m.dag_id AND b.execution_date = m.execution_date AND b.task_id = parent
-    WHERE missed AND b.last_state != 'skipped' AND coalesce(b.succeeded_at > deadline, true)
+    LEFT JOIN {_TASK_RUNS} b ON b.dag_id = m.dag_id AND b.execution_date = m.execution_date AND b.task_id = parent
+    WHERE missed AND parent IS NOT NULL AND b.last_state IS DISTINCT FROM 'skipped'
+        AND coalesce(b.succeeded_at > deadline, true)
 """
 
 SLA_MISS_SUMMARY = f"""
@@ -185,7 +187,10 @@ WORKER_QUEUE_LOAD = f"""
 
 WORKER_PEAK_CONCURRENCY = _peak_overlap("worker", "started_at", "ended_at", "busy_seconds")
 
-QUEUE_PEAK_BACKLOG = _peak_overlap("queue", "queued_at", "started_at", "backlog_seconds")
+_END_OF_WAIT = """(CASE WHEN started_at IS NOT NULL OR state IS NULL OR state = 'queued'
+                        THEN least(started_at, TIMESTAMPTZ '2024-02-01 00:00:00+00') END)"""
+
+QUEUE_PEAK_BACKLOG = _peak_overlap("queue", "queued_at", _END_OF_WAIT, "backlog_seconds")
 
 DATASET_OVERVIEW = f"""
     WITH made AS (SELECT DISTINCT dag_id, unnest(outlets) AS dataset FROM dag_tasks)
@@ -197,10 +202,13 @@ DATASET_OVERVIEW = f"""
 """
 
 DATASET_VERSION_FAULTS = """
-    SELECT update_id, dataset, updated_at, version,
-        lag(version IGNORE NULLS) OVER (PARTITION BY dataset ORDER BY updated_at, update_id) AS previous_version,
-        coalesce(['backwards', 'repeated', 'skipped'][sign(version - previous_version) + 2], 'unset') AS fault
-    FROM (SELECT DISTINCT * FROM dataset_updates) QUALIFY version IS NULL OR version != previous_version + 1
+    SELECT u.update_id, u.dataset, u.updated_at, u.version, max(e.version) AS highest_before,
+        CASE WHEN u.version IS NULL THEN 'unset' WHEN bool_or(e.version = u.version) THEN 'repeated'
+             WHEN u.version < highest_before THEN 'backwards' WHEN u.version > highest_before + 1 THEN 'skipped'
+        END AS fault
+    FROM dataset_updates u
+    LEFT JOIN dataset_updates e ON e.dataset = u.dataset AND (e.updated_at, e.update_id) < (u.updated_at, u.update_id)
+    GROUP BY u.update_id, u.dataset, u.updated_at, u.version HAVING fault IS NOT NULL
 """
 
 DATASET_LINEAGE = f"""
@@ -272,3 +280,33 @@ RUN_INPUT_VERSIONS = f"""
     QUALIFY row_number() OVER (PARTITION BY r.dag_id, execution_date, i.dataset
                                ORDER BY updated_at DESC, update_id DESC) = 1
 """
+
+MISSED_DATASET_REFRESHES = f"""
+    SELECT dag_id, update_id, due_at,
+        (SELECT min(execution_date) FROM task_attempts a
+         WHERE a.dag_id = d.dag_id AND run_type = 'dataset' AND execution_date >= due_at) AS next_run_at
+    FROM (SELECT *, lead(due_at) OVER (PARTITION BY dag_id ORDER BY refresh_no) AS until
+          FROM ({DATASET_TRIGGER_RUNS})) d
+    WHERE NOT EXISTS (FROM task_attempts a WHERE a.dag_id = d.dag_id AND run_type = 'dataset'
+                      AND execution_date >= due_at AND coalesce(execution_date < until, true))
+"""
+
+DATASET_UPDATE_PROVENANCE = f"""
+    WITH RECURSIVE updates AS (SELECT DISTINCT * FROM dataset_updates),
+    reads AS (SELECT update_id, u.dag_id, updated_at, coalesce(min(execution_date), updated_at) AS read_at
+              FROM updates u LEFT JOIN task_attempts a
+                  ON a.dag_id = u.dag_id AND state = 'success' AND ended_at = updated_at
+              GROUP BY update_id, u.dag_id, updated_at),
+    parents AS (SELECT r.update_id, first(p.update_id ORDER BY p.updated_at DESC, p.update_id DESC) AS parent
+                FROM reads r JOIN {_INPUTS} i USING (dag_id)
+                JOIN updates p ON p.dataset = i.dataset AND p.updated_at <= read_at AND p.updated_at < r.updated_at
+                GROUP BY r.update_id, i.dataset),
+    chains(update_id, source_id, source_at, links) AS (
+        SELECT update_id, update_id, updated_at, 0 FROM updates ANTI JOIN parents USING (update_id)
+        UNION
+        SELECT p.update_id, source_id, source_at, links + 1 FROM chains c JOIN parents p ON parent = c.update_id)
+    SELECT update_id, dataset, count(DISTINCT source_id) AS sources,
+        first(source_id ORDER BY source_at, source_id) AS oldest_source_id,
+        {seconds("min(source_at)", "updated_at")} AS data_age_seconds, max(links) AS depth
+    FROM updates JOIN chains USING (update_id) GROUP BY update_id, dataset, updated_at
+"""

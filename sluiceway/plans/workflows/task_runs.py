@@ -4,8 +4,6 @@ A run is the attempts that share a DAG and an execution date. A task run is thos
 a task, and its last attempt is the one with the highest try number.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +17,14 @@ ATTEMPT = [*TASK_RUN, "try_number"]
 _FINAL_STATES = "array('success', 'failed', 'upstream_failed', 'skipped')"
 
 
-def task_runs(attempts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def task_runs(attempts: DataFrame) -> DataFrame:
     """One row per task run. All facts are minima or maxima, so repeated log rows change nothing.
 
     ``final_state`` is the last attempt's state, or null if that one has not ended. It is aggregated
-    as a number, which lets Spark use a hash aggregate instead of sorting the log. ``keep`` names
-    columns that are the same for all attempts of a task run. Works on streams too.
+    as a number, which lets Spark use a hash aggregate instead of sorting the log.
     """
     return (
-        attempts.groupBy(*TASK_RUN, *keep)
+        attempts.groupBy(*TASK_RUN)
         .agg(
             F.expr(f"max_by(int(array_position({_FINAL_STATES}, state)), try_number) AS final_state"),
             F.max_by(seconds_between("started_at", "ended_at"), "try_number").alias("last_seconds"),

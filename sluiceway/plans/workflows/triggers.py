@@ -175,6 +175,27 @@ def dataset_pending_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending_inputs(*read_tables(spark, data_dir, "dags", "dataset_updates"))
 
 
+def missed_dataset_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the refreshes that were due but that no dataset-triggered run served, and when the DAG next ran.
+
+    A run serves a refresh if it comes at or after it, and before the DAG's next refresh is due.
+    """
+    attempts, dags, updates = read_tables(spark, data_dir, "task_attempts", "dags", "dataset_updates")
+    due = materialize(due_refreshes(dags, updates))
+    following = due.selectExpr("dag_id", "refresh_no - 1 AS refresh_no", "due_at AS next_due_at")
+    # With time running backwards, the next run is the latest one so far.
+    probes = due.selectExpr("*", "-unix_micros(due_at) AS countdown")
+    runs = attempts.where("run_type = 'dataset'").selectExpr(
+        "dag_id", "-unix_micros(execution_date) AS countdown", "execution_date AS next_run_at"
+    )
+    return (
+        latest_as_of(probes, runs, ["dag_id"], ["countdown"], "next_run_at")
+        .join(following, ["dag_id", "refresh_no"], "left")
+        .where("next_run_at IS NULL OR next_run_at >= next_due_at")
+        .select("dag_id", "update_id", "due_at", "next_run_at")
+    )
+
+
 def run_input_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which update of each input a dataset-triggered run saw, and how old it was by then."""
     attempts, dags, updates = read_tables(spark, data_dir, "task_attempts", "dags", "dataset_updates")

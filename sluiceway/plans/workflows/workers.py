@@ -1,11 +1,14 @@
 """How the work was spread over workers and queues."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.times import MICROS_PER_SECOND, seconds_between, utc_day
 from sluiceway.operators.joins import skewed_join
 from sluiceway.operators.ordered import running_total
+from sluiceway.plans.workflows.deadlines import DEFAULT_AS_OF
 from sluiceway.plans.workflows.task_runs import ATTEMPT, TASK
 from sluiceway.sources.warehouse import read_table, read_tables
 
@@ -67,8 +70,13 @@ def worker_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     return peak_overlap(spans, "worker", "started_at", "ended_at")
 
 
-def queue_peak_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how many tasks waited in each queue at once, and for how long any did: where workers are lacking."""
+def queue_peak_backlog(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Find how many tasks waited in each queue at once, and for how long any did: where workers are lacking.
+
+    A wait lasts until its attempt starts, and at most until ``as_of``. An attempt that is still queued has
+    waited all that time; one that ran but lacks its start time has an unknown wait and does not count.
+    """
     attempts = read_table(spark, data_dir, "task_attempts").where("queue IS NOT NULL")
-    waits = attempts.select(*ATTEMPT, "queue", "queued_at", "started_at").distinct()
-    return peak_overlap(waits, "queue", "queued_at", "started_at").withColumnRenamed("busy_seconds", "backlog_seconds")
+    known = attempts.where("started_at IS NOT NULL OR coalesce(state, 'queued') = 'queued'")
+    waits = known.select(*ATTEMPT, "queue", "queued_at", F.least("started_at", F.lit(as_of)).alias("until")).distinct()
+    return peak_overlap(waits, "queue", "queued_at", "until").withColumnRenamed("busy_seconds", "backlog_seconds")

@@ -5,18 +5,14 @@ from contextlib import nullcontext
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from sluiceway.functions.cells import as_text, null_if_missing, quoted
-from sluiceway.functions.numbers import type_label, whole_number
+from sluiceway.functions.cells import quoted
 from sluiceway.operators.ordered import number_rows
-from sluiceway.operators.profile import table_cells
 from sluiceway.operators.routing import route_by_value
-from sluiceway.operators.sizes import spread
-from sluiceway.sources.filesystem import FileSystem, require_path, require_replaceable
+from sluiceway.sources.filesystem import replacing, require_replaceable
 from sluiceway.workspace import cached, run_together
 
 # A quote is escaped by doubling it, so backslashes are plain text.
@@ -33,59 +29,10 @@ WRITE_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a CSV file or folder, mapping its fields to ``schema`` by position."""
+    """Read a CSV folder that this library wrote. Files from elsewhere are read by ``outside_files``."""
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
 
 
-def read_source_csv(reader: DataFrameReader | DataStreamReader, path: str, schema: StructType) -> DataFrame:
-    """Read CSV that another tool wrote, as a batch or a stream. A header that differs from the schema fails.
-
-    Integers may be written like ``3.0``, as data-frame tools do in a column with gaps.
-    """
-    integers = {field.name: field.dataType for field in schema if isinstance(field.dataType, IntegralType)}
-    as_read = [StructField(field.name, StringType()) if field.name in integers else field for field in schema]
-    rows = reader.schema(StructType(as_read)).options(**READ_OPTIONS, enforceSchema=False).csv(path)
-    values = {name: F.coalesce(F.col(quoted(name)).try_cast("bigint"), whole_number(name)) for name in integers}
-    return rows.withColumns({name: values[name].try_cast(target) for name, target in integers.items()})
-
-
-def read_source(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The columns of ``schema`` from an outside source: Parquet if its name ends so, and CSV otherwise."""
-    require_path(spark, path)
-    is_parquet = path.rstrip("/").endswith(".parquet")
-    return spread(spark.read.schema(schema).parquet(path) if is_parquet else read_source_csv(spark.read, path, schema))
-
-
-def read_csv_raw(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
-    """Read CSV files of one layout as text, with empty cells as empty text.
-
-    A missing path raises ``FileNotFoundError`` or, with ``missing_ok``, gives a table without rows or columns.
-    """
-    if missing_ok and not FileSystem(spark, path).exists(path):
-        return spark.range(0).select()
-    require_path(spark, path)
-    rows = spark.read.options(**READ_OPTIONS).csv(path)
-    return rows.select(*[as_text(name).alias(name) for name in rows.columns])
-
-
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files of one layout, making each column bigint, double or text by all of its values.
-
-    Missing cells become null and, unlike in Spark's own inference, do not turn a column into text.
-    Integers beyond 64 bits keep their column as text, so that no digit is lost.
-    """
-    raw = spread(read_csv_raw(spark, path))
-    cells = table_cells(raw, raw.columns).withColumn("cell", null_if_missing("cell")).dropna()
-    rank = """
-        CASE WHEN label = 'int' AND try_cast(cell AS BIGINT) IS NOT NULL THEN 0
-             WHEN label = 'float' THEN 1
-             ELSE 2
-        END"""
-    widest = cells.withColumn("label", type_label("cell")).groupBy("column_name").agg(F.expr(f"max({rank})"))
-    types = {name: ("bigint", "double", "string")[found] for name, found in widest.collect()}
-    return raw.select(*[null_if_missing(name).try_cast(types.get(name, "string")).alias(name) for name in raw.columns])
-
-
 def place_in_files() -> Column:
     """A value that orders freshly read rows by the name of their file, then by their place in it."""
     return F.expr("struct(_metadata.file_name AS file, monotonically_increasing_id() AS line)")
@@ -97,14 +44,11 @@ def read_csv_numbered(spark: SparkSession, path: str, schema: StructType | str,
     return number_rows(located, ["_in_files"], name).drop("_in_files")
 
 
-def _overwriting(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").options(**WRITE_OPTIONS)
-
-
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV folder at ``path``. The files of a sorted table are in order by name."""
+    """Replace the CSV folder at ``path``, unless the write fails. The files of a sorted table are in order by name."""
     require_replaceable(rows.sparkSession, path)
-    _overwriting(rows).csv(path)
+    with replacing(rows.sparkSession, path) as draft:
+        rows.write.options(**WRITE_OPTIONS).csv(draft)
 
 
 def write_csv_copies(rows: DataFrame, paths: Sequence[str]) -> None:
@@ -119,10 +63,13 @@ def write_csv_split(rows: DataFrame, column: str, outputs: Mapping[Any, str], ro
     The files keep the column, rows with other values go nowhere, and a value without rows gets a
     file with only the header. Whatever else lies in ``root`` is left alone.
     """
+    for output in outputs.values():
+        require_replaceable(rows.sparkSession, f"{root}/target={output}")
     written = Observation()
     counts = [F.count_if(F.col("target") == output).alias(output) for output in set(outputs.values())]
     routed = route_by_value(rows, F.col(quoted(column)), outputs, "target").observe(written, *counts)
-    _overwriting(routed).option("partitionOverwriteMode", "dynamic").partitionBy("target").csv(root)
+    # In this mode Spark writes elsewhere first, and touches the folders only once all tasks have succeeded.
+    routed.write.options(**WRITE_OPTIONS, partitionOverwriteMode="dynamic").partitionBy("target").csv(root, "overwrite")
     for output, count in written.get.items():
         if not count:
             write_csv(rows.limit(0), f"{root}/target={output}")

@@ -1,26 +1,43 @@
 """Upserts and deletes on plain Parquet folders."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from sluiceway.functions.times import MICROS_PER_DAY
 from sluiceway.operators.joins import skewed_join
+from sluiceway.operators.sizes import is_broadcast_by_spark
 from sluiceway.operators.transforms import append_by_name
+from sluiceway.sources.filesystem import FileSystem
 from sluiceway.sources.versions import VersionedDataset
 
 DELETED = "deleted"
 
+# Right for a few gigabytes. A larger table should be created with more, so that each bucket stays that small.
+BUCKETS = 4
+
+
+def key_bucket(column: str, buckets: int = BUCKETS) -> str:
+    """A partitioning by the hash of a key column."""
+    return f"pmod(xxhash64({column}), {buckets})"
+
+
+def key_day(column: str) -> str:
+    """A partitioning by the UTC day of a timestamp in the key."""
+    return f"unix_micros({column}) div {MICROS_PER_DAY}"
+
 
 class KeyedTable:
     """A table with one current row per key. Key columns are never null.
 
-    Each merge stores only its changes, as one version of a ``VersionedDataset``, so its cost follows
-    the size of the change rather than of the table, and readers see all of it or none. Reading takes
-    each key's newest row. Every ``fold_every`` merges the whole table is written out instead, which
-    bounds the number of versions that a reader has to combine.
+    Each merge stores only its changes, as one version of a ``VersionedDataset``, so readers see all of it
+    or none. Rows are split into parts by ``partition``, an integer SQL expression of key columns such as
+    ``key_day`` or ``key_bucket``; a stored table keeps the one it was created with. The manifest lists the versions
+    that make up each part. A look-up reads only the parts that its keys lie in, and a part that has
+    gathered ``fold_every`` versions is rewritten on its own. ``sub_folders`` are key columns to filter by.
     """
 
     def __init__(
@@ -29,13 +46,16 @@ class KeyedTable:
         root: str,
         schema: StructType | str,
         keys: Sequence[str],
-        partition_by: Sequence[str] = (),
+        partition: str,
+        sub_folders: Sequence[str] = (),
         fold_every: int = 16,
     ) -> None:
-        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        stored = StructType([*columns, StructField(DELETED, BooleanType())])
-        self._changes = VersionedDataset(spark, root, stored, partition_by=partition_by)
+        self._columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        stored = f"{self._columns.toDDL()}, {DELETED} BOOLEAN, carried BOOLEAN, part BIGINT"
+        self._changes = VersionedDataset(spark, root, stored, partition_by=["part", *sub_folders])
+        self._files = FileSystem(spark, root)
         self._keys = list(keys)
+        self._partition = self.details().get("partition", partition)
         self._fold_every = fold_every
 
     def last_merge(self) -> int | None:
@@ -53,16 +73,19 @@ class KeyedTable:
         If they have a ``deleted`` column, the keys for which it is true are removed. Merges are
         numbered in ascending order, and one whose number has already been reached does nothing.
         """
-        live = self._live_versions()
-        if live and number <= live[-1]:
+        if self.has_merged(number):
             return
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        if len(live) >= self._fold_every:
-            history = append_by_name([self._changes.read_versions(live), changes.withColumn("version", F.lit(number))])
-            self._changes.publish(self._newest(history, live[0]), number, combines=[number], **details)
-        else:
-            self._changes.publish(changes, number, combines=[*live, number], **details)
+        rows = self._with_part(changes).withColumn("version", F.lit(number))
+        parts = self._live_parts()
+        if due := {part: parts.pop(part) for part in list(parts) if len(parts[part]) >= self._fold_every}:
+            rows = self._newest(append_by_name([self._stored(due), rows]))
+            rows = rows.where(f"version = {number} OR NOT {DELETED}")
+        self._changes.write(rows.withColumn("carried", F.col("version") != number), number)
+        for folder in self._files.glob(f"{self._changes.folder(number)}/part=*"):
+            parts.setdefault(folder.rpartition("=")[2], []).append(number)
+        self._changes.complete(number, parts=parts, partition=self._partition, **details)
 
     def replace(self, outdated: DataFrame, current: DataFrame, number: int, **details: Any) -> None:
         """In one merge, store ``current`` and delete the keys of ``outdated`` that it does not hold."""
@@ -78,24 +101,55 @@ class KeyedTable:
         return {} if last is None else self._changes.details(last)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key columns match a row of ``matching``."""
-        live = self._live_versions()
-        stored = self._changes.read_versions(live)
-        current = self._newest(stored, live[0]) if len(live) > 1 else stored.where(f"NOT {DELETED}")
-        if matching is not None and live:
-            current = skewed_join(current, matching.distinct(), matching.columns, "left_semi", keys_like=stored)
-        return current.drop("version", DELETED)
+        """The current rows, or those that match a row of ``matching``, whose key columns must decide the part."""
+        if matching is None:
+            return self._visible(self._all_newest(self._live_parts()))
+        parts = self._parts_of(matching)
+        stored = self._stored(parts)
+        if parts:
+            stored = self._newest(skewed_join(stored, matching.distinct(), matching.columns, "left_semi"))
+        return self._visible(stored)
+
+    def read_parts_of(self, keys: DataFrame) -> DataFrame:
+        """All current rows of the parts that these keys lie in, for a caller who joins on them anyway."""
+        return self._visible(self._all_newest(self._parts_of(keys)))
 
     def changes(self, number: int) -> DataFrame:
-        """The rows that one merge stored, with their ``deleted`` flag; after a fold, that is all rows."""
-        return self._changes.read(number)
-
-    def _live_versions(self) -> list[int]:
-        return self.details().get("combines", [])
-
-    def _newest(self, stored: DataFrame, first: int) -> DataFrame:
-        """Only the keys of later versions are looked up, so small changes do not shuffle a large first version."""
-        later = stored.where(f"version > {first}").select(*self._keys, "version").alias("later")
+        """The rows that one merge changed, with their ``deleted`` flag."""
+        return self._changes.read(number).where("NOT carried").select(*self._columns.names, DELETED)
+
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        """Equal keys hash alike only if they have the table's types."""
+        keys = {key: F.col(key).cast(self._columns[key].dataType) for key in self._keys if key in rows.columns}
+        return rows.withColumns(keys).withColumn("part", F.expr(f"bigint({self._partition})"))
+
+    def _live_parts(self) -> dict[str, list[int]]:
+        return self.details().get("parts", {})
+
+    def _parts_of(self, keys: DataFrame) -> dict[str, list[int]]:
+        parts = self._live_parts()
+        touched = self._with_part(keys).selectExpr("collect_set(string(part))").first()[0] if parts else []
+        return {part: parts[part] for part in touched if part in parts}
+
+    def _visible(self, newest: DataFrame) -> DataFrame:
+        return newest.where(f"NOT {DELETED}").select(*self._columns.names)
+
+    def _stored(self, parts: Mapping[str, Sequence[int]]) -> DataFrame:
+        folder = self._changes.folder
+        return self._changes.read_folders([f"{folder(each)}/part={part}" for part in parts for each in parts[part]])
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        newest = F.max("version").over(Window.partitionBy(*self._keys))
+        return stored.withColumn("_newest", newest).where("version = _newest").drop("_newest")
+
+    def _all_newest(self, parts: Mapping[str, Sequence[int]]) -> DataFrame:
+        """While the changes since each part's first version are small, the table is read without a shuffle."""
+        stored = self._stored(parts)
+        if all(len(versions) == 1 for versions in parts.values()):
+            return stored
+        later = self._stored({part: versions[1:] for part, versions in parts.items()}).select(*self._keys, "version")
+        if not is_broadcast_by_spark(later):
+            return self._newest(stored)
         same_key = " AND ".join(f"stored.{key} = later.{key}" for key in self._keys)
         superseded = F.expr(f"{same_key} AND stored.version < later.version")
-        return stored.where(f"NOT {DELETED}").alias("stored").join(later, superseded, "left_anti")
+        return stored.alias("stored").join(later.alias("later"), superseded, "left_anti")

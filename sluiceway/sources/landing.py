@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.operators.sizes import spread
-from sluiceway.sources.filesystem import require_path
 from sluiceway.sources.warehouse import read_table
 
 
@@ -12,9 +11,3 @@ def landed_files(spark: SparkSession, data_dir: str, file_format: str, dataset:
     files = read_table(spark, data_dir, "landed_files")
     files = files.where(files.file_format == file_format)
     return spread(files if dataset is None else files.where(files.dataset == dataset))
-
-
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` and ``content`` of a text file, or of each one in a folder. Meant for many modest files."""
-    require_path(spark, path)
-    return spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path AS path", "value AS content")

@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from sluiceway.functions.cells import quoted
 from sluiceway.functions.literals import small_table
 from sluiceway.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
-from sluiceway.sources.filesystem import FileSystem
+from sluiceway.sources.filesystem import FileSystem, replacing
 
 _MANIFEST = "_manifest.json"
 
@@ -65,12 +65,23 @@ class VersionedDataset:
         """Write a version, by default the one after the newest, replacing whatever it holds."""
         if version is None:
             version = (self.latest() or 0) + 1
-        options = WRITE_OPTIONS if self._format == "csv" else {}
-        writer = rows.select(*map(quoted, self.schema.names)).write.options(**options, partitionOverwriteMode="static")
-        writer.save(self.folder(version), self._format, "overwrite", self._partition_by or None)
-        self._files.create_json(f"{self.folder(version)}/{_MANIFEST}", details)
+        if self.is_complete(version):
+            with replacing(self.spark, self.folder(version)) as draft:
+                self._write(rows, draft)
+                self._files.create_json(f"{draft}/{_MANIFEST}", details)
+        else:
+            self.write(rows, version)
+            self.complete(version, **details)
         return version
 
+    def write(self, rows: DataFrame, version: int) -> None:
+        """The first half of publishing: write the files of a version that is not complete."""
+        self._write(rows, self.folder(version))
+
+    def complete(self, version: int, **details: Any) -> None:
+        """The second half: show a written version to readers."""
+        self._files.create_json(f"{self.folder(version)}/{_MANIFEST}", details)
+
     def resolve(self, version: int | None = None) -> int:
         """The version that a request gets: the one it names, or else the newest complete one."""
         if version is None:
@@ -88,17 +99,26 @@ class VersionedDataset:
 
     def read_newest_or_empty(self) -> DataFrame:
         """The rows of the newest complete version, or none if nothing has been published."""
-        return self.read_versions(self.versions()[-1:]).drop("version")
+        newest = self.latest()
+        return self.read_versions([] if newest is None else [newest]).drop("version")
 
     def read_versions(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows of several complete versions, by default all, with a ``version`` column."""
         chosen = self.versions() if versions is None else map(self.resolve, versions)
-        folders = [self.folder(version) for version in chosen]
+        return self.read_folders([self.folder(version) for version in chosen])
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows in some folders of versions, or of partitions within them, with a ``version`` column."""
         schema = StructType([StructField("version", IntegerType()), *self.schema])
         if not folders:
             return small_table(self.spark, [], schema.toDDL()).limit(0)
         reader = self.spark.read.options(basePath=self.root, **(READ_OPTIONS if self._format == "csv" else {}))
         return reader.load(folders, self._format, schema).select(*map(quoted, schema.names))
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        options = WRITE_OPTIONS if self._format == "csv" else {}
+        writer = rows.select(*map(quoted, self.schema.names)).write.options(**options, partitionOverwriteMode="static")
+        writer.save(folder, self._format, "overwrite", self._partition_by or None)
+
     def _numbers(self, pattern: str) -> list[int]:
         return sorted(int(path.rpartition("/version=")[2].partition("/")[0]) for path in self._files.glob(pattern))

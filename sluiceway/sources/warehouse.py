@@ -17,7 +17,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from sluiceway.sources.filesystem import require_replaceable
+from sluiceway.sources.filesystem import replacing, require_replaceable
 
 _TEXT, _INT, _LONG, _TIME, _FLAG = StringType(), IntegerType(), LongType(), TimestampType(), BooleanType()
 _TEXTS = ArrayType(_TEXT)
@@ -107,9 +107,10 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``rows`` and return it as stored."""
+    """Replace the Parquet table at ``path`` with ``rows``, unless the write fails, and return it as stored."""
     require_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").parquet(path)
+    with replacing(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

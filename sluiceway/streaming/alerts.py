@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluiceway.plans.workflows.failures import alerts_for
 from sluiceway.plans.workflows.task_runs import ATTEMPT
 from sluiceway.sources.versions import VersionedDataset
-from sluiceway.streaming.queries import first_arrivals, start_batches, within_horizon
+from sluiceway.streaming.queries import first_arrivals, start_batches
 
 _ALERT_COLUMNS = """
     dag_id STRING, execution_date TIMESTAMP, task_id STRING, try_number INT,
@@ -24,16 +24,14 @@ class LiveFailureAlerts:
         self._root = root
         self._alerts = VersionedDataset(spark, f"{root}/alerts", _ALERT_COLUMNS)
 
-    def start(
-        self, attempts: DataFrame, dags: DataFrame, poll_seconds: float | None = None, horizon: str | None = None
-    ) -> StreamingQuery:
+    def start(self, attempts: DataFrame, dags: DataFrame, poll_seconds: float | None = None) -> StreamingQuery:
         """Start or resume following a stream of attempts."""
 
         def append(failures: DataFrame, number: int) -> None:
             if not self._alerts.is_complete(number):
                 self._alerts.publish(alerts_for(failures, dags), number)
 
-        failed = within_horizon(attempts, "execution_date", horizon).where("state = 'failed'")
+        failed = attempts.where("state = 'failed'")
         return start_batches(first_arrivals(failed.select(*ATTEMPT)), "update", append, self._root, poll_seconds)
 
     def read(self) -> DataFrame:

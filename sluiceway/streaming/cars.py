@@ -10,7 +10,7 @@ from sluiceway.functions.cells import is_complete
 from sluiceway.functions.choices import choose
 from sluiceway.operators.constraints import check_rows
 from sluiceway.plans.cars.layout import CAR_TABLE, TABLE_OF_CONDITION
-from sluiceway.sources.keyed_table import KeyedTable
+from sluiceway.sources.keyed_table import BUCKETS, KeyedTable, key_bucket
 from sluiceway.sources.versions import VersionedDataset
 from sluiceway.sources.warehouse import CAR_COLUMNS
 from sluiceway.streaming.queries import start_batches
@@ -30,11 +30,11 @@ class LiveCarTables:
     table and enters the new one in a single atomic merge. The order of arrival does not matter.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS) -> None:
         self._root = root
         columns = f"batch_no INT, row_id BIGINT, {CAR_TABLE.schema.toDDL()}"
-        keys = ["target", "registration"]
-        self._tables = KeyedTable(spark, f"{root}/tables", f"target STRING, {columns}", keys, partition_by=["target"])
+        keys, bucket = ["target", "registration"], key_bucket("registration", buckets)
+        self._tables = KeyedTable(spark, f"{root}/tables", f"target STRING, {columns}", keys, bucket, ["target"])
         self._quarantine = VersionedDataset(spark, f"{root}/quarantine", f"{columns}, {_VERDICT_COLUMNS}")
 
     def start(self, listings: DataFrame, poll_seconds: float | None = None) -> StreamingQuery:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sluiceway.operators.joins import HotKeys
 from sluiceway.plans.workflows.deadlines import with_deadlines
 from sluiceway.plans.workflows.task_runs import TASK_RUN
-from sluiceway.sources.keyed_table import KeyedTable
-from sluiceway.streaming.queries import start_batches, within_horizon
+from sluiceway.sources.keyed_table import KeyedTable, key_day
+from sluiceway.streaming.queries import start_batches
 
 _COLUMNS = """
     status STRING, dag_id STRING, execution_date TIMESTAMP, task_id STRING, deadline TIMESTAMP, succeeded_at TIMESTAMP
@@ -28,18 +29,14 @@ class LiveSlaMisses:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._root = root
-        self._table = KeyedTable(spark, f"{root}/misses", _COLUMNS, ["status", *TASK_RUN], partition_by=["status"])
+        keys = ["status", *TASK_RUN]
+        self._table = KeyedTable(spark, f"{root}/misses", _COLUMNS, keys, key_day("execution_date"), ["status"])
 
     def start(
-        self,
-        attempts: DataFrame,
-        dags: DataFrame,
-        dag_tasks: DataFrame,
-        poll_seconds: float | None = None,
-        horizon: str | None = None,
+        self, attempts: DataFrame, dags: DataFrame, dag_tasks: DataFrame, poll_seconds: float | None = None
     ) -> StreamingQuery:
         """Start or resume following a stream of attempts."""
-        changed = within_horizon(attempts, "execution_date", horizon).groupBy(*TASK_RUN).agg(
+        changed = attempts.groupBy(*TASK_RUN).agg(
             F.expr("min(if(state = 'success', ended_at, NULL)) AS succeeded_at"),
             F.expr("max_by(state <=> 'skipped', try_number) AS skipped"),
             F.expr("max(unix_micros(logged_at)) AS logged_micros"),
@@ -53,16 +50,15 @@ class LiveSlaMisses:
 
     def _apply(self, dags: DataFrame, dag_tasks: DataFrame, changed: DataFrame, number: int) -> None:
         """Reassess the task runs that changed, and the pending ones whose deadline the clock has passed."""
-        oldest_run, latest_logged = changed.selectExpr("min(unix_micros(execution_date))", "max(logged_micros)").first()
+        [latest_logged] = changed.selectExpr("max(logged_micros)").first()
         clock = max(latest_logged, self._table.details().get("clock", latest_logged))
         now = f"timestamp_micros({clock})"
 
         due = self._table.read().where(f"status = 'pending' AND deadline < {now}")
         overdue = due.join(changed, TASK_RUN, "left_anti")
-        stored = self._table.read(matching=changed.select(*TASK_RUN))
-        outdated = stored.where(f"execution_date >= timestamp_micros({oldest_run})").unionByName(overdue)
+        outdated = self._table.read(matching=changed.select(*TASK_RUN)).unionByName(overdue)
 
-        not_exempt = with_deadlines(changed.where("NOT skipped"), dags, dag_tasks)
+        not_exempt = with_deadlines(changed.where("NOT skipped"), dags, dag_tasks, HotKeys(changed, ["dag_id"]))
         not_timely = not_exempt.where("succeeded_at IS NULL OR succeeded_at > deadline")
         status = f"if(coalesce(succeeded_at, {now}) > deadline, 'missed', 'pending') AS status"
         current = not_timely.select(*_FACTS).union(overdue.select(*_FACTS)).selectExpr("*", status)

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from sluiceway.functions.times import utc_hour_start
 from sluiceway.plans.access.audit import audit_events
 from sluiceway.plans.access.roles import NEEDS_PERMISSION
-from sluiceway.sources.keyed_table import KeyedTable
-from sluiceway.streaming.queries import first_arrivals, start_batches, within_horizon
+from sluiceway.sources.keyed_table import KeyedTable, key_day
+from sluiceway.streaming.queries import first_arrivals, start_batches
 
 _HOUR = ["user_id", "hour_start"]
 
@@ -21,18 +21,13 @@ class LiveDenials:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._root = root
         columns = "user_id BIGINT, hour_start TIMESTAMP, checked BIGINT, denied BIGINT"
-        self._table = KeyedTable(spark, f"{root}/hourly_counts", columns, _HOUR)
+        self._table = KeyedTable(spark, f"{root}/hourly_counts", columns, _HOUR, key_day("hour_start"))
 
     def start(
-        self,
-        events: DataFrame,
-        accounts: DataFrame,
-        grants: DataFrame,
-        poll_seconds: float | None = None,
-        horizon: str | None = None,
+        self, events: DataFrame, accounts: DataFrame, grants: DataFrame, poll_seconds: float | None = None
     ) -> StreamingQuery:
         """Start or resume following a stream of events."""
-        checked = within_horizon(events, "ts", horizon).where(NEEDS_PERMISSION).where("user_id IS NOT NULL")
+        checked = events.where(NEEDS_PERMISSION).where("user_id IS NOT NULL")
         unseen = first_arrivals(checked)
         return start_batches(unseen, "update", partial(self._add, accounts, grants), self._root, poll_seconds)
 
@@ -41,10 +36,9 @@ class LiveDenials:
         return self._table.read().where("denied > 0")
 
     def _add(self, accounts: DataFrame, grants: DataFrame, events: DataFrame, number: int) -> None:
-        """Add a batch to the stored counts. Hours before its earliest one are not even read."""
+        """Add a batch to the stored counts. Only the days that it has events of are read."""
         events = events.select("user_id", "action", "resource", utc_hour_start("ts").alias("hour_start"))
-        [earliest] = events.selectExpr("min(unix_micros(hour_start))").first()
-        stored = self._table.read(matching=events.select(*_HOUR)).where(f"hour_start >= timestamp_micros({earliest})")
+        stored = self._table.read(matching=events.select(*_HOUR))
         counts = (
             audit_events(events, accounts, grants)
             .selectExpr(*_HOUR, "1L AS checked", "bigint(NOT allowed) AS denied")

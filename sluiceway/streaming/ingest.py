@@ -1,31 +1,52 @@
 """Watch a folder for CSV files, and clean and publish their rows as they arrive."""
 
+import re
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sluiceway.operators.transforms import drop_incomplete
-from sluiceway.sources.csv_files import read_source_csv
+from sluiceway.functions.cells import quoted
+from sluiceway.sources.csv_records import read_csv_records
 from sluiceway.sources.filesystem import PATIENCE_SECONDS, POLL_SECONDS
+from sluiceway.sources.outside_files import (
+    IS_MALFORMED,
+    QUARANTINE_COLUMNS,
+    judge_records,
+    refuse_wrong_header,
+    wrong_header_file,
+)
+from sluiceway.sources.versions import VersionedDataset
 from sluiceway.streaming.queries import start_query
 
+# A longer backlog takes several micro-batches.
+_FILES_PER_BATCH = 10_000
+
+_LISTING_COLUMNS = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 class FileIngest:
-    """Appends the clean rows of each new headed CSV file in ``inbox`` to a Parquet folder, exactly once."""
+    """Appends the clean rows of each new headed CSV file in ``inbox`` to a Parquet folder, exactly once.
+
+    The stream only lists the files, so that a large one can be read by many tasks. Each micro-batch is one
+    version with a folder per outcome, in which its clean rows and its malformed records appear together.
+    A file with a wrong header stops the job before anything of its micro-batch is published.
+    """
 
     def __init__(self, spark: SparkSession, inbox: str, schema: StructType, root: str) -> None:
         self._spark = spark
         self._inbox = inbox
         self._schema = schema
         self._root = root
+        columns = f"{schema.toDDL()}, file STRING, record_no BIGINT, record STRING, outcome STRING"
+        self._published = VersionedDataset(spark, f"{root}/published", columns, partition_by=["outcome"])
 
     def start(self, poll_seconds: float | None = None) -> StreamingQuery:
         """Start or resume the ingest."""
-        arrivals = read_source_csv(self._spark.readStream, self._inbox, self._schema)
-        writer = drop_incomplete(arrivals).writeStream.format("parquet").option("path", f"{self._root}/published")
-        return start_query(writer, self._root, poll_seconds)
+        reader = self._spark.readStream.option("maxFilesPerTrigger", _FILES_PER_BATCH)
+        arrivals = reader.load(self._inbox, "binaryFile", _LISTING_COLUMNS).select("path")
+        return start_query(arrivals.writeStream.foreachBatch(self._ingest), self._root, poll_seconds)
 
     def watch(self, poll_seconds: float = POLL_SECONDS, patience_seconds: float = PATIENCE_SECONDS) -> None:
         """Ingest until no file has come for ``patience_seconds``; raise ``TimeoutError`` if none came at all."""
@@ -47,4 +68,18 @@ class FileIngest:
 
     def read(self) -> DataFrame:
         """Everything published so far."""
-        return self._spark.read.schema(self._schema).parquet(f"{self._root}/published")
+        return self._published.read_versions().where("outcome = 'clean'").select(*map(quoted, self._schema.names))
+
+    def quarantined(self) -> DataFrame:
+        """The malformed records so far, each whole and with its file, number and reason."""
+        return self._published.read_versions().where(IS_MALFORMED).selectExpr(*QUARANTINE_COLUMNS)
+
+    def _ingest(self, files: DataFrame, number: int) -> None:
+        # Spark takes every path for a pattern, so the characters of patterns are escaped.
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in files.collect()]
+        if paths and not self._published.is_complete(number):
+            headers = Observation()
+            judged = judge_records(read_csv_records(self._spark, paths), self._schema).where("outcome != 'incomplete'")
+            self._published.write(judged.observe(headers, wrong_header_file().alias("wrong")), number)
+            refuse_wrong_header(headers.get["wrong"], self._schema)
+            self._published.complete(number)

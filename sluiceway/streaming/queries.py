@@ -48,14 +48,6 @@ def catch_up(query: StreamingQuery) -> None:
     query.processAllAvailable()
 
 
-def within_horizon(stream: DataFrame, event_time: str, horizon: str | None) -> DataFrame:
-    """Let Spark forget state that is older than ``horizon``, such as "7 days", and drop rows that late.
-
-    Without a horizon no row is too late, and the state grows with the number of keys.
-    """
-    return stream if horizon is None else stream.withWatermark(event_time, horizon)
-
-
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the micro-batch in which it first appears. For a query in update mode.
 

@@ -2,6 +2,9 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import groupby
+from math import inf
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,19 +12,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluiceway.operators.transforms import drop_incomplete
 from sluiceway.plans.sales.joining import JOINED_COLUMNS, join_purchases
+from sluiceway.sources.filesystem import FileSystem
 from sluiceway.sources.update_log import UpdateLog
 from sluiceway.sources.versions import VersionedDataset
 from sluiceway.sources.warehouse import CUSTOMER_COLUMNS, PURCHASE_COLUMNS, joint_deliveries, read_tables
-from sluiceway.streaming.queries import catch_up, start_batches
+from sluiceway.streaming.queries import catch_up, start_query
 from sluiceway.workspace import new_folder, run_together
 
 
 class AllInputsRefresh:
     """Follows an update log and publishes ``compute(versions)`` whenever every input is newer than last time.
 
-    The newest announced version of each input is streaming state, so an update that waits for the
-    others outlives a restart. Each output records the versions it used, and an announcement that is
-    replayed is no newer than those.
+    Announcements are gone through in the order in which they were made, so the refreshes do not depend on how
+    many of them a micro-batch holds. Updates that wait for the others are stored after each micro-batch and
+    outlive a restart. Each output records the versions it used, and a replayed announcement is no newer.
     """
 
     def __init__(
@@ -36,19 +40,28 @@ class AllInputsRefresh:
 
     def start(self, updates: UpdateLog, root: str, poll_seconds: float | None = None) -> StreamingQuery:
         """Start or resume following the log."""
-        versions = [F.max(F.when(F.col("dataset") == name, F.col("version"))) for name in self._inputs]
-        newest = updates.stream().agg(F.array(*versions).alias("versions"))
-        return start_batches(newest, "complete", self._refresh_if_due, root, poll_seconds)
+        relevant = updates.stream().where(F.col("dataset").isin(self._inputs) & F.col("version").isNotNull())
+        writer = relevant.writeStream.foreachBatch(lambda batch, number: self._go_through(batch, number, root))
+        return start_query(writer, root, poll_seconds)
 
     def versions_used(self) -> dict[str, int]:
         """The version of each input behind the current output; empty before the first refresh."""
         last = self._output.latest()
         return {} if last is None else self._output.details(last)["inputs"]
 
-    def _refresh_if_due(self, newest: DataFrame, _: int) -> None:
-        announced, used = dict(zip(self._inputs, newest.first().versions)), self.versions_used()
-        if all(version is not None and version != used.get(name) for name, version in announced.items()):
-            self._output.publish(self._compute(announced), inputs=announced)
+    def _go_through(self, announcements: DataFrame, number: int, root: str) -> None:
+        files = FileSystem(self._output.spark, root)
+        before, after = (f"{root}/pending/{batch}.json" for batch in (number - 1, number))
+        if files.exists(after):
+            return
+        newest, used = files.read_json(before) if number else {}, self.versions_used()
+        made = announcements.selectExpr("unix_micros(updated_at)", "dataset", "version").collect()
+        for _, together in groupby(sorted(made), itemgetter(0)):
+            newest |= {name: max(version, newest.get(name, version)) for _, name, version in together}
+            if all(newest.get(name, -inf) > used.get(name, -inf) for name in self._inputs):
+                used = {name: newest[name] for name in self._inputs}
+                self._output.publish(self._compute(used), inputs=used)
+        files.create_json(after, {name: version for name, version in newest.items() if version > used.get(name, -inf)})
 
 
 class LiveJoin:
@@ -88,14 +101,14 @@ class LiveJoin:
 
 
 def stream_refresh_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the deliveries in order, let the consumer react after each, and return its last output."""
+    """Publish the deliveries in order while the consumer follows at its own pace, and return its last output."""
     live = LiveJoin(spark, new_folder(spark, "live_join"))
     customers, purchases = read_tables(spark, data_dir, "customer_info", "product_purchases")
     consumer = live.start(poll_seconds=0.05)
     try:
         for batch_no, delivered in joint_deliveries({live.customers: customers, live.purchases: purchases}):
             live.publish(batch_no, delivered)
-            catch_up(consumer)
+        catch_up(consumer)
     finally:
         consumer.stop()
     return live.joined.read_newest_or_empty()

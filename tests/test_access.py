@@ -64,6 +64,24 @@ def test_mining_recovers_teams_although_no_member_uses_everything(spark):
     }
 
 
+@pytest.mark.parametrize("shared, own", [(0, 16), (16, 20)])
+def test_teams_with_many_permissions_get_a_role_each_and_loners_are_reported(spark, shared, own):
+    def rights(team):
+        return {("read", f"common{n}") for n in range(shared)} | {("delete", f"{team}{n}") for n in range(own)}
+
+    teams = dict(enumerate("a" * 30 + "b" * 29 + "c" * 3))
+    usage = [(user_id, *right) for user_id, team in teams.items() for right in rights(team)] + [(99, "edit", "own")]
+    roles, members = mine_roles(table(spark, usage, "user_id BIGINT, action STRING, resource STRING"))
+
+    granted = defaultdict(set)
+    for role in roles.collect():
+        granted[role.role_name].add((role.action, role.resource))
+    assert len(granted) == 3
+    assert {user_id: granted.get(role) for user_id, role in members.collect()} == {99: None} | {
+        user_id: rights(team) for user_id, team in teams.items()
+    }
+
+
 def test_proposed_roles_are_few_and_hold_only_what_was_used_and_allowed(spark, sample):
     roles = role_mining(spark, sample).collect()
     used = duck_rows(sample, f"SELECT user_id, action, resource FROM ({sql.ACCESS_AUDIT}) WHERE decision = 'allowed'")

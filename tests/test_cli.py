@@ -40,6 +40,7 @@ def test_run_passes_the_as_of_time_and_saves_the_result(run, spark, tmp_path):
 
 def test_publish_count_and_join(run):
     assert "|Ada|" in run("publish customers @/customers.csv @/clean --updates @/updates --mirror @/copy")
+    assert "|1|published|1|1|Tea|" in run("publish-with-ledger purchases @/inbox @/accounted")
     assert "|Norland|1|1|" in run("count-countries @/copy @/report")
     assert "|Ada|mail|Norland|Tea|1.5|3|4.5|" in run("join @/customers.csv @/inbox @/out")
 
@@ -55,11 +56,13 @@ def test_versions_are_published_read_and_joined(run):
 def test_cars_go_to_files_tables_or_either(run, spark):
     assert "|used_cars|good|" in run("cars-to-files @/cars.csv @/files")
     assert "|used_car|good|" in run(f"cars-to-tables @/cars.csv @/work --jdbc-url {JdbcDatabase.embedded(spark).url}")
+    assert "[price:not_a_number]" in run("load-cars @/cars.csv used Used @/refusals --database bulk --skip-faults")
     assert "|3|Used|table|1|1|" in run("deliver-cars @/cars.csv @/either 3 --database command_line --branch table")
 
 
 def test_profile_and_watch(run):
     assert "|4|price|float|1|1.5|" in run("profile @/inbox")
+    assert "|1|3|product_name|Tea|false|" in run("grid @/inbox --output @/grid")
     assert "|Tea|" in run("watch purchases @/inbox @/ingest --poll-seconds 0.1 --patience-seconds 0.3")
 
 
@@ -70,6 +73,7 @@ def test_profile_and_watch(run):
         ("run login_counts @/absent", "nofileorfolder"),
         ("publish customers @/customers.csv @/customers.csv", "holdsthesource"),
         ("publish customers @/customers.csv @/inbox", "nottheoutputofanearlierrun"),
+        ("publish customers @/inbox @/clean", "headerof"),
         ("read-version customers @/none", "nocompleteversion"),
         ("publish-version cars @/absent.csv @/local --updates @/updates --patience-seconds 0", "didnotappear"),
         ("cars-to-tables @/cars.csv @/work --database refusing --strict", "Notablewaschanged"),

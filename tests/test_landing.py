@@ -1,11 +1,9 @@
 """What the jobs on landed files refuse, report and load."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from sluiceway.plans.cars.layout import CAR_TABLE
 from sluiceway.plans.landing.bulk_load import copy_where
-from sluiceway.plans.landing.file_profiles import profile_csv_path, profile_csv_table
 from sluiceway.plans.landing.scans import csv_scan_typed
 from sluiceway.plans.landing.validation import csv_file_validation
 from sluiceway.sources.databases import CatalogDatabase
@@ -60,19 +58,3 @@ def test_a_bulk_load_takes_each_file_whole_or_not_at_all(spark, tmp_path):
         loaded = database.read("cars").select("registration", "color", "mileage")
         assert rows_of(loaded) == [("kept", "NA", None)] * copies
     assert rows_of(refused) == [(1, 1, 2, "price: not_a_number"), (2, 1, 2, "field_count")]
-
-
-def test_files_on_disk_are_profiled_one_by_one_or_as_one_table(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("unit.cost,note\n1,\n1.0,NA\n1\n")
-    (tmp_path / "b.csv").write_text("unit.cost,note\nx,5\n")
-    assert rows_of(profile_csv_path(spark, f"{tmp_path}/a.csv").drop("path")) == [
-        (1, "unit.cost", "int", 2, "1, 1.0"),
-        (2, "note", "str", 1, "NA"),
-    ]
-    assert profile_csv_path(spark, str(tmp_path)).select("path").distinct().count() == 2
-    assert profile_csv_table(spark, str(tmp_path)).collect() == [
-        (1, "unit.cost", "int", 0, 3, "1, 1.0, x", False),
-        (2, "note", "str", 2, 2, "5, NA", False),
-    ]
-    with pytest.raises(FileNotFoundError, match="c.csv"):
-        profile_csv_path(spark, f"{tmp_path}/c.csv")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.operators.as_of import count_as_of, latest_as_of
 from sluiceway.operators.joins import inner_join, skewed_join
-from sluiceway.operators.ordered import carry_forward, number_rows, running_total
+from sluiceway.operators.ordered import carry_forward, earlier_maximum, number_rows, running_total
 from sluiceway.operators.sizes import spread
 from tests.support import AS_IF_HUGE, plan_of, rows_of, settings, table
 
@@ -51,6 +51,12 @@ def test_running_totals_cross_blocks(events):
     assert largest_share(totals) < 0.2
 
 
+def test_earlier_maxima_cross_blocks(events):
+    frame = f"{IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    greatest = earlier_maximum(events, ["key"], ["time", "id"], "mark", "greatest")
+    assert rows_of(greatest) == rows_of(events.withColumn("greatest", F.expr(f"max(mark) OVER ({frame})")))
+
+
 @pytest.mark.parametrize("own_row", [True, False])
 def test_values_are_carried_over_blocks_that_have_none(events, own_row):
     carried = carry_forward(events, ["key"], ["time", "id"], "mark", "last", own_row=own_row)

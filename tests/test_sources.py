@@ -1,21 +1,21 @@
 """CSV files, versioned datasets, keyed tables, the update log and the shared folder."""
 
 import threading
+from functools import partial
 from itertools import product
+from pathlib import Path
 from random import Random
 from unittest.mock import Mock
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
 from sluiceway.sources import csv_files
 from sluiceway.sources.filesystem import require_apart, wait_for_path
-from sluiceway.sources.keyed_table import KeyedTable
+from sluiceway.sources.keyed_table import KeyedTable, key_bucket
 from sluiceway.sources.update_log import UpdateLog
 from sluiceway.sources.versions import VersionedDataset, VersionNotFoundError
-from sluiceway.sources.warehouse import PURCHASE_COLUMNS
-from sluiceway.workspace import materialize, run_together, shared_folder
+from sluiceway.sources.warehouse import save_table
+from sluiceway.workspace import materialize, release, run_together, shared_folder
 from tests.support import csv_lines, rows_of, table
 
 
@@ -27,36 +27,20 @@ def test_any_text_survives_a_csv_write_and_read(spark, tmp_path):
     assert sorted(line[0] for line in csv_lines(tmp_path / "out", ["a", "place", "b"])) == sorted(texts)
 
 
-def test_a_source_csv_may_have_crlf_markers_and_fractional_looking_integers(spark, tmp_path):
-    source = tmp_path / "purchases.csv"
-    source.write_bytes(b'id,customer_id,product_name,price,quantity\r\n1,2.0,"Tea, green",3.5,4\r\n2,NA,,n/a,2.5\r\n')
-    rows = csv_files.read_source(spark, str(source), PURCHASE_COLUMNS)
-    assert rows_of(rows) == [(1, 2, "Tea, green", 3.5, 4), (2, None, None, None, None)]
-
-
-def test_a_source_csv_with_moved_columns_is_refused(spark, tmp_path):
-    source = tmp_path / "purchases.csv"
-    source.write_text("customer_id,id,product_name,price,quantity\n1,2,Tea,3.5,4\n")
-    with pytest.raises((Py4JJavaError, PySparkException), match="purchases.csv"):
-        csv_files.read_source(spark, str(source), PURCHASE_COLUMNS).collect()
-
-
-def test_a_raw_read_pads_short_records_and_cuts_long_ones(spark, tmp_path):
-    (tmp_path / "any.csv").write_text("a.b,c\n007,NA\n x \n1,2,3\n")
-    assert rows_of(csv_files.read_csv_raw(spark, f"{tmp_path}/any.csv")) == [(" x ", ""), ("007", "NA"), ("1", "2")]
-
-
-def test_a_missing_path_is_an_error_unless_allowed(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="absent"):
-        csv_files.read_csv_raw(spark, f"{tmp_path}/absent")
-    assert csv_files.read_csv_raw(spark, f"{tmp_path}/absent", missing_ok=True).isEmpty()
-
-
-def test_types_are_inferred_from_all_values_that_are_not_missing(spark, tmp_path):
-    (tmp_path / "any.csv").write_text(f"n,x,ip,big,none\n1,2,10.0.0.1,1,\nNA,-inf,5,{2**64},null\n")
-    rows = csv_files.read_csv_inferred(spark, f"{tmp_path}/any.csv")
-    assert [kind for _, kind in rows.dtypes] == ["bigint", "double", "string", "string", "string"]
-    assert rows_of(rows) == [(1, 2.0, "10.0.0.1", "1", None), (None, float("-inf"), "5", str(2**64), None)]
+@pytest.mark.parametrize("kind", ["csv", "parquet", "version"])
+def test_a_failed_write_leaves_the_last_output_readable(spark, tmp_path, kind):
+    path, dataset = f"{tmp_path}/out", VersionedDataset(spark, f"{tmp_path}/out", "id BIGINT")
+    write, read = {
+        "csv": (partial(csv_files.write_csv, path=path), partial(csv_files.read_csv, spark, path, "id BIGINT")),
+        "parquet": (partial(save_table, path=path), partial(spark.read.parquet, path)),
+        "version": (partial(dataset.publish, version=1), dataset.read),
+    }[kind]
+    write(spark.range(2))
+    with pytest.raises(Exception, match="on purpose"):
+        write(spark.range(5).selectExpr("if(id < 4, id, raise_error('on purpose')) AS id"))
+    assert rows_of(read()) == [(0,), (1,)]
+    write(read().where("id = 1"))
+    assert rows_of(read()) == [(1,)]
 
 
 def test_copies_replace_every_destination(spark, tmp_path):
@@ -88,6 +72,10 @@ def test_a_split_replaces_only_its_own_outputs(spark, tmp_path):
     assert csv_lines(tmp_path / "target=used", ["id", "condition"]) == []
     assert (tmp_path / "notes.txt").exists()
 
+    (tmp_path / "target=new/notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        csv_files.write_csv_split(rows, "condition", outputs, str(tmp_path))
+
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_readers_see_complete_versions_only(spark, tmp_path, file_format):
@@ -114,15 +102,32 @@ def test_a_keyed_table_behaves_like_a_dict_across_folds_and_replays(spark, tmp_p
     draw, expected = Random(5), {}
     for number in range(-1, 7):
         changes = [(key, number, draw.random() < 0.3) for key in draw.sample(range(8), 4)]
-        stored = KeyedTable(spark, str(tmp_path), "key INT, value INT", ["key"], fold_every=3)
+        stored = KeyedTable(spark, str(tmp_path), "key INT, value INT", ["key"], key_bucket("key", 2), fold_every=3)
         stored.merge(table(spark, changes, "key INT, value INT, deleted BOOLEAN"), number)
         stored.merge(table(spark, [(99, 99)], "key INT, value INT"), number)
         expected |= {key: None if deleted else value for key, value, deleted in changes}
         assert rows_of(stored.read()) == sorted(row for row in expected.items() if row[1] is not None)
-    assert len({path.split("/")[-2] for path in stored.read().inputFiles()}) <= 3
+        assert rows_of(stored.changes(number)) == sorted(changes)
+    for part in ("/part=0/", "/part=1/"):
+        assert len({path.split("/")[-3] for path in stored.read().inputFiles() if part in path}) <= 3
     assert rows_of(stored.read(matching=spark.range(4).toDF("key"))) == rows_of(stored.read().where("key < 4"))
 
 
+def test_a_small_merge_reads_and_folds_only_the_parts_that_it_touches(spark, tmp_path):
+    def parts_of(paths):
+        return {str(path).split("/")[-2] for path in paths}
+
+    stored = KeyedTable(spark, str(tmp_path), "id BIGINT, hits INT", ["id"], "id div 10", fold_every=2)
+    stored.merge(spark.range(50).selectExpr("id", "0 AS hits"), 0)
+    reopened = KeyedTable(spark, str(tmp_path), "id BIGINT, hits INT", ["id"], "id div 7", fold_every=2)
+    for number in (1, 2, 3):
+        known = reopened.read(matching=spark.range(31, 34))
+        assert parts_of(known.inputFiles()) == {"part=3"}
+        reopened.merge(known.selectExpr("id", "hits + 1 AS hits"), number)
+        assert parts_of(tmp_path.glob(f"version={number}/*/*.parquet")) == {"part=3"}
+    assert rows_of(stored.read()) == [(key, 3 * (31 <= key < 34)) for key in range(50)]
+
+
 def test_a_version_is_announced_once_and_an_unversioned_update_every_time(spark, tmp_path):
     log = UpdateLog(spark, f"{tmp_path}/updates")
     for version in (1, 1, 2, None, None):
@@ -144,6 +149,13 @@ def test_intermediate_tables_lie_in_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_only_materialized_tables_can_be_released(spark, tmp_path):
+    own, foreign = materialize(spark.range(3)), save_table(spark.range(3), f"{tmp_path}/table")
+    files = [Path(rows.inputFiles()[0].removeprefix("file://")) for rows in (own, foreign)]
+    release(own, foreign)
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

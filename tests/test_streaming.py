@@ -96,6 +96,19 @@ def test_the_join_is_refreshed_only_once_both_inputs_are_updated(spark, root):
     assert publish(5, "purchases") == ([1, 2], [4, 5], 6)
 
 
+@pytest.mark.parametrize("consumer_runs_after", [[2, 3, 4], [4]])
+def test_refreshes_do_not_depend_on_when_the_consumer_runs(spark, root, consumer_runs_after):
+    live = LiveJoin(spark, root)
+    rows = {live.customers: (1, "name", "email", "ip", "city", "N"), live.purchases: (1, 1, "Tea", 1.5, 2)}
+    for batch_no, updated in enumerate([rows, [live.purchases], [live.customers], [live.customers]], start=1):
+        live.publish(batch_no, {dataset: table(spark, [rows[dataset]], dataset.schema) for dataset in updated})
+        if batch_no in consumer_runs_after:
+            live.start().awaitTermination()
+    used = [list(live.joined.details(version)["inputs"].values()) for version in live.joined.versions()]
+    assert used == [[1, 1], [3, 2]]
+    assert rows_of(live.joined.read().select("refresh_round")) == [(3,)] * 4
+
+
 def test_misses_are_reported_by_the_clock_and_withdrawn_by_late_rows(spark, feeder, dags, root):
     job = LiveSlaMisses(spark, root)
     arrive = feeder(job, TABLES["task_attempts"], dags, table(spark, [], TABLES["dag_tasks"]))
@@ -141,14 +154,6 @@ def test_late_events_correct_their_own_hour_and_copies_count_once(spark, feeder,
     assert rows_of(job.read()) == [(1, at(), 2, 1), (1, at(days=9), 1, 1)]
 
 
-def test_a_horizon_trades_very_late_rows_for_bounded_state(spark, feeder, dags, root):
-    job = LiveFailureAlerts(spark, root)
-    arrive = feeder(job, TABLES["task_attempts"], dags, horizon="1 day")
-    arrive(attempt("recent", "failed", try_number=2, run=10**6))
-    arrive(attempt("ancient", "failed", try_number=2), attempt("late", "failed", try_number=2, run=10**6 - 80_000))
-    assert rows_of(job.read().select("task_id")) == [("late",), ("recent",)]
-
-
 def test_a_car_is_in_the_table_of_its_newest_loadable_listing(spark, feeder, root):
     def listing(row_id, batch_no, registration, condition, **cells):
         return row_id, batch_no, *car(registration=registration, condition=condition, **cells)
