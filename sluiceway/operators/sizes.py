@@ -17,15 +17,16 @@ def is_broadcast_by_spark(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, by: str | None = None) -> DataFrame:
     """Deal freshly read rows out over the cores if their files would leave most of them idle.
 
     One CSV file or one Parquet row group is read by a single task, which would then also do all the
     parsing and formatting that follows. A source with enough files is returned as it is, unshuffled.
-    Filters that should reach the files have to be applied first.
+    Filters that should reach the files have to be applied first. Rows that may come from anything but
+    a file have no fixed order, and must be dealt ``by`` one of their columns.
     """
     tasks = min(scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan) // _BYTES_PER_TASK)
     if tasks < 2 or tasks < 2 * scan.rdd.getNumPartitions():
         return scan
     # A row's place in its file is the same in a retried task, so the rows need no sorting first.
-    return scan.repartition(tasks, F.monotonically_increasing_id())
+    return scan.repartition(tasks, by or F.monotonically_increasing_id())

@@ -45,6 +45,7 @@ def test_only_estimates_models_tosses_and_documents_lack_a_statement():
         "access_anomaly_scores",
         "car_price_estimates",
         "role_mining",
+        "proposed_role_members",
         "sla_miss_risk",
         "task_duration_forecast",
         "cars_branch_delivery",
