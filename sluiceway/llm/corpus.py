@@ -34,7 +34,7 @@ def row_key(also: Sequence[str] = ()) -> list[Column]:
 
 def keyed_texts(docs: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The key, the text as bytes and the columns ``also`` of every row."""
-    return spread(docs.select(*row_key(also), text_bytes().alias("text"), *also))
+    return spread(docs.select(*row_key(also), text_bytes().alias("text"), *also), by="variant")
 
 
 def total_bytes(docs: DataFrame) -> int:

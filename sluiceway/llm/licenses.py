@@ -86,7 +86,7 @@ def scan_licenses(
     by_size = prepared.select("template", F.explode(matching_sizes).alias("size"))
 
     passages = F.posexplode(let(_paragraphs(F.col("text")), _passages)).alias("passage", "words")
-    worded = spread(docs.select("doc_id", "text")).select(*row_key(), "text").select(*KEY, passages)
+    worded = spread(docs.select("doc_id", "text"), by="text").select(*row_key(), "text").select(*KEY, passages)
     in_templates = f"filter(own, bigram -> bigram IN ({', '.join(f'{bigram}L' for bigram in vocabulary or [0])}))"
     paired = worded.selectExpr(*KEY, "passage", f"array_distinct({_BIGRAMS}) AS own")
     known = paired.selectExpr(*KEY, "passage", "bigint(size(own)) AS size", f"{in_templates} AS known")

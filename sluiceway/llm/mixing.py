@@ -146,7 +146,7 @@ def plan_mix(
     # Arrays that hold a null are equal to each other, although bare nulls are not.
     group = F.array(source).alias("group")
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long").alias("size")
-    sizes = spread(docs.select("doc_id", "text", source)).select(*row_key([source]), group, size)
+    sizes = spread(docs.select("doc_id", "text", source), by="text").select(*row_key([source]), group, size)
     sizes = materialize(sizes.groupBy(*KEY, "group", "size").agg(F.sum("size").alias("words")))
     usable = weights.where((F.col("weight") > 0) & ~F.isnan("weight"))
     by_group = usable.groupBy(group).agg(F.sum("weight").cast("double").alias("weight"))

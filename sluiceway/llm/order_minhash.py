@@ -107,4 +107,4 @@ def add_fingerprints(docs: DataFrame, **options: int | str) -> DataFrame:
     Null and empty texts fill no slot, and a text of n tokens takes n log n steps. Other columns pass
     through, except for one named ``fingerprint``.
     """
-    return spread(docs).withColumn("fingerprint", order_minhash(F.col("text"), **options))
+    return spread(docs, by="text").withColumn("fingerprint", order_minhash(F.col("text"), **options))

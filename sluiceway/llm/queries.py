@@ -9,6 +9,7 @@ from sluiceway.llm.chosen_path import near_duplicate_groups
 from sluiceway.llm.corpus import text_bytes
 from sluiceway.llm.licenses import scan_licenses
 from sluiceway.llm.mixing import plan_mix
+from sluiceway.llm.order_minhash import add_fingerprints, as_hex
 from sluiceway.llm.packing import pack_pieces
 from sluiceway.llm.quality import apply_quality_rules
 from sluiceway.llm.substring_dedup import remove_repeated_passages
@@ -68,6 +69,12 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its Order MinHash fingerprint, as text."""
+    signed = add_fingerprints(read_corpus_table(spark, data_dir, "documents"))
+    return signed.select("doc_id", as_hex(F.col("fingerprint")).alias("fingerprint"))
+
+
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by the base rules and by the perplexity band of its language."""
     judged = apply_quality_rules(read_corpus_table(spark, data_dir, "documents"))
@@ -137,3 +144,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     planned = plan_mix(docs, source_weights(docs))
     return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "rate", "copies")
+
+
+REPORTS = (
+    substring_dedup,
+    document_fingerprints,
+    perplexity_quality,
+    suffix_array_dedup,
+    near_dedup,
+    toxicity_scores,
+    sequence_packing,
+    license_scan,
+    warc_round_trip,
+    source_mix,
+)

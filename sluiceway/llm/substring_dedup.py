@@ -18,10 +18,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.llm.arrays import GOLDEN, find_repeats, window_hashes, word_bounds, word_hashes
+from sluiceway.llm.arrays import GOLDEN, find_repeats, mix, window_hashes, word_bounds, word_hashes
 from sluiceway.llm.corpus import KEY, NO_ID, WORD, annotate, keyed_texts, let, text_bytes, total_bytes
 from sluiceway.llm.spans import span_parcels, span_schema, unite_spans
 from sluiceway.llm.tasks import MEGABYTE, deliver, make_parcels, map_chunks, store, task_count, unpacked
@@ -45,7 +46,8 @@ def _edge_parcels(chunk: pa.RecordBatch, k: int, addresses: int) -> Iterator[pa.
     edges = window_hashes(word_hashes(chunk["text"].to_pylist()), k)
     rows, starts, doc_ids = edges.rows(), edges.places().astype(np.int32), chunk["doc_id"].to_numpy()
     repeated, distinct = find_repeats(edges.values)
-    for settled, sent, route in ((False, distinct, edges.values >> 32), (True, repeated, rows)):
+    lots = mix(chunk["variant"].to_numpy() + np.arange(len(chunk)) + (TaskContext.get().partitionId() << 32))
+    for settled, sent, route in ((False, distinct, edges.values >> 32), (True, repeated, lots[rows])):
         fields = {"edge": edges.values[sent].astype(np.int32), "doc_id": doc_ids[rows[sent]], "start": starts[sent]}
         parcels = make_parcels(route[sent] % addresses, **fields)
         yield parcels.append_column("settled", pa.repeat(settled, len(parcels)))
@@ -185,7 +187,7 @@ def remove_repeated_passages(docs: DataFrame, k: int = WINDOW_WORDS) -> DataFram
     the largest. Other columns pass through unless they are named like the added ones.
     """
     spans = _copied_paths(docs, k).groupBy(*KEY).agg(F.flatten(F.collect_set("spans")).alias("n_removed"))
-    marked = annotate(spread(docs), store(spans))
+    marked = annotate(spread(docs, by="text"), store(spans))
     # Intermediate values borrow the name of an added column, so that they displace no column of the caller's.
     held = F.col("n_removed")
     cut = F.arrow_udf(_cut_texts, "text binary, words long, removed long").asNondeterministic()

@@ -252,7 +252,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFr
     covered = deliver(runs, tasks, partial(_merge_range, layout=layout, tasks=tasks), span_schema(KEY))
     spans = store(unite_spans(covered, KEY, tasks).withColumnRenamed("spans", "removed_spans"))
     return (
-        annotate(spread(docs), spans)
+        annotate(spread(docs, by="text"), spans)
         .withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
         .withColumn("kept_bytes", let(text_bytes(), lambda data: _outside(data, F.col("removed_spans"))))
         .withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))

@@ -24,8 +24,11 @@ MEGABYTE = 1 << 20
 # What a row weighs besides its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 64
 
+# Beyond this many, addresses share a task, unless the session asks for more partitions.
+_MOST_TASKS = 20_000
+
 _FRUGAL_SETTINGS = {
-    # The shuffle files of a finished write would otherwise stay until the driver collects its garbage.
+    # The shuffle files of a finished write would otherwise stay until a garbage collection finds them.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * MEGABYTE),
 }
@@ -91,6 +94,7 @@ def unpacked(parcels: pa.Table, field: str) -> np.ndarray:
 
 
 def deliver(parcels: DataFrame, addresses: int, handle: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
-    """Give every address a task of its own, in which ``handle`` gets all parcels sent there."""
-    by_address = parcels.repartitionById(addresses, F.col("address")).groupBy("address")
+    """Deal the addresses evenly to tasks, and call ``handle`` with all parcels of one address at a time."""
+    tasks = min(addresses, task_count(parcels.sparkSession, _MOST_TASKS, 1))
+    by_address = parcels.repartitionById(tasks, F.col("address")).groupBy("address")
     return by_address.applyInArrow(lambda arrived: pa.Table.from_batches([handle(arrived)]), schema)

@@ -107,7 +107,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, most_tokens: int
             ids = cache.encode(chunk["text"]) if cache else _encode(tokenizer, chunk["text"].to_pylist())
             yield _cut(chunk["doc_id"], ids.padded(0, 1, end_id), most_tokens)
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
     tasks = min(max(context.defaultParallelism, estimated_bytes(docs) // _INPUT_PER_TASK), 2**31 - 1)
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return spread(texts).coalesce(tasks).mapInArrow(pieces, schema)
+    return spread(texts, by="text").coalesce(tasks).mapInArrow(pieces, schema)

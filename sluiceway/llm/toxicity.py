@@ -211,5 +211,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     of = F.col("likelihoods")
     evidence = (of.toxic - of.ordinary - model.usual_gap) * F.sqrt(of.tokens - 1)
-    scored = spread(docs).withColumn("likelihoods", _likelihoods(docs.sparkSession, model.levels, text_bytes()))
+    likelihoods = _likelihoods(docs.sparkSession, model.levels, text_bytes())
+    scored = spread(docs, by="text").withColumn("likelihoods", likelihoods)
     return scored.withColumn("toxicity", 1 / (1 + F.exp(_STEEPNESS * (1 - evidence / model.threshold))))

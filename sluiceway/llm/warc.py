@@ -144,7 +144,7 @@ def write_archives(
         raise FileExistsError(f"{folder} exists, and archives are only written into a new folder")
     files.create_dir(root)
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    digested = spread(pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload")))
+    digested = spread(pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload")), by="page_id")
     digested = digested.withColumns({"digest": F.unhex(F.sha1("payload")), "page": F.array("page_id")})
     listing = store(digested.where(F.length("payload") >= fewest_revisit_bytes).drop("payload"))
     largest = F.max(F.struct("page_id", "url")).alias("original")

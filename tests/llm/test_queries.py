@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sluiceway.llm import queries, sql
+from sluiceway.llm.__main__ import main
 from sluiceway.llm.tasks import store
 from tests.llm.corpora import CLASHING, assert_matches_sql, edited, odd_docs, prose, write_corpus
 from tests.support import rows_of, sample_dir
@@ -18,6 +19,13 @@ def test_reports_match_their_statements(spark, name):
     assert_matches_sql(getattr(queries, name)(spark, data_dir), data_dir, getattr(sql, name.upper()))
 
 
+def test_the_command_saves_a_report(spark, tmp_path):
+    main(["document_fingerprints", sample_dir("sf0.001"), f"{tmp_path}/out"])
+    docs = queries.read_corpus_table(spark, sample_dir("sf0.001"), "documents")
+    saved = spark.read.parquet(f"{tmp_path}/out").join(docs, "doc_id")
+    assert saved.select("text", "fingerprint").distinct().count() == docs.select("text").distinct().count()
+
+
 def test_held_out_toxic_documents_are_mostly_caught_and_ordinary_ones_left_alone(spark, sample):
     labels = queries.read_corpus_table(spark, sample, "labels")
     held_out = queries.toxicity_scores(spark, sample).where("held_out").join(labels, "doc_id")
