@@ -52,6 +52,8 @@ _LEAST_LOAD = 1 << 11
 
 _ROWS_PER_BATCH = 2048
 
+_LINKS = "doc_id long, root long"
+
 
 def _shingle_sets(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
     """The distinct shingle hashes of each text, ascending. A shorter text is padded into one shingle."""
@@ -216,21 +218,26 @@ def _outsider_tiles(large_groups: DataFrame, roots: DataFrame) -> DataFrame:
 def _components(texts: DataFrame, groups: DataFrame, copies: DataFrame, width: int, threshold: float) -> DataFrame:
     """The ``root`` of every document that is a copy of a smaller one or linked to it within a group."""
 
-    def links_within(tiles: DataFrame) -> DataFrame:
-        filled = texts.dropDuplicates(KEY).join(tiles, KEY).repartition("tile").sortWithinPartitions("tile", "doc_id")
-        exact = Fraction(threshold).limit_denominator(10**6)
-        return filled.mapInArrow(partial(_link_tiles, width=width, threshold=exact), "doc_id long, root long")
+    def with_texts(tiles: DataFrame, source: DataFrame) -> DataFrame:
+        return source.select(*KEY, "text").dropDuplicates(KEY).join(tiles, KEY)
+
+    def links_within(filled: DataFrame) -> DataFrame:
+        link = partial(_link_tiles, width=width, threshold=Fraction(threshold).limit_denominator(10**6))
+        return filled.repartition("tile").sortWithinPartitions("tile", "doc_id").mapInArrow(link, _LINKS)
 
     sizes = groups.groupBy("leader").agg(_block_count(F.sum("load")).alias("blocks"))
     sizes, most_blocks = store_measuring(sizes.where("blocks > 1"), F.max("blocks"))
     sized = skewed_join(groups, sizes, ["leader"], "left").fillna({"blocks": 1})
     # With every member in two random blocks, the blocks of a group of near copies tie into one component.
     tiles = F.array_distinct(F.array(*[F.xxhash64("leader", _block("blocks", draw)) for draw in range(2)]))
-    roots = smallest_reachable(links_within(sized.select(*KEY, F.explode(tiles).alias("tile"))).union(copies))
+    # This is the only time that all texts are shuffled. Later tiles take theirs from the candidates.
+    candidates = store(with_texts(sized.select(*KEY, F.explode(tiles).alias("tile")), texts))
+    roots = smallest_reachable(links_within(candidates).union(copies))
     if most_blocks:
         remaining, placements = store_measuring(_outsider_tiles(sized.where("blocks > 1"), roots), F.count("*"))
         if placements:
-            return smallest_reachable(links_within(remaining).union(roots))
+            roots = smallest_reachable(links_within(with_texts(remaining, candidates)).union(roots))
+    release(candidates)
     return roots
 
 
