@@ -30,6 +30,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, once. Rows without words or id are in no group."""
     kept = near_duplicate_groups(docs).where("kept").select(*COLUMNS)
+    if docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").isEmpty():
+        return kept
     # Rows that share an id are one document, of which one row stays. Rows without an id are all their own.
     document = Window.partitionBy("doc_id", "own_number").orderBy(F.xxhash64(*COLUMNS))
     numbered = kept.withColumn("own_number", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
