@@ -36,13 +36,12 @@ class IncrementalJoin:
         if self._joined.has_merged(batch_no):
             return
         affected = drop_incomplete(purchases).select(*_PURCHASE)
-        concerned = affected.select("customer_id")
         if customers is not None:
             self._merge_buyers(batch_no, customers)
             changed = self._buyers.changes(batch_no).select("customer_id")
-            affected = materialize(affected.unionByName(self._joined.read(matching=changed).select(*_PURCHASE)))
-            concerned = concerned.union(changed)
-        buyers = self._buyers.read_parts_of(concerned)
+            affected = affected.unionByName(self._joined.read(matching=changed).select(*_PURCHASE))
+        affected = materialize(affected)
+        buyers = self._buyers.read_parts_of(affected)
         self._joined.merge(skewed_join(affected, buyers, ["customer_id"], "left"), batch_no)
         release(affected)
 
