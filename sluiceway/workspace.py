@@ -44,6 +44,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
+def _delete_own_folder(spark: SparkSession, folder: str) -> None:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder inside the shared folder that lasts only as long as the block."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        _delete_own_folder(spark, folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder.
 
@@ -61,9 +76,7 @@ def release(*tables: DataFrame) -> None:
     """Delete the files of materialized tables that no later step reads. Any other DataFrame is left alone."""
     for table in tables:
         if folder := _OWN_FOLDERS.pop(table, None):
-            spark = table.sparkSession
-            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+            _delete_own_folder(table.sparkSession, folder)
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

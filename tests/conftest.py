@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from sluiceway.session import build_session
+from sluiceway.workspace import session_settings
 from tests.odd_tables import OddTables
-from tests.support import AS_IF_HUGE, sample_dir, settings, write_tables
+from tests.support import AS_IF_HUGE, sample_dir, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,7 +36,7 @@ def spark(tmp_path_factory) -> SparkSession:
 def as_if_huge(spark, monkeypatch) -> Iterator[None]:
     """A sample of a tiny table would show no hot keys, so all rows are looked at and the joins really are salted."""
     monkeypatch.setattr("sluiceway.operators.joins._SAMPLED_SHARE", 1.0)
-    with settings(spark, AS_IF_HUGE):
+    with session_settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -74,12 +74,13 @@ def test_staging_does_not_change_what_the_tables_receive(spark, odd, tmp_path):
     assert assert_matches_sql(loaded, odd, sql.LOADED_CARS) > 0
 
 
-def test_a_run_leaves_the_other_branch_untouched(spark, tmp_path):
+def test_a_run_leaves_the_other_branch_untouched_and_reads_no_earlier_rows(spark, tmp_path, monkeypatch):
     job, listings = CarDelivery(str(tmp_path), CatalogDatabase.new(spark, "test")), table(spark, LISTINGS, CAR_COLUMNS)
     assert (1, "Used", "table", 2, 1) in job.run(listings, 1, "table")
     assert not (tmp_path / "cars").exists()
     assert (2, "Used", "csv", 2, 2) in job.run(listings, 2, "csv")
     assert read_car_tables(job.database).count() == 2
+    monkeypatch.setattr(CatalogDatabase, "read", lambda *_: pytest.fail("A table was read"))
     assert (3, "Used", "table", 2, 1) in job.run(listings, 3, "table")
     with pytest.raises(ValueError, match="branch"):
         job.run(listings, 4, "both")

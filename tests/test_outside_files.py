@@ -14,7 +14,8 @@ from sluiceway.sources.databases import CatalogDatabase
 from sluiceway.sources.outside_files import MalformedSourceError, read_csv_inferred, read_csv_raw, read_source
 from sluiceway.sources.warehouse import CAR_COLUMNS, CUSTOMER_COLUMNS, PURCHASE_COLUMNS
 from sluiceway.streaming.ingest import FileIngest
-from tests.support import car, plan_of, rows_of, settings, write_csv_file
+from sluiceway.workspace import session_settings
+from tests.support import car, plan_of, rows_of, write_csv_file
 
 PURCHASE_HEADER = "id,customer_id,product_name,price,quantity"
 
@@ -30,7 +31,7 @@ MALFORMED = [(6, "ragged", "6,n,e,i,Paris, Texas,US"), (7, "bad_number", "x7,n,e
 def in_blocks(spark, monkeypatch):
     """Makes every file a large one, with blocks of a few lines."""
     monkeypatch.setattr("sluiceway.sources.csv_records.SMALL_FILE_BYTES", 0)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "48", "spark.sql.files.openCostInBytes": "0"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "48", "spark.sql.files.openCostInBytes": "0"}):
         yield
 
 

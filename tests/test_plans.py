@@ -3,9 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from sluiceway.catalog import JOBS
-from tests.support import plan_of, settings
+from sluiceway.plans.access.audit import audit_events
+from sluiceway.plans.workflows.deadlines import DEFAULT_AS_OF, assess_task_runs
+from sluiceway.sources.warehouse import read_tables
+from sluiceway.workspace import session_settings
+from tests.support import plan_of
 
 
 @pytest.mark.parametrize(
@@ -19,8 +24,23 @@ from tests.support import plan_of, settings
     ],
 )
 def test_a_report_reads_and_shuffles_only_what_it_needs(spark, sample, job, pushed_filter, columns, shuffles):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(JOBS[job](spark, sample))
     [scan] = [line for line in plan.splitlines() if pushed_filter in line]
     assert set(re.findall(r"(\w+):", scan.partition("ReadSchema:")[2])) == columns
     assert plan.count("Exchange hashpartitioning") == shuffles
+
+
+@pytest.mark.parametrize(
+    "job, tables, options, passes",
+    [
+        (audit_events, ["access_log", "accounts", "role_grants"], {}, 3),
+        (assess_task_runs, ["task_attempts", "dags", "dag_tasks"], {"as_of": DEFAULT_AS_OF}, 2),
+    ],
+)
+def test_a_log_is_read_few_times_even_without_broadcasts(spark, odd, as_if_huge, job, tables, options, passes):
+    log, *lookups = read_tables(spark, odd, *tables)
+    rows_read = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    job(log.where(counting()), *lookups, **options).collect()
+    assert 0 < rows_read.value <= passes * log.count()

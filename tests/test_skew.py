@@ -9,14 +9,15 @@ from sluiceway.operators.as_of import count_as_of, latest_as_of
 from sluiceway.operators.joins import inner_join, skewed_join
 from sluiceway.operators.ordered import carry_forward, earlier_maximum, number_rows, running_total
 from sluiceway.operators.sizes import spread
-from tests.support import AS_IF_HUGE, plan_of, rows_of, settings, table
+from sluiceway.workspace import session_settings
+from tests.support import AS_IF_HUGE, plan_of, rows_of, table
 
 IN_ORDER = "PARTITION BY key ORDER BY time, id"
 
 
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
-    with settings(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": "24"}):
+    with session_settings(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": "24"}):
         yield
 
 
@@ -78,7 +79,7 @@ def test_a_hot_key_is_spread_even_against_an_aggregated_lookup(events):
 
 
 def test_a_small_lookup_is_broadcast_instead_of_salted(spark, events):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
         small, large = (plan_of(skewed_join(events, spark.range(size).toDF("key"), ["key"])) for size in (10, 10**7))
     assert "BroadcastHashJoin" in small and "_salt" not in small
     assert "_salt" in large
