@@ -144,7 +144,7 @@ def plan_mix(
     if share < 0 or most_copies < 1:
         raise ValueError("The share must not be negative, and at least one copy must be allowed")
     # Arrays that hold a null are equal to each other, although bare nulls are not.
-    group = F.array(source).alias("group")
+    group = F.array(F.col(source).cast("string")).alias("group")
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long").alias("size")
     sizes = spread(docs.select("doc_id", "text", source), by="text").select(*row_key([source]), group, size)
     sizes = materialize(sizes.groupBy(*KEY, "group", "size").agg(F.sum("size").alias("words")))

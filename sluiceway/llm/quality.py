@@ -24,7 +24,7 @@ _NO_WORD_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 # The resolution of the histogram from which a language's median entropy is read.
 _STEPS_PER_NAT = 100
 
-_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def _duplicate_lines(text: bytes) -> int:
@@ -88,7 +88,7 @@ def apply_quality_rules(
     if order < 1:
         raise ValueError("The order of the model must be positive")
     texts = keyed_texts(docs, [language]).select(*KEY, "text", F.xxhash64(language).alias("language"))
-    counts = map_chunks(texts, _count, ", ".join(f"{name} long" for name in (*KEY, *_COUNTS, "n_bytes")))
+    counts = map_chunks(texts, _count, ", ".join(f"{name} long" for name in (*KEY, *BASE_COUNTS, "n_bytes")))
     counts, size = store_measuring(counts, F.sum("n_bytes"))
     scored = cross_entropies(texts, size or 0, order)
     banded = skewed_join(scored, _median_entropies(scored), ["language"], "left").select(
@@ -99,5 +99,5 @@ def apply_quality_rules(
     )
     base_failed = f"n_words < {FEWEST_WORDS} OR 100 * n_repeat_words > {MOST_REPEATED_PERCENT} * n_words"
     kept = "NOT base_failed AND perplexity BETWEEN lowest_perplexity AND highest_perplexity"
-    judged = counts.select(*KEY, *_COUNTS).distinct().withColumn("base_failed", F.expr(base_failed)).join(banded, KEY)
-    return annotate(docs, store(judged.withColumn("kept", F.expr(kept))), [language])
+    judged = counts.select(*KEY, *BASE_COUNTS).distinct().withColumn("base_failed", F.expr(base_failed))
+    return annotate(docs, store(judged.join(banded, KEY).withColumn("kept", F.expr(kept))), [language])

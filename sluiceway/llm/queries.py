@@ -11,7 +11,7 @@ from sluiceway.llm.licenses import scan_licenses
 from sluiceway.llm.mixing import plan_mix
 from sluiceway.llm.order_minhash import add_fingerprints, as_hex
 from sluiceway.llm.packing import pack_pieces
-from sluiceway.llm.quality import apply_quality_rules
+from sluiceway.llm.quality import BASE_COUNTS, apply_quality_rules
 from sluiceway.llm.substring_dedup import remove_repeated_passages
 from sluiceway.llm.suffix_dedup import remove_repeated_bytes
 from sluiceway.llm.tokenization import tokenize
@@ -78,7 +78,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by the base rules and by the perplexity band of its language."""
     judged = apply_quality_rules(read_corpus_table(spark, data_dir, "documents"))
-    return judged.drop("text", "lang", "source", "n_chars")
+    perplexities = ["perplexity", "lowest_perplexity", "highest_perplexity"]
+    return judged.select("doc_id", *BASE_COUNTS, "base_failed", "kept", *perplexities)
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
