@@ -14,7 +14,7 @@ from sluiceway.operators.sizes import spread
 from sluiceway.operators.transforms import append_labelled, drop_incomplete
 from sluiceway.sources.csv_files import read_csv, write_csv_copies
 from sluiceway.sources.filesystem import require_apart, wait_for_path
-from sluiceway.sources.outside_files import check_source, read_source
+from sluiceway.sources.outside_files import IS_CLEAN, check_source, read_source
 from sluiceway.sources.update_log import UpdateLog
 from sluiceway.sources.versions import VersionedDataset
 from sluiceway.sources.warehouse import PURCHASE_COLUMNS, delivery_numbers, read_table, table_path
@@ -63,11 +63,11 @@ def publish_with_ledger(
     """
     require_apart(spark, [source], [output, quarantine_of(output)])
     judged = check_source(spark, source, schema, quarantine_of(output), infinities=False)
-    is_clean = F.col("outcome") == "clean"
+    is_clean = F.expr(IS_CLEAN)
     _replace_and_announce(judged.where(is_clean).select(*map(quoted, schema.names)), [output], updates)
-    outcome = F.when(is_clean, "published").otherwise(F.col("outcome")).alias("outcome")
+    outcome = F.when(is_clean, "published").otherwise(F.col("_outcome")).alias("outcome")
     values = [F.when(is_clean, F.col(quoted(name))).alias(name) for name in schema.names]
-    return judged.select("file", "record_no", outcome, *values)
+    return judged.select(F.col("_file").alias("file"), F.col("_record_no").alias("record_no"), outcome, *values)
 
 
 def publish_version(

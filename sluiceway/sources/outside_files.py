@@ -16,8 +16,12 @@ from sluiceway.sources.filesystem import FileSystem, require_path
 from sluiceway.sources.warehouse import save_table
 from sluiceway.workspace import materialize_measuring
 
-IS_MALFORMED = "outcome IN ('ragged', 'bad_number')"
-QUARANTINE_COLUMNS = ["file", "record_no", "outcome AS reason", "record"]
+# What judging adds to a source's own columns, whose names must not get in its way.
+VERDICT_COLUMNS = "_file STRING, _record_no BIGINT, _record STRING, _outcome STRING"
+
+IS_CLEAN = "_outcome = 'clean'"
+IS_MALFORMED = "_outcome IN ('ragged', 'bad_number')"
+QUARANTINE_COLUMNS = ["_file AS file", "_record_no AS record_no", "_outcome AS reason", "_record AS record"]
 
 
 class MalformedSourceError(ValueError):
@@ -38,38 +42,46 @@ def _value(field: StructField, infinities: bool) -> Column:
 
 
 def judge_records(records: DataFrame, schema: StructType, infinities: bool = True) -> DataFrame:
-    """Convert CSV records to ``schema``, and give each the first ``outcome`` that applies.
+    """Convert CSV records to ``schema``, and add the ``VERDICT_COLUMNS`` with the first outcome that applies.
 
     That is ``ragged`` for another number of fields, ``bad_number`` if a cell is neither missing nor of its
     column's type, ``incomplete`` with a missing cell, and otherwise ``clean``. Integers may be written like
     ``3.0``. A header is left out if it names the schema's columns in any case, and is a ``wrong_header``
-    otherwise. The text of a ``record`` is kept only if something is wrong with it.
+    otherwise. The text of a record is kept only if something is wrong with it.
     """
-    cells = [f"get(fields, {place}) AS {quoted(name)}" for place, name in enumerate(schema.names)]
-    texts = records.selectExpr("file", "record_no", "record", f"size(fields) != {len(schema)} AS is_ragged", *cells)
-    typed = [field for field in schema if not isinstance(field.dataType, StringType)]
-    given = sum((null_if_missing(field.name).isNotNull().cast("int") for field in typed), F.lit(0))
-    got = sum((F.isnotnull(quoted(field.name)).cast("int") for field in typed), F.lit(0))
-    names = F.array(*[F.lower(quoted(name)) for name in schema.names])
-    is_header = F.when(F.col("record_no") == 0, ~F.col("is_ragged") & (names == F.lit([*map(str.lower, schema.names)])))
-    values = [_value(field, infinities).alias(field.name) for field in schema]
+    columns = [quoted(name) for name in schema.names]
+    typed = [field.name for field in schema if not isinstance(field.dataType, StringType)]
+    texts = records.selectExpr(
+        *[f"{name} AS _{name}" for name in ("file", "record_no", "record")],
+        f"size(fields) != {len(columns)} AS _is_ragged",
+        *[f"get(fields, {place}) AS {column}" for place, column in enumerate(columns)],
+    )
+    is_first, is_ragged = F.col("_record_no") == 0, F.col("_is_ragged")
+    names_columns = F.array(*map(F.lower, columns)) == F.lit([name.lower() for name in schema.names])
+    parsed = texts.withColumns(
+        {
+            "_is_header": is_first & ~is_ragged & names_columns,
+            "_given": sum((null_if_missing(name).isNotNull().cast("int") for name in typed), F.lit(0)),
+            **{field.name: _value(field, infinities) for field in schema},
+        }
+    )
+    converted_cells = sum((F.isnotnull(quoted(name)).cast("int") for name in typed), F.lit(0))
     outcome = (
-        F.when(F.col("record_no") == 0, F.when(~F.col("is_header"), "wrong_header"))
-        .when(F.col("is_ragged"), "ragged")
-        .when(got < F.col("given"), "bad_number")
+        F.when(is_first, F.when(~F.col("_is_header"), "wrong_header"))
+        .when(is_ragged, "ragged")
+        .when(converted_cells < F.col("_given"), "bad_number")
         .when(~is_complete(schema), "incomplete")
         .otherwise("clean")
     )
-    parsed = texts.select(*texts.columns[:4], is_header.alias("is_header"), given.alias("given"), *values)
     # As the output of a generator, the outcome is computed once however many filters read it.
-    judged = parsed.withColumn("outcome", F.explode(F.array(outcome))).where("outcome IS NOT NULL")
-    faulty = "if(outcome IN ('clean', 'incomplete'), NULL, record) AS record"
-    return judged.selectExpr("file", "record_no", "outcome", faulty, *map(quoted, schema.names))
+    judged = parsed.withColumn("_outcome", F.explode(F.array(outcome))).where("_outcome IS NOT NULL")
+    faulty = "if(_outcome IN ('clean', 'incomplete'), NULL, _record) AS _record"
+    return judged.selectExpr(*columns, "_file", "_record_no", faulty, "_outcome")
 
 
 def wrong_header_file() -> Column:
     """An aggregate over judged records: a file with a wrong header, if there is one."""
-    return F.expr("min(if(outcome = 'wrong_header', file, NULL))")
+    return F.expr("min(if(_outcome = 'wrong_header', _file, NULL))")
 
 
 def refuse_wrong_header(file: str | None, schema: StructType) -> None:

@@ -11,8 +11,10 @@ from sluiceway.functions.cells import quoted
 from sluiceway.sources.csv_records import read_csv_records
 from sluiceway.sources.filesystem import PATIENCE_SECONDS, POLL_SECONDS
 from sluiceway.sources.outside_files import (
+    IS_CLEAN,
     IS_MALFORMED,
     QUARANTINE_COLUMNS,
+    VERDICT_COLUMNS,
     judge_records,
     refuse_wrong_header,
     wrong_header_file,
@@ -39,8 +41,8 @@ class FileIngest:
         self._inbox = inbox
         self._schema = schema
         self._root = root
-        columns = f"{schema.toDDL()}, file STRING, record_no BIGINT, record STRING, outcome STRING"
-        self._published = VersionedDataset(spark, f"{root}/published", columns, partition_by=["outcome"])
+        columns = f"{schema.toDDL()}, {VERDICT_COLUMNS}"
+        self._published = VersionedDataset(spark, f"{root}/published", columns, partition_by=["_outcome"])
 
     def start(self, poll_seconds: float | None = None) -> StreamingQuery:
         """Start or resume the ingest."""
@@ -68,7 +70,7 @@ class FileIngest:
 
     def read(self) -> DataFrame:
         """Everything published so far."""
-        return self._published.read_versions().where("outcome = 'clean'").select(*map(quoted, self._schema.names))
+        return self._published.read_versions().where(IS_CLEAN).select(*map(quoted, self._schema.names))
 
     def quarantined(self) -> DataFrame:
         """The malformed records so far, each whole and with its file, number and reason."""
@@ -79,7 +81,7 @@ class FileIngest:
         paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in files.collect()]
         if paths and not self._published.is_complete(number):
             headers = Observation()
-            judged = judge_records(read_csv_records(self._spark, paths), self._schema).where("outcome != 'incomplete'")
+            judged = judge_records(read_csv_records(self._spark, paths), self._schema).where("_outcome != 'incomplete'")
             self._published.write(judged.observe(headers, wrong_header_file().alias("wrong")), number)
             refuse_wrong_header(headers.get["wrong"], self._schema)
             self._published.complete(number)

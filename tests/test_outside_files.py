@@ -5,6 +5,7 @@ import io
 from random import Random
 
 import pytest
+from pyspark.sql.types import StructType
 
 from sluiceway.plans.landing.bulk_load import copy_cars_where
 from sluiceway.plans.landing.file_profiles import grid_of_csv_path, profile_csv_path
@@ -105,6 +106,12 @@ def test_markers_are_null_and_malformed_records_need_a_quarantine(spark, tmp_pat
         read_source(spark, str(source), PURCHASE_COLUMNS)
 
 
+def test_a_source_may_name_its_columns_like_those_of_the_quarantine(spark, tmp_path):
+    (tmp_path / "trials.csv").write_text("file,fields,outcome\nx,1,ragged\n")
+    schema = StructType.fromDDL("file STRING, fields INT, outcome STRING")
+    assert rows_of(read_source(spark, f"{tmp_path}/trials.csv", schema)) == [("x", 1, "ragged")]
+
+
 def test_a_source_with_moved_columns_is_refused_and_the_last_output_stays(spark, tmp_path):
     source, output = tmp_path / "purchases.csv", f"{tmp_path}/clean"
     source.write_text(f"{PURCHASE_HEADER}\n1,2,Tea,3.5,4\n")
