@@ -14,7 +14,9 @@ from sluiceway.functions.cells import quoted
 
 _QUOTED_PART = r'(?:"(?:[^"]++|"")*+"?)?+'
 _FIELD = _QUOTED_PART + r"(?:[^,\r\n]++|\r(?!\n))*+"
-_NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+# Most records are one line without quotes, which need not be gone through field by field.
+_PLAIN_LINE = r'[^"\r\n]++(?=\r?\n)'
+_NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_PLAIN_LINE}|{_FIELD}(?:,{_FIELD})*+)"
 _CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 
 

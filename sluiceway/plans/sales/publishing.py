@@ -12,9 +12,9 @@ from sluiceway.functions.cells import quoted
 from sluiceway.functions.literals import small_table
 from sluiceway.operators.sizes import spread
 from sluiceway.operators.transforms import append_labelled, drop_incomplete
-from sluiceway.sources.csv_files import read_csv, write_csv_copies
+from sluiceway.sources.csv_files import read_csv, write_csv, write_csv_copies
 from sluiceway.sources.filesystem import require_apart, wait_for_path
-from sluiceway.sources.outside_files import IS_CLEAN, check_source, read_source
+from sluiceway.sources.outside_files import IS_CLEAN, check_source, copy_clean_records, is_parquet, read_source
 from sluiceway.sources.update_log import UpdateLog
 from sluiceway.sources.versions import VersionedDataset
 from sluiceway.sources.warehouse import PURCHASE_COLUMNS, delivery_numbers, read_table, table_path
@@ -28,12 +28,6 @@ def quarantine_of(output: str) -> str:
     return f"{output.rstrip('/')}_quarantine"
 
 
-def _replace_and_announce(clean: DataFrame, outputs: Sequence[str], updates: UpdateLog | None) -> None:
-    write_csv_copies(clean, outputs)
-    if updates is not None:
-        updates.announce(outputs[0])
-
-
 def publish_clean(
     spark: SparkSession,
     source: str,
@@ -48,8 +42,13 @@ def publish_clean(
     and the update is announced only after the write, so a consumer never starts on half a dataset.
     """
     require_apart(spark, [source], [output, quarantine_of(output), *mirrors])
-    rows = read_source(spark, source, schema, quarantine_of(output))
-    _replace_and_announce(drop_incomplete(rows), [output, *mirrors], updates)
+    if mirrors or is_parquet(source):
+        rows = read_source(spark, source, schema, quarantine_of(output))
+        write_csv_copies(drop_incomplete(rows), [output, *mirrors])
+    else:
+        copy_clean_records(spark, source, schema, output, quarantine_of(output))
+    if updates is not None:
+        updates.announce(output)
     return read_csv(spark, output, schema)
 
 
@@ -64,7 +63,9 @@ def publish_with_ledger(
     require_apart(spark, [source], [output, quarantine_of(output)])
     judged = check_source(spark, source, schema, quarantine_of(output), infinities=False)
     is_clean = F.expr(IS_CLEAN)
-    _replace_and_announce(judged.where(is_clean).select(*map(quoted, schema.names)), [output], updates)
+    write_csv(judged.where(is_clean).select(*map(quoted, schema.names)), output)
+    if updates is not None:
+        updates.announce(output)
     outcome = F.when(is_clean, "published").otherwise(F.col("_outcome")).alias("outcome")
     values = [F.when(is_clean, F.col(quoted(name))).alias(name) for name in schema.names]
     return judged.select(F.col("_file").alias("file"), F.col("_record_no").alias("record_no"), outcome, *values)

@@ -100,12 +100,12 @@ def read_csv_records(spark: SparkSession, path: str | list[str], with_header: bo
     columns = ["file", "record_no", "record", "fields", *(["header"] if with_header else [])]
     is_small, file = f"_metadata.file_size <= {SMALL_FILE_BYTES}", "_metadata.file_path AS file"
     content = r"if(startswith(value, '\ufeff'), substring(value, 2), value) AS content"
-    small = spark.read.text(path, wholetext=True).where(is_small).selectExpr(file, content)
+    files = spark.read.text(path, wholetext=True)
+    records = csv_records(files.where(is_small).selectExpr(file, content), header_row=True).select(*columns)
+    if not files.where(f"NOT {is_small}").rdd.getNumPartitions():
+        return records
     large = spark.read.text(path, lineSep="\n").where(f"NOT {is_small}")
     large = large.selectExpr(file, "_metadata.file_block_start AS block", "value AS text")
-    records = csv_records(small, header_row=True).select(*columns)
-    if not large.rdd.getNumPartitions():
-        return records
     split = _records_from_lines(large).withColumn("fields", csv_text.fields("record"))
     if with_header:
         headers = materialize(split.where("record_no = 0").selectExpr("file", "fields AS header"))

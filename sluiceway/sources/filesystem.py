@@ -3,7 +3,7 @@
 import json
 import time
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from itertools import product
 from typing import Any
 
@@ -81,27 +81,31 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
 
 
 @contextmanager
-def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+def drafting(spark: SparkSession, path: str) -> Iterator[str]:
     """Give the block an unused folder to write, which takes the place of ``path`` only if the block succeeds.
 
-    Nothing is deleted. The former output is kept in the folder ``_replaced`` beside it, from where it can
+    Nothing is deleted. A former output is kept in the folder ``_replaced`` beside it, from where it can
     be restored, and so is whatever a failed block has written.
     """
     files = FileSystem(spark, path)
-    if not files.exists(path):
-        yield path
-        return
     parent, _, name = files.uri(path).rpartition("/")
     draft, former = (f"{parent}/_replaced/{unique_name(purpose)}" for purpose in (f"{name}_draft", name))
     yield draft
-    files.move(path, former)
+    if files.exists(path):
+        files.move(path, former)
     try:
         files.move(draft, path)
     except Exception:
-        files.move(former, path)
+        if files.exists(former):
+            files.move(former, path)
         raise
 
 
+def replacing(spark: SparkSession, path: str) -> AbstractContextManager[str]:
+    """Like ``drafting`` for a single Spark write, which may go straight to a path that holds nothing to lose."""
+    return drafting(spark, path) if FileSystem(spark, path).exists(path) else nullcontext(path)
+
+
 def require_apart(spark: SparkSession, sources: Sequence[str], outputs: Sequence[str]) -> None:
     """Raise ``FileExistsError`` if an output holds a source, which would be gone before it was read."""
     folders = {path: f"{FileSystem(spark, path).uri(path)}/" for path in (*sources, *outputs)}

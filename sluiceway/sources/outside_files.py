@@ -2,17 +2,18 @@
 
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from sluiceway.functions.cells import is_complete, null_if_missing, quoted
 from sluiceway.functions.numbers import type_label
 from sluiceway.operators.profile import table_cells
 from sluiceway.operators.sizes import spread
 from sluiceway.operators.transforms import converted
+from sluiceway.sources.csv_files import write_csv
 from sluiceway.sources.csv_records import read_csv_records
-from sluiceway.sources.filesystem import FileSystem, require_path
+from sluiceway.sources.filesystem import FileSystem, drafting, require_path, require_replaceable
 from sluiceway.sources.warehouse import save_table
 from sluiceway.workspace import materialize_measuring
 
@@ -33,9 +34,6 @@ def _value(field: StructField, infinities: bool) -> Column:
     if isinstance(field.dataType, StringType):
         return F.when(text != "", text)
     exact = converted(StructField(field.name, StringType()), field.dataType, exact=True)
-    if isinstance(field.dataType, IntegralType):
-        # Most integers are spelt as Spark would spell them, which is much cheaper to see than any other form.
-        return F.when(text.try_cast(field.dataType).cast("string") == text, text.cast(field.dataType)).otherwise(exact)
     if infinities and isinstance(field.dataType, DoubleType):
         return F.coalesce(exact, F.when(text.rlike(r"(?i)\A[+-]?inf(inity)?\z"), text.try_cast("double")))
     return exact
@@ -90,30 +88,56 @@ def refuse_wrong_header(file: str | None, schema: StructType) -> None:
         raise MalformedSourceError(f"The header of {file} is not {','.join(schema.names)}")
 
 
+def _findings() -> Column:
+    return F.struct(wrong_header_file(), F.count_if(F.expr(IS_MALFORMED)))
+
+
+def _settle(judged: DataFrame, findings: Row, schema: StructType, quarantine: str | None) -> None:
+    file, malformed = findings
+    refuse_wrong_header(file, schema)
+    faults = judged.where(IS_MALFORMED if malformed else "false").selectExpr(*QUARANTINE_COLUMNS)
+    if quarantine and (malformed or FileSystem(judged.sparkSession, quarantine).exists(quarantine)):
+        save_table(faults, quarantine)
+    elif malformed:
+        raise MalformedSourceError(f"The source has {malformed} malformed records, such as {faults.first().asDict()}")
+
+
 def check_source(
     spark: SparkSession, path: str, schema: StructType, quarantine: str | None, infinities: bool = True
 ) -> DataFrame:
-    """Parse a CSV source once and return its judged records. A wrong header raises ``MalformedSourceError``.
+    """Parse a CSV source once and store its judged records. A wrong header raises ``MalformedSourceError``.
 
     The malformed records replace the Parquet table ``quarantine``, whole and with their file, number and
     reason. Without a quarantine they raise that error too.
     """
     judged = judge_records(read_csv_records(spark, path), schema, infinities)
-    findings = F.struct(wrong_header_file(), F.count_if(F.expr(IS_MALFORMED)))
-    judged, (file, malformed) = materialize_measuring(judged, findings)
-    refuse_wrong_header(file, schema)
-    faults = judged.where(IS_MALFORMED).selectExpr(*QUARANTINE_COLUMNS)
-    if quarantine and (malformed or FileSystem(spark, quarantine).exists(quarantine)):
-        save_table(faults, quarantine)
-    elif malformed:
-        raise MalformedSourceError(f"{path} has {malformed} malformed records, such as {faults.first().asDict()}")
+    judged, findings = materialize_measuring(judged, _findings())
+    _settle(judged, findings, schema, quarantine)
     return judged
 
 
+def copy_clean_records(spark: SparkSession, path: str, schema: StructType, output: str, quarantine: str) -> None:
+    """Replace the CSV folder ``output`` with the clean records of a CSV source, checked as by ``check_source``.
+
+    The source is judged while it is copied. Only one with malformed records is parsed again, to quarantine them.
+    """
+    require_replaceable(spark, output)
+    judged, seen = judge_records(read_csv_records(spark, path), schema), Observation()
+    clean = judged.observe(seen, _findings().alias("findings")).where(IS_CLEAN).select(*map(quoted, schema.names))
+    with drafting(spark, output) as draft:
+        write_csv(clean, draft)
+        _settle(judged, seen.get["findings"], schema, quarantine)
+
+
+def is_parquet(path: str) -> bool:
+    """Whether a source is Parquet rather than CSV, which is told by its name."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_source(spark: SparkSession, path: str, schema: StructType, quarantine: str | None = None) -> DataFrame:
-    """The columns of ``schema`` from Parquet if the name ends so, and otherwise the well-formed records of CSV."""
+    """The columns of ``schema`` from a Parquet source, or from the well-formed records of a CSV source."""
     require_path(spark, path)
-    if path.rstrip("/").endswith(".parquet"):
+    if is_parquet(path):
         return spread(spark.read.schema(schema).parquet(path))
     return check_source(spark, path, schema, quarantine).where(f"NOT {IS_MALFORMED}").select(*map(quoted, schema.names))
 

@@ -32,7 +32,7 @@ class FileIngest:
     """Appends the clean rows of each new headed CSV file in ``inbox`` to a Parquet folder, exactly once.
 
     The stream only lists the files, so that a large one can be read by many tasks. Each micro-batch is one
-    version with a folder per outcome, in which its clean rows and its malformed records appear together.
+    version, in which its clean rows and its malformed records appear together.
     A file with a wrong header stops the job before anything of its micro-batch is published.
     """
 
@@ -42,7 +42,7 @@ class FileIngest:
         self._schema = schema
         self._root = root
         columns = f"{schema.toDDL()}, {VERDICT_COLUMNS}"
-        self._published = VersionedDataset(spark, f"{root}/published", columns, partition_by=["_outcome"])
+        self._published = VersionedDataset(spark, f"{root}/published", columns)
 
     def start(self, poll_seconds: float | None = None) -> StreamingQuery:
         """Start or resume the ingest."""
