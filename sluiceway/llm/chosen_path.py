@@ -28,7 +28,7 @@ from sluiceway.llm.arrays import mix, ranges, run_heads, window_hashes, word_has
 from sluiceway.llm.components import smallest_reachable
 from sluiceway.llm.corpus import KEY, NO_ID, annotate, keyed_texts
 from sluiceway.llm.tasks import map_chunks, store, store_measuring, text_chunks
-from sluiceway.operators.joins import skewed_join
+from sluiceway.operators.joins import HotKeys, skewed_join
 from sluiceway.operators.sizes import spread
 from sluiceway.workspace import release
 
@@ -64,7 +64,7 @@ def _shingle_sets(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
 
 
 def _sign(chunk: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
-    """Each set's size, its digest, 16 bits of each MinHash as its ``signature`` and one bit of some as ``sketch``."""
+    """Each set's size, its digest, and 16 bits of each MinHash as its ``signature``."""
     sets = _shingle_sets(chunk["text"].to_pylist(), width)
     sizes = np.array([len(shingles) for shingles in sets])
     shingles, starts = np.concatenate(sets).astype(np.uint32), (np.cumsum(sizes) - sizes)[sizes > 0]
@@ -75,7 +75,6 @@ def _sign(chunk: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
         "n_shingles": sizes,
         "digest": [hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() for shingles in sets],
         "signature": [signature.tobytes() for signature in signatures],
-        "sketch": np.packbits(signatures[:, :_SKETCH_BITS] >> 15, axis=1).view(np.int64).ravel(),
     }
     yield pa.record_batch({key: chunk[key] for key in KEY} | columns)
 
@@ -94,7 +93,10 @@ def trees_for_recall(threshold: float, recall: float) -> int:
 
 
 def _descend(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Take each document from its ``nodes`` to their descendants one step down. A node's id seeds its choices."""
+    """Take each document from its ``nodes`` to their descendants one step down. A node's id seeds its choices.
+
+    The document brings a ``sketch`` with one bit of some of its MinHashes.
+    """
     for batch in batches:
         for first in range(0, len(batch), _ROWS_PER_BATCH):
             docs = batch.slice(first, _ROWS_PER_BATCH)
@@ -105,7 +107,9 @@ def _descend(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa
                 picks = (1 / threshold + nodes / 2.0**64).astype(np.int64)
                 rows, choices = np.repeat(rows, picks), mix(np.repeat(nodes, picks) + ranges(1, picks).view(np.uint64))
                 nodes = mix(choices + signatures[rows, choices % _MINHASHES])
-            yield pa.record_batch({"node": nodes.view(np.int64), "doc_id": docs["doc_id"].to_numpy()[rows]})
+            sketches = np.packbits(signatures[:, :_SKETCH_BITS] >> 15, axis=1).view(np.int64).ravel()
+            members = {"doc_id": docs["doc_id"].to_numpy()[rows], "sketch": sketches[rows]}
+            yield pa.record_batch({"node": nodes.view(np.int64)} | members)
 
 
 def _average_similarity() -> Column:
@@ -122,26 +126,26 @@ def _leaf_groups(sets: DataFrame, threshold: float, trees: int, seed: int) -> Da
     roots = F.transform(F.sequence(F.lit(1), F.lit(trees)), lambda tree: F.xxhash64(F.lit(seed), tree))
     branching, leaves, steps = spread(sets.select("doc_id", "signature")).withColumn("nodes", roots), [], []
     for step in range(1, _STEPS + 1):
-        visits = branching.mapInArrow(partial(_descend, threshold=threshold), "node long, doc_id long")
+        visits = branching.mapInArrow(partial(_descend, threshold=threshold), "node long, doc_id long, sketch long")
         nodes = visits.groupBy("node").agg(F.count("*").alias("members"), F.min("doc_id").alias("leader"))
         nodes, largest = store_measuring(nodes.where("members > 1"), F.max("members"))
         placed = store(skewed_join(visits, nodes, ["node"]))
         steps += [nodes, placed]
         sparse_count = 0
         if step < _STEPS and (largest or 0) > _LEAF_SIZE:
-            crowded = placed.where(f"members > {_LEAF_SIZE}").join(sets.select("doc_id", "sketch"), "doc_id")
+            crowded = placed.where(f"members > {_LEAF_SIZE}")
             alike = crowded.groupBy("node").agg(_average_similarity().alias("similarity"))
             sparse = alike.where(F.col("similarity") < _DENSE_SHARE * threshold).select("node")
             sparse, sparse_count = store_measuring(sparse, F.count("*"))
         if not sparse_count:
             leaves.append(placed)
             break
-        small, large = placed.where(f"members <= {_LEAF_SIZE}"), placed.where(f"members > {_LEAF_SIZE}")
-        large = store(skewed_join(large, sparse.withColumn("branches", F.lit(True)), ["node"], "left"))
-        leaves += [small, large.where("branches IS NULL")]
-        onward = large.where("branches").groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
+        large_nodes = HotKeys(placed, ["node"])
+        leaves.append(skewed_join(placed, sparse, ["node"], "left_anti", large_nodes))
+        onward = skewed_join(placed, sparse, ["node"], "left_semi", large_nodes)
+        onward = onward.groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
         branching = store(onward.join(sets.select("doc_id", "signature"), "doc_id"))
-        steps += [sparse, large, branching]
+        steps += [sparse, branching]
     members = reduce(DataFrame.union, [leaf.select("leader", "doc_id") for leaf in leaves]).distinct()
     loads = sets.select(*KEY, F.greatest("n_shingles", F.lit(_LEAST_LOAD)).alias("load"))
     groups = store(members.join(loads, "doc_id"))
@@ -259,10 +263,10 @@ def near_duplicate_groups(
     if not (0.2 <= threshold <= 1 and 0 < recall <= 1 - 1e-9 and width >= 1):
         raise ValueError("The threshold must lie between 0.2 and 1, the recall below 1, and the width above 0")
     texts = keyed_texts(docs)
-    schema = "doc_id long, variant long, n_shingles long, digest binary, signature binary, sketch long"
+    schema = "doc_id long, variant long, n_shingles long, digest binary, signature binary"
     signed = store(map_chunks(texts, partial(_sign, width=width), schema))
     linkable = signed.where((F.col("n_shingles") > 0) & (F.col("doc_id") != NO_ID))
-    first = F.min(F.struct(*KEY, "n_shingles", "signature", "sketch")).alias("first")
+    first = F.min(F.struct(*KEY, "n_shingles", "signature")).alias("first")
     distinct = linkable.groupBy("digest").agg(first, F.count("*").alias("copies"))
     sets = store(distinct.select("digest", "copies", "first.*"))
     copied = sets.where("copies > 1").selectExpr("digest", "doc_id AS root")
