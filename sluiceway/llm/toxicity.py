@@ -7,6 +7,7 @@ prove one. Otherwise it backs off to the share of its shorter ending, and a word
 """
 
 import string
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -38,6 +39,9 @@ _FEWEST_DOCUMENTS = 3
 # The score's log odds are minus this without any evidence, and 0 at the threshold.
 _STEEPNESS = 4.0
 
+# The only key of order 0.
+_EMPTY_CONTEXT = np.zeros(1, np.int64)
+
 _NGRAM_COUNTS = "n int, gram long, context long, ending long, count long, documents long, toxic long"
 
 # One order of both models: its sorted hashes, the probability that each n-gram gets at this order, and the
@@ -81,32 +85,50 @@ def _count_ngrams(chunk: pa.RecordBatch, order: int) -> Iterator[pa.RecordBatch]
 
 def _toxic_shares(documents: np.ndarray, toxic: np.ndarray, shared: np.ndarray, odds: float) -> np.ndarray:
     """The posterior mean of each n-gram's share, which a priori is the ``shared`` one or, at ``odds``, anything."""
+    shares, tested = shared.copy(), np.flatnonzero(documents >= _FEWEST_DOCUMENTS)
+    documents, toxic, shared = documents[tested], toxic[tested], shared[tested]
     log_factorial = np.append(0, np.cumsum(np.log(np.arange(1, documents.max(initial=0) + 2))))
     if_telling = log_factorial[toxic] + log_factorial[documents - toxic] - log_factorial[documents + 1]
     if_shared = toxic * np.log(shared) + (documents - toxic) * np.log1p(-shared)
-    telling = np.exp(-np.logaddexp(0, if_shared - if_telling - np.log(odds))) * (documents >= _FEWEST_DOCUMENTS)
-    return telling * (toxic + 1) / (documents + 2) + (1 - telling) * shared
+    telling = np.exp(-np.logaddexp(0, if_shared - if_telling - np.log(odds)))
+    shares[tested] = telling * (toxic + 1) / (documents + 2) + (1 - telling) * shared
+    return shares
+
+
+def _fetch_order(counts: DataFrame, shorter: np.ndarray) -> dict[str, np.ndarray]:
+    """The counts of one order, sorted by hash, with ``context`` and ``ending`` as indexes into ``shorter``.
+
+    They come one range of hashes at a time and are narrowed at once, which takes half the memory.
+    """
+    pieces = defaultdict(list)
+    for quarter in range(-2, 2):
+        table = counts.where(F.shiftright("gram", 62) == quarter).toArrow().sort_by("gram")
+        for name in table.column_names:
+            values = table[name].to_numpy()
+            narrowed = look_up(shorter, values) if name in ("context", "ending") else values
+            pieces[name].append(narrowed.astype(np.int64 if name == "gram" else np.int32))
+    return {name: np.concatenate(pieces.pop(name)) for name in list(pieces)}
 
 
 def _estimate(counts: Sequence[dict[str, np.ndarray]]) -> list[Level]:
     """Interpolated modified Kneser-Ney for both classes, from the counts of each order sorted by hash."""
-    keys = [np.zeros(1, np.int64), *[level["gram"] for level in counts]]
-    endings = [look_up(shorter, level["ending"]) for shorter, level in zip(keys, counts)]
+    keys = [_EMPTY_CONTEXT, *[level["gram"] for level in counts]]
     # Below the highest order, an n-gram counts once for each distinct word before it.
     adjusted = [counts[-1]["count"]]
     for n in range(len(counts) - 1, 0, -1):
-        adjusted.insert(0, np.bincount(endings[n][adjusted[0] > 0], minlength=len(keys[n])))
+        adjusted.insert(0, np.bincount(counts[n]["ending"][adjusted[0] > 0], minlength=len(keys[n])))
 
     overall = (counts[0]["toxic"].sum() + 1) / (counts[0]["documents"].sum() + 2)
     shares, levels = np.array([overall]), []
     for n, (level, count) in enumerate(zip(counts, adjusted), 1):
-        shares = _toxic_shares(level["documents"], level["toxic"], shares[endings[n - 1]], _TELLING_ODDS**n)
-        contexts = look_up(keys[n - 1], level["context"])
+        shares = _toxic_shares(level["documents"], level["toxic"], shares[level["ending"]], _TELLING_ODDS**n)
+        contexts = level["context"]
         cut = discounts([np.count_nonzero(count == times) for times in (1, 2, 3, 4)])[np.minimum(count, 3)]
         reserve = np.bincount(contexts, cut, len(keys[n - 1]))
         own, backoff = np.zeros((2, len(count) + 1), np.float32), np.ones((2, len(reserve) + 1), np.float32)
-        for label, lift in enumerate(((1 - shares) / (1 - overall), shares / overall)):
-            mass = (count - cut) * lift
+        for label in (0, 1):
+            mass = shares / overall if label else (1 - shares) / (1 - overall)
+            mass *= count - cut
             total = reserve + np.bincount(contexts, mass, len(reserve))
             own[label, :-1] = mass / np.where(total > 0, total, 1)[contexts]
             np.divide(reserve, total, out=backoff[label, :-1], where=total > 0)
@@ -186,15 +208,14 @@ def train_toxicity_model(
     stored, class_sizes = _sample(docs, labels, most_documents, most_bytes)
     sample = spread(stored)
     partial_counts = map_chunks(sample, partial(_count_ngrams, order=order), _NGRAM_COUNTS, 4 * MEGABYTE)
-    sums = [F.sum(name).alias(name) for name in ("count", "documents", "toxic")]
+    sums = [F.sum(name).cast("int").alias(name) for name in ("count", "documents", "toxic")]
     counts = store(partial_counts.groupBy("n", "gram", "context", "ending").agg(*sums))
-
-    def of_order(n: int) -> dict[str, np.ndarray]:
-        table = counts.where(f"n = {n}").drop("n").toArrow()
-        ascending = np.argsort(table["gram"].to_numpy())
-        return {name: table[name].to_numpy()[ascending] for name in table.column_names}
-
-    model = _calibrate(ToxicityModel(_estimate([of_order(n) for n in range(1, order + 1)])), sample, class_sizes)
+    fetched = []
+    for n in range(1, order + 1):
+        shorter = fetched[-1]["gram"] if fetched else _EMPTY_CONTEXT
+        fetched.append(_fetch_order(counts.where(f"n = {n}").drop("n"), shorter))
+    pa.default_memory_pool().release_unused()
+    model = _calibrate(ToxicityModel(_estimate(fetched)), sample, class_sizes)
     release(stored, counts)
     return model
 
