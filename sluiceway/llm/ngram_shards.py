@@ -12,6 +12,7 @@ The shards lie in a table that is bucketed by shard, and are never shuffled.
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -22,14 +23,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.llm.arrays import Ragged, run_heads, word_hashes
+from sluiceway.llm.arrays import Ragged, mix, rank_hashes, run_heads, word_hashes
 from sluiceway.llm.corpus import KEY
 from sluiceway.llm.kneser_ney import discounts, ngram_hashes, predicted_positions, with_boundaries
-from sluiceway.llm.tasks import MEGABYTE, deliver, frugally, make_parcels, store, task_count, text_chunks, unpacked
-from sluiceway.workspace import new_folder, unique_name
+from sluiceway.llm.tasks import MEGABYTE, deliver, frugally, store, task_count, text_chunks, unpacked
+from sluiceway.workspace import scratch_folder, unique_name
 
 _TEXT_PER_SHARD = 12 * MEGABYTE
-_POSITIONS_PER_SLICE = 1 << 17
+_POSITIONS_PER_SLICE = 1 << 15
 
 # A large corpus exchanges its hashes in up to four ranges, one after the other, to need less scratch disk.
 _TEXT_PER_PART = 256 * MEGABYTE
@@ -39,6 +40,7 @@ _MOST_PARTS = 4
 _FOLLOWERS = ("once", "twice", "more")
 
 _STORED_ARRAYS = "shard long, name string, part int, data binary"
+_NUMBER_PARCELS = "address int, shard long, small binary, large array<long>"
 
 
 def _as_rows(shard: int, part: int, arrays: Mapping[str, np.ndarray]) -> pa.Table:
@@ -47,7 +49,8 @@ def _as_rows(shard: int, part: int, arrays: Mapping[str, np.ndarray]) -> pa.Tabl
     def packed(values: np.ndarray) -> bytes:
         values = values.astype("<u8")
         width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-        return bytes([width]) + zstandard.compress(values.view(np.uint8).reshape(-1, 8).T[:width].tobytes(), 1)
+        planes = [(values >> 8 * place).astype(np.uint8).tobytes() for place in range(width)]
+        return bytes([width]) + zstandard.compress(b"".join(planes), 1)
 
     rows = [{"shard": shard, "name": name, "part": part, "data": packed(values)} for name, values in arrays.items()]
     columns = {"shard": pa.int64(), "name": pa.string(), "part": pa.int32(), "data": pa.binary()}
@@ -58,10 +61,11 @@ def _as_arrays(rows: pa.Table) -> dict[str, np.ndarray]:
     parts = defaultdict(list)
     for row in rows.sort_by("part").to_pylist():
         planes = np.frombuffer(zstandard.decompress(row["data"][1:]), np.uint8).reshape(row["data"][0], -1)
-        values = np.zeros((planes.shape[1], 8), np.uint8)
-        for place, plane in enumerate(planes):
-            values[:, place] = plane
-        parts[row["name"]].append(values.view("<i8").ravel())
+        values = planes[-1].astype(np.int32 if len(planes) < 4 else np.int64)
+        for plane in planes[-2::-1]:
+            values <<= 8
+            values |= plane
+        parts[row["name"]].append(values)
     return {name: np.concatenate(values) for name, values in parts.items()}
 
 
@@ -72,123 +76,171 @@ def _encode_shards(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa
         lengths = np.concatenate([piece.counts for piece in pieces])
         hashes = np.concatenate([piece.values for piece in pieces])
         hashes += np.repeat(chunk["language"].to_numpy().view(np.uint64), lengths)
-        coded = pa.array(hashes).dictionary_encode()
-        vocabulary, tokens = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-        by_frequency = np.lexsort([vocabulary, -np.bincount(tokens)])
+        vocabulary, _, tokens = rank_hashes(hashes)
+        by_frequency = np.argsort(-np.bincount(tokens), kind="stable")
         arrays = {name: chunk[name].to_numpy() for name in (*KEY, "language")}
         arrays |= {"length": lengths, "vocabulary": vocabulary[by_frequency], "token": np.argsort(by_frequency)[tokens]}
         yield from _as_rows(TaskContext.get().partitionId() << 32 | number, 0, arrays).to_batches()
 
 
-class _Shard:
-    """A shard in memory. ``keys[n]`` is its sorted hash array of order n, and ``at[n]`` each position's index in it.
+@dataclass(frozen=True)
+class _Exchange:
+    """One summing of tallies: those of order ``n``, for one ``part`` of the range of hashes."""
 
-    Order 0 has one entry per language: the empty context.
-    """
+    order: int
+    n: int
+    part: int
+    parts: int
+    addresses: int
+
+    def names(self) -> list[str]:
+        """``count`` is raw at the highest order and a continuation count below; ``total`` sums it over a context."""
+        if self.n == self.order:
+            return ["count"]
+        seen = [f"order_{n}_seen_{times}" for n in range(1, self.order + 1) for times in (1, 2, 3, 4)]
+        return ["count", "total", *_FOLLOWERS, *([] if self.n else seen)]
+
+    def covers(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 32) * self.parts >> 32 == self.part
+
+    def address(self, hashes: np.ndarray) -> np.ndarray:
+        return ((hashes >> 32) * (self.parts * self.addresses) >> 32) - self.part * self.addresses
+
+
+class _Shard:
+    """A shard in memory. Its sorted hash arrays are rebuilt from its tokens as they are needed."""
 
     def __init__(self, rows: pa.Table, order: int) -> None:
         self.order, self.arrays = order, _as_arrays(rows)
         self.tokens = Ragged(self.arrays["token"], self.arrays["length"])
-        vocabulary = self.arrays["vocabulary"].view(np.uint64)
-        languages, language_of_text = np.unique(self.arrays["language"].view(np.uint64), return_inverse=True)
-        words, word_of_token = np.unique(vocabulary, return_inverse=True)
-        self.keys = [languages, words]
-        self.at = [
-            np.repeat(language_of_text.astype(np.int32), self.tokens.counts),
-            word_of_token.astype(np.int32)[self.tokens.values],
-        ]
-        for hashes in ngram_hashes(vocabulary[self.tokens.values], order)[1:]:
-            positions = np.argsort(hashes)
-            hashes.sort()
-            heads, at = run_heads(hashes), np.empty(len(hashes), np.int32)
-            at[positions] = np.cumsum(heads, dtype=np.int32) - 1
-            self.keys.append(hashes[heads])
-            self.at.append(at)
+        self._vocabulary = self.arrays["vocabulary"].astype(np.uint64)
+        self._levels: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
 
-    def _sums(self, n: int, tally: str) -> np.ndarray:
-        return self.arrays[f"{n}.{tally}"]
+    def _hashes(self, n: int) -> np.ndarray:
+        return ngram_hashes(self._vocabulary[self.tokens.values], n)[-1]
+
+    def _level(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sorted hashes of order n, one position of each, and each position's index among them.
+
+        Order 0 has one entry per language: the empty context.
+        """
+        if n in self._levels:
+            return self._levels[n]
+        if n > 1:
+            return self._levels.setdefault(n, rank_hashes(self._hashes(n)))
+        keys, _, ranks = rank_hashes(self._vocabulary if n else self.arrays["language"].astype(np.uint64))
+        indexes = ranks[self.tokens.values] if n else np.repeat(ranks, self.tokens.counts)
+        positions = np.empty(len(keys), np.int32)
+        positions[indexes] = np.arange(len(indexes), dtype=np.int32)
+        return self._levels.setdefault(n, (keys, positions, indexes))
+
+    def _at(self, n: int, positions: np.ndarray) -> np.ndarray:
+        """The index of the n-gram that ends at each position."""
+        return self._level(n)[2][positions]
 
     def _contexts(self, n: int, positions: np.ndarray) -> np.ndarray:
-        """The context of the n-gram that ends at each position, as an index of order n - 1."""
-        return self.at[n - 1][positions - (n > 1)]
+        """The index of that n-gram's context, which has order n - 1."""
+        return self._at(n - 1, positions - (n > 1))
+
+    def _sums(self, n: int, tally: str) -> np.ndarray:
+        return self.arrays[f"{n}.{tally}"]
 
     def _owned(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """One position, and the corpus-wide count, of each n-gram that this shard owns."""
-        positions = np.empty(len(self.keys[n]), np.int32)
-        positions[self.at[n]] = np.arange(len(self.at[n]), dtype=np.int32)
-        owned = (self._sums(n, "owned") > 0) & (self._sums(n, "count") > 0)
-        return positions[owned], self._sums(n, "count")[owned]
-
-    def tallies(self, n: int) -> list[np.ndarray]:
-        """What this shard adds to each of ``_tally_names``, for its keys of order n."""
+        owned = np.flatnonzero((self._sums(n, "owned") > 0) & (self._sums(n, "count") > 0))
+        return self._level(n)[1][owned], self._sums(n, "count")[owned]
+
+    def raw_counts(self, exchange: _Exchange) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The hashes of the highest order that an exchange covers, and how often this shard predicts each."""
+        hashes = self._hashes(self.order)
+        covered, is_predicted = np.flatnonzero(exchange.covers(hashes)), np.ones(len(hashes), bool)
+        is_predicted[self.tokens.starts()[:, None] + np.arange(self.order - 1)] = False
+        keys, _, indexes = rank_hashes(hashes[covered])
+        return keys, [np.bincount(indexes[is_predicted[covered]], minlength=len(keys))]
+
+    def tallies(self, exchange: _Exchange) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The hashes of a lower order that an exchange covers, and what this shard adds to each of its tallies."""
+        n, keys = exchange.n, self._level(exchange.n)[0]
+        covered = np.flatnonzero(exchange.covers(keys))
 
         def tally(indexes: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-            return np.bincount(indexes, weights, len(self.keys[n])).astype(np.int64)
+            return np.bincount(indexes, weights, len(keys))[covered].astype(np.int64)
 
-        if n == self.order:
-            return [tally(self.at[n][predicted_positions(self.tokens, self.order)])]
         positions, counts = self._owned(n + 1)
         contexts, classes = self._contexts(n + 1, positions), np.minimum(counts, 3)
-        tallies = [tally(self.at[n][positions]), tally(contexts, counts)]
+        tallies = [tally(self._at(n, positions)), tally(contexts, counts)]
         tallies += [tally(contexts[classes == number]) for number in (1, 2, 3)]
         if n == 0:
             for positions, counts in map(self._owned, range(1, self.order + 1)):
-                tallies += [tally(self.at[0][positions[counts == times]]) for times in (1, 2, 3, 4)]
-        return tallies
+                tallies += [tally(self._at(0, positions[counts == times])) for times in (1, 2, 3, 4)]
+        return keys[covered], tallies
 
     def surprisals(self, positions: np.ndarray) -> np.ndarray:
         """Minus the log probability of the token at each position, under the model of all other positions.
 
         Without leaving it out, every token would have been seen in its context, and noise would look fluent.
         """
-        language = self.at[0][positions]
-        left_out, weight, probability = np.ones(len(positions), np.int64), 1.0, 0.0
+        language = self._at(0, positions)
+        left_out, weight, probability = np.ones(len(positions), np.int32), 1.0, 0.0
         for n in range(self.order, 0, -1):
-            seen = zip(*[self._sums(0, f"order_{n}_seen_{times}") for times in (1, 2, 3, 4)])
-            discount = np.array([discounts(of_language) for of_language in seen])
-            contexts, counted = self._contexts(n, positions), self._sums(n, "count")[self.at[n][positions]]
-            count, total = counted - left_out, self._sums(n - 1, "total")[contexts] - left_out
-            cut = discount[language, np.minimum(count, 3)]
-            reserve = cut - discount[language, np.minimum(counted, 3)]
+            seen = zip(*[self._sums(0, f"order_{n}_seen_{times}").tolist() for times in (1, 2, 3, 4)])
+            discount, row = np.concatenate([discounts(of_language) for of_language in seen]), 4 * language
+            contexts, counted = self._contexts(n, positions), self._sums(n, "count").take(self._at(n, positions))
+            count, total = counted - left_out, self._sums(n - 1, "total").take(contexts) - left_out
+            cut = discount.take(row + np.minimum(count, 3))
+            reserve = cut - discount.take(row + np.minimum(counted, 3))
             for number, followers in enumerate(_FOLLOWERS, 1):
-                reserve += discount[language, number] * self._sums(n - 1, followers)[contexts]
+                reserve += discount.take(row + number) * self._sums(n - 1, followers).take(contexts)
             probability += weight * (count - cut) / np.maximum(total, 1)
             weight *= np.where(total > 0, reserve / np.maximum(total, 1), 1)
             # The shorter n-gram loses a continuation only if this one has vanished.
             left_out &= count == 0
-        return -np.log(probability + weight / (self._sums(0, "count")[language] - left_out + 1))
+        return -np.log(probability + weight / (self._sums(0, "count").take(language) - left_out + 1))
 
 
-def _tally_names(n: int, order: int) -> list[str]:
-    """``count`` is raw at the highest order and a continuation count below; ``total`` sums it over a context."""
-    seen = [f"order_{m}_seen_{times}" for m in range(1, order + 1) for times in (1, 2, 3, 4)] if n == 0 else []
-    return ["count"] if n == order else ["count", "total", *_FOLLOWERS, *seen]
+def _number_columns(tallies: list[np.ndarray], bounds: np.ndarray) -> dict[str, pa.Array]:
+    """Tallies cut into parcels at ``bounds``. Nearly all are ``small`` and take one byte; 255 refers to ``large``."""
+    numbers, offsets = np.stack(tallies, axis=1).ravel(), (bounds * len(tallies)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.minimum(numbers, 255).astype(np.uint8))]
+    large = np.flatnonzero(numbers >= 255)
+    return {
+        "small": pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers),
+        "large": pa.ListArray.from_arrays(np.searchsorted(large, offsets).astype(np.int32), numbers[large]),
+    }
 
 
-def _send_tallies(rows: pa.Table, order: int, n: int, part: int, parts: int, addresses: int) -> pa.Table:
-    shard = _Shard(rows, order)
-    ranges = (shard.keys[n] >> 32) * (parts * addresses) >> 32
-    sent = slice(*np.searchsorted(ranges.view(np.int64), [part * addresses, (part + 1) * addresses]))
-    tallies = {name: values[sent] for name, values in zip(_tally_names(n, order), shard.tallies(n), strict=True)}
-    parcels = make_parcels(ranges[sent] % addresses, key=shard.keys[n][sent].view(np.int64), **tallies)
-    return pa.Table.from_batches([parcels.append_column("shard", pa.repeat(rows["shard"][0], len(parcels)))])
+def _numbers(parcels: pa.Table, tallies: int) -> np.ndarray:
+    numbers = np.frombuffer(b"".join(parcels["small"].to_pylist()), np.uint8).astype(np.int64)
+    numbers[numbers == 255] = unpacked(parcels, "large")
+    return numbers.reshape(-1, tallies).T
+
+
+def _send_tallies(rows: pa.Table, exchange: _Exchange) -> pa.Table:
+    shard = _Shard(rows, exchange.order)
+    keys, tallies = shard.raw_counts(exchange) if exchange.n == exchange.order else shard.tallies(exchange)
+    addresses = exchange.address(keys).astype(np.int32)
+    firsts = np.flatnonzero(run_heads(addresses))
+    bounds = np.append(firsts, len(keys)).astype(np.int32)
+    route = {"address": addresses[firsts], "shard": pa.repeat(rows["shard"][0], len(firsts))}
+    asked = pa.ListArray.from_arrays(bounds, keys.view(np.int64))
+    return pa.table(route | _number_columns(tallies, bounds) | {"key": asked})
 
 
-def _sum_tallies(parcels: pa.Table, names: list[str]) -> pa.RecordBatch:
+def _sum_tallies(parcels: pa.Table, exchange: _Exchange) -> pa.RecordBatch:
     """Merge the shards' arrays for one range of hashes, and answer each shard in the order in which it asked."""
     parcels = parcels.sort_by("shard")
-    _, firsts, places = np.unique(unpacked(parcels, "key"), return_index=True, return_inverse=True)
-    answers = {name: np.bincount(places, unpacked(parcels, name)).astype(np.int64)[places] for name in names}
-    answers["owned"] = firsts[places] == np.arange(len(places))
-    offsets = pa.array(np.append(0, np.cumsum(pc.list_value_length(parcels["key"]).to_numpy())), pa.int32())
-    senders = {name: parcels[name].combine_chunks() for name in ("address", "shard")}
-    return pa.record_batch(senders | {name: pa.ListArray.from_arrays(offsets, sums) for name, sums in answers.items()})
+    _, firsts, indexes = rank_hashes(mix(unpacked(parcels, "key")))
+    sums = [np.bincount(indexes, tally).astype(np.int64)[indexes] for tally in _numbers(parcels, len(exchange.names()))]
+    owned = np.bincount(firsts, minlength=len(indexes))
+    bounds = np.append(0, np.cumsum(pc.list_value_length(parcels["key"]).to_numpy()))
+    route = {name: parcels[name].combine_chunks() for name in ("address", "shard")}
+    return pa.record_batch(route | _number_columns([*sums, owned], bounds))
 
 
-def _file_sums(answers: pa.Table, n: int, part: int) -> pa.Table:
-    answers = answers.sort_by("address")
-    sums = {f"{n}.{name}": unpacked(answers, name) for name in answers.drop_columns(["address", "shard"]).column_names}
-    return _as_rows(answers["shard"][0].as_py(), part, sums)
+def _file_sums(answers: pa.Table, exchange: _Exchange) -> pa.Table:
+    names = [f"{exchange.n}.{name}" for name in (*exchange.names(), "owned")]
+    sums = _numbers(answers.sort_by("address"), len(names))
+    return _as_rows(answers["shard"][0].as_py(), exchange.part, dict(zip(names, sums)))
 
 
 def _score(rows: pa.Table, order: int) -> pa.Table:
@@ -198,22 +250,19 @@ def _score(rows: pa.Table, order: int) -> pa.Table:
         surprisals[positions] = shard.surprisals(positions)
     words = shard.tokens.counts - order
     entropy = pa.array(np.add.reduceat(surprisals, shard.tokens.starts()) / (words + 1), mask=words == 0)
-    return pa.table({name: shard.arrays[name] for name in (*KEY, "language")} | {"entropy": entropy})
+    return pa.table({name: shard.arrays[name].astype(np.int64) for name in (*KEY, "language")} | {"entropy": entropy})
 
 
 def _per_shard(rows: DataFrame, handle: partial, schema: str) -> DataFrame:
     return rows.groupBy("shard").applyInArrow(lambda of_shard: handle(of_shard), schema)
 
 
-def _summed(shards: DataFrame, order: int, n: int, part: int, parts: int, addresses: int) -> DataFrame:
-    """Every shard's corpus-wide sums for one part of its keys of order n, as rows to be stored with it."""
-    names = _tally_names(n, order)
-    arrays = ", ".join(f"{name} array<long>" for name in names)
-    send = partial(_send_tallies, order=order, n=n, part=part, parts=parts, addresses=addresses)
-    tallies = _per_shard(shards, send, f"address int, key array<long>, {arrays}, shard long")
-    schema = f"address int, shard long, {arrays}, owned array<boolean>"
-    answers = deliver(tallies, addresses, partial(_sum_tallies, names=names), schema)
-    return _per_shard(answers, partial(_file_sums, n=n, part=part), _STORED_ARRAYS)
+def _summed(shards: DataFrame, exchange: _Exchange) -> DataFrame:
+    """Every shard's corpus-wide sums from one exchange, as rows to be stored with it."""
+    needed = shards.where(~F.col("name").startswith(f"{exchange.n}."))
+    tallies = _per_shard(needed, partial(_send_tallies, exchange=exchange), f"{_NUMBER_PARCELS}, key array<long>")
+    answers = deliver(tallies, exchange.addresses, partial(_sum_tallies, exchange=exchange), _NUMBER_PARCELS)
+    return _per_shard(answers, partial(_file_sums, exchange=exchange), _STORED_ARRAYS)
 
 
 def cross_entropies(texts: DataFrame, size: int, order: int) -> DataFrame:
@@ -224,16 +273,17 @@ def cross_entropies(texts: DataFrame, size: int, order: int) -> DataFrame:
     spark, table = texts.sparkSession, unique_name("ngram_shards")
     parts = min(_MOST_PARTS, size // _TEXT_PER_PART + 1)
     addresses = task_count(spark, size // parts, _TEXT_PER_SHARD)
-    buckets = min(task_count(spark, size, _TEXT_PER_SHARD), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    exchanges = [_Exchange(order, n, part, parts, addresses) for n in range(order, 0, -1) for part in range(parts)]
+    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     encoded = texts.mapInArrow(partial(_encode_shards, order=order), _STORED_ARRAYS)
-    try:
-        with frugally(spark):
-            encoded.write.bucketBy(buckets, "shard").saveAsTable(table, "parquet", path=new_folder(spark, "ngrams"))
-            for n in range(order, -1, -1):
-                for part in range(parts if n else 1):
-                    _summed(spark.table(table), order, n, part, parts if n else 1, addresses).write.insertInto(table)
-        schema = "doc_id long, variant long, language long, entropy double"
-        scored = _per_shard(spark.table(table), partial(_score, order=order), schema)
-        return store(scored.groupBy(*KEY, "language").agg(F.min("entropy").alias("entropy")))
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    writer = encoded.write.bucketBy(min(task_count(spark, size, _TEXT_PER_SHARD), most_buckets), "shard")
+    with scratch_folder(spark, "ngram_shards") as folder, frugally(spark):
+        writer.saveAsTable(table, "parquet", path=folder)
+        try:
+            for exchange in [*exchanges, _Exchange(order, 0, 0, 1, addresses)]:
+                _summed(spark.table(table), exchange).write.insertInto(table)
+            schema = "doc_id long, variant long, language long, entropy double"
+            scored = _per_shard(spark.table(table), partial(_score, order=order), schema)
+            return store(scored.groupBy(*KEY, "language").agg(F.min("entropy").alias("entropy")))
+        finally:
+            spark.sql(f"DROP TABLE {table}")
