@@ -1,14 +1,20 @@
 """Finding licence texts and notices by the Dice coefficient over word bigrams, in DataFrame operations alone.
 
-A licence may be a whole document, a header paragraph or a single line, so all three kinds of *passage*
-are compared with the templates. Two sets with a coefficient of at least t differ in size by a factor of
-at most (2 - t) / t. Templates are therefore listed under each size that could match them, and a passage
-meets only those under its own size, in an equi-join.
+A licence may stand anywhere in a document, so a template is compared with three kinds of *passage*:
+
+- every run of lines or sentences that is not too long for it,
+- every window of as many words as it has, which finds it in the middle of a sentence too,
+- every line, every paragraph and the whole text, however long their repeats make them.
+
+Shorter pieces of a sentence are no passages: "This work is licensed under the" is close to many notices.
+
+Two sets with a coefficient of at least t differ in size by a factor of at most (2 - t) / t, and share at
+least t / (2 - t) of either. Only documents, and then passages, with that much of a template are compared with it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.llm.corpus import KEY, annotate, let, row_key
@@ -19,50 +25,131 @@ from sluiceway.workspace import materialize, materialize_measuring
 # Bounds what is broadcast: a few numbers for each word of the templates.
 MOST_TEMPLATE_CHARACTERS = 10_000_000
 
-# A line that names the holder and year, which differ in every copy of a licence. A reservation of rights stays.
-_COPYRIGHT_LINE = (
-    r"(?m)^[^\p{L}\p{N}\n]{0,8}(?:copyright *(?:\(c\)|©|\d{4})|\(c\) *\d{4}|©).*?(?=all rights reserved|$)"
-)
+# The start of a line that names the holder and year, which differ in every copy of a licence.
+_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]{0,8}(?:copyright *(?:\(c\)|©|\d{4})|\(c\) *\d{4}|©)"
 
 # Spellings that make no difference to a licence.
 _EQUIVALENTS = {"licenc": "licens", "https:": "http:"}
 
 _WORD = r"[\p{L}\p{N}]+"
+_GAP = r"[^\p{L}\p{N}]+"
+
+# What the gap between two words holds where each unit ends. A line without words ends a paragraph.
+_ENDS = {"sentences": r"[\n。！？]|[.!?][^\s.!?]*\s", "lines": r"\n", "paragraphs": r"\n[^\n]*\n"}
 
 # Keeps a size that lies exactly on a bound from being lost to rounding.
 _SLACK = 1e-9
 
 
-def _paragraphs(text: Column) -> Column:
-    """The normalized text as paragraphs of lines of word hashes. A line without words ends a paragraph."""
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _COPYRIGHT_LINE, "")
+def _normalized(text: Column, openings: Sequence[str] = ()) -> Column:
+    """The text in lower case, less each copyright line up to a reservation of rights or one of the ``openings``."""
+    plain = F.lower(F.coalesce(text, F.lit("")))
     for variant, usual in _EQUIVALENTS.items():
         plain = F.replace(plain, F.lit(variant), F.lit(usual))
+    return F.regexp_replace(plain, f"{_COPYRIGHT_LINE}.*?(?={'|'.join(['all rights reserved', *openings, '$'])})", "")
 
-    def words(line: Column) -> Column:
-        return F.transform(F.regexp_extract_all(line, F.lit(_WORD), 0), lambda word: F.xxhash64(word))
 
-    return F.transform(F.split(plain, r"\n[^\p{L}\p{N}\n]*\n"), lambda lines: F.transform(F.split(lines, "\n"), words))
+def _words(plain: Column | str) -> Column:
+    return F.regexp_extract_all(plain, F.lit(_WORD), 0)
 
 
-def _passages(paragraphs: Column) -> Column:
-    """Every line, every paragraph of several lines, and the whole text if it has several paragraphs."""
-    lines = F.flatten(paragraphs)
-    longer = F.transform(F.filter(paragraphs, lambda paragraph: F.size(paragraph) > 1), lambda each: F.flatten(each))
-    return F.concat(lines, longer, F.when(F.size(paragraphs) > 1, F.array(F.flatten(lines))).otherwise(F.array()))
+def _bigrams(words: Column) -> Column:
+    """The hash of each word together with the next."""
+    return F.transform(F.slice(words, 2, F.size(words)), lambda word, before: F.xxhash64(words[before], word))
 
 
-_BIGRAMS = "transform(slice(words, 2, size(words)), (word, before) -> xxhash64(words[before], word))"
+def _with_values(rows: DataFrame, **values: Column) -> DataFrame:
+    """Add columns behind a generator, where each is computed once however many filters and lambdas read it."""
+    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()]))))
 
 
-def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple[DataFrame, list[int]]:
-    """The ``license`` and ``bigrams`` of each ``template``, and all of their bigrams together."""
+def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: float) -> tuple[DataFrame, Row]:
+    """A row per template, and all of their bigrams together with the patterns of their first words.
+
+    A template has a ``license``, a ``width`` in words and the set of its bigrams, ``wanted``. A match needs
+    the ``fewest`` of these, and without repeats it has at most ``widest`` words.
+    """
     if not 0 < sum(len(text) for _, text in templates) <= MOST_TEMPLATE_CHARACTERS:
         raise ValueError(f"Templates must have between 1 and {MOST_TEMPLATE_CHARACTERS} characters together")
-    listed = spark.range(1).select(F.posexplode(F.lit([list(pair) for pair in templates])).alias("template", "pair"))
-    worded = listed.withColumn("words", F.flatten(F.flatten(_paragraphs(F.col("pair")[1]))))
-    prepared = worded.selectExpr("template", "pair[0] AS license", f"array_distinct({_BIGRAMS}) AS bigrams")
-    return materialize_measuring(prepared, F.array_distinct(F.flatten(F.collect_list("bigrams"))))
+    listed = spark.range(1).select(F.explode(F.lit([list(pair) for pair in templates])).alias("pair"))
+    worded = _with_values(listed, words=_words(_normalized(F.col("pair")[1]))).where(F.size("words") > 1)
+    ratio, wanted = threshold / (2 - threshold) - _SLACK, F.array_distinct(_bigrams(F.col("words")))
+    prepared = worded.select(
+        F.col("pair")[0].alias("license"),
+        F.size("words").alias("width"),
+        wanted.alias("wanted"),
+        F.ceil(F.size(wanted) * ratio).alias("fewest"),
+        (F.floor((F.size("words") - 1) / ratio) + 1).cast("int").alias("widest"),
+        F.array_join(F.slice("words", 1, 3), _GAP).alias("opening"),
+    )
+    vocabulary = F.array_distinct(F.flatten(F.collect_list("wanted")))
+    return materialize_measuring(prepared, F.struct(vocabulary, F.collect_set("opening")))
+
+
+def _bounds(gaps: Column, end: str) -> Column:
+    """How many words lie before the text's start, before each gap with an ``end``, and before the text's end."""
+    marked = F.transform(gaps, lambda gap, at: F.when((at == 0) | (at == F.size(gaps) - 1) | gap.rlike(end), at))
+    return F.filter(marked, lambda at: at.isNotNull())
+
+
+def _spans(bounds: Column) -> Column:
+    """The ``start`` and ``stop`` of what lies between each bound and the next."""
+    return F.transform(F.slice(bounds, 2, F.size(bounds)), lambda stop, before: _span(bounds[before], stop))
+
+
+def _span(start: Column, stop: Column) -> Column:
+    return F.struct(start.alias("start"), stop.alias("stop"))
+
+
+def _with_hits(pairs: DataFrame) -> DataFrame:
+    """Add ``hits``, the places of the template's bigrams in the text, and the number of ``hits_before`` each word."""
+    hits = "filter(known_places, place -> array_contains(wanted, bigrams[place]))"
+    between = let(F.expr("concat(array(0), transform(hits, place -> place + 1), array(size(bigrams) + 1))"), _spans)
+    counted = F.transform(between, lambda span, passed: F.array_repeat(passed, span["stop"] - span["start"]))
+    return _with_values(_with_values(pairs, hits=F.expr(hits)), hits_before=F.flatten(counted))
+
+
+def _passages() -> Column:
+    """The passages of a text that have enough hits of a template, as spans of words."""
+    words, width, widest, sentences = F.size("hits_before"), F.col("width"), F.col("widest"), F.col("sentences")
+
+    def is_promising(start: Column, stop: Column) -> Column:
+        return F.get("hits_before", stop - 1) - F.get("hits_before", start) >= F.col("fewest")
+
+    def runs_from(start: Column, at: Column) -> Column:
+        reach = F.least(start + widest, words)
+        stops = F.filter(F.slice(sentences, at + 2, widest), lambda stop: stop <= reach)
+        runs = F.transform(stops, lambda stop: _span(start, stop))
+        return F.when(is_promising(start, reach), runs).otherwise(F.array())
+
+    starts = F.filter(F.sequence(F.lit(0), words - 1), lambda start: is_promising(start, start + width))
+    passages = F.concat(
+        F.flatten(F.transform(sentences, runs_from)),
+        F.transform(starts, lambda start: _span(start, start + width)),
+        *[_spans(bounds) for bounds in (F.col("lines"), F.col("paragraphs"), F.array(F.lit(0), words))],
+    )
+    return F.filter(passages, lambda passage: is_promising(passage["start"], passage["stop"]))
+
+
+def _compared(passage: Column) -> Column:
+    """A passage's ``dice`` with the template, and the places of the ``first`` and ``last`` bigram that they share."""
+    start, stop, hits, before = passage["start"], passage["stop"], F.col("hits"), F.col("hits_before")
+    dice = let(
+        F.array_distinct(F.slice("bigrams", start + 1, stop - start - 1)),
+        lambda own: 2 * F.size(F.array_intersect(own, "wanted")) / (F.size(own) + F.size("wanted")),
+    )
+    return F.struct(dice.alias("dice"), hits[before[start]].alias("first"), hits[before[stop - 1] - 1].alias("last"))
+
+
+def _add_unless_covered(closer: Column, match: Column) -> Column:
+    """Append a match to the ``closer`` ones, unless they account for half of it."""
+
+    def overlap(other: Column) -> Column:
+        first, last = F.greatest(match["first"], other["first"]), F.least(match["last"], other["last"])
+        return F.greatest(last - first + 1, F.lit(0))
+
+    covered = F.aggregate(closer, F.lit(0), lambda total, other: total + overlap(other))
+    return F.when(2 * covered > match["last"] - match["first"], closer).otherwise(F.concat(closer, F.array(match)))
 
 
 def scan_licenses(
@@ -70,9 +157,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Find the passages whose Dice coefficient with one of the ``templates`` (licence, text) reaches ``threshold``.
 
-    Case, punctuation, line breaks and copyright lines make no difference. Each passage counts for its closest
-    template alone. Adds ``licenses``, all that were found, sorted, and the best match as ``license`` with its
-    ``dice``, both null without one. Of equally close licences the first by name wins.
+    Case, punctuation, line breaks and copyright lines make no difference. A match does not count if closer
+    ones cover half of it, so a licence is not also taken for those that resemble it. Adds ``licenses``, all
+    that were found, sorted, and the best match as ``license`` with its ``dice``, both null without one. Of
+    equally close licences the first by name wins.
 
     Every row is returned and depends on nothing but its own text, which is read whole; only matches are
     shuffled. Null and empty texts have no licence, and ids may be null or repeated. Other columns pass
@@ -80,28 +168,32 @@ def scan_licenses(
     """
     if not 0.5 <= threshold <= 1:
         raise ValueError("The threshold must lie between 0.5 and 1")
-    prepared, vocabulary = _prepare(docs.sparkSession, templates)
-    ratio, size = threshold / (2 - threshold) - _SLACK, F.size("bigrams")
-    matching_sizes = F.sequence(F.ceil(size * ratio), F.floor(size / ratio))
-    by_size = prepared.select("template", F.explode(matching_sizes).alias("size"))
-
-    passages = F.posexplode(let(_paragraphs(F.col("text")), _passages)).alias("passage", "words")
-    worded = spread(docs.select("doc_id", "text"), by="text").select(*row_key(), "text").select(*KEY, passages)
-    in_templates = f"filter(own, bigram -> bigram IN ({', '.join(f'{bigram}L' for bigram in vocabulary or [0])}))"
-    paired = worded.selectExpr(*KEY, "passage", f"array_distinct({_BIGRAMS}) AS own")
-    known = paired.selectExpr(*KEY, "passage", "bigint(size(own)) AS size", f"{in_templates} AS known")
-    # Behind a generator, a value is computed once however many filters read it.
-    known = known.selectExpr(*KEY, "passage", "inline(array(struct(size, known)))")
-    # The overlap with a matching template has the same lower bound as that template's size.
-    candidates = known.where((F.size("known") > 0) & (F.size("known") >= F.col("size") * ratio))
-    compared = candidates.join(F.broadcast(by_size), "size").join(F.broadcast(prepared), "template")
-    dice = 2 * F.size(F.array_intersect("known", "bigrams")) / (F.col("size") + size)
-
-    matches = compared.withColumn("dice", dice).where(F.col("dice") >= threshold)
-    closest = matches.groupBy(*KEY, "passage").agg(F.expr("min(struct(-dice AS distance, license, dice)) AS best"))
-    found = closest.groupBy(*KEY).agg(
-        F.sort_array(F.collect_set("best.license")).alias("licenses"),
-        F.min("best").license.alias("license"),
-        F.min("best").dice.alias("dice"),
+    prepared, (vocabulary, openings) = _prepare(docs.sparkSession, templates, threshold)
+    texts = spread(docs.select("doc_id", "text"), by="text").select(*row_key(), "text")
+    texts = _with_values(texts, plain=_normalized(F.col("text"), openings))
+    texts = _with_values(texts, bigrams=let(_words("plain"), _bigrams))
+    is_known = f"bigram IN ({', '.join(f'{bigram}L' for bigram in vocabulary or [0])})"
+    texts = _with_values(texts, known=F.expr(f"array_distinct(filter(bigrams, bigram -> {is_known}))"))
+
+    may_match = F.expr("size(known) >= fewest AND size(array_intersect(wanted, known)) >= fewest")
+    candidates = texts.where(F.size("known") > 0).join(F.broadcast(prepared), may_match, "semi")
+    candidates = _with_values(
+        _with_values(candidates, gaps=F.split("plain", _WORD)),
+        known_places=F.expr(f"array_compact(transform(bigrams, (bigram, place) -> if({is_known}, place, NULL)))"),
+        **{unit: _bounds(F.col("gaps"), end) for unit, end in _ENDS.items()},
+    )
+    pairs = _with_hits(candidates.join(F.broadcast(prepared), may_match))
+    close = F.filter(F.transform(_passages(), _compared), lambda passage: passage["dice"] >= threshold)
+    matches = pairs.select(*KEY, "license", F.inline(close))
+
+    closest_first = F.expr("sort_array(collect_set(struct(-dice AS distance, license, first, last)))")
+    ranked = F.col("ranked")
+    counted = F.aggregate(ranked, F.slice(ranked, 1, 0), _add_unless_covered)
+    found = matches.groupBy(*KEY).agg(closest_first.alias("ranked"))
+    found = found.select(
+        *KEY,
+        F.sort_array(F.array_distinct(counted["license"])).alias("licenses"),
+        ranked[0]["license"].alias("license"),
+        (-ranked[0]["distance"]).alias("dice"),
     )
     return annotate(docs, materialize(found)).withColumn("licenses", F.coalesce("licenses", F.array()))

@@ -1,6 +1,8 @@
 """Licence scans against a comparison of every passage with every template. The holders named are made up."""
 
 import re
+from functools import cache
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -11,8 +13,20 @@ from tests.llm.brute_force import windows
 from tests.llm.corpora import documents, edited, in_order, odd_docs, prose
 
 
+def plain_words(text):
+    return tuple(re.findall(r"[^\W_]+", text.lower().replace("https:", "http:")))
+
+
 def bigrams(text):
-    return set(windows(tuple(re.findall(r"[^\W_]+", text.lower().replace("https:", "http:"))), 2))
+    return set(windows(plain_words(text), 2))
+
+
+@cache
+def passages(line, width):
+    """The bigrams of every run of sentences, however long, and of every window of ``width`` words."""
+    bounds = [0, *[end.end() for end in re.finditer(r"[.!?][^\w\s]*\s", line)], len(line)]
+    runs = [bigrams(line[start:stop]) for start, stop in combinations(bounds, 2)]
+    return runs + [set(windows(window, 2)) for window in windows(plain_words(line), width)]
 
 
 def test_texts_headers_and_notices_are_found_despite_their_layout_and_odd_rows_have_none(spark):
@@ -32,6 +46,35 @@ def test_texts_headers_and_notices_are_found_despite_their_layout_and_odd_rows_h
     assert all((row.license, row.dice) == ((row.licenses[0], 1) if row.licenses else (None, None)) for row in rows)
 
 
+def test_licences_inside_long_documents_and_lines_are_found_and_not_taken_for_similar_ones(spark):
+    filler, cases = " ".join(prose(Random(3), 400)), {}
+    for name, text in {"MIT": MIT, "BSD-2-Clause": BSD_2_CLAUSE, "BSD-3-Clause": BSD_3_CLAUSE}.items():
+        header, flat = "\n".join(f"# {line}" for line in text.strip().splitlines()), " ".join(text.split())
+        layouts = [f"{header}\n{filler}", f"{filler}\n{text}", f"{filler} {flat} {filler}", f"© 2020 Ada Vell {flat}"]
+        cases |= dict.fromkeys(layouts, [name])
+    cases |= {
+        f"{filler}{BSD_3_CLAUSE}{MIT}{BSD_2_CLAUSE}{filler}": ["BSD-2-Clause", "BSD-3-Clause", "MIT"],
+        f"{filler} released under the MIT License {filler}": ["MIT"],
+        f"{filler}\nThis project is licensed under the\nMIT License.": ["MIT"],
+        "Copyright 2021 Tarn Works. Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "Released under the ISC License\n" * 300: ["ISC"],
+        f"{filler}. This project is licensed under the Tarn Works License. {filler}": [],
+    }
+    rows = in_order(scan_licenses(documents(spark, enumerate(cases))), ["license"])
+    assert [row.licenses for row in rows] == list(cases.values())
+    assert all((row.license, row.dice) == ((row.licenses[0], 1) if row.licenses else (None, None)) for row in rows)
+
+
+def test_a_shortened_or_lengthened_licence_is_as_close_within_a_document_as_alone(spark):
+    filler, (grant, condition, disclaimer) = " ".join(prose(Random(4), 400)), MIT.split("\n\n")
+    added = " ".join(prose(Random(5), 30))
+    texts = ["\n\n".join(parts) for parts in ([grant, disclaimer], [grant, condition, added, disclaimer])]
+    docs = documents(spark, enumerate(f"{filler}{text}{filler}" for text in texts))
+    expected = [2 * len(own & bigrams(MIT)) / (len(own) + len(bigrams(MIT))) for own in map(bigrams, texts)]
+    rows = in_order(scan_licenses(docs), ["license"])
+    assert [(row.licenses, row.dice) for row in rows] == [(["MIT"], dice) for dice in expected]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_by_size_loses_no_match(spark, threshold):
     draw, texts = Random(2), []
@@ -41,11 +84,14 @@ def test_pruning_by_size_loses_no_match(spark, threshold):
         texts.append(" ".join(edited(draw, words, draw.choice([0, len(words) // 15]))))
 
     def best(text):
-        own = bigrams(text)
-        distance, name = min((-2 * len(own & theirs) / (len(own) + len(theirs)), name) for name, theirs in prepared)
+        distance, name = min(
+            (-2 * len(own & theirs) / (len(own) + len(theirs)), name)
+            for name, theirs, width in prepared
+            for own in passages(text, width)
+        )
         return (name, -distance) if -distance >= threshold else (None, None)
 
-    prepared = [(name, bigrams(text)) for name, text in TEMPLATES]
+    prepared = [(name, bigrams(text), len(plain_words(text))) for name, text in TEMPLATES]
     rows = in_order(scan_licenses(documents(spark, enumerate(texts)), threshold=threshold), ["license"])
     assert [(row.license, row.dice) for row in rows] == [best(text) for text in texts]
 
