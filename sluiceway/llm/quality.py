@@ -78,7 +78,8 @@ def apply_quality_rules(
     - ``base_failed``: the text has under 20 words, or over 30% of them are repeated.
     - ``perplexity`` under a modified Kneser-Ney model of that ``order``, counted over the whole language.
     - ``lowest_perplexity`` and ``highest_perplexity``: the language's median to the powers in ``band``.
-      Above lie lists and noise, below lies boilerplate. A few copies do not push a text that far down.
+      Above lies noise, below lies much-repeated boilerplate. A few copies do not push a text that far down.
+      Word lists usually lie within the band, since their separators are easy to predict; see ``n_symbols``.
     - ``kept``: the base rules pass and the perplexity is within the band, its ends included.
 
     Every row is returned and counted, repeated ones too, and texts of any length are read whole. A text that
