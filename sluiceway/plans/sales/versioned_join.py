@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sluiceway.operators.sizes import spread
 from sluiceway.operators.transforms import drop_incomplete
 from sluiceway.plans.sales.joining import JOINED_COLUMNS, join_purchases
-from sluiceway.sources.versions import VersionedDataset
+from sluiceway.sources.versions import GZIP_CSV, VersionedDataset
 from sluiceway.sources.warehouse import CUSTOMER_COLUMNS, PURCHASE_COLUMNS, joint_deliveries, read_tables
 from sluiceway.workspace import cached, new_folder, run_together
 
@@ -19,12 +19,14 @@ class VersionedJoin:
 
     The shared version is the one after the newest saved join. Completing a join is therefore what
     advances it, and a stop at any point can neither skip a version nor use one twice.
+
+    Every version holds all rows so far and is kept, so the files are compressed unless ``file_format`` is ``csv``.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.customers = VersionedDataset(spark, f"{root}/customers", CUSTOMER_COLUMNS, "csv")
-        self.purchases = VersionedDataset(spark, f"{root}/purchases", PURCHASE_COLUMNS, "csv")
-        self.joined = VersionedDataset(spark, f"{root}/joined", JOINED_COLUMNS, "csv")
+    def __init__(self, spark: SparkSession, root: str, file_format: str = GZIP_CSV) -> None:
+        self.customers = VersionedDataset(spark, f"{root}/customers", CUSTOMER_COLUMNS, file_format)
+        self.purchases = VersionedDataset(spark, f"{root}/purchases", PURCHASE_COLUMNS, file_format)
+        self.joined = VersionedDataset(spark, f"{root}/joined", JOINED_COLUMNS, file_format)
 
     def current_version(self) -> int:
         """The version that the inputs are now published under."""

@@ -13,6 +13,14 @@ from sluiceway.sources.filesystem import FileSystem, replacing
 
 _MANIFEST = "_manifest.json"
 
+# Headed CSV in gzip files. That costs no parallelism, since the plain files are also read by one task each.
+GZIP_CSV = "csv.gz"
+
+_WRITE_OPTIONS = {
+    "csv": WRITE_OPTIONS,
+    GZIP_CSV: WRITE_OPTIONS | {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"},
+}
+
 
 class VersionNotFoundError(LookupError):
     """The requested version was never written, or its write did not finish."""
@@ -24,6 +32,8 @@ class VersionedDataset:
     A version is complete once its manifest exists, and the manifest is written last. Readers see
     complete versions only, so a write that stops halfway is invisible and can simply be repeated.
     One job at a time may write to a dataset.
+
+    ``file_format`` is ``parquet``, ``csv`` or ``csv.gz``. Either kind of CSV also reads versions of the other.
     """
 
     def __init__(
@@ -37,7 +47,8 @@ class VersionedDataset:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._format = file_format
+        self._format = "csv" if file_format == GZIP_CSV else file_format
+        self._write_options = _WRITE_OPTIONS.get(file_format, {})
         self._partition_by = list(partition_by)
         self._files = FileSystem(spark, root)
 
@@ -116,9 +127,8 @@ class VersionedDataset:
         return reader.load(folders, self._format, schema).select(*map(quoted, schema.names))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        options = WRITE_OPTIONS if self._format == "csv" else {}
-        writer = rows.select(*map(quoted, self.schema.names)).write.options(**options, partitionOverwriteMode="static")
-        writer.save(folder, self._format, "overwrite", self._partition_by or None)
+        writer = rows.select(*map(quoted, self.schema.names)).write.options(**self._write_options)
+        writer.save(folder, self._format, "overwrite", self._partition_by or None, partitionOverwriteMode="static")
 
     def _numbers(self, pattern: str) -> list[int]:
         return sorted(int(path.rpartition("/version=")[2].partition("/")[0]) for path in self._files.glob(pattern))

@@ -1,5 +1,11 @@
 """What the customer and purchase jobs leave on disk, and how they recover from a stop."""
 
+import csv
+import gzip
+import io
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from sluiceway.plans.sales import publishing, sql
@@ -27,6 +33,8 @@ PURCHASES = """id,customer_id,product_name,price,quantity
 4,1,Jam,NaN,1
 """
 
+AWKWARD_NAME = ' Thé, "green"\n\\ '
+
 
 @pytest.fixture
 def deliveries(tmp_path):
@@ -38,6 +46,23 @@ def deliveries(tmp_path):
     return write_tables(tmp_path / "in", customer_info=customers, product_purchases=purchases)
 
 
+@pytest.fixture
+def long_deliveries(tmp_path):
+    """Two deliveries, each of one made-up customer and a thousand purchases of theirs."""
+    customers = [(number, number, number, "Ada", "a@", "ip", "Östby", "N") for number in (1, 2)]
+    purchases = [(row, 1 + row // 1000, row, 1 + row // 1000, AWKWARD_NAME, 1.5, 2) for row in range(2000)]
+    return write_tables(tmp_path / "in", customer_info=customers, product_purchases=purchases)
+
+
+def unpacked(dataset, version):
+    """The records in a version's headed gzip files as another tool reads them, and the share of their size stored."""
+    packed = [Path(urlparse(file).path).read_bytes() for file in dataset.read(version).inputFiles()]
+    texts = [gzip.decompress(content) for content in packed]
+    files = [list(csv.reader(io.StringIO(text.decode(), newline=""))) for text in texts]
+    assert files and all(lines[0] == dataset.schema.names for lines in files)
+    return [line for lines in files for line in lines[1:]], sum(map(len, packed)) / sum(map(len, texts))
+
+
 def test_the_join_of_two_csv_sources_is_saved_with_a_header_and_replaced_on_a_rerun(spark, tmp_path):
     (tmp_path / "customers.csv").write_text(CUSTOMERS)
     (tmp_path / "purchases.csv").write_text(PURCHASES)
@@ -95,6 +120,26 @@ def test_the_shared_version_advances_only_with_a_saved_join(spark, deliveries, t
     assert_matches_sql(restarted.joined.read_versions(), deliveries, sql.VERSIONED_CUSTOMER_PURCHASES)
 
 
+def test_every_snapshot_and_join_is_whole_headed_csv_in_under_half_the_space(spark, long_deliveries, tmp_path):
+    store = VersionedJoin(spark, f"{tmp_path}/out")
+    store.apply_deliveries(*read_tables(spark, long_deliveries, "customer_info", "product_purchases"))
+    for version in (1, 2):
+        assert len(unpacked(store.customers, version)[0]) == version
+        purchases, share = unpacked(store.purchases, version)
+        assert sorted(int(line[0]) for line in purchases) == list(range(1000 * version)) and share < 0.5
+        joined, share = unpacked(store.joined, version)
+        assert joined == [["Ada", "a@", "N", AWKWARD_NAME, "1.5", "2", "3.0"]] * (1000 * version) and share < 0.5
+
+
+def test_a_store_of_plain_versions_is_continued_with_compressed_ones(spark, deliveries, tmp_path):
+    sources = read_tables(spark, deliveries, "customer_info", "product_purchases")
+    VersionedJoin(spark, f"{tmp_path}/out", "csv").apply_deliveries(*[each.where("batch_no <= 2") for each in sources])
+    store = VersionedJoin(spark, f"{tmp_path}/out")
+    store.apply_deliveries(*sources)
+    assert {Path(file).suffix for file in store.joined.read_versions().inputFiles()} == {".csv", ".gz"}
+    assert_matches_sql(store.joined.read_versions(), deliveries, sql.VERSIONED_CUSTOMER_PURCHASES)
+
+
 def test_a_half_merged_customer_delivery_is_invisible_and_merged_on_restart(spark, deliveries, tmp_path):
     customers, stored = read_table(spark, deliveries, "customer_info"), customer_table(spark, f"{tmp_path}/out")
     with stopped_before("version=4"):
