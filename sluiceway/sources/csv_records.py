@@ -4,8 +4,8 @@ Spark's CSV source either breaks records at quoted line breaks or reads a file i
 the first line's ending for that of all. Here a large file is read as lines, block by block in parallel.
 
 A line alone cannot tell whether it continues a quoted field. It does tell how it ends in either case:
-whether it ``opens`` one, and whether an open one ``stays`` open. These two facts compose over a block
-and then over a file, which gives every line its true state without any task reading more than a block.
+whether it ``opens`` one, and whether an open one ``stays`` open. These two facts compose over a piece
+of a block and then over a file, which gives every line its true state although only pieces are put in order.
 """
 
 from collections.abc import Sequence
@@ -22,23 +22,29 @@ from sluiceway.workspace import materialize, materialize_measuring, release
 # A file of this size is not worth splitting, and is parsed in one piece where it is read.
 SMALL_FILE_BYTES = 4 << 20
 
-_BLOCK = ["file", "block"]
+# Blocks are cut into pieces of at most so many lines. A task sorts about so many bytes of them, whatever the input.
+PIECE_LINES = 1 << 15
+SORTED_BYTES_PER_TASK = 32 << 20
+_BYTES_BESIDE_TEXT = 64
+
+_PLACE = ["block", "piece"]
+_PIECE = ["file", *_PLACE]
 _IS_BLANK = r"text IN ('', '\r')"
 
 
-def _so_far(keys: Sequence[str], order: str) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+def _so_far(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
 
-def _with_states(parts: DataFrame, keys: Sequence[str], order: str, entered: Column) -> DataFrame:
-    """Add whether each line or block ``starts_inside`` and ``ends_inside`` a quoted field.
+def _with_states(parts: DataFrame, keys: Sequence[str], order: Sequence[str], entered: Column) -> DataFrame:
+    """Add whether each line or piece ``starts_inside`` and ``ends_inside`` a quoted field.
 
     A part either settles the state, keeps it or flips it. So the state is the last settled one, or else
     the ``entered`` one, flipped as often as there have been flips since.
     """
     so_far = _so_far(keys, order)
     settled = F.last(F.expr("if(opens = stays, opens != flipped, NULL)"), ignorenulls=True).over(so_far)
-    before = F.lag("ends_inside").over(Window.partitionBy(*keys).orderBy(order))
+    before = F.lag("ends_inside").over(Window.partitionBy(*keys).orderBy(*order))
     return (
         parts.withColumn("flipped", F.count_if(F.expr("opens AND NOT stays")).over(so_far) % 2 == 1)
         .withColumn("ends_inside", F.coalesce(settled, entered) != F.col("flipped"))
@@ -47,42 +53,61 @@ def _with_states(parts: DataFrame, keys: Sequence[str], order: str, entered: Col
 
 
 def _entry_states(lines: DataFrame) -> DataFrame:
-    """Whether each block is ``entered`` inside a quoted field."""
-    summaries = lines.groupBy(*_BLOCK).agg(
-        F.expr("max(if(opens = stays, line, -1)) AS settled_at"),
-        F.expr("max_by(opens, if(opens = stays, line, NULL)) AS settled"),
-        F.expr("collect_list(if(opens AND NOT stays, line, NULL)) AS flips"),
-    )
-    odd = "(size(filter(flips, line -> line > settled_at)) % 2 = 1)"
-    blocks = summaries.selectExpr(
-        *_BLOCK, f"coalesce(settled, false) != {odd} AS opens", f"coalesce(settled, true) != {odd} AS stays"
+    """Store whether each piece is ``entered`` inside a quoted field, and its ``first_line``."""
+    summaries = materialize(
+        lines.groupBy(*_PIECE).agg(
+            F.expr("min(line) AS first_line"),
+            F.expr("max(if(opens = stays, line, -1)) AS settled_at"),
+            F.expr("max_by(opens, if(opens = stays, line, NULL)) AS settled"),
+        )
     )
-    return _with_states(blocks, ["file"], "block", F.lit(False)).selectExpr(*_BLOCK, "starts_inside AS entered")
-
-
-def _count_starts(lines: DataFrame) -> DataFrame:
-    """Keep the lines that belong to a record, with whether each ``starts`` one and the block's starts ``so_far``."""
-    stated = _with_states(lines.join(materialize(_entry_states(lines)), _BLOCK), _BLOCK, "line", F.col("entered"))
+    last_flips = lines.where("opens AND NOT stays").join(summaries, _PIECE).where("line > settled_at")
+    flips = last_flips.groupBy("first_line").agg(F.expr("count(*) AS flips"))
+    odd = "(coalesce(flips, 0) % 2 = 1)"
+    marks = f"coalesce(settled, false) != {odd} AS opens", f"coalesce(settled, true) != {odd} AS stays"
+    pieces = summaries.join(flips, "first_line", "left").selectExpr(*_PIECE, "first_line", *marks)
+    stated = _with_states(pieces, ["file"], _PLACE, F.lit(False))
+    states = materialize(stated.selectExpr(*_PIECE, "first_line", "starts_inside AS entered"))
+    release(summaries)
+    return states
+
+
+def _count_starts(lines: DataFrame, size: int) -> DataFrame:
+    """Keep the lines that belong to a record, with whether each ``starts`` one and the piece's starts ``so_far``.
+
+    The number of sorting tasks follows the ``size`` of the lines in bytes. Meanwhile a piece goes by its
+    first line, because the path of its file often takes more room than a line's text.
+    """
+    pieces = _entry_states(lines)
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, size // SORTED_BYTES_PER_TASK)
+    dealt = lines.join(pieces, _PIECE).drop(*_PIECE).repartition(tasks, "first_line")
+    is_part = "starts_inside OR ends_inside AS is_part"
     counted = materialize(
-        stated.where(f"starts_inside OR NOT {_IS_BLANK}")
-        .selectExpr(*_BLOCK, "line", "text", "NOT starts_inside AS starts", "starts_inside OR ends_inside AS is_part")
-        .withColumn("so_far", F.count_if("starts").over(_so_far(_BLOCK, "line")))
+        _with_states(dealt, ["first_line"], ["line"], F.col("entered"))
+        .where(f"starts_inside OR NOT {_IS_BLANK}")
+        .selectExpr("first_line", "line", "text", "NOT starts_inside AS starts", is_part)
+        .withColumn("so_far", F.count_if("starts").over(_so_far(["first_line"], ["line"])))
     )
     release(lines)
-    return counted
+    return counted.join(pieces.drop("entered"), "first_line")
 
 
 def _records_from_lines(scanned: DataFrame) -> DataFrame:
     """The lines are stored once, so all steps see the same file. If each is a record, no text is shuffled."""
     marks = {"opens": csv_text.ends_inside_quotes("text"), "stays": csv_text.ends_inside_quotes("text", entered=True)}
     numbered = scanned.withColumn("line", F.monotonically_increasing_id()).withColumns(marks)
-    lines, irregular = materialize_measuring(numbered, F.count_if(F.expr(f"opens OR {_IS_BLANK}")))
-    lines = _count_starts(lines) if irregular else lines.selectExpr("*", "true starts", "false is_part", "line so_far")
-
-    sizes = lines.groupBy(*_BLOCK).agg(F.expr("count_if(starts) AS starts"), F.expr("max(so_far) AS last"))
-    last_record_no = F.sum("starts").over(_so_far(["file"], "block")) - 1
-    shifts = sizes.select(*_BLOCK, (last_record_no - F.col("last")).alias("shift"))
-    placed = lines.join(materialize(shifts), _BLOCK).withColumn("record_no", F.expr("so_far + shift"))
+    measures = F.expr(f"struct(count_if(opens OR {_IS_BLANK}), sum(octet_length(text) + {_BYTES_BESIDE_TEXT}))")
+    cut = numbered.withColumn("piece", F.expr(f"line div {PIECE_LINES}"))
+    lines, (irregular, size) = materialize_measuring(cut, measures)
+    if irregular:
+        lines = _count_starts(lines, size)
+    else:
+        lines = lines.selectExpr("*", "true starts", "false is_part", "line so_far")
+
+    sizes = lines.groupBy(*_PIECE).agg(F.expr("count_if(starts) AS starts"), F.expr("max(so_far) AS last"))
+    last_record_no = F.sum("starts").over(_so_far(["file"], _PLACE)) - 1
+    shifts = sizes.select(*_PIECE, (last_record_no - F.col("last")).alias("shift"))
+    placed = lines.join(materialize(shifts), _PIECE).withColumn("record_no", F.expr("so_far + shift"))
     rejoined = F.expr(r"array_join(sort_array(collect_list(struct(block, line, text))).text, '\n')")
     whole, parts = placed.where("NOT is_part").select("file", "record_no", "text"), placed.where("is_part")
     record = r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS record"

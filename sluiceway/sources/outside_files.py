@@ -166,11 +166,12 @@ def read_csv_raw(spark: SparkSession, path: str, missing_ok: bool = False) -> Da
     return records.where("record_no > 0").selectExpr(*cells)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, if_empty: StructType | None = None) -> DataFrame:
     """Read CSV files of one layout, making each column bigint, double or text by all of its values.
 
     Missing cells become null and, unlike in Spark's own inference, do not turn a column into text.
-    Integers beyond 64 bits keep their column as text, so that no digit is lost.
+    Integers beyond 64 bits keep their column as text, so that no digit is lost. A column without
+    any value has nothing to infer from: it takes its type from ``if_empty``, or else stays text.
     """
     raw = spread(read_csv_raw(spark, path))
     cells = table_cells(raw, raw.columns).withColumn("cell", null_if_missing("cell")).dropna()
@@ -180,5 +181,6 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
              ELSE 2
         END"""
     widest = cells.withColumn("label", type_label("cell")).groupBy("column_name").agg(F.expr(f"max({rank})"))
-    types = {name: ("bigint", "double", "string")[found] for name, found in widest.collect()}
+    types = {field.name: field.dataType for field in if_empty or []}
+    types |= {name: ("bigint", "double", "string")[found] for name, found in widest.collect()}
     return raw.select(*[null_if_missing(name).try_cast(types.get(name, "string")).alias(name) for name in raw.columns])

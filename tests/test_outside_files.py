@@ -4,6 +4,7 @@ import csv
 import io
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
@@ -15,7 +16,7 @@ from sluiceway.sources.databases import CatalogDatabase
 from sluiceway.sources.outside_files import MalformedSourceError, read_csv_inferred, read_csv_raw, read_source
 from sluiceway.sources.warehouse import CAR_COLUMNS, CUSTOMER_COLUMNS, PURCHASE_COLUMNS
 from sluiceway.streaming.ingest import FileIngest
-from sluiceway.workspace import session_settings
+from sluiceway.workspace import materialize, session_settings
 from tests.support import car, plan_of, rows_of, write_csv_file
 
 PURCHASE_HEADER = "id,customer_id,product_name,price,quantity"
@@ -42,6 +43,23 @@ def either_way(request):
         request.getfixturevalue("in_blocks")
 
 
+@pytest.fixture
+def sorted_per_task(monkeypatch):
+    """Cuts every file into pieces of seven lines, and gathers how many lines each sorting task has written."""
+    counts = []
+
+    def materialize_counting(rows):
+        stored = materialize(rows)
+        if "so_far" in stored.columns:
+            counts.extend(pq.read_metadata(file).num_rows for file in stored.inputFiles())
+        return stored
+
+    monkeypatch.setattr("sluiceway.sources.csv_records.materialize", materialize_counting)
+    for name, value in {"SMALL_FILE_BYTES": 0, "PIECE_LINES": 7, "SORTED_BYTES_PER_TASK": 8000}.items():
+        monkeypatch.setattr(f"sluiceway.sources.csv_records.{name}", value)
+    return counts
+
+
 def test_records_are_those_that_pythons_reader_finds(spark, tmp_path, either_way):
     draw = Random(3)
     fields = ["", "a", 'b"', " x ", '""', '"a,b"', '"\n"', '"\r\n\r\n"', '"""\n"""', '",\n,"']
@@ -142,6 +160,34 @@ def test_types_are_inferred_from_all_values_that_are_not_missing(spark, tmp_path
     assert rows_of(rows) == [(1, 2.0, "10.0.0.1", "1", None), (None, float("-inf"), "5", str(2**64), None)]
 
 
+def test_only_a_column_without_values_takes_the_type_given_for_that_case(spark, tmp_path):
+    (tmp_path / "any.csv").write_text("n,none,other\nx,NA,\n")
+    rows = read_csv_inferred(spark, f"{tmp_path}/any.csv", if_empty=StructType.fromDDL("n BIGINT, none DOUBLE"))
+    assert ([kind for _, kind in rows.dtypes], rows_of(rows)) == (["string", "double", "string"], [("x", None, None)])
+
+
+def test_records_keep_their_numbers_and_text_across_the_pieces_of_a_block(spark, tmp_path, sorted_per_task):
+    draw, expected = Random(4), []
+    fields = ["", "a", 'b"', '"a,b"', '"\n"', '"\r\n\r\n"', '"""\n"""', '",\n,"', '"' + "many\n" * 22 + '"']
+    for name, last_line in (("a.csv", '"never\nclosed'), ("b.csv", "")):
+        lines = [",".join(draw.choices(fields, k=draw.randint(1, 3))) + draw.choice(["\n", "\r\n"]) for _ in range(300)]
+        text = "".join([*lines, last_line])
+        (tmp_path / name).write_bytes(text.encode())
+        records = filter(None, csv.reader(io.StringIO(text, newline="")))
+        expected += [(name, number, record) for number, record in enumerate(records)]
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "0"}):
+        read = read_csv_records(spark, str(tmp_path))
+        assert rows_of(read.selectExpr("right(file, 5)", "record_no", "fields")) == expected
+
+
+@pytest.mark.parametrize("size", [500, 2000])
+def test_a_task_sorts_no_more_lines_of_a_longer_file(spark, tmp_path, sorted_per_task, size):
+    records = [(number, "two\nlines") for number in range(size)]
+    source = write_csv_file(tmp_path / "notes.csv", ["id", "note"], records)
+    assert rows_of(read_csv_inferred(spark, source)) == records
+    assert sum(sorted_per_task) == 2 * size + 1 and max(sorted_per_task) < 300
+
+
 def test_the_grid_shows_each_record_with_its_own_fields(spark, tmp_path):
     (tmp_path / "any.csv").write_text('a,b\n"",NA\n\n \n1,"2\n",3\n')
     assert [row[1:] for row in sorted(grid_of_csv_path(spark, f"{tmp_path}/any.csv").collect())] == [
