@@ -188,6 +188,15 @@ def test_a_task_sorts_no_more_lines_of_a_longer_file(spark, tmp_path, sorted_per
     assert sum(sorted_per_task) == 2 * size + 1 and max(sorted_per_task) < 300
 
 
+def test_a_long_source_is_published_and_quarantined_from_small_sorts(spark, tmp_path, sorted_per_task):
+    purchases = [(number, 1, "Tea,\ngreen" if number % 3 else "Jam", 1.5, 2) for number in range(2000)]
+    source = write_csv_file(tmp_path / "purchases.csv", PURCHASE_COLUMNS.names, [*purchases, ("cut", "sh\nort")])
+    assert rows_of(publish_clean(spark, source, f"{tmp_path}/clean", PURCHASE_COLUMNS)) == purchases
+    quarantined = spark.read.parquet(quarantine_of(f"{tmp_path}/clean")).drop("file")
+    assert rows_of(quarantined) == [(2001, "ragged", 'cut,"sh\nort"')]
+    assert max(sorted_per_task) < 300
+
+
 def test_the_grid_shows_each_record_with_its_own_fields(spark, tmp_path):
     (tmp_path / "any.csv").write_text('a,b\n"",NA\n\n \n1,"2\n",3\n')
     assert [row[1:] for row in sorted(grid_of_csv_path(spark, f"{tmp_path}/any.csv").collect())] == [
