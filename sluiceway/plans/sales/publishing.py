@@ -16,7 +16,7 @@ from sluiceway.sources.csv_files import read_csv, write_csv, write_csv_copies
 from sluiceway.sources.filesystem import require_apart, wait_for_path
 from sluiceway.sources.outside_files import IS_CLEAN, check_source, copy_clean_records, is_parquet, read_source
 from sluiceway.sources.update_log import UpdateLog
-from sluiceway.sources.versions import VersionedDataset
+from sluiceway.sources.versions import GZIP_CSV, VersionedDataset
 from sluiceway.sources.warehouse import PURCHASE_COLUMNS, delivery_numbers, read_table, table_path
 from sluiceway.workspace import cached, new_folder, run_together
 
@@ -126,10 +126,13 @@ def describe_purchase_versions(dataset: VersionedDataset) -> DataFrame:
 
 
 def versioned_purchases_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wait for the purchases, publish each delivery's version locally and to a mirror, and describe both."""
+    """Wait for the purchases, publish each delivery's version locally and to a mirror, and describe both.
+
+    Every version holds all rows so far and is kept twice, so its CSV files are compressed.
+    """
     wait_for_path(spark, table_path(data_dir, "product_purchases"))
     folder = new_folder(spark, "purchase_versions")
-    local, mirror = (VersionedDataset(spark, f"{folder}/{name}", PURCHASE_COLUMNS, "csv") for name in _DESTINATIONS)
+    local, mirror = (VersionedDataset(spark, f"{folder}/{name}", PURCHASE_COLUMNS, GZIP_CSV) for name in _DESTINATIONS)
     purchases = read_table(spark, data_dir, "product_purchases")
     publish_deliveries(purchases, [local, mirror], UpdateLog(spark, f"{folder}/updates"))
     described = dict(zip(_DESTINATIONS, map(describe_purchase_versions, [local, mirror])))

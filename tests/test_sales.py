@@ -108,6 +108,16 @@ def test_a_version_that_reached_one_destination_is_finished_on_restart(spark, de
     assert rows_of(updates.read().select("version")) == [(1,), (2,), (3,)]
 
 
+def test_both_destinations_hold_whole_versions_in_under_half_the_space(spark, long_deliveries, tmp_path, monkeypatch):
+    monkeypatch.setattr(publishing, "new_folder", lambda *_: f"{tmp_path}/out")
+    totals = rows_of(publishing.versioned_purchases_publish(spark, long_deliveries))
+    assert totals == [(n, name, n, 1000 * n, 1, 2000 * n) for n in (1, 2) for name in ("local", "mirror")]
+    for version, name, *_ in totals:
+        lines, share = unpacked(VersionedDataset(spark, f"{tmp_path}/out/{name}", PURCHASE_COLUMNS, "csv"), version)
+        assert sorted((int(line[0]), line[2]) for line in lines) == [(n, AWKWARD_NAME) for n in range(1000 * version)]
+        assert share < 0.5
+
+
 def test_the_shared_version_advances_only_with_a_saved_join(spark, deliveries, tmp_path):
     sources = read_tables(spark, deliveries, "customer_info", "product_purchases")
     with stopped_before("joined/version=2"):
