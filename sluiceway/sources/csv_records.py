@@ -9,6 +9,7 @@ of a block and then over a file, which gives every line its true state although
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from sluiceway.functions import csv_text
 from sluiceway.operators.csv_documents import csv_records
 from sluiceway.operators.joins import skewed_join
+from sluiceway.operators.ordered import running_total
+from sluiceway.operators.sizes import is_broadcast_by_spark
 from sluiceway.sources.filesystem import require_path
 from sluiceway.workspace import materialize, materialize_measuring, release
 
@@ -30,6 +33,7 @@ _BYTES_BESIDE_TEXT = 64
 _PLACE = ["block", "piece"]
 _PIECE = ["file", *_PLACE]
 _IS_BLANK = r"text IN ('', '\r')"
+_BYTES = f"octet_length(text) + {_BYTES_BESIDE_TEXT} AS bytes"
 
 
 def _so_far(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -52,22 +56,30 @@ def _with_states(parts: DataFrame, keys: Sequence[str], order: Sequence[str], en
     )
 
 
+def _join_pieces(lines: DataFrame, pieces: DataFrame, keys: list[str]) -> DataFrame:
+    """Give each line the columns of its piece. Even without a broadcast, a task holds only pieces and sorts no line."""
+    return lines.join(pieces if is_broadcast_by_spark(pieces) else pieces.hint("shuffle_hash"), keys)
+
+
 def _entry_states(lines: DataFrame) -> DataFrame:
-    """Store whether each piece is ``entered`` inside a quoted field, and its ``first_line``."""
+    """Store whether each piece is ``entered`` inside a quoted field, its ``first_line`` and the ``bytes_before`` it."""
     summaries = materialize(
         lines.groupBy(*_PIECE).agg(
             F.expr("min(line) AS first_line"),
+            F.expr("sum(bytes) AS bytes"),
             F.expr("max(if(opens = stays, line, -1)) AS settled_at"),
             F.expr("max_by(opens, if(opens = stays, line, NULL)) AS settled"),
         )
     )
-    last_flips = lines.where("opens AND NOT stays").join(summaries, _PIECE).where("line > settled_at")
+    last_flips = _join_pieces(lines.where("opens AND NOT stays"), summaries, _PIECE).where("line > settled_at")
     flips = last_flips.groupBy("first_line").agg(F.expr("count(*) AS flips"))
     odd = "(coalesce(flips, 0) % 2 = 1)"
     marks = f"coalesce(settled, false) != {odd} AS opens", f"coalesce(settled, true) != {odd} AS stays"
-    pieces = summaries.join(flips, "first_line", "left").selectExpr(*_PIECE, "first_line", *marks)
+    totals = running_total(summaries, [], ["first_line"], "bytes", "bytes_so_far")
+    before = "bytes_so_far - bytes AS bytes_before"
+    pieces = totals.join(flips, "first_line", "left").selectExpr(*_PIECE, "first_line", before, *marks)
     stated = _with_states(pieces, ["file"], _PLACE, F.lit(False))
-    states = materialize(stated.selectExpr(*_PIECE, "first_line", "starts_inside AS entered"))
+    states = materialize(stated.selectExpr(*_PIECE, "first_line", "bytes_before", "starts_inside AS entered"))
     release(summaries)
     return states
 
@@ -75,43 +87,56 @@ def _entry_states(lines: DataFrame) -> DataFrame:
 def _count_starts(lines: DataFrame, size: int) -> DataFrame:
     """Keep the lines that belong to a record, with whether each ``starts`` one and the piece's starts ``so_far``.
 
-    The number of sorting tasks follows the ``size`` of the lines in bytes. Meanwhile a piece goes by its
-    first line, because the path of its file often takes more room than a line's text.
+    The ``size`` of the lines in bytes is cut into equal shares, and a task sorts the pieces that begin in its share.
+    Meanwhile a piece goes by its first line, because the path of its file often takes more room than a line's text.
     """
     pieces = _entry_states(lines)
-    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, size // SORTED_BYTES_PER_TASK)
-    dealt = lines.join(pieces, _PIECE).drop(*_PIECE).repartition(tasks, "first_line")
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, ceil(size / SORTED_BYTES_PER_TASK))
+    task, keys = F.expr(f"int(bytes_before div {ceil(size / tasks)})"), ["first_line", "task"]
+    dealt = _join_pieces(lines, pieces, _PIECE).withColumn("task", task).drop(*_PIECE, "bytes", "bytes_before")
     is_part = "starts_inside OR ends_inside AS is_part"
     counted = materialize(
-        _with_states(dealt, ["first_line"], ["line"], F.col("entered"))
+        _with_states(dealt.repartitionById(tasks, "task"), keys, ["line"], F.col("entered"))
         .where(f"starts_inside OR NOT {_IS_BLANK}")
-        .selectExpr("first_line", "line", "text", "NOT starts_inside AS starts", is_part)
-        .withColumn("so_far", F.count_if("starts").over(_so_far(["first_line"], ["line"])))
+        .selectExpr(*keys, "line", "text", _BYTES, "NOT starts_inside AS starts", is_part)
+        .withColumn("so_far", F.count_if("starts").over(_so_far(keys, ["line"])))
+        .drop("task")
     )
     release(lines)
-    return counted.join(pieces.drop("entered"), "first_line")
+    return _join_pieces(counted, pieces.select(*_PIECE, "first_line"), ["first_line"])
+
+
+def _rejoin(parts: DataFrame, size: int) -> DataFrame:
+    """Put records of several lines together, in as many tasks as the ``size`` of their ``parts`` in bytes calls for."""
+    dealt = parts.repartition(max(1, ceil(size / SORTED_BYTES_PER_TASK)), "file", "record_no")
+    text = F.expr(r"array_join(sort_array(collect_list(struct(block, line, text))).text, '\n')")
+    return dealt.groupBy("file", "record_no").agg(text)
 
 
 def _records_from_lines(scanned: DataFrame) -> DataFrame:
     """The lines are stored once, so all steps see the same file. If each is a record, no text is shuffled."""
     marks = {"opens": csv_text.ends_inside_quotes("text"), "stays": csv_text.ends_inside_quotes("text", entered=True)}
     numbered = scanned.withColumn("line", F.monotonically_increasing_id()).withColumns(marks)
-    measures = F.expr(f"struct(count_if(opens OR {_IS_BLANK}), sum(octet_length(text) + {_BYTES_BESIDE_TEXT}))")
-    cut = numbered.withColumn("piece", F.expr(f"line div {PIECE_LINES}"))
+    measures = F.expr(f"struct(count_if(opens OR {_IS_BLANK}), sum(bytes))")
+    cut = numbered.selectExpr("*", f"line div {PIECE_LINES} AS piece", _BYTES)
     lines, (irregular, size) = materialize_measuring(cut, measures)
     if irregular:
         lines = _count_starts(lines, size)
     else:
         lines = lines.selectExpr("*", "true starts", "false is_part", "line so_far")
 
-    sizes = lines.groupBy(*_PIECE).agg(F.expr("count_if(starts) AS starts"), F.expr("max(so_far) AS last"))
+    sizes = lines.groupBy(*_PIECE).agg(
+        F.expr("count_if(starts) AS starts"),
+        F.expr("max(so_far) AS last"),
+        F.expr("sum(if(is_part, bytes + octet_length(file), 0)) AS part_bytes"),
+    )
     last_record_no = F.sum("starts").over(_so_far(["file"], _PLACE)) - 1
-    shifts = sizes.select(*_PIECE, (last_record_no - F.col("last")).alias("shift"))
-    placed = lines.join(materialize(shifts), _PIECE).withColumn("record_no", F.expr("so_far + shift"))
-    rejoined = F.expr(r"array_join(sort_array(collect_list(struct(block, line, text))).text, '\n')")
+    shift = (last_record_no - F.col("last")).alias("shift")
+    shifts, part_bytes = materialize_measuring(sizes.select(*_PIECE, shift, "part_bytes"), F.sum("part_bytes"))
+    placed = _join_pieces(lines, shifts, _PIECE).withColumn("record_no", F.expr("so_far + shift"))
     whole, parts = placed.where("NOT is_part").select("file", "record_no", "text"), placed.where("is_part")
     record = r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS record"
-    return whole.union(parts.groupBy("file", "record_no").agg(rejoined)).selectExpr("file", "record_no", record)
+    return whole.union(_rejoin(parts, part_bytes or 0)).selectExpr("file", "record_no", record)
 
 
 def read_csv_records(spark: SparkSession, path: str | list[str], with_header: bool = False) -> DataFrame:

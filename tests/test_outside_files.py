@@ -2,6 +2,7 @@
 
 import csv
 import io
+from collections import Counter
 from random import Random
 
 import pyarrow.parquet as pq
@@ -197,6 +198,34 @@ def test_a_long_source_is_published_and_quarantined_from_small_sorts(spark, tmp_
     assert max(sorted_per_task) < 300
 
 
+def test_sorting_tasks_get_equal_shares_of_a_published_source(spark, tmp_path, sorted_per_task):
+    purchases = [(number, 1, "Tea,\ngreen", 1.5, 2) for number in range(1000, 3000)]
+    source = write_csv_file(tmp_path / "purchases.csv", PURCHASE_COLUMNS.names, purchases)
+    assert rows_of(publish_clean(spark, source, f"{tmp_path}/clean", PURCHASE_COLUMNS)) == purchases
+    assert max(sorted_per_task) <= sum(sorted_per_task) / len(sorted_per_task) + 7
+
+
+@pytest.mark.parametrize("size", [500, 2000])
+def test_a_task_rejoins_no_more_records_of_a_longer_file(spark, tmp_path, sorted_per_task, size):
+    source = write_csv_file(tmp_path / "notes.csv", ["id", "note"], [(number, "two\nlines") for number in range(size)])
+    records = read_csv_records(spark, source).where("record_no > 0")
+    found = rows_of(records.selectExpr("record_no", "fields", "spark_partition_id()"))
+    assert [row[:2] for row in found] == [(number + 1, [str(number), "two\nlines"]) for number in range(size)]
+    assert max(Counter(task for *_, task in found).values()) < 100
+
+
+def test_lines_are_not_sorted_to_meet_pieces_that_are_too_many_to_broadcast(spark, tmp_path, in_blocks, as_if_huge):
+    notes = [[str(number), "two\nlines" if number % 3 else "one"] for number in range(30)]
+    records = read_csv_records(spark, write_csv_file(tmp_path / "notes.csv", ["id", "note"], notes))
+    assert rows_of(records.select("record_no", "fields")) == list(enumerate([["id", "note"], *notes]))
+    assert "SortMergeJoin" not in plan_of(records)
+
+
+def test_a_file_of_blank_lines_has_no_records(spark, tmp_path, either_way):
+    (tmp_path / "blank.csv").write_bytes(b"\n\r\n" * 40)
+    assert rows_of(read_csv_records(spark, f"{tmp_path}/blank.csv")) == []
+
+
 def test_the_grid_shows_each_record_with_its_own_fields(spark, tmp_path):
     (tmp_path / "any.csv").write_text('a,b\n"",NA\n\n \n1,"2\n",3\n')
     assert [row[1:] for row in sorted(grid_of_csv_path(spark, f"{tmp_path}/any.csv").collect())] == [
